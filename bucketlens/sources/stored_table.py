@@ -1,0 +1,154 @@
+"""Job outputs that can be replaced and extended safely.
+
+Every write goes to a new folder, and one small commit file then says which folders are current::
+
+    usage/_commits/00000002.json
+    usage/version=00000001-5f0c2a9e/day=2024-02-26/part-...parquet
+    usage/version=00000002-b81d7c44/day=2024-02-27/part-...parquet
+
+A job that dies half-way therefore leaves the earlier output whole. Data and the name of the load that
+brought it are committed together, so a load that is offered again can be recognised. Nothing is ever
+overwritten or deleted; ``StoredTable.superseded`` lists what a retention policy may remove. An output
+takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bucketlens.sources.filesystem import FileSystem
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer can drop from a plan."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The state of an output: its current folders, the loads applied so far and its columns."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    loads: list[str] = field(default_factory=list)
+    schema: dict | None = None
+
+    @classmethod
+    def latest(cls, files: FileSystem, path: str) -> Commit:
+        """The newest commit under ``path``; number 0 if nothing was committed yet."""
+        names = files.children(f"{path}/_commits")
+        return cls(**json.loads(files.read_text(f"{path}/_commits/{names[-1]}"))) if names else cls()
+
+    def next_version(self) -> str:
+        """A folder name for the write that follows this commit."""
+        return f"version={self.number + 1:08d}-{uuid4().hex[:8]}"
+
+    def save(self, files: FileSystem, path: str) -> None:
+        """Make this commit visible in one step. It fails if another writer took its number."""
+        draft = f"{path}/_commits/_draft-{uuid4().hex}"
+        files.create_text(draft, json.dumps(asdict(self)))
+        files.rename(draft, f"{path}/_commits/{self.number:08d}.json")
+
+
+class StoredTable:
+    """A table under ``path``, optionally with one folder per value of the column ``partition_by``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+        self.file_format = file_format
+        self._files = FileSystem(spark, path)
+
+    def create_if_missing(self, columns: str) -> StoredTable:
+        """Start out empty with the DDL ``columns`` unless the table exists, so a first merge is like any."""
+        latest = self._latest()
+        if latest.schema is None:
+            self._commit(latest, [], StructType.fromDDL(columns), None)
+        return self
+
+    def loads(self) -> list[str]:
+        """The names of the loads applied so far, oldest first."""
+        return self._latest().loads
+
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows, as text."""
+        return {_partition_of(folder) for folder in self._latest().folders}
+
+    def folders(self) -> list[str]:
+        """The paths that hold the current rows, for tools that read the files themselves."""
+        return [f"{self.path}/{folder}" for folder in self._latest().folders]
+
+    def superseded(self) -> list[str]:
+        """The versions that hold no current rows: replaced ones and those of failed attempts."""
+        latest = self._latest()
+        current = {folder.partition("/")[0] for folder in latest.folders}
+        in_progress = f"version={latest.number + 1:08d}"
+        versions = [name for name in self._files.children(self.path) if "version=" < name < in_progress]
+        return [f"{self.path}/{name}" for name in versions if name not in current]
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, or only those of ``partitions``. Later writes do not affect the result."""
+        latest = self._latest()
+        if latest.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema = StructType.fromJson(latest.schema)
+        folders = latest.folders if partitions is None else _within(latest.folders, partitions)
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
+
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add ``rows`` to the table."""
+        latest = self._latest()
+        self._commit(latest, latest.folders + self._write(latest, rows), rows.schema, load)
+
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        latest = self._latest()
+        self._commit(latest, self._write(latest, rows), rows.schema, load)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[object] = (), load: str | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
+        latest = self._latest()
+        written = self._write(latest, rows)
+        replaced = set(_within(latest.folders, [*partitions, *map(_partition_of, written)]))
+        kept = [folder for folder in latest.folders if folder not in replaced]
+        self._commit(latest, kept + written, rows.schema, load)
+
+    def _latest(self) -> Commit:
+        return Commit.latest(self._files, self.path)
+
+    def _write(self, latest: Commit, rows: DataFrame) -> list[str]:
+        version = latest.next_version()
+        target = f"{self.path}/{version}"
+        if self.partition_by is None:
+            rows.write.save(target, self.file_format)
+            return [version]
+        rows.write.partitionBy(self.partition_by).save(target, self.file_format)
+        return [f"{version}/{name}" for name in self._files.children(target)]
+
+    def _commit(self, latest: Commit, folders: list[str], schema: StructType, load: str | None) -> None:
+        loads = latest.loads if load is None else [*latest.loads, load]
+        Commit(latest.number + 1, folders, loads, schema.jsonValue()).save(self._files, self.path)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _within(folders: list[str], partitions: Iterable[object]) -> list[str]:
+    wanted = {str(partition) for partition in partitions}
+    return [folder for folder in folders if _partition_of(folder) in wanted]
