@@ -13,6 +13,10 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_statement(name: str) -> bool:
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """The self-contained statement ``name``, over views named after the tables of an extract."""
     *helpers, _ = _in_dependency_order(name)

@@ -32,6 +32,12 @@ def transfer_speed(size: Column, milliseconds: Column) -> Column:
     return F.try_divide(size, milliseconds)
 
 
+def power_of_ten_below(number: Column) -> Column:
+    """The greatest power of ten that is at most a positive integer."""
+    # Counting digits is exact, whereas a logarithm misplaces numbers just below a large power of ten.
+    return F.rpad(F.lit("1"), F.length(number.cast("string")), "0").cast("long")
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division toward zero. It is exact for all 64-bit values, which ``/`` is not."""
     return F.call_function("div", dividend, F.lit(divisor))

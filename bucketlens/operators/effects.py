@@ -21,9 +21,9 @@ MAX_STEPS = 500
 def crossed_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
     """The effects that minimise the squared errors plus ``penalty`` times the squared effects.
 
-    ``cells`` has one row per ``left`` and ``right`` level that meet, with the number of ``rows`` and the
-    ``total`` of their centred outcomes. Returns ``left, rows, effect`` and ``right, rows, effect``. Every
-    effect is proven to be within ``tolerance`` of the exact solution.
+    ``cells`` has one row per ``left`` and ``right`` level that meet, with the ``weight`` of their observations,
+    usually their number, and the ``total`` of their centred outcomes. Returns ``left, weight, effect`` and
+    ``right, weight, effect``. Every effect is proven to be within ``tolerance`` of the exact solution.
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("the penalty and the tolerance must be positive")
@@ -39,7 +39,7 @@ class _ReducedSystem:
         self._penalty = penalty
         self._right_sums = materialize(
             cells.groupBy("right").agg(
-                (F.sum("rows") + penalty).alias("right_weight"), F.sum("total").alias("right_total")
+                (F.sum("weight") + penalty).alias("right_weight"), F.sum("total").alias("right_total")
             )
         )
         left_sums = cells.groupBy("left").agg(F.sum("total").alias("left_total"))
@@ -48,13 +48,13 @@ class _ReducedSystem:
 
     def equations(self) -> DataFrame:
         """Per left level: the matrix's ``diagonal`` and ``row_sum``, and the ``residual`` at zero."""
-        share = F.col("rows") / F.col("right_weight")
+        share = F.col("weight") / F.col("right_weight")
         return (
             self._by_right(self._right_sums)
             .groupBy("left")
             .agg(
-                F.sum("rows").alias("rows"),
-                (F.sum(F.col("rows") * (1 - share)) + self._penalty).alias("diagonal"),
+                F.sum("weight").alias("weight"),
+                (F.sum(F.col("weight") * (1 - share)) + self._penalty).alias("diagonal"),
                 ((F.sum(share) + 1) * self._penalty).alias("row_sum"),
                 F.sum(F.col("total") - share * F.col("right_total")).alias("residual"),
             )
@@ -65,18 +65,18 @@ class _ReducedSystem:
         means = (
             self._by_left(state.select("left", vector))
             .groupBy("right")
-            .agg((F.sum(F.col("rows") * F.col(vector)) / (F.sum("rows") + self._penalty)).alias("mean"))
+            .agg((F.sum(F.col("weight") * F.col(vector)) / (F.sum("weight") + self._penalty)).alias("mean"))
         )
-        echo = self._by_right(means).groupBy("left").agg(F.sum(F.col("rows") * F.col("mean")).alias("echo"))
-        own = (F.col("rows") + self._penalty) * F.col(vector)
+        echo = self._by_right(means).groupBy("left").agg(F.sum(F.col("weight") * F.col("mean")).alias("echo"))
+        own = (F.col("weight") + self._penalty) * F.col(vector)
         return state.join(echo, "left").withColumn(product, own - F.col("echo")).drop("echo")
 
     def right_effects(self, left: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("total") - F.col("rows") * F.col("effect"))
+        unexplained = F.sum(F.col("total") - F.col("weight") * F.col("effect"))
         return (
             self._by_left(left.select("left", "effect"))
             .groupBy("right")
-            .agg(F.sum("rows").alias("rows"), (unexplained / (F.sum("rows") + self._penalty)).alias("effect"))
+            .agg(F.sum("weight").alias("weight"), (unexplained / (F.sum("weight") + self._penalty)).alias("effect"))
         )
 
 
@@ -87,7 +87,7 @@ def _conjugate_gradients(system: _ReducedSystem, tolerance: float) -> DataFrame:
     last_norm, length = float("inf"), 1.0
     for _ in range(MAX_STEPS):
         if _error_bound(state) <= tolerance:
-            return state.select("left", "rows", "effect")
+            return state.select("left", "weight", "effect")
         state = state.withColumn("scaled", residual / F.col("diagonal"))
         state = materialize(system.with_product(state, "scaled", "scaled_image"))
         norm, curvature = state.agg(F.sum(scaled * residual), F.sum(scaled * F.col("scaled_image"))).first()

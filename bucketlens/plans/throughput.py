@@ -6,7 +6,9 @@ overstates; the ``range_request_speed`` report says by how much.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,9 @@ class SpeedFilter:
             "datetime": F.col("datetime").isNotNull(),
         }
 
+    def passes(self) -> Column:
+        return reduce(operator.and_, self.tests().values())
+
 
 STANDARD_FILTER = SpeedFilter()
 

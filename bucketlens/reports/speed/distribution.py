@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bucketlens.functions.numbers import power_of_ten_below
 from bucketlens.operators.quantiles import exact_percentiles
 from bucketlens.plans.parsing import read_downloads
 from bucketlens.plans.throughput import measured_downloads, slot_speeds
@@ -37,8 +38,7 @@ def approx_speed_quantiles(downloads: DataFrame, *, accuracy: int = 1_000) -> Da
 
 def speed_size_histogram(downloads: DataFrame) -> DataFrame:
     """How requests divide over the speed classes within each power of ten of object size."""
-    # Counting digits is exact, whereas a logarithm misplaces sizes just below a large power of ten.
-    size_from = F.rpad(F.lit("1"), F.length(F.col("fsize").cast("string")), "0").cast("long")
+    size_from = power_of_ten_below(F.col("fsize"))
     speed_from = F.greatest(*[F.when(F.col("speed") >= bound, bound) for bound in SPEED_CLASSES]).cast("long")
     return (
         measured_downloads(downloads.where(F.col("resptime") > 0))

@@ -6,14 +6,13 @@ import importlib
 import math
 import pkgutil
 from collections.abc import Callable
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import bucketlens
-from bucketlens.duckdb_sql import statement
+from bucketlens.duckdb_sql import has_statement, statement
 from bucketlens.sources.extract import TABLES, table_path
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -30,8 +29,7 @@ def library_queries() -> dict[str, Query]:
 
 def restated_queries() -> dict[str, Query]:
     """The queries that have a DuckDB statement of the same name."""
-    statements = {path.stem for path in Path(bucketlens.__path__[0]).rglob("*.sql")}
-    return {name: query for name, query in library_queries().items() if name in statements}
+    return {name: query for name, query in library_queries().items() if has_statement(name)}
 
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
