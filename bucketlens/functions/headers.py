@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 #: Levels of inner objects that ``header_object`` follows. Deeper nesting ends the object early.
 MAX_NESTING = 8
 
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# An atomic group means the same as a possessive quantifier, but Java runs its character loop faster.
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _BARE_VALUE = r"(?:[-+]?\d[\d.eE+-]*+|true|false|null)"
 _SCALAR = rf'"?+((?<="){_STRING_BODY}(?=")|(?<!"){_BARE_VALUE}(?=\s*+[,}}]))'
 _STRING_OR_ITS_START = rf'"{_STRING_BODY}(?:"|\\?\z)'
 
-# Spark's JSON functions tolerate single quotes and raw control characters; JSON itself does not.
-_STRICT_TOKENS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -46,9 +46,10 @@ def nested_field(header: Column, object_name: str, name: str) -> Column:
 
 def member_names(header: Column) -> Column:
     """The distinct, decoded top-level names of a header that is one valid JSON object, else null."""
-    # The parser stops at the closing brace, so trailing text only shows when the header sits in an array.
-    stands_alone = F.json_array_length(F.concat(F.lit("["), header, F.lit(",0]"))) == 2
-    return F.when(header.rlike(_STRICT_TOKENS) & stands_alone, F.array_distinct(F.json_object_keys(header)))
+    # The parser stops at the closing brace, so trailing text only shows if something has to follow.
+    pair = F.from_json(F.concat(F.lit("["), header, F.lit(",{}]")), "array<map<string,string>>", _STRICT_JSON)
+    stands_alone = (F.size(pair) == 2) & F.get(pair, 1).isNotNull()
+    return F.when(stands_alone, F.array_distinct(F.map_keys(F.get(pair, 0))))
 
 
 def _first_member(header: Column, name: str, value_pattern: str) -> Column:
@@ -59,4 +60,4 @@ def _first_member(header: Column, name: str, value_pattern: str) -> Column:
 
 def _object_pattern(inner_levels: int) -> str:
     inner = f"|{_object_pattern(inner_levels - 1)}" if inner_levels else ""
-    return rf'\{{(?:[^{{}}"]++|{_STRING_OR_ITS_START}{inner})*+\}}?+'
+    return rf'\{{(?:[^{{}}"]+|{_STRING_OR_ITS_START}{inner})*+\}}?+'

@@ -10,16 +10,17 @@ from bucketlens.functions.headers import header_field
 _INTEGER = r"\A *[-+]?0*\d{1,19} *\z"
 
 
-def to_long(text: Column) -> Column:
+def to_long(text: Column, if_empty: int | None = None) -> Column:
     """``text`` as a 64-bit integer, with an optional sign and surrounding spaces; otherwise null."""
-    # A failed cast throws and catches an exception, which is far slower than looking first.
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    # A failed cast throws and catches an exception, which is far slower than looking first. Both tests
+    # stand in the first condition because Spark only shares an expression that it is sure to need twice.
+    is_empty = text == ""
+    return F.when(is_empty | text.rlike(_INTEGER), F.when(is_empty, if_empty).otherwise(text.try_cast("long")))
 
 
 def object_size(respheader: Column) -> Column:
     """Bytes of the whole object: 0 if the header has no ``Fsize``, null if its value is no integer."""
-    text = header_field(respheader, "Fsize")
-    return F.when(text == "", 0).otherwise(to_long(text))
+    return to_long(header_field(respheader, "Fsize"), if_empty=0)
 
 
 def content_length(header: Column) -> Column:

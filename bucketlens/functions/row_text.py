@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from bucketlens.functions.numbers import to_long
 
 _NULL = "None"
-_TEXT = r"""u?+('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+_TEXT = r"""u?+('(?:[^'\\]+|\\.)*+'|"(?:[^"\\]+|\\.)*+")"""
 _INTEGER = r"(-?\d++)L?+"
 
 # The backslash comes first, or it would double the backslashes of the other escapes.

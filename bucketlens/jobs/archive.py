@@ -85,33 +85,33 @@ def sql_over_views(
 
 def query_scan_hourly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hourly folders of the download archive as one table."""
-    return read_archive(spark, as_archive(read_table(spark, data_dir, "download_log")))
+    return read_archive(spark, as_archive(spark, data_dir, "download_log"))
 
 
 def query_scan_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload archive, selected as the range from its first to its last hour."""
-    log = read_table(spark, data_dir, "upload_log")
-    return read_archive(spark, as_archive(log), HourRange.spanning(log))
+    hours = HourRange.spanning(read_table(spark, data_dir, "upload_log"))
+    return read_archive(spark, as_archive(spark, data_dir, "upload_log"), hours)
 
 
 def query_load_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download archive's hours around the leap day of 2024."""
-    root = as_archive(read_table(spark, data_dir, "download_log"))
+    root = as_archive(spark, data_dir, "download_log")
     return load_hour_range(spark, root, "2024-02-27", 22, "2024-03-01", 1)
 
 
 def query_download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "download_log")
-    return download_throughput(spark, as_archive(log), HourRange.spanning(log))
+    hours = HourRange.spanning(read_table(spark, data_dir, "download_log"))
+    return download_throughput(spark, as_archive(spark, data_dir, "download_log"), hours)
 
 
 def query_upload_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "upload_log")
-    return upload_table(spark, as_archive(log), HourRange.spanning(log))
+    hours = HourRange.spanning(read_table(spark, data_dir, "upload_log"))
+    return upload_table(spark, as_archive(spark, data_dir, "upload_log"), hours)
 
 
 def query_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    download_log = read_table(spark, data_dir, "download_log")
-    upload_log = read_table(spark, data_dir, "upload_log")
-    hours = HourRange.spanning(download_log, upload_log)
-    return sql_over_views(spark, SLOT_OVERVIEW_SQL, as_archive(download_log), as_archive(upload_log), hours)
+    logs = ("download_log", "upload_log")
+    hours = HourRange.spanning(*[read_table(spark, data_dir, name) for name in logs])
+    download_root, upload_root = (as_archive(spark, data_dir, name) for name in logs)
+    return sql_over_views(spark, SLOT_OVERVIEW_SQL, download_root, upload_root, hours)

@@ -95,11 +95,12 @@ def _with_uploads(catalog: DataFrame, upload_log: DataFrame) -> DataFrame:
 
 def query_throughput_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads every date, oldest first, and then offers the last one again, as a rerun would."""
-    log = read_table(spark, data_dir, "download_log")
-    dates = archive_dates(log)
-    return merge_throughput(spark, as_archive(log), dates + dates[-1:], scratch_path(spark, "throughput"))
+    dates = archive_dates(read_table(spark, data_dir, "download_log"))
+    root = as_archive(spark, data_dir, "download_log")
+    return merge_throughput(spark, root, dates + dates[-1:], scratch_path(spark, "throughput"))
 
 
 def query_object_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "upload_log")
-    return upsert_object_catalog(spark, as_archive(log), archive_dates(log), scratch_path(spark, "catalog"))
+    dates = archive_dates(read_table(spark, data_dir, "upload_log"))
+    root = as_archive(spark, data_dir, "upload_log")
+    return upsert_object_catalog(spark, root, dates, scratch_path(spark, "catalog"))

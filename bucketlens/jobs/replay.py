@@ -11,7 +11,7 @@ from bucketlens.plans import views
 from bucketlens.plans.parsing import rejected_lines, restore_downloads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, measured_downloads, publish_throughput
 from bucketlens.sources.dump import read_dump
-from bucketlens.sources.extract import as_dump, read_table
+from bucketlens.sources.extract import as_dump
 from bucketlens.sources.stored_table import StoredTable
 
 
@@ -42,7 +42,7 @@ def restore_dump(
     rejects = views.publish(rejected_lines(lines), views.REJECTED_LINES)
     if rejects_dir is not None:
         StoredTable(spark, rejects_dir).replace(rejects)
-    return RestoredDump(downloads.persist() if cache else downloads, rejects)
+    return RestoredDump(downloads.unpersist().persist() if cache else downloads, rejects)
 
 
 def replay_throughput(
@@ -61,20 +61,20 @@ def replay_throughput(
 
 def query_scan_text_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each folder's first file and its retries."""
-    return read_dump(spark, as_dump(read_table(spark, data_dir, "download_dump")), "*/part-00000*")
+    return read_dump(spark, as_dump(spark, data_dir), "*/part-00000*")
 
 
 def query_restore_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restore_dump(spark, as_dump(read_table(spark, data_dir, "download_dump"))).downloads
+    return restore_dump(spark, as_dump(spark, data_dir)).downloads
 
 
 def query_replay_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_throughput(spark, as_dump(read_table(spark, data_dir, "download_dump")))
+    return replay_throughput(spark, as_dump(spark, data_dir))
 
 
 def query_cached_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two analyses per account, requests and mean speed, that share one cached reading of the dump."""
-    root = as_dump(read_table(spark, data_dir, "download_dump"))
+    root = as_dump(spark, data_dir)
     downloads = restore_dump(spark, root, cache=True).downloads
     requests = downloads.groupBy("uid").agg(F.count("*").cast("double").alias("value"))
     speeds = measured_downloads(downloads, "uid").groupBy("uid").agg(F.avg("speed").alias("value"))

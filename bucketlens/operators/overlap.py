@@ -92,7 +92,7 @@ def _candidate_pairs(offered: DataFrame, scope: Sequence[str]) -> DataFrame:
     ``one`` is the side with the lower frontier. Whatever it offers and shares, the other side offers too,
     so only the members that ``one`` holds back remain to be checked.
     """
-    crowded = (
+    crowded = materialize(
         offered.groupBy(*scope, "member")
         .agg(F.ceil(F.count("*") / TILE_SIDE).alias("tiles"))
         .where(F.col("tiles") > 1)
@@ -113,7 +113,7 @@ def _candidate_pairs(offered: DataFrame, scope: Sequence[str]) -> DataFrame:
         left.withColumnsRenamed(
             {"set": "one", "size": "one_size", "needed": "one_needed", "frontier": "one_frontier"}
         )
-        .join(right, tile)
+        .join(right.hint("merge"), tile)
         .where(
             (F.col("one_frontier") < F.col("frontier"))
             | ((F.col("one_frontier") == F.col("frontier")) & (F.col("one") < F.col("set")))

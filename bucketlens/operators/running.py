@@ -65,6 +65,7 @@ def _scan(
         *keys, block, *[aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name in measures]
     ).dropna("all", subset=[f"_carried_{name}" for name in measures])
     so_far = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
-    return rows.join(carried, [*keys, block], "left").withColumns(
+    # A merge join leaves the rows partitioned as the window needs them, so both share one shuffle.
+    return rows.join(carried.hint("merge"), [*keys, block], "left").withColumns(
         {name: aggregate(measure).over(so_far) for name, measure in measures.items()}
     )

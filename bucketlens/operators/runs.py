@@ -28,7 +28,7 @@ def state_runs(events: DataFrame, keys: Sequence[str], ties: Sequence[str], stat
     """
     pieces = materialize(_pieces_per_hour(events, keys, ties, state))
     return (
-        pieces.join(_hour_links(pieces, keys), [*keys, "_hour"])
+        pieces.join(_hour_links(pieces, keys).hint("merge"), [*keys, "_hour"])
         .groupBy(*keys, (F.col("_runs_before") + F.col("_piece")).alias("run"), "_state")
         .agg(
             F.sum("events").alias("events"),

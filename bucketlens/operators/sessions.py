@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.times import floor_to
@@ -22,34 +22,35 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequen
 
     A span may be a single request or a whole earlier session. The columns in ``sums`` are added up.
     """
-    return (
-        _cells(spans, keys, gap, sums)
-        .groupBy(*keys, F.col("session_start").alias("start_time"))
-        .agg(F.max("end_time").alias("end_time"), *[F.sum(name).alias(name) for name in sums])
-    )
+    return _cells(spans, keys, gap, sums).groupBy(*keys, "session").agg(*_merged(sums)).drop("session")
 
 
 def label_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Add each span's ``session_start``, for figures that cannot be added up, such as distinct counts."""
-    spans = materialize(spans)
-    starts = materialize(_cells(spans, keys, gap).select(*keys, "_cell", "session_start"))
-    in_cells = spans.withColumn("_cell", floor_to(F.col("start_time"), gap))
-    return lookup_join(in_cells, starts, [*keys, "_cell"]).drop("_cell")
+    """Add a number for each span's ``session``, for figures that cannot be added up, like distinct counts.
+
+    A session is numbered after its first cell, so only the cells that continue one need looking up.
+    """
+    spans = materialize(spans.withColumn("_cell", floor_to(F.col("start_time"), gap)))
+    continuing = _cells(spans, keys, gap).where(F.col("session") != F.col("_cell"))
+    sessions = materialize(continuing.select(*keys, "_cell", "session"))
+    labelled = lookup_join(spans, sessions, [*keys, "_cell"], "left")
+    return labelled.withColumn("session", F.coalesce("session", "_cell")).drop("_cell")
 
 
 def _cells(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:
     if gap < 1:
         raise ValueError("the gap must be at least one second")
-    cells = spans.groupBy(*keys, floor_to(F.col("start_time"), gap).alias("_cell")).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        *[F.sum(name).alias(name) for name in sums],
-    )
     timeline = Window.partitionBy(*keys).orderBy("_cell")
     active_until = F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.coalesce(F.col("start_time") - active_until > gap, F.lit(True))
     return (
-        cells.withColumn("_opened", F.when(opens_session, F.col("start_time")))
-        .withColumn("session_start", F.max("_opened").over(timeline))
-        .drop("_opened")
+        spans.groupBy(*keys, floor_to(F.col("start_time"), gap).alias("_cell"))
+        .agg(*_merged(sums))
+        .withColumn("session", F.when(opens_session, F.col("_cell")))
+        .withColumn("session", F.max("session").over(timeline))
     )
+
+
+def _merged(sums: Sequence[str]) -> list[Column]:
+    bounds = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
+    return bounds + [F.sum(name).alias(name) for name in sums]

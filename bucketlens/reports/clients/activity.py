@@ -35,13 +35,15 @@ def client_sessions(downloads: DataFrame, *, idle: int = 30 * MINUTE) -> DataFra
     )
     return (
         label_sessions(touches, visitor, idle)
-        .groupBy(*visitor, F.col("session_start").alias("start_time"))
+        .groupBy(*visitor, "session")
         .agg(
+            F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("requests").alias("requests"),
             F.count_distinct("uid", F.nullif("key", F.lit(""))).alias("objects"),
             F.sum("errors").alias("errors"),
         )
+        .drop("session")
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketlens.functions.digests import row_digest
 from bucketlens.functions.headers import header_field
 from bucketlens.functions.times import HOUR
 from bucketlens.operators.lookup import lookup_join
@@ -43,9 +42,8 @@ def cdn_repeat_fetches(downloads: DataFrame, *, within: int = HOUR) -> DataFrame
     """
     series = ["x_from_cdn", "host", "key", "fsize"]
     fetches = (
-        timed_downloads(downloads.where(is_whole_download()), *DOWNLOAD.names)
-        .where(filled("x_from_cdn", "host", "key") & (F.col("fsize") > 0))
-        .select(*series, "time", row_digest(*DOWNLOAD.names))
+        timed_downloads(downloads.where(is_whole_download() & filled("x_from_cdn")), *DOWNLOAD.names)
+        .where(filled("host", "key") & (F.col("fsize") > 0))
         .distinct()
         .withColumns({"start_time": F.col("time"), "end_time": F.col("time"), "count": F.lit(1)})
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketlens.functions.digests import row_digest
 from bucketlens.functions.times import DAY, HOUR, floor_to
 from bucketlens.operators.quantiles import exact_percentiles
 from bucketlens.operators.running import running_totals
@@ -48,7 +47,6 @@ def upload_failure_streaks(uploads: DataFrame, *, at_least: int = 3) -> DataFram
     attempts = (
         timed_uploads(uploads.where(F.col("respcode").isNotNull()), *UPLOAD.names)
         .where(filled(*uploader))
-        .select(*uploader, "time", "timestamp", "respcode", row_digest(*UPLOAD.names))
         .distinct()
         .withColumn("failed", is_failure())
     )

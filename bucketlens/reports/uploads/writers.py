@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bucketlens.functions.digests import row_digest
 from bucketlens.functions.times import utc_date
 from bucketlens.operators.components import label_components
 from bucketlens.operators.lookup import lookup_join
@@ -23,9 +22,10 @@ def bucket_daily_writes(uploads: DataFrame) -> DataFrame:
     """
     first_day = F.min("day").over(Window.partitionBy("bucket", "key"))
     return (
-        object_writes(uploads, row_digest(*UPLOAD.names).alias("record"))
+        object_writes(uploads, *[name for name in UPLOAD.names if name not in ("bucket", "key")])
+        .distinct()
         .groupBy("bucket", "key", utc_date(F.col("time")).alias("day"))
-        .agg(F.count_distinct("record").alias("count"))
+        .count()
         .withColumn("is_new", F.col("day") == first_day)
         .groupBy("bucket", "day")
         .agg(F.sum("count").alias("writes"), F.count_if("is_new").alias("new_objects"))

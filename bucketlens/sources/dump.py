@@ -2,68 +2,95 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import re
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.schemas import DUMP_LINE
-from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.filesystem import FileSystem, batched_listing
 from bucketlens.sources.stored_table import empty_table
 
 logger = logging.getLogger(__name__)
 
 _PIECE_SUFFIX = ".dump-piece"
-_NAMING_THREADS = 16
+_UNSAFE_NAME = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
 def read_dump(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
     """The lines of the files that match the glob ``pattern`` under ``root``, as ``file_name, value``.
 
-    ``file_name`` is relative to ``root``. Other files are not opened. A missing root is an error; a
-    pattern that matches nothing gives no rows and a warning.
+    ``file_name`` is relative to ``root``. A matching folder brings all its files; other files are not
+    opened. A missing root is an error, but a pattern that matches nothing gives no rows and a warning.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"no text dump at {root}")
-    glob = f"{root.rstrip('/')}/{pattern}"
-    if not files.matches_anything(glob):
-        logger.warning("no file matches %s", glob)
+    try:
+        with batched_listing(spark):
+            lines = spark.read.text(f"{root.rstrip('/')}/{pattern}", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.warning("no file under %s matches %s", root, pattern)
         return empty_table(spark, DUMP_LINE)
-    lines = spark.read.text(glob, recursiveFileLookup=True)
     file_name = _relative_name(F.col("_metadata.file_path"), files.depth(root))
     return lines.select(file_name.alias("file_name"), "value")
 
 
-def write_dump(lines: DataFrame, root: str) -> None:
+def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 1_000_000) -> None:
     """Write each ``value`` as a line of the file ``file_name`` under the new folder ``root``.
 
-    Executors write the lines; the files are then given their names. A file too large for one task
-    becomes a folder of pieces under its name, which ``read_dump`` presents as that one file.
+    Spark's writers cannot name files, so the executors write these through Arrow's file systems: local or
+    mounted folders, HDFS, S3, GCS and Azure. A file of more than ``lines_per_task`` lines is written by
+    several tasks, as a folder of pieces under its name, which ``read_dump`` presents as that one file.
     """
-    files = FileSystem(lines.sparkSession, root)
+    spark = lines.sparkSession
+    if not lines.where(F.col("file_name").rlike(_UNSAFE_NAME)).isEmpty():
+        raise ValueError("every file name must be a plain relative path")
+    files = FileSystem(spark, root)
     files.create_folder(root)
-    unnamed = f"{root}/_unnamed"
-    lines.hint("rebalance", "file_name").write.partitionBy("file_name").text(unnamed)
-
-    def give_name(partition: str) -> None:
-        target = f"{root}/{_checked_name(unquote(partition.removeprefix('file_name=')))}"
-        pieces = files.children(f"{unnamed}/{partition}")
-        for number, piece in enumerate(pieces):
-            name = target if len(pieces) == 1 else f"{target}/{number}{_PIECE_SUFFIX}"
-            files.rename(f"{unnamed}/{partition}/{piece}", name)
-
-    with ThreadPoolExecutor(_NAMING_THREADS) as pool:
-        list(pool.map(give_name, files.children(unnamed)))
-
 
-def _checked_name(file_name: str) -> str:
-    if any(part in ("", ".", "..") for part in file_name.split("/")):
-        raise ValueError(f"{file_name!r} is not a plain relative path")
-    return file_name
+    pieces = F.ceil(F.count("*") / lines_per_task).alias("pieces")
+    outsized = lines.groupBy("file_name").agg(pieces).where(F.col("pieces") > 1)
+    piece = F.concat(F.pmod("split", "pieces").cast("string"), F.lit(_PIECE_SUFFIX))
+    (
+        lookup_join(lines.withColumn("split", F.spark_partition_id()), outsized, ["file_name"], "left")
+        .select(F.concat_ws("/", "file_name", piece).alias("path"), "value")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+        .sortWithinPartitions("path")
+        .mapInArrow(_file_writer(files.qualified(root)), "unused INT")
+        .count()
+    )
+
+
+def _file_writer(root_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes lines sorted by path. A file gets its name only once complete, so it can be retried."""
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if root_uri.startswith("file:"):
+            files, root = arrow_fs.LocalFileSystem(), root_uri.removeprefix("file:")
+        else:
+            files, root = arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root_uri))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, lines in itertools.groupby(rows, key=lambda row: row[0]):
+            folder = f"{root}/{path}".rpartition("/")[0]
+            draft = f"{folder}/_draft-{uuid4().hex}"
+            files.create_dir(folder)
+            with files.open_output_stream(draft, buffer_size=2**16) as stream:
+                stream.writelines(f"{value}\n".encode() for _, value in lines)
+            files.move(draft, f"{root}/{path}")
+        return iter(())
+
+    return write_files
 
 
 def _relative_name(uri: Column, root_depth: int) -> Column:

@@ -1,17 +1,21 @@
 """Extracts: a folder with one Parquet table per input, as taken from the service for analysis.
 
 Every ``query_*`` function of the library takes such a folder. Jobs that work on files, not tables, get the
-rows laid out unchanged in shared scratch space first.
+rows laid out unchanged in shared scratch space. That copy is made once per application, and again only if
+the table has changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bucketlens import schemas
 from bucketlens.sources.archive import append_to_archive
 from bucketlens.sources.dump import write_dump
-from bucketlens.sources.scratch import scratch_path
+from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.scratch import scratch_path, shared_folder
 
 TABLES = {
     "download_log": schemas.RAW_LOG,
@@ -21,6 +25,8 @@ TABLES = {
     "ip_networks": schemas.IP_NETWORK,
 }
 
+_layouts: dict[tuple, str] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an extract keeps a table, either as one file or as a folder of files."""
@@ -32,15 +38,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def as_archive(log: DataFrame) -> str:
-    """Lay a raw log out as an hourly archive and return its root."""
-    root = scratch_path(log.sparkSession, "archive")
-    append_to_archive(log, root)
-    return root
+def as_archive(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Lay the raw log ``name`` out as an hourly archive and return its root."""
+    return _lay_out(spark, data_dir, name, append_to_archive)
+
+
+def as_dump(spark: SparkSession, data_dir: str) -> str:
+    """Lay the saved lines out as text files and return their root."""
+    return _lay_out(spark, data_dir, "download_dump", write_dump)
 
 
-def as_dump(lines: DataFrame) -> str:
-    """Lay a table of lines out as text files and return their root."""
-    root = scratch_path(lines.sparkSession, "dump")
-    write_dump(lines, root)
+def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
+    source = table_path(data_dir, name)
+    key = (shared_folder(spark), source, FileSystem(spark, source).fingerprint(source))
+    root = _layouts.get(key)
+    if root is None or not FileSystem(spark, root).exists(root):
+        root = scratch_path(spark, name)
+        write(read_table(spark, data_dir, name), root)
+        _layouts[key] = root
     return root

@@ -2,8 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers opened in this block list their paths with one task per core.
+
+    Spark's default is a task per path, and starting thousands of those takes longer than reading the
+    files. The session's own setting is restored afterwards.
+    """
+    configured = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, configured)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
@@ -15,6 +36,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` as an absolute one with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of names between the file system's root and ``path``, its own included."""
         return self._fs.makeQualified(self._path(path)).depth()
@@ -26,8 +51,12 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def matches_anything(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def fingerprint(self, path: str) -> tuple[int, int, int]:
+        """Figures that change when the file or folder ``path`` does: its time, bytes and file count."""
+        location = self._path(path)
+        summary = self._fs.getContentSummary(location)
+        modified = self._fs.getFileStatus(location).getModificationTime()
+        return modified, summary.getLength(), summary.getFileCount()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -52,12 +81,21 @@ class FileSystem:
         if remove_on_exit:
             self._fs.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent`` that is removed at the end of the block."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        self.create_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` its final name, which must still be free."""
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(target)
-        self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 

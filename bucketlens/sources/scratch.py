@@ -8,6 +8,9 @@ folder of its own, which is removed when it exits.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -18,17 +21,28 @@ from bucketlens.sources.filesystem import FileSystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage that lasts until the application exits."""
-    shared = shared_folder(spark)
-    if shared not in _application_folders:
-        folder = f"{shared.rstrip('/')}/bucketlens-{uuid4().hex}"
-        FileSystem(spark, folder).create_folder(folder, remove_on_exit=True)
-        _application_folders[shared] = folder
-    return f"{_application_folders[shared]}/{label}-{uuid4().hex}"
+    """An unused path in shared storage. It lasts to the end of the ``scratch_scope``, or the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block at its end, for sessions that live long.
+
+    Write or collect results inside the block: DataFrames made there may depend on those tables.
+    """
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +69,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = f"{shared.rstrip('/')}/bucketlens-{uuid4().hex}"
+        FileSystem(spark, folder).create_folder(folder, remove_on_exit=True)
+        _application_folders[shared] = folder
+    return _application_folders[shared]

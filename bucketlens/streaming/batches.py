@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bucketlens.functions.times import DAY, floor_to, utc_date
 from bucketlens.sources.archive import archive_files, stream_archive
-from bucketlens.sources.extract import as_archive, read_table
-from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.extract import as_archive
+from bucketlens.sources.filesystem import FileSystem, batched_listing
+from bucketlens.sources.scratch import scratch_scope
 from bucketlens.sources.stored_table import StoredTable
 
 
@@ -22,16 +24,28 @@ def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> Data
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], output_dir: str, every: str | None
+) -> StreamingQuery:
+    """Call ``apply`` with each batch's new or changed rows and a load name for its tables to record.
+
+    After a failure Spark repeats a batch with the same rows, and it gets the same name. Scratch tables
+    are freed after every batch, since a stream may run for months.
+    """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            apply(rows, f"batch-{batch_id}")
+
+    with batched_listing(stream.sparkSession):
+        return stream_writer(stream, output_dir, every).outputMode("update").foreachBatch(run).start()
+
+
 def result_table(spark: SparkSession, output_dir: str, partition_by: str | None = None) -> StoredTable:
     """The table that the job with this output folder keeps current."""
     return StoredTable(spark, f"{output_dir}/result", partition_by)
 
 
-def load_name(batch_id: int) -> str:
-    """The name under which a table records a batch. Spark gives a repeated batch the same id and rows."""
-    return f"batch-{batch_id}"
-
-
 def distinct_days(rows: DataFrame, day: Column) -> list[str]:
     """The values of ``day`` among ``rows``, as they name a table's partitions."""
     return [row[0] for row in rows.select(day.cast("string")).distinct().collect()]
@@ -45,7 +59,7 @@ def days_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
 
 def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A log of an extract as a stream that delivers its hourly files in archive order, in ``batches``."""
-    root = as_archive(read_table(spark, data_dir, name))
+    root = as_archive(spark, data_dir, name)
     paths = archive_files(spark, root)
     # A file stream goes by modification time, and these files were written all at once.
     files = FileSystem(spark, root)

@@ -12,7 +12,7 @@ from bucketlens.plans.requests import filled, is_server_error, timed_downloads
 from bucketlens.plans.throughput import slot_speeds, slot_totals
 from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.sources.stored_table import StoredTable
-from bucketlens.streaming.batches import distinct_days, load_name, replay_log, result_table, stream_writer
+from bucketlens.streaming.batches import distinct_days, replay_log, result_table, start_batches
 
 _TOTAL_COLUMNS = "datetime STRING, speed FLOAT, count BIGINT, mean_speed FLOAT"
 _WINDOW_COLUMNS = "uid STRING, window_start BIGINT, requests BIGINT, server_errors BIGINT, day DATE"
@@ -28,14 +28,14 @@ def start_download_throughput(
     """
     table = result_table(download_log.sparkSession, output_dir).create_if_missing(_TOTAL_COLUMNS)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(changed: DataFrame, load: str) -> None:
         # A slot's count only ever grows, so the row with the higher one is the newer.
         newest = F.max_by(F.struct("speed", "count", "mean_speed"), "count").alias("totals")
         slots = table.read().unionByName(changed).groupBy("datetime").agg(newest)
-        table.replace(slots.select("datetime", "totals.*"), load_name(batch_id))
+        table.replace(slots.select("datetime", "totals.*"), load)
 
     totals = slot_totals(slot_speeds(parse_downloads(download_log)))
-    return stream_writer(totals, output_dir, every).outputMode("update").foreachBatch(upsert).start()
+    return start_batches(totals, upsert, output_dir, every)
 
 
 def start_error_alerts(
@@ -57,15 +57,14 @@ def start_error_alerts(
     errors = F.col("server_errors")
     is_alert = (errors >= min_errors) & (errors * 100 >= F.col("requests") * min_percent)
 
-    def apply(requests: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
+    def apply(requests: DataFrame, load: str) -> None:
         arrivals = materialize(_window_counts(requests))
         days = distinct_days(arrivals, F.col("day"))
         if load not in counts.loads():
             counts.replace_partitions(_window_counts(counts.read(days).unionByName(arrivals)), load=load)
         alerts.replace_partitions(counts.read(days).where(is_alert), days, load)
 
-    return stream_writer(_windowed_requests(download_log), output_dir, every).foreachBatch(apply).start()
+    return start_batches(_windowed_requests(download_log), apply, output_dir, every)
 
 
 def _windowed_requests(download_log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from bucketlens.plans.requests import domain, filled, is_served, object_writes,
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.sources.stored_table import StoredTable
-from bucketlens.streaming.batches import days_between, load_name, replay_log, result_table, stream_writer
+from bucketlens.streaming.batches import days_between, replay_log, result_table, start_batches
 
 _TIMELINE_COLUMNS = "bucket STRING, key STRING, time BIGINT, reads BIGINT, written BOOLEAN, day DATE"
 _RESULT_COLUMNS = "bucket STRING, key STRING, upload_time BIGINT, downloads BIGINT, first_read BIGINT, day DATE"
@@ -39,8 +39,7 @@ def start_fresh_reads(
     result = result_table(spark, output_dir, "day").create_if_missing(_RESULT_COLUMNS)
     time = F.col("time")
 
-    def apply(requests: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
+    def apply(requests: DataFrame, load: str) -> None:
         requests = materialize(requests)
         if load not in timeline.loads():
             timeline.append(_timeline_of(requests, domains), load)
@@ -52,7 +51,7 @@ def start_fresh_reads(
     reads = timed_downloads(parse_downloads(download_log.where(is_served())), domain(), "key")
     writes = object_writes(parse_uploads(upload_log))
     both = reads.where(filled("key")).unionByName(writes, allowMissingColumns=True)
-    return stream_writer(both, output_dir, every).foreachBatch(apply).start()
+    return start_batches(both, apply, output_dir, every)
 
 
 def _timeline_of(requests: DataFrame, domains: DataFrame) -> DataFrame:

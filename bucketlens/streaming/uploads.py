@@ -17,9 +17,9 @@ from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.streaming.batches import (
     days_between,
     distinct_days,
-    load_name,
     replay_log,
     result_table,
+    start_batches,
     stream_writer,
 )
 
@@ -54,15 +54,15 @@ def start_deduplication(upload_log: DataFrame, output_dir: str, *, every: str |
     columns = f"{RECORD.toDDL()}, digest BINARY, day DATE"
     table = result_table(upload_log.sparkSession, output_dir, "day").create_if_missing(columns)
 
-    def append_new(records: DataFrame, batch_id: int) -> None:
-        if load_name(batch_id) in table.loads():
+    def append_new(records: DataFrame, load: str) -> None:
+        if load in table.loads():
             return
         day = utc_date(F.zeroifnull(event_time(F.col("timestamp"))))
         records = materialize(records.distinct().withColumns({"digest": row_digest(*RECORD.names), "day": day}))
         known = table.read(distinct_days(records, F.col("day"))).select("digest")
-        table.append(records.join(known, "digest", "anti").select(records.columns), load_name(batch_id))
+        table.append(records.join(known, "digest", "anti").select(records.columns), load)
 
-    return stream_writer(upload_log.select(RECORD.names), output_dir, every).foreachBatch(append_new).start()
+    return start_batches(upload_log.select(RECORD.names), append_new, output_dir, every)
 
 
 def start_sessions(
@@ -80,15 +80,15 @@ def start_sessions(
         sessions = merge_sessions(spans, _UPLOADER, idle, sums=["requests", "failures"])
         return sessions.withColumn("days", F.concat_ws("_", utc_date(start), utc_date(end)))
 
-    def merge(requests: DataFrame, batch_id: int) -> None:
-        if load_name(batch_id) in table.loads():
+    def merge(requests: DataFrame, load: str) -> None:
+        if load in table.loads():
             return
         arrivals = materialize(sessions_of(requests))
         days = days_between(arrivals, start - idle, end + idle)
         near = [partition for partition in table.partitions() if _spans_any(partition, days)]
-        table.replace_partitions(sessions_of(table.read(near).unionByName(arrivals)), near, load_name(batch_id))
+        table.replace_partitions(sessions_of(table.read(near).unionByName(arrivals)), near, load)
 
-    return stream_writer(_single_request_spans(upload_log), output_dir, every).foreachBatch(merge).start()
+    return start_batches(_single_request_spans(upload_log), merge, output_dir, every)
 
 
 def _single_request_spans(upload_log: DataFrame) -> DataFrame:

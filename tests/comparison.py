@@ -40,8 +40,10 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
-    """The same columns, types and rows as the statement ``name``, in any order."""
-    assert_same_table(result.toArrow(), run_duckdb(statement(name), data_dir))
+    """The same columns, types and rows as the statement ``name``, in any order, and not just no rows."""
+    expected = run_duckdb(statement(name), data_dir)
+    assert expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from bucketlens.operators import lookup, overlap
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -15,6 +17,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -47,3 +50,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield set_option
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sends small inputs down the paths for huge ones: no broadcasts, split keys and several partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr(lookup, "MIN_SHARD_ROWS", 4)
+    monkeypatch.setattr(overlap, "TILE_SIDE", 3)

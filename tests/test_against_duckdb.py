@@ -2,11 +2,33 @@
 
 import pytest
 
-from tests.comparison import assert_matches_statement, restated_queries
+from tests.awkward import write_awkward_extract, write_extract
+from tests.comparison import assert_matches_statement, library_queries, restated_queries
 
-QUERIES = restated_queries()
+QUERIES = library_queries()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_extract(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_extract(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", restated_queries())
+def test_realistic_extract(spark, data_dir, name):
     assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", restated_queries())
+@pytest.mark.usefixtures("as_if_huge")
+def test_awkward_extract_without_broadcasts(spark, awkward_dir, name):
+    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_extract_gives_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
