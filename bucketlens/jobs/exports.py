@@ -38,10 +38,10 @@ def export_parsed_log(downloads: DataFrame, output_dir: str) -> DataFrame:
 def export_row_text(downloads: DataFrame, output_dir: str) -> DataFrame:
     """Save downloads as printed rows, one folder per archive date, and return the lines read back.
 
-    This is the format that the replay job reads. Saving a date again replaces its lines.
+    The replay job takes ``output_dir`` as the root of a dump. A rerun replaces all earlier lines.
     """
     table = StoredTable(downloads.sparkSession, output_dir, partition_by="date", file_format="text")
-    table.replace_partitions(downloads.select("date", print_row(DOWNLOAD).alias("value")))
+    table.replace(downloads.select("date", print_row(DOWNLOAD).alias("value")))
     return table.read()
 
 

@@ -39,28 +39,26 @@ def slowdown_root_causes(
 ) -> DataFrame:
     """Up to ``max_causes`` rows for each period of the ``slow_periods`` report, numbered by ``cause``.
 
-    A null attribute means any value, so a row of nulls says that the whole service was slow. ``speed`` is
-    the segment's geometric mean in the period and ``usual_speed`` the same outside all slow periods: where
-    the two are alike, the segment did not slow down but made up more of the traffic. ``explained_share``
-    is the segment's part of the period's shortfall. Requests with a negative time explain nothing.
+    A null attribute means any value, so a cause without attributes says that the whole service was slow.
+    ``speed`` is the segment's geometric mean in the period and ``usual_speed`` the same outside all slow
+    periods: where the two are alike, the segment did not slow down but made up more of the traffic.
+    ``explained_share`` is the segment's part of the period's shortfall. Negative response times are clock
+    errors and explain nothing, so a period that has only those gets one row with a null ``cause``.
     """
-    cells, variance = _cells(downloads, networks, below)
-    unexplained = slow_cells = cells.where(F.col("start_time").isNotNull())
-    causes = []
-    for number in range(1, max_causes + 1):
-        best = _best_segments(unexplained, PRICE_OF_DETAIL * variance, is_first=number == 1)
-        causes.append(materialize(best.withColumn("cause", F.lit(number))))
-        if number == max_causes or causes[-1].isEmpty():
-            break
-        beside_cause = lookup_join(unexplained, causes[-1].select(*_PERIOD, "segment"), _PERIOD)
-        unexplained = beside_cause.where(~_is_in_segment()).drop("segment")
-    found = reduce(DataFrame.union, causes)
-
-    periods = slow_cells.groupBy(_PERIOD).agg(F.sum("requests").alias("all"), F.sum("loss").alias("all_loss"))
-    usual = _usual_speeds(cells.where(F.col("start_time").isNull()), found.select("segment").distinct())
+    speeds = materialize(ten_minute_speeds(downloads, "uid", "x_from_cdn", "file_type", client()))
+    slots = materialize(slow_slots(speeds, below).select("slot_start", *_PERIOD))
+    requests = lookup_join(speeds.where(F.col("speed") > 0), slots, ["slot_start"], "left")
+    cells, variance = _cells(with_network(requests, networks))
+    slow_cells = cells.where(F.col("start_time").isNotNull())
+    causes = _causes(slow_cells, PRICE_OF_DETAIL * variance, max_causes)
+
+    totals = slow_cells.groupBy(_PERIOD).agg(F.sum("requests").alias("all"), F.sum("loss").alias("all_loss"))
+    usual = _usual_speeds(cells.where(F.col("start_time").isNull()), causes.select("segment").distinct())
+    explained = causes.join(totals, _PERIOD).join(usual, "segment", "left")
     return (
-        found.join(periods, _PERIOD)
-        .join(usual, "segment", "left")
+        slots.select(_PERIOD)
+        .distinct()
+        .join(explained, _PERIOD, "left")
         .select(
             *_PERIOD,
             "cause",
@@ -75,28 +73,35 @@ def slowdown_root_causes(
     )
 
 
-def _cells(downloads: DataFrame, networks: DataFrame, below: float) -> tuple[DataFrame, float]:
+def _cells(requests: DataFrame) -> tuple[DataFrame, float]:
     """Sums per period (null outside any) and combination of attributes, and the usual variance."""
-    size_from = power_of_ten_below(F.col("fsize")).cast("string")
-    speeds = materialize(ten_minute_speeds(downloads, "uid", "x_from_cdn", "file_type", client()))
-    periods = materialize(slow_slots(speeds, below).select("slot_start", *_PERIOD))
-    log_speed = F.col("log_speed")
-    requests = lookup_join(speeds.where(F.col("speed") > 0), periods, ["slot_start"], "left").withColumns(
-        {"log_speed": F.ln("speed"), "size_from": size_from}
-    )
-    usual = requests.where(F.col("start_time").isNull())
-    mean, variance = usual.agg(F.avg(log_speed), F.var_pop(log_speed)).fillna(0.0).first()
-    cells = (
-        with_network(requests, networks)
+    log_speed = F.ln("speed")
+    cells = materialize(
+        requests.withColumn("size_from", power_of_ten_below(F.col("fsize")).cast("string"))
         .groupBy(*_PERIOD, *ATTRIBUTES)
         .agg(
             F.count("*").alias("requests"),
             F.sum(log_speed).alias("log_speed"),
-            F.sum(mean - log_speed).alias("shortfall"),
-            F.sum(F.greatest(mean - log_speed, F.lit(0.0))).alias("loss"),
+            F.sum(log_speed * log_speed).alias("squares"),
         )
     )
-    return materialize(cells), max(variance, _LEAST_VARIANCE)
+    moments = [F.zeroifnull(F.sum(name) / F.sum("requests")) for name in ("log_speed", "squares")]
+    mean, mean_square = cells.where(F.col("start_time").isNull()).agg(*moments).first()
+    shortfall = mean * F.col("requests") - F.col("log_speed")
+    with_shortfall = cells.withColumns({"shortfall": shortfall, "loss": F.greatest(shortfall, F.lit(0.0))})
+    return with_shortfall, max(mean_square - mean**2, _LEAST_VARIANCE)
+
+
+def _causes(cells: DataFrame, price: float, max_causes: int) -> DataFrame:
+    causes = []
+    for number in range(1, max_causes + 1):
+        best = materialize(_best_segments(cells, price, is_first=number == 1))
+        causes.append(best.withColumn("cause", F.lit(number)))
+        if number == max_causes or best.isEmpty():
+            break
+        beside_cause = lookup_join(cells, best.select(*_PERIOD, "segment"), _PERIOD)
+        cells = beside_cause.where(~_is_in_segment()).drop("segment")
+    return reduce(lambda earlier, later: earlier.union(later), causes)
 
 
 def _best_segments(cells: DataFrame, price: float, *, is_first: bool) -> DataFrame:

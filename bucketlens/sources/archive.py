@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from bucketlens.schemas import RAW_LOG
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.hours import HourRange
-from bucketlens.sources.stored_table import Commit, empty_table
+from bucketlens.sources.stored_table import Commit, current_folder, empty_table
 
 DATA_FOLDER = "export-parquet"
 
@@ -61,7 +61,7 @@ def replace_archive(log: DataFrame, root: str) -> None:
     latest = Commit.latest(files, root)
     version = latest.next_version()
     append_to_archive(log, f"{root}/{version}")
-    Commit(latest.number + 1, [version]).save(files, root)
+    Commit(latest.number + 1, version, [version]).save(files, root)
 
 
 def archive_files(spark: SparkSession, root: str) -> list[str]:
@@ -70,7 +70,7 @@ def archive_files(spark: SparkSession, root: str) -> list[str]:
 
 
 def _data_folder(files: FileSystem, root: str) -> str:
-    folder = "/".join([root.rstrip("/"), *Commit.latest(files, root).folders, DATA_FOLDER])
+    folder = f"{current_folder(files, root)}/{DATA_FOLDER}"
     if not files.exists(folder):
         raise FileNotFoundError(f"no log archive at {folder}")
     return folder

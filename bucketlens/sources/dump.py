@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.schemas import DUMP_LINE
 from bucketlens.sources.filesystem import FileSystem, batched_listing
-from bucketlens.sources.stored_table import empty_table
+from bucketlens.sources.stored_table import current_folder, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,13 +30,15 @@ def read_dump(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame
 
     ``file_name`` is relative to ``root``. A matching folder brings all its files; other files are not
     opened. A missing root is an error, but a pattern that matches nothing gives no rows and a warning.
+    If ``root`` is the output of a text export, the pattern applies to its current ``date=...`` folders.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"no text dump at {root}")
+    root = current_folder(files, root)
     try:
         with batched_listing(spark):
-            lines = spark.read.text(f"{root.rstrip('/')}/{pattern}", recursiveFileLookup=True)
+            lines = spark.read.text(f"{root}/{pattern}", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

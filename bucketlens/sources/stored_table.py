@@ -15,7 +15,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.filesystem import FileSystem, batched_listing
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,9 +33,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of an output: its current folders, the loads applied so far and its columns."""
+    """The state of an output: its newest version, current folders, loads so far and columns."""
 
     number: int = 0
+    version: str | None = None
     folders: list[str] = field(default_factory=list)
     loads: list[str] = field(default_factory=list)
     schema: dict | None = None
@@ -57,6 +58,12 @@ class Commit:
         files.rename(draft, f"{path}/_commits/{self.number:08d}.json")
 
 
+def current_folder(files: FileSystem, path: str) -> str:
+    """The newest version of an output that is always replaced whole; any other folder stands for itself."""
+    version = Commit.latest(files, path).version
+    return f"{path.rstrip('/')}/{version}" if version else path.rstrip("/")
+
+
 class StoredTable:
     """A table under ``path``, optionally with one folder per value of the column ``partition_by``."""
 
@@ -71,9 +78,8 @@ class StoredTable:
 
     def create_if_missing(self, columns: str) -> StoredTable:
         """Start out empty with the DDL ``columns`` unless the table exists, so a first merge is like any."""
-        latest = self._latest()
-        if latest.schema is None:
-            self._commit(latest, [], StructType.fromDDL(columns), None)
+        if not self._latest().number:
+            Commit(number=1, schema=StructType.fromDDL(columns).jsonValue()).save(self._files, self.path)
         return self
 
     def loads(self) -> list[str]:
@@ -106,43 +112,45 @@ class StoredTable:
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
+        with batched_listing(self.spark):
+            return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        latest = self._latest()
-        self._commit(latest, latest.folders + self._write(latest, rows), rows.schema, load)
+        self._write(rows, load, kept=lambda current, written: current)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        latest = self._latest()
-        self._commit(latest, self._write(latest, rows), rows.schema, load)
+        self._write(rows, load, kept=lambda current, written: [])
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[object] = (), load: str | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
-        latest = self._latest()
-        written = self._write(latest, rows)
-        replaced = set(_within(latest.folders, [*partitions, *map(_partition_of, written)]))
-        kept = [folder for folder in latest.folders if folder not in replaced]
-        self._commit(latest, kept + written, rows.schema, load)
+
+        def kept(current: list[str], written: list[str]) -> list[str]:
+            replaced = set(_within(current, [*partitions, *map(_partition_of, written)]))
+            return [folder for folder in current if folder not in replaced]
+
+        self._write(rows, load, kept)
 
     def _latest(self) -> Commit:
         return Commit.latest(self._files, self.path)
 
-    def _write(self, latest: Commit, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, load: str | None, kept: Callable[[list[str], list[str]], list[str]]) -> None:
+        """Write a new version, and commit its folders with those of the current ones that are ``kept``."""
+        latest = self._latest()
         version = latest.next_version()
         target = f"{self.path}/{version}"
-        if self.partition_by is None:
-            rows.write.save(target, self.file_format)
-            return [version]
-        rows.write.partitionBy(self.partition_by).save(target, self.file_format)
-        return [f"{version}/{name}" for name in self._files.children(target)]
-
-    def _commit(self, latest: Commit, folders: list[str], schema: StructType, load: str | None) -> None:
-        loads = latest.loads if load is None else [*latest.loads, load]
-        Commit(latest.number + 1, folders, loads, schema.jsonValue()).save(self._files, self.path)
+        rows.write.save(target, self.file_format, partitionBy=self.partition_by)
+        written = [f"{version}/{name}" for name in self._files.children(target)] if self.partition_by else [version]
+        Commit(
+            number=latest.number + 1,
+            version=version,
+            folders=kept(latest.folders, written) + written,
+            loads=latest.loads if load is None else [*latest.loads, load],
+            schema=rows.schema.jsonValue(),
+        ).save(self._files, self.path)
 
 
 def _partition_of(folder: str) -> str:

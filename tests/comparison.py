@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import math
 import pkgutil
+import re
 from collections.abc import Callable
 
 import duckdb
@@ -32,6 +33,13 @@ def restated_queries() -> dict[str, Query]:
     return {name: query for name, query in library_queries().items() if has_statement(name)}
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return its physical plan, without the drafts that adaptive execution replaced."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", plan)
+
+
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bucketlens.operators import lookup, overlap
+from tests.awkward import write_awkward_extract
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,11 @@ def data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_extract(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Sets session options for the length of one test."""

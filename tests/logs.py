@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,17 @@ def domains_of(spark: SparkSession) -> DataFrame:
     return table(spark, [("media.example", "media", "1"), ("cdn.example", "media", "1")], BUCKET_DOMAIN)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What the column function gives for each of ``texts``."""
+    inputs = table(spark, [(text,) for text in texts], "text STRING")
+    return dict(inputs.select("text", function(F.col("text"))).collect())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` in a job that breaks down once it reads them."""
+    return rows.where(F.raise_error("made-up failure").isNull())
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows as tuples, in no order but with their repeats."""
     return Counter(tuple(row) for row in (result.select(*columns) if columns else result).collect())

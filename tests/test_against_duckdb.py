@@ -2,17 +2,12 @@
 
 import pytest
 
-from tests.awkward import write_awkward_extract, write_extract
+from tests.awkward import write_extract
 from tests.comparison import assert_matches_statement, library_queries, restated_queries
 
 QUERIES = library_queries()
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_extract(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("empty"))
