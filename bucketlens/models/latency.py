@@ -24,6 +24,7 @@ from bucketlens.sources.scratch import materialize
 TYPICAL_WAIT = 25
 TYPICAL_SPEED = 1_500
 
+_SIZE = ["log_guess", "transfer_share"]
 _ROUTE = ["x_from_cdn", "file_type", "scheme", "hour_of_day"]
 _ROUTE_FEATURES = 512
 
@@ -54,32 +55,25 @@ def speed_effects(downloads: DataFrame, *, penalty: float = 10.0, tolerance: flo
 def response_time_model(downloads: DataFrame, *, penalty: float = 2.0) -> DataFrame:
     """The ``predicted_ms`` of each whole download of the last archive date, beside its real ``resptime``.
 
-    The logarithm of the time is learned in two steps. A regression accounts for size, route and time of
-    day. What it leaves is split into an effect per account and per client, which are too many for a model
-    that has to fit on one machine. Both act on the transfer and not on the wait, so routes are learned
-    apart for small and large objects, and effects count for less the smaller the object is.
+    The logarithm of the time is learned in steps. A regression accounts for size, route and time of day.
+    What it leaves is averaged per account, and what is left then per client; these are too many for a
+    model that has to fit on one machine, so they stay tables. ``penalty`` draws rare ones towards no
+    effect. All of this acts on the transfer and not on the wait, so routes are learned apart for small and
+    large objects, and effects count for less the smaller the object is.
     """
     history, held_out = map(_with_features, split_by_folder(_timed_whole_downloads(downloads)))
     excess = F.ln(F.col("resptime") / F.col("guess"))
-    history = materialize(history.drop("datetime", "key").withColumn("label", excess))
+    history = materialize(history.select("uid", "client", *_ROUTE, *_SIZE, excess.alias("label")))
     by_size_and_route = _fit_size_and_route(history)
 
-    share = F.col("transfer_share")
-    cells = (
-        by_size_and_route(history)
-        .groupBy(F.col("uid").alias("left"), F.col("client").alias("right"))
-        .agg(
-            F.sum(share * share).alias("weight"),
-            F.sum(share * (F.col("label") - F.col("prediction"))).alias("total"),
-        )
+    fitted = materialize(
+        by_size_and_route(history).select("uid", "client", "transfer_share", "label", "prediction")
     )
+    accounts = _mean_effects(fitted, "uid", penalty)
+    clients = _mean_effects(_with_effects(fitted, accounts, "uid"), "client", penalty)
+
     scored = by_size_and_route(held_out).select(*held_out.columns, "prediction")
-    for name, effects in zip(("uid", "client"), crossed_effects(cells, penalty, tolerance=0.1)):
-        scored = (
-            lookup_join(scored, effects.drop("weight").toDF(name, "effect"), [name], "left")
-            .withColumn("prediction", F.col("prediction") + share * F.zeroifnull("effect"))
-            .drop("effect")
-        )
+    scored = _with_effects(_with_effects(scored, accounts, "uid"), clients, "client")
     predicted = (F.col("guess") * F.exp("prediction")).alias("predicted_ms")
     return scored.select("datetime", "uid", "key", "fsize", "resptime", predicted)
 
@@ -108,12 +102,23 @@ def _fit_size_and_route(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.withColumn("prediction", F.lit(0.0))
     stages = [
         FeatureHasher(inputCols=_ROUTE, outputCol="route", numFeatures=_ROUTE_FEATURES),
-        VectorAssembler(inputCols=["log_guess", "transfer_share", "route"], outputCol="features"),
+        VectorAssembler(inputCols=[*_SIZE, "route"], outputCol="features"),
         LinearRegression(solver="normal", regParam=1 / examples, standardization=False),
     ]
     return Pipeline(stages=stages).fit(history).transform
 
 
+def _mean_effects(fitted: DataFrame, name: str, penalty: float) -> DataFrame:
+    share, error = F.col("transfer_share"), F.col("label") - F.col("prediction")
+    effect = F.sum(share * error) / (F.sum(share * share) + penalty)
+    return materialize(fitted.groupBy(name).agg(effect.alias("effect")))
+
+
+def _with_effects(rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
+    corrected = F.col("prediction") + F.col("transfer_share") * F.zeroifnull("effect")
+    return lookup_join(rows, effects, [name], "left").withColumn("prediction", corrected).drop("effect")
+
+
 def query_speed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_effects(read_downloads(spark, data_dir))
 

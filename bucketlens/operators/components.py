@@ -4,18 +4,26 @@ In each step every node merges into whichever of itself and its neighbours has t
 removes a constant share of the nodes, whatever the graph's shape, so even a long chain takes only a
 logarithmic number of steps, each on a smaller graph. A hub costs a partial aggregation and a lookup join;
 its neighbours are never gathered in one place.
+
+Before a step, each task rewires the edges of its own partition into stars, which then merge at once. This
+saves the long tail of steps on an ever smaller remainder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.operators.lookup import fits_broadcast, prepare_join
 from bucketlens.sources.scratch import materialize
 
+_ENDS = ("node", "peer")
+
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the connected nodes, the same one for all of them.
@@ -24,34 +32,59 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for step in count():
-        edges = materialize(_simple_edges(edges))
+        edges = materialize(_local_stars(_simple_edges(edges), seed=step))
         if edges.isEmpty():
             break
         merges = materialize(_lowest_neighbours(edges, seed=step))
         broadcast = fits_broadcast(merges)
         labelled = _follow(labelled, "component", merges, broadcast)
-        for end in ("node", "peer"):
+        for end in _ENDS:
             edges = _follow(edges, end, merges, broadcast)
     return labelled
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
+    """Each edge once, without loops. Partitioned by both ends, a hub's edges spread over all tasks."""
     return (
         edges.where(F.col("node") != F.col("peer"))
-        .select(F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
+        .select(F.least(*_ENDS).alias("node"), F.greatest(*_ENDS).alias("peer"))
         .distinct()
     )
 
 
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Link every node to the one with the lowest hash that it can reach within its partition."""
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        node, peer, node_hash, peer_hash = pa.Table.from_batches(batches).columns
+        names = pa.concat_arrays(node.chunks + peer.chunks).dictionary_encode()
+        ends = names.indices.to_numpy()
+        hashes = np.empty(len(names.dictionary), np.int64)
+        hashes[ends] = np.concatenate([node_hash, peer_hash])
+        by_hash = np.argsort(hashes)
+        ends = np.argsort(by_hash)[ends].reshape(2, -1)
+
+        root = np.arange(len(by_hash))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(root)))
+        columns = [names.dictionary.take(by_hash[side]) for side in (leaves, root[leaves])]
+        yield pa.record_batch(columns, names=list(_ENDS))
+
+    hashed = edges.select(*_ENDS, *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in _ENDS])
+    return hashed.mapInArrow(rewire, edges.schema)
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """The nodes that move, as ``_from`` and ``_into``."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("node", "peer")
-    ]
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in _ENDS]
     return (
-        edges.select(F.explode(F.array("node", "peer")).alias("_from"), F.least(*ends).alias("lowest"))
+        edges.select(F.explode(F.array(*_ENDS)).alias("_from"), F.least(*ends).alias("lowest"))
         .groupBy("_from")
         .agg(F.min("lowest")["name"].alias("_into"))
         .where(F.col("_from") != F.col("_into"))

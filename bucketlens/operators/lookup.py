@@ -13,14 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bucketlens.operators.hot_keys import HotKeys
 from bucketlens.sources.scratch import materialize
 
-#: A shard holds at least this many facts, so that small inputs are not split for nothing.
-MIN_SHARD_ROWS = 5_000
-
-#: A shard holds at least this fraction's inverse of all facts, so there are at most this many hot keys.
-MAX_HOT_KEYS = 10_000
-
 _BYTES_PER_VALUE = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -59,33 +54,20 @@ def prepare_join(facts: DataFrame, keys: Sequence[str], how: str = "inner", *, b
         return lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
 
     facts = materialize(facts)
-    hot_keys = F.broadcast(materialize(_hot_keys(facts, keys)))
-
-    def with_shard_count(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return hashed.select(*rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
+    hot_keys = HotKeys.of(facts, keys)
+    if not hot_keys:
+        return lambda lookup: facts.join(lookup.hint("merge"), list(keys), how)
 
     # A row's place in its file tells copies apart and, unlike a random number, is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = with_shard_count(facts.withColumn("_place", place)).select(
-        *facts.columns, F.pmod("_place", "_shards").alias("_shard")
+    dealt = hot_keys.with_shard_count(facts.withColumn("_place", place), "_shards").select(
+        *facts.columns, F.pmod("_place", "_shards").cast("int").alias("_shard")
     )
 
     def join(lookup: DataFrame) -> DataFrame:
-        same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        copied = with_shard_count(same_types).select(*lookup.columns, every_shard.alias("_shard"))
+        hashing_alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
+        copied = hot_keys.with_shard_count(hashing_alike, "_shards").select(*lookup.columns, every_shard)
         return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
     return join
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash and shard count of each key that needs several shards: two numbers for a bounded few."""
-    shard_rows = F.greatest(facts.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SHARD_ROWS))
-    return (
-        facts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .select("_key_hash", F.ceil(F.col("count") / shard_rows).alias("_shards"))
-        .where(F.col("_shards") > 1)
-    )

@@ -1,10 +1,11 @@
-"""Running sums, maxima and ranks over groups too large for one task.
+"""Running sums, maxima and ranks over groups that may be too large for one task.
 
-A plain window sorts a whole group in a single task. Here each group is cut into consecutive blocks that
+A plain window sorts a whole group in a single task. Here a hot group is cut into consecutive blocks that
 are scanned side by side. Only one summary row per block passes through a window over the whole group, to
-tell each block what came before it.
+tell each block what came before it. All other groups stay whole and cost a single shuffle.
 
-``block`` names a column that never decreases along ``order``, such as the hour of a time.
+``block`` is an integer that never decreases along ``order``, such as the hour of a time. Keys and blocks
+must not be null.
 """
 
 from __future__ import annotations
@@ -14,27 +15,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bucketlens.operators.hot_keys import HotKeys
 from bucketlens.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_WHOLE_GROUP = -(2**63)
+
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Order, **amounts: Column
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, **amounts: Column
 ) -> DataFrame:
     """Add each of ``amounts`` summed over the group's rows up to and including the current one."""
-    scanned = _scan(rows, keys, block, order, F.sum, amounts, through=Window.currentRow)
-    totals = [(F.zeroifnull(f"_carried_{name}") + F.zeroifnull(name)).alias(name) for name in amounts]
-    return scanned.select(*rows.columns, *totals)
+    return _totals(_in_blocks(rows, keys, block), keys, order, amounts)
 
 
 def preceding_maxima(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Order, **values: Column
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, **values: Column
 ) -> DataFrame:
     """Add the greatest of each of ``values`` among the group's earlier rows; null if there is none."""
-    scanned = _scan(rows, keys, block, order, F.max, values, through=-1)
-    maxima = [F.greatest(f"_carried_{name}", name).alias(name) for name in values]
-    return scanned.select(*rows.columns, *maxima)
+    scanned = _scan(_in_blocks(rows, keys, block), keys, order, F.max, values, through=-1)
+    return scanned.select(*rows.columns, *[F.greatest(f"_carried_{name}", name).alias(name) for name in values])
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
@@ -43,29 +44,42 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Col
     For orders without natural blocks: ranges of equal size are found by sampling. They are written down
     before use, since sampling again would move their bounds.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranked = running_totals(materialize(ranges), keys, "_range", order, position=F.lit(1), **amounts)
-    return ranked.drop("_range")
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    return _totals(ranges, keys, order, {"position": F.lit(1), **amounts})
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    rows = materialize(rows)
+    if keys:
+        block = F.when(HotKeys.of(rows, keys).is_hot(), block).otherwise(_WHOLE_GROUP)
+    return rows.withColumn("_block", block)
+
+
+def _totals(blocks: DataFrame, keys: Sequence[str], order: Order, amounts: dict[str, Column]) -> DataFrame:
+    scanned = _scan(blocks, keys, order, F.sum, amounts, through=Window.currentRow)
+    totals = [(F.zeroifnull(f"_carried_{name}") + F.zeroifnull(name)).alias(name) for name in amounts]
+    return scanned.select(*blocks.columns, *totals).drop("_block")
 
 
 def _scan(
-    rows: DataFrame,
+    blocks: DataFrame,
     keys: Sequence[str],
-    block: str,
     order: Order,
     aggregate: Callable[[Column | str], Column],
     measures: dict[str, Column],
     through: int,
 ) -> DataFrame:
     """Each measure aggregated within its block so far, and as ``_carried_NAME`` over earlier blocks."""
-    rows = materialize(rows)
-    per_block = rows.groupBy(*keys, block).agg(*[aggregate(m).alias(name) for name, m in measures.items()])
-    earlier_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(
-        *keys, block, *[aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name in measures]
-    ).dropna("all", subset=[f"_carried_{name}" for name in measures])
-    so_far = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
-    # A merge join leaves the rows partitioned as the window needs them, so both share one shuffle.
-    return rows.join(carried.hint("merge"), [*keys, block], "left").withColumns(
+    block = [*keys, "_block"]
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.where(F.col("_block") != _WHOLE_GROUP)
+        .groupBy(block)
+        .agg(*[aggregate(measure).alias(name) for name, measure in measures.items()])
+        .select(*block, *[aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name in measures])
+    )
+    so_far = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
+    # A shuffled join leaves the rows partitioned as the window needs them, so both share one shuffle.
+    return blocks.join(carried.hint("shuffle_hash"), block, "left").withColumns(
         {name: aggregate(measure).over(so_far) for name, measure in measures.items()}
     )

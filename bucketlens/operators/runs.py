@@ -1,7 +1,7 @@
-"""Maximal runs of equal state along a timeline, for keys too busy for one task.
+"""Maximal runs of equal state along a timeline.
 
-Runs are first found within each hour of a key. One summary row per hour then says how many runs came
-before it and whether its first run continues the previous hour's last one.
+An ordinary key takes one window. For a hot key, runs are found within each hour, side by side. One summary
+row per hour then says how many runs came before it and whether its first run continues the last one.
 """
 
 from __future__ import annotations
@@ -12,61 +12,81 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.times import HOUR, floor_to
+from bucketlens.operators.hot_keys import HotKeys
 from bucketlens.sources.scratch import materialize
 
 
 def state_runs(events: DataFrame, keys: Sequence[str], ties: Sequence[str], state: Sequence[str]) -> DataFrame:
     """One row per run of a key's events with equal ``state``, ordered by ``time`` and then by ``ties``.
 
-    Events that tie in all of these must have the same state, and keys must not be null. The result has
-    the keys, the state and:
+    Events that tie in all of these must have the same state, and keys must not be null. A row has the
+    keys, state and ties of the run's last event, and:
 
     - ``run``: the run's number from 1
     - ``events``: its length
-    - ``first`` and ``last``: structs with the ``time`` and ``ties`` of its two ends
+    - ``start_time`` and ``end_time``: the times of its two ends
     - ``next_time``: the time of the key's next event, if any
     """
-    pieces = materialize(_pieces_per_hour(events, keys, ties, state))
-    return (
-        pieces.join(_hour_links(pieces, keys).hint("merge"), [*keys, "_hour"])
-        .groupBy(*keys, (F.col("_runs_before") + F.col("_piece")).alias("run"), "_state")
-        .agg(
-            F.sum("events").alias("events"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by(F.coalesce("_next_in_hour", "_next_after_hour"), "_hour").alias("next_time"),
-        )
-        .select(*keys, "_state.*", "run", "events", "first", "last", "next_time")
-    )
+    details = list(dict.fromkeys([*state, *ties]))
+    events = materialize(events.select(*keys, "time", *details))
+    hot_keys = HotKeys.of(events, keys)
+    runs = _runs_in_window(events.where(~hot_keys.is_hot()).withColumn("count", F.lit(1)), keys, ties, state)
+    columns = [*keys, *details, "run", "events", "start_time", "end_time", "next_time"]
+    if not hot_keys:
+        return runs.select(columns)
 
+    moments = events.where(hot_keys.is_hot()).groupBy(events.columns).count()
+    in_hours = moments.withColumn("_hour", floor_to(F.col("time"), HOUR))
+    pieces = materialize(_runs_in_window(in_hours, [*keys, "_hour"], ties, state))
+    return runs.select(columns).union(_stitched(pieces, keys, state, details).select(columns))
 
-def _pieces_per_hour(
+
+def _runs_in_window(
     events: DataFrame, keys: Sequence[str], ties: Sequence[str], state: Sequence[str]
 ) -> DataFrame:
-    moments = events.groupBy(*dict.fromkeys([*keys, "time", *ties, *state])).count()
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy("time", *ties)
-    changed = ~F.lag("_state").over(in_hour).eqNullSafe(F.col("_state"))
-    place = F.struct("time", *ties)
+    """Keeps the last event of each run, and takes the run's start and length from the one kept before."""
+    timeline = Window.partitionBy(*keys).orderBy("time", *ties)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = F.lead(F.struct(*state)).over(timeline).eqNullSafe(F.struct(*state))
+    last_events = events.withColumns(
+        {
+            "_goes_on": goes_on,
+            "_events_so_far": F.sum("count").over(so_far),
+            "_first_time": F.min("time").over(so_far),
+            "next_time": F.lead("time").over(timeline),
+        }
+    ).where(~F.col("_goes_on"))
+    return last_events.withColumns(
+        {
+            "run": F.count("*").over(so_far),
+            "events": F.col("_events_so_far") - F.lag("_events_so_far", default=0).over(timeline),
+            "start_time": F.coalesce(F.lag("next_time").over(timeline), "_first_time"),
+            "end_time": F.col("time"),
+        }
+    ).drop("time", "count", "_goes_on", "_events_so_far", "_first_time")
+
+
+def _stitched(pieces: DataFrame, keys: Sequence[str], state: Sequence[str], details: list[str]) -> DataFrame:
+    """The whole runs of which ``pieces`` are the parts within each hour."""
+    next_time = F.coalesce("next_time", "_next_hour_starts").alias("next_time")
     return (
-        moments.withColumns({"_hour": floor_to(F.col("time"), HOUR), "_state": F.struct(*state)})
-        .withColumns({"_changed": changed, "_next": F.lead("time").over(in_hour)})
-        .withColumn("_piece", F.count_if("_changed").over(in_hour))
-        .groupBy(*keys, "_hour", "_piece", "_state")
+        pieces.join(_hour_links(pieces, keys, state), [*keys, "_hour"])
+        .groupBy(*keys, (F.col("_runs_before") + F.col("run")).alias("run"))
         .agg(
-            F.sum("count").alias("events"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.max_by("_next", place).alias("_next_in_hour"),
+            F.sum("events").alias("events"),
+            F.min("start_time").alias("start_time"),
+            F.max_by(F.struct(*details, "end_time", next_time), "_hour").alias("_end"),
         )
+        .select("*", "_end.*")
     )
 
 
-def _hour_links(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hour_links(pieces: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
     hours = pieces.groupBy(*keys, "_hour").agg(
         F.count("*").alias("pieces"),
-        F.min("first.time").alias("start"),
-        F.min_by("_state", "_piece").alias("opening"),
-        F.max_by("_state", "_piece").alias("closing"),
+        F.min("start_time").alias("start_time"),
+        F.min_by(F.struct(*state), "run").alias("opening"),
+        F.max_by(F.struct(*state), "run").alias("closing"),
     )
     timeline = Window.partitionBy(*keys).orderBy("_hour")
     continues = F.lag("closing").over(timeline).eqNullSafe(F.col("opening"))
@@ -74,5 +94,5 @@ def _hour_links(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         "_hour",
         (F.sum("new_runs").over(timeline) - F.col("pieces")).alias("_runs_before"),
-        F.lead("start").over(timeline).alias("_next_after_hour"),
+        F.lead("start_time").over(timeline).alias("_next_hour_starts"),
     )

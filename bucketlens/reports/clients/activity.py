@@ -94,11 +94,10 @@ def range_coverage(download_log: DataFrame) -> DataFrame:
         _byte_ranges(download_log)
         .groupBy(*download, "first")
         .agg(F.max(last).alias("last"), F.count("*").alias("count"), F.sum(last - first + 1).alias("bytes"))
-        .withColumn("block", block)
     )
     new_bytes = F.greatest(last - F.greatest("furthest", first - 1), F.lit(0))
     return (
-        preceding_maxima(ranges, download, "block", ["first"], furthest=last)
+        preceding_maxima(ranges, download, block, ["first"], furthest=last)
         .groupBy(download)
         .agg(
             F.sum("count").alias("requests"),

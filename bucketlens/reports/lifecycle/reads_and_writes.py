@@ -44,13 +44,7 @@ def download_object_age(downloads: DataFrame, uploads: DataFrame, domains: DataF
     """Per bucket: reads by the time since the object's latest upload; ``unknown`` if the log has none."""
     time, written = F.col("time"), F.col("written")
     timeline = object_timeline(object_reads(downloads, domains), object_writes(uploads))
-    moments = preceding_maxima(
-        timeline.withColumn("hour", floor_to(time, HOUR)),
-        _OBJECT,
-        "hour",
-        ["time"],
-        earlier_write=F.when(written, time),
-    )
+    moments = preceding_maxima(timeline, _OBJECT, floor_to(time, HOUR), [time], earlier_write=F.when(written, time))
     age = F.when(written, 0).otherwise(time - F.col("earlier_write"))
     age_class = F.when(age.isNull(), "unknown")
     for name, end in AGE_CLASSES.items():

@@ -21,7 +21,7 @@ def object_version_history(downloads: DataFrame, domains: DataFrame) -> DataFram
         "key",
         F.col("run").alias("version"),
         *state,
-        F.col("first.time").alias("valid_from"),
+        F.col("start_time").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
         F.col("events").alias("requests"),
     )

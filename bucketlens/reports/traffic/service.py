@@ -62,7 +62,7 @@ def peak_concurrency(downloads: DataFrame) -> DataFrame:
         .withColumn("hour_start", floor_to(F.col("second"), HOUR))
     )
     return (
-        running_totals(seconds, [], "hour_start", ["second"], in_flight=F.col("step"))
+        running_totals(seconds, [], F.col("hour_start"), ["second"], in_flight=F.col("step"))
         .groupBy("hour_start")
         .agg(
             F.sum("starts").alias("started"),

@@ -50,18 +50,16 @@ def upload_failure_streaks(uploads: DataFrame, *, at_least: int = 3) -> DataFram
         .distinct()
         .withColumn("failed", is_failure())
     )
-    streaks = (
-        state_runs(attempts, uploader, ties=["timestamp", "respcode"], state=["failed"])
-        .where(F.col("failed") & (F.col("events") >= at_least))
-        .withColumn("hour", floor_to(F.col("first.time"), HOUR))
-    )
-    return running_totals(streaks, uploader, "hour", ["run"], streak=F.lit(1)).select(
+    runs = state_runs(attempts, uploader, ties=["timestamp", "respcode"], state=["failed"])
+    streaks = runs.where(F.col("failed") & (F.col("events") >= at_least))
+    hour = floor_to(F.col("start_time"), HOUR)
+    return running_totals(streaks, uploader, hour, ["run"], streak=F.lit(1)).select(
         *uploader,
         "streak",
         F.col("events").alias("failures"),
-        F.col("first.time").alias("start_time"),
-        F.col("last.time").alias("end_time"),
-        F.col("last.respcode").alias("last_respcode"),
+        "start_time",
+        "end_time",
+        F.col("respcode").alias("last_respcode"),
         F.col("next_time").alias("recovered_time"),
     )
 

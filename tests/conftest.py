@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from bucketlens.operators import lookup, overlap
+from bucketlens.operators import hot_keys, overlap
 from tests.awkward import write_awkward_extract
 
 
@@ -64,5 +64,5 @@ def as_if_huge(configure: Callable[[str, str], None], monkeypatch: pytest.Monkey
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "3")
-    monkeypatch.setattr(lookup, "MIN_SHARD_ROWS", 4)
+    monkeypatch.setattr(hot_keys, "MIN_SHARD_ROWS", 4)
     monkeypatch.setattr(overlap, "TILE_SIDE", 3)

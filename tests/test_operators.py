@@ -68,7 +68,7 @@ def test_ranks_and_running_totals_cross_ranges(spark, as_if_huge, draw):
 
 def test_preceding_maxima_reach_over_empty_blocks(spark, as_if_huge, draw):
     rows = [(draw.choice(KEYS), n, n // 10, draw.choice([None] * 9 + [draw.randrange(99)])) for n in range(300)]
-    found = preceding_maxima(table(spark, rows, "k STRING, n INT, b INT, v INT"), ["k"], "b", ["n"], top=F.col("v"))
+    found = preceding_maxima(table(spark, rows, "k STRING, n INT, b INT, v INT"), ["k"], F.col("b"), ["n"], top=F.col("v"))
     expected = [
         (key, *row, max((v for *_, v in group[:index] if v is not None), default=None))
         for key, group in by_key(rows).items()
@@ -80,13 +80,14 @@ def test_preceding_maxima_reach_over_empty_blocks(spark, as_if_huge, draw):
 @pytest.mark.parametrize("states", ["xy", "x" * 40 + "y"])
 def test_runs_are_stitched_across_hours(spark, as_if_huge, draw, states):
     rows = [(draw.choice(KEYS), draw.randrange(-20, 60) * 900, draw.choice(states)) for _ in range(300)]
+    rows += [("quiet", 0, "x"), ("quiet", 0, "x"), ("quiet", 9_000, "x"), ("quiet", 9_000, "y")]
     runs = state_runs(table(spark, rows, "k STRING, time BIGINT, s STRING"), ["k"], ties=["s"], state=["s"])
     expected = []
     for key, events in by_key(rows).items():
         groups = [list(run) for _, run in groupby(events, lambda event: event[1])]
         followers = [run[0][0] for run in groups[1:]] + [None]
         for number, (run, follower) in enumerate(zip(groups, followers), start=1):
-            expected.append((key, run[0][1], number, len(run), run[0], run[-1], follower))
+            expected.append((key, run[0][1], number, len(run), run[0][0], run[-1][0], follower))
     assert rows_of(runs) == bag(*expected)
 
 
@@ -155,11 +156,11 @@ class TestOverlap:
         assert rows_of(overlapping_sets(memberships, [], lambda size: F.lit(3))) == bag((0, 1, 3, 3, 3))
 
 
-@pytest.mark.parametrize(("chain_length", "huge"), [(300, False), (6, True)])
+@pytest.mark.parametrize(("chain_length", "huge"), [(3_000, False), (60, True)])
 def test_components_of_chains_hubs_and_loners(spark, request, draw, chain_length, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
-    chain = draw.sample(range(1_000, 2_000), chain_length)
+    chain = draw.sample(range(1_000, 9_000), chain_length)
     edges = [*zip(chain, chain[1:]), *[(spoke, 0) for spoke in range(1, 40)], (50, 50), (60, 61), (61, 60)]
     groups = [set(chain), set(range(40)), {50}, {60, 61}, {70}]
     nodes = table(spark, [(node,) for group in groups for node in group], "node INT")
