@@ -21,7 +21,9 @@ from bucketlens.sources.hours import HourRange, archive_dates
 from bucketlens.sources.scratch import scratch_path
 from bucketlens.sources.stored_table import StoredTable
 
-_SPEED_COLUMNS = "datetime STRING, requests BIGINT, speed_sum DOUBLE, mean_speed DOUBLE, first_date DATE, last_date DATE"
+_SPEED_COLUMNS = (
+    "datetime STRING, requests BIGINT, speed_sum DOUBLE, mean_speed DOUBLE, first_date DATE, last_date DATE"
+)
 _CATALOG_COLUMNS = (
     "bucket STRING, key STRING, first_time BIGINT, "
     "last_time BIGINT, last_time_text STRING, uid STRING, x_real_ip STRING"

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.functions.times import utc_hour
-from bucketlens.models.learning import split_by_folder
+from bucketlens.models.learning import is_held_out
 from bucketlens.operators.effects import crossed_effects
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.projection import select_once
@@ -20,14 +15,10 @@ from bucketlens.plans.requests import client, filled, has_client, is_whole_downl
 from bucketlens.plans.throughput import STANDARD_FILTER
 from bucketlens.sources.scratch import materialize
 
-#: The starting guess that the model corrects: a fixed wait in ms, then a transfer at this many bytes per ms.
+#: The starting guess that the model corrects: a fixed wait in ms, then a transfer at so many bytes per ms.
 TYPICAL_WAIT = 25
 TYPICAL_SPEED = 1_500
 
-_SIZE = ["log_guess", "transfer_share"]
-_ROUTE = ["x_from_cdn", "file_type", "scheme", "hour_of_day"]
-_ROUTE_FEATURES = 512
-
 
 def speed_effects(downloads: DataFrame, *, penalty: float = 10.0, tolerance: float = 0.004) -> DataFrame:
     """The ``factor`` by which each account and each client changes speed, with the other held equal.
@@ -55,68 +46,47 @@ def speed_effects(downloads: DataFrame, *, penalty: float = 10.0, tolerance: flo
 def response_time_model(downloads: DataFrame, *, penalty: float = 2.0) -> DataFrame:
     """The ``predicted_ms`` of each whole download of the last archive date, beside its real ``resptime``.
 
-    The logarithm of the time is learned in steps. A regression accounts for size, route and time of day.
-    What it leaves is averaged per account, and what is left then per client; these are too many for a
-    model that has to fit on one machine, so they stay tables. ``penalty`` draws rare ones towards no
-    effect. All of this acts on the transfer and not on the wait, so routes are learned apart for small and
-    large objects, and effects count for less the smaller the object is.
+    The logarithm of the time is a sum of effects, fitted one after the other: of size, route, time of day,
+    account and client. Each is the mean of what the earlier ones leave, drawn towards 0 by ``penalty``, so
+    a rare or unseen value changes little or nothing. Effects stay tables, as there are too many clients
+    for one machine. All but size act on the transfer, not the wait, and count less for small objects.
     """
-    history, held_out = map(_with_features, split_by_folder(_timed_whole_downloads(downloads)))
-    excess = F.ln(F.col("resptime") / F.col("guess"))
-    history = materialize(history.select("uid", "client", *_ROUTE, *_SIZE, excess.alias("label")))
-    by_size_and_route = _fit_size_and_route(history)
-
-    fitted = materialize(
-        by_size_and_route(history).select("uid", "client", "transfer_share", "label", "prediction")
-    )
-    accounts = _mean_effects(fitted, "uid", penalty)
-    clients = _mean_effects(_with_effects(fitted, accounts, "uid"), "client", penalty)
-
-    scored = by_size_and_route(held_out).select(*held_out.columns, "prediction")
-    scored = _with_effects(_with_effects(scored, accounts, "uid"), clients, "client")
-    predicted = (F.col("guess") * F.exp("prediction")).alias("predicted_ms")
-    return scored.select("datetime", "uid", "key", "fsize", "resptime", predicted)
+    rows = materialize(_with_first_guess(downloads))
+    transfer_share = 1 - TYPICAL_WAIT / F.col("guess")
+    factors = {
+        "size_class": F.lit(1.0),
+        **dict.fromkeys(("route", "hour_of_day", "uid", "client"), transfer_share),
+    }
+    for name, reach in factors.items():
+        error = F.ln(F.col("resptime") / F.col("predicted_ms"))
+        effect = F.sum(reach * error) / (F.sum(reach * reach) + penalty)
+        effects = materialize(rows.where(~F.col("held_out")).groupBy(name).agg(effect.alias("effect")))
+        corrected = F.col("predicted_ms") * F.exp(reach * F.zeroifnull("effect"))
+        rows = lookup_join(rows, effects, [name], "left").withColumn("predicted_ms", corrected).drop("effect")
+    return rows.where("held_out").select("datetime", "uid", "key", "fsize", "resptime", "predicted_ms")
 
 
 def _timed_whole_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.where(is_whole_download() & (F.col("resptime") > 0))
 
 
-def _with_features(downloads: DataFrame) -> DataFrame:
-    hour_of_day = utc_hour(F.col("timestamp")).cast("string")
-    columns = ["datetime", "uid", "key", "fsize", "resptime", client(), *_ROUTE]
-    size_class = F.when(F.col("transfer_share") > 0.6, "large").otherwise("small")
-    return (
-        select_once(downloads.withColumn("hour_of_day", hour_of_day), *columns)
-        .where(F.col("fsize") > 0)
-        .withColumn("guess", TYPICAL_WAIT + F.col("fsize") / TYPICAL_SPEED)
-        .withColumns({"transfer_share": 1 - TYPICAL_WAIT / F.col("guess"), "log_guess": F.ln("guess")})
-        .withColumns({name: F.concat_ws(" ", size_class, name) for name in _ROUTE})
+def _with_first_guess(downloads: DataFrame) -> DataFrame:
+    held_out = is_held_out(downloads)
+    guess = TYPICAL_WAIT + F.col("fsize") / TYPICAL_SPEED
+    rows = select_once(
+        _timed_whole_downloads(downloads),
+        held_out.alias("held_out"),
+        *[F.when(held_out, F.col(name)).alias(name) for name in ("datetime", "key")],
+        "uid",
+        client(),
+        "fsize",
+        "resptime",
+        F.concat_ws(" ", "x_from_cdn", "file_type", "scheme").alias("route"),
+        utc_hour(F.col("timestamp")).alias("hour_of_day"),
+    )
+    return rows.where(F.col("fsize") > 0).withColumns(
+        {"size_class": F.floor(F.log2("fsize")), "guess": guess, "predicted_ms": guess}
     )
-
-
-def _fit_size_and_route(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds the ``prediction`` of the label; without history the guess stands."""
-    examples = history.count()
-    if examples < 2:
-        return lambda rows: rows.withColumn("prediction", F.lit(0.0))
-    stages = [
-        FeatureHasher(inputCols=_ROUTE, outputCol="route", numFeatures=_ROUTE_FEATURES),
-        VectorAssembler(inputCols=[*_SIZE, "route"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1 / examples, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(history).transform
-
-
-def _mean_effects(fitted: DataFrame, name: str, penalty: float) -> DataFrame:
-    share, error = F.col("transfer_share"), F.col("label") - F.col("prediction")
-    effect = F.sum(share * error) / (F.sum(share * share) + penalty)
-    return materialize(fitted.groupBy(name).agg(effect.alias("effect")))
-
-
-def _with_effects(rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
-    corrected = F.col("prediction") + F.col("transfer_share") * F.zeroifnull("effect")
-    return lookup_join(rows, effects, [name], "left").withColumn("prediction", corrected).drop("effect")
 
 
 def query_speed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

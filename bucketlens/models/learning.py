@@ -8,11 +8,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.functions.times import DAY
-from bucketlens.sources.hours import archive_span
 from bucketlens.sources.scratch import materialize
 
 #: Categories are hashed into this many features, so junk or unseen values cannot grow a model.
@@ -24,10 +23,9 @@ def holdout_start(span: range) -> int:
     return (span.stop - 1) // DAY * DAY
 
 
-def split_by_folder(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows filed before the last archive date, and those filed under it."""
-    last_date = F.lit(rows.agg(F.max("date")).first()[0])
-    return rows.where(F.col("date") < last_date), rows.where(F.col("date") == last_date)
+def is_held_out(log: DataFrame) -> Column:
+    """Whether a row is filed under the last archive date of ``log``."""
+    return F.col("date") == F.lit(log.agg(F.max("date")).first()[0])
 
 
 def with_probability(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.functions.numbers import content_length
-from bucketlens.models.learning import split_by_folder, with_probability
+from bucketlens.models.learning import is_held_out, with_probability
 from bucketlens.plans.parsing import parse_uploads, token_uid
 from bucketlens.plans.requests import is_failure
 from bucketlens.sources.extract import read_table
@@ -32,7 +32,8 @@ def upload_failure_model(upload_log: DataFrame) -> DataFrame:
         upload_log.where(F.col("respcode").isNotNull()),
         keep=["date", is_failure().alias("failed"), *[trait.alias(name) for name, trait in traits.items()]],
     )
-    history, held_out = split_by_folder(requests)
+    is_scored = is_held_out(upload_log)
+    history, held_out = requests.where(~is_scored), requests.where(is_scored)
     categories = ["host", "user_agent", *traits]
     scored = with_probability(history, held_out, "failed", categories=categories, penalty=PENALTY)
     return scored.select("timestamp", "path", "host", "user_agent", "failed", "probability")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.addresses import known_client
@@ -24,13 +24,11 @@ def top_objects(downloads: DataFrame, *, limit: int = 100) -> DataFrame:
         .groupBy(utc_date(F.col("time")).alias("day"), "uid", "key")
         .agg(F.count("*").alias("requests"), F.count_distinct(known_client(F.col("client"))).alias("clients"))
     )
-    ranked = rank_rows(daily, ["day"], [F.desc("requests"), "uid", "key"])
-    day_before = ranked.select(
-        F.date_add("day", 1).alias("day"), "uid", "key", F.col("position").alias("previous_position")
-    )
+    day_before = Window.partitionBy("uid", "key").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return (
-        ranked.where(F.col("position") <= limit)
-        .join(day_before, ["day", "uid", "key"], "left")
+        rank_rows(daily, ["day"], [F.desc("requests"), "uid", "key"])
+        .withColumn("previous_position", F.max("position").over(day_before))
+        .where(F.col("position") <= limit)
         .withColumn("position", F.col("position").cast("int"))
         .select("day", "position", "uid", "key", "requests", "clients", "previous_position")
     )

@@ -192,9 +192,8 @@ class TestRootCauses:
                 factor = 12 if slot in is_slowed and is_slowed[slot](*route) else 1
                 uid, cdn, network = route
                 time = int(100 * factor * draw.lognormvariate(0, 0.3))
-                rows.append(
-                    download(slot * 600, uid=uid, client=f"10.{network}.0.1", request={"X-From-Cdn": cdn}, resptime=time)
-                )
+                via = {"X-From-Cdn": cdn}
+                rows.append(download(slot * 600, uid=uid, client=f"10.{network}.0.1", request=via, resptime=time))
         networks = table(spark, [("10.1.0.0/16", "one", None), ("10.2.0.0/16", "two", None)], IP_NETWORK)
         causes = root_causes.slowdown_root_causes(downloads_of(spark, rows), networks)
         assert rows_of(causes, "start_time", "cause", *root_causes.ATTRIBUTES) == bag(

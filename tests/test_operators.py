@@ -68,7 +68,8 @@ def test_ranks_and_running_totals_cross_ranges(spark, as_if_huge, draw):
 
 def test_preceding_maxima_reach_over_empty_blocks(spark, as_if_huge, draw):
     rows = [(draw.choice(KEYS), n, n // 10, draw.choice([None] * 9 + [draw.randrange(99)])) for n in range(300)]
-    found = preceding_maxima(table(spark, rows, "k STRING, n INT, b INT, v INT"), ["k"], F.col("b"), ["n"], top=F.col("v"))
+    values = table(spark, rows, "k STRING, n INT, b INT, v INT")
+    found = preceding_maxima(values, ["k"], F.col("b"), ["n"], top=F.col("v"))
     expected = [
         (key, *row, max((v for *_, v in group[:index] if v is not None), default=None))
         for key, group in by_key(rows).items()
