@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bucketlens.plans import views
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, publish_throughput
-from bucketlens.sources.archive import read_archive
-from bucketlens.sources.extract import as_archive, read_table
+from bucketlens.sources.archive import read_archive, whole_range
+from bucketlens.sources.extract import as_archive
 from bucketlens.sources.hours import HourRange
 
 #: All downloads, uploads, measured downloads and mean speed per ten minutes, from the published views.
@@ -90,8 +90,8 @@ def query_scan_hourly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_scan_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload archive, selected as the range from its first to its last hour."""
-    hours = HourRange.spanning(read_table(spark, data_dir, "upload_log"))
-    return read_archive(spark, as_archive(spark, data_dir, "upload_log"), hours)
+    root = as_archive(spark, data_dir, "upload_log")
+    return read_archive(spark, root, whole_range(spark, root))
 
 
 def query_load_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +101,15 @@ def query_load_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = HourRange.spanning(read_table(spark, data_dir, "download_log"))
-    return download_throughput(spark, as_archive(spark, data_dir, "download_log"), hours)
+    root = as_archive(spark, data_dir, "download_log")
+    return download_throughput(spark, root, whole_range(spark, root))
 
 
 def query_upload_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = HourRange.spanning(read_table(spark, data_dir, "upload_log"))
-    return upload_table(spark, as_archive(spark, data_dir, "upload_log"), hours)
+    root = as_archive(spark, data_dir, "upload_log")
+    return upload_table(spark, root, whole_range(spark, root))
 
 
 def query_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = ("download_log", "upload_log")
-    hours = HourRange.spanning(*[read_table(spark, data_dir, name) for name in logs])
-    download_root, upload_root = (as_archive(spark, data_dir, name) for name in logs)
-    return sql_over_views(spark, SLOT_OVERVIEW_SQL, download_root, upload_root, hours)
+    roots = as_archive(spark, data_dir, "download_log"), as_archive(spark, data_dir, "upload_log")
+    return sql_over_views(spark, SLOT_OVERVIEW_SQL, *roots, whole_range(spark, *roots))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.requests import object_writes
 from bucketlens.plans.throughput import slot_speeds
-from bucketlens.sources.archive import read_archive
-from bucketlens.sources.extract import as_archive, read_table
-from bucketlens.sources.hours import HourRange, archive_dates
+from bucketlens.sources.archive import archive_dates, read_archive
+from bucketlens.sources.extract import as_archive
+from bucketlens.sources.hours import HourRange
 from bucketlens.sources.scratch import scratch_path
 from bucketlens.sources.stored_table import StoredTable
 
@@ -97,12 +97,11 @@ def _with_uploads(catalog: DataFrame, upload_log: DataFrame) -> DataFrame:
 
 def query_throughput_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads every date, oldest first, and then offers the last one again, as a rerun would."""
-    dates = archive_dates(read_table(spark, data_dir, "download_log"))
     root = as_archive(spark, data_dir, "download_log")
+    dates = archive_dates(spark, root)
     return merge_throughput(spark, root, dates + dates[-1:], scratch_path(spark, "throughput"))
 
 
 def query_object_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    dates = archive_dates(read_table(spark, data_dir, "upload_log"))
     root = as_archive(spark, data_dir, "upload_log")
-    return upsert_object_catalog(spark, root, dates, scratch_path(spark, "catalog"))
+    return upsert_object_catalog(spark, root, archive_dates(spark, root), scratch_path(spark, "catalog"))

@@ -12,6 +12,7 @@ from bucketlens.plans.parsing import rejected_lines, restore_downloads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, measured_downloads, publish_throughput
 from bucketlens.sources.dump import read_dump
 from bucketlens.sources.extract import as_dump
+from bucketlens.sources.scratch import scratch_path
 from bucketlens.sources.stored_table import StoredTable
 
 
@@ -39,10 +40,15 @@ def restore_dump(
     """
     lines = read_dump(spark, root, pattern)
     downloads = views.publish(restore_downloads(lines), views.RESTORED_DOWNLOADS)
-    rejects = views.publish(rejected_lines(lines), views.REJECTED_LINES)
+    if cache:
+        # An earlier call may have cached what the same files held then.
+        downloads.unpersist().persist()
+    rejects = rejected_lines(lines)
     if rejects_dir is not None:
-        StoredTable(spark, rejects_dir).replace(rejects)
-    return RestoredDump(downloads.unpersist().persist() if cache else downloads, rejects)
+        saved = StoredTable(spark, rejects_dir)
+        saved.replace(rejects)
+        rejects = saved.read()
+    return RestoredDump(downloads, views.publish(rejects, views.REJECTED_LINES))
 
 
 def replay_throughput(
@@ -65,7 +71,7 @@ def query_scan_text_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_restore_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restore_dump(spark, as_dump(spark, data_dir)).downloads
+    return restore_dump(spark, as_dump(spark, data_dir), rejects_dir=scratch_path(spark, "rejects")).downloads
 
 
 def query_replay_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

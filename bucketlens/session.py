@@ -1,4 +1,4 @@
-"""A session for programs that do not bring their own. The library works in any session and alters none."""
+"""A session for programs that do not bring their own. The library needs no particular settings."""
 
 from __future__ import annotations
 

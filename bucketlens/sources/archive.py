@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,23 @@ def replace_archive(log: DataFrame, root: str) -> None:
     Commit(latest.number + 1, version, [version]).save(files, root)
 
 
+def archive_dates(spark: SparkSession, root: str) -> list[date]:
+    """The dates for which the archive has a folder, oldest first."""
+    files = FileSystem(spark, root)
+    return [date.fromisoformat(text) for text in _folder_values(files, _data_folder(files, root), "date")]
+
+
+def whole_range(spark: SparkSession, *roots: str) -> HourRange:
+    """From the first to the last hour folder of the archives; the default range if they have none."""
+    hours = []
+    for root in roots:
+        files, dates = FileSystem(spark, root), archive_dates(spark, root)
+        for day in dates[:1] + dates[-1:]:
+            filed = _folder_values(files, f"{_data_folder(files, root)}/date={day}", "hour") or ["00"]
+            hours += [datetime.combine(day, time(int(hour))) for hour in filed]
+    return HourRange(min(hours), max(hours)) if hours else HourRange.parse()
+
+
 def archive_files(spark: SparkSession, root: str) -> list[str]:
     """The paths of all data files, oldest folder first."""
     return sorted(read_archive(spark, root).inputFiles())
@@ -76,6 +93,11 @@ def _data_folder(files: FileSystem, root: str) -> str:
     return folder
 
 
+def _folder_values(files: FileSystem, parent: str, column: str) -> list[str]:
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in files.children(parent) if name.startswith(prefix)]
+
+
 def _folders_in_range(files: FileSystem, base: str, hours: HourRange) -> list[str]:
     """Day folders for the days that lie wholly in the range, and hour folders for its ragged ends."""
     existing_days = set(files.children(base))

@@ -14,7 +14,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketlens.operators.lookup import lookup_join
 from bucketlens.schemas import DUMP_LINE
 from bucketlens.sources.filesystem import FileSystem, batched_listing
 from bucketlens.sources.stored_table import current_folder, empty_table
@@ -48,12 +47,12 @@ def read_dump(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame
     return lines.select(file_name.alias("file_name"), "value")
 
 
-def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 1_000_000) -> None:
+def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 250_000) -> None:
     """Write each ``value`` as a line of the file ``file_name`` under the new folder ``root``.
 
     Spark's writers cannot name files, so the executors write these through Arrow's file systems: local or
-    mounted folders, HDFS, S3, GCS and Azure. A file of more than ``lines_per_task`` lines is written by
-    several tasks, as a folder of pieces under its name, which ``read_dump`` presents as that one file.
+    mounted folders, HDFS, S3, GCS and Azure. A file of more than ``lines_per_task`` lines becomes a
+    folder under its name, with a piece per input partition, which ``read_dump`` presents as that one file.
     """
     spark = lines.sparkSession
     if not lines.where(F.col("file_name").rlike(_UNSAFE_NAME)).isEmpty():
@@ -61,12 +60,12 @@ def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 1_000_000)
     files = FileSystem(spark, root)
     files.create_folder(root)
 
-    pieces = F.ceil(F.count("*") / lines_per_task).alias("pieces")
-    outsized = lines.groupBy("file_name").agg(pieces).where(F.col("pieces") > 1)
-    piece = F.concat(F.pmod("split", "pieces").cast("string"), F.lit(_PIECE_SUFFIX))
+    sizes = lines.groupBy("file_name").count()
+    outsized = [row.file_name for row in sizes.where(F.col("count") > lines_per_task).collect()]
+    piece = F.concat(F.spark_partition_id().cast("string"), F.lit(_PIECE_SUFFIX))
+    path = F.concat_ws("/", "file_name", F.when(F.col("file_name").isin(outsized), piece))
     (
-        lookup_join(lines.withColumn("split", F.spark_partition_id()), outsized, ["file_name"], "left")
-        .select(F.concat_ws("/", "file_name", piece).alias("path"), "value")
+        lines.select(path.alias("path"), "value")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
         .sortWithinPartitions("path")
         .mapInArrow(_file_writer(files.qualified(root)), "unused INT")

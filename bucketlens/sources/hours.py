@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from bucketlens.functions.times import HOUR, folder_time
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 @dataclass(frozen=True)
 class HourRange:
@@ -47,14 +45,6 @@ class HourRange:
         """All 24 hours of one archive date."""
         return cls.parse(day, 0, day, 23)
 
-    @classmethod
-    def spanning(cls, *logs: DataFrame) -> HourRange:
-        """From the first to the last archive hour of ``logs``; the default range if they are empty."""
-        span = archive_span(*logs)
-        if not span:
-            return cls.parse()
-        return cls(_EPOCH + timedelta(seconds=span[0]), _EPOCH + timedelta(seconds=span[-1]))
-
     def dates(self) -> list[date]:
         """Every date that the range touches, oldest first."""
         days = (self.last.date() - self.first.date()).days + 1
@@ -76,11 +66,6 @@ def archive_span(log: DataFrame, *more_logs: DataFrame, step: int = HOUR) -> ran
     return range(0, 0, step) if first is None else range(first, last + HOUR, step)
 
 
-def archive_dates(log: DataFrame) -> list[date]:
-    """The dates under which ``log`` has rows, oldest first."""
-    return sorted(row.date for row in log.select("date").distinct().collect())
-
-
 def _hour(day: date | str, hour: int | str) -> datetime:
     if not re.fullmatch(r"[01]?[0-9]|2[0-3]", str(hour)):
         raise ValueError(f"an hour must be a whole number from 0 to 23, not {hour!r}")

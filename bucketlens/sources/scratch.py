@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

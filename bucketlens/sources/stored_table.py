@@ -15,6 +15,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -33,19 +34,28 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of an output: its newest version, current folders, loads so far and columns."""
+    """The state of an output: its newest version, current folders, loads so far, columns and format."""
 
     number: int = 0
     version: str | None = None
     folders: list[str] = field(default_factory=list)
     loads: list[str] = field(default_factory=list)
     schema: dict | None = None
+    file_format: str = "parquet"
 
     @classmethod
     def latest(cls, files: FileSystem, path: str) -> Commit:
         """The newest commit under ``path``; number 0 if nothing was committed yet."""
-        names = files.children(f"{path}/_commits")
-        return cls(**json.loads(files.read_text(f"{path}/_commits/{names[-1]}"))) if names else cls()
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(_commit_file(path, number))
+
+        # Numbers have no gaps, so a search spares a stream from listing its ever longer history.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 4
+        number = bisect_left(range(1, beyond), True, key=is_unused)
+        return cls(**json.loads(files.read_text(_commit_file(path, number)))) if number else cls()
 
     def next_version(self) -> str:
         """A folder name for the write that follows this commit."""
@@ -55,7 +65,7 @@ class Commit:
         """Make this commit visible in one step. It fails if another writer took its number."""
         draft = f"{path}/_commits/_draft-{uuid4().hex}"
         files.create_text(draft, json.dumps(asdict(self)))
-        files.rename(draft, f"{path}/_commits/{self.number:08d}.json")
+        files.rename(draft, _commit_file(path, self.number))
 
 
 def current_folder(files: FileSystem, path: str) -> str:
@@ -65,15 +75,25 @@ def current_folder(files: FileSystem, path: str) -> str:
 
 
 class StoredTable:
-    """A table under ``path``, optionally with one folder per value of the column ``partition_by``."""
+    """A table under ``path``, optionally with one folder per value of the column ``partition_by``.
+
+    Reading needs only the path. ``loads_kept`` limits how many of the latest load names a writer records.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        *,
+        file_format: str = "parquet",
+        loads_kept: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.file_format = file_format
+        self.loads_kept = loads_kept
         self._files = FileSystem(spark, path)
 
     def create_if_missing(self, columns: str) -> StoredTable:
@@ -95,12 +115,18 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in self._latest().folders]
 
     def superseded(self) -> list[str]:
-        """The versions that hold no current rows: replaced ones and those of failed attempts."""
+        """The folders that hold no current rows: replaced ones, and those of earlier failed writes."""
         latest = self._latest()
-        current = {folder.partition("/")[0] for folder in latest.folders}
+        current = set(latest.folders)
+        partly_current = {folder.rpartition("/")[0] for folder in current}
         in_progress = f"version={latest.number + 1:08d}"
-        versions = [name for name in self._files.children(self.path) if "version=" < name < in_progress]
-        return [f"{self.path}/{name}" for name in versions if name not in current]
+        folders = []
+        for name in self._files.children(self.path):
+            if name in partly_current:
+                folders += self._partition_folders(name)
+            elif "version=" < name < in_progress:
+                folders.append(name)
+        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or only those of ``partitions``. Later writes do not affect the result."""
@@ -111,7 +137,7 @@ class StoredTable:
         folders = latest.folders if partitions is None else _within(latest.folders, partitions)
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
+        reader = self.spark.read.format(latest.file_format).schema(schema).option("basePath", self.path)
         with batched_listing(self.spark):
             return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
 
@@ -127,6 +153,8 @@ class StoredTable:
         self, rows: DataFrame, partitions: Iterable[object] = (), load: str | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
+        if self.partition_by is None:
+            raise ValueError("this table was opened without a partition column")
 
         def kept(current: list[str], written: list[str]) -> list[str]:
             replaced = set(_within(current, [*partitions, *map(_partition_of, written)]))
@@ -137,22 +165,30 @@ class StoredTable:
     def _latest(self) -> Commit:
         return Commit.latest(self._files, self.path)
 
+    def _partition_folders(self, version: str) -> list[str]:
+        return [f"{version}/{name}" for name in self._files.children(f"{self.path}/{version}")]
+
     def _write(self, rows: DataFrame, load: str | None, kept: Callable[[list[str], list[str]], list[str]]) -> None:
         """Write a new version, and commit its folders with those of the current ones that are ``kept``."""
         latest = self._latest()
         version = latest.next_version()
-        target = f"{self.path}/{version}"
-        rows.write.save(target, self.file_format, partitionBy=self.partition_by)
-        written = [f"{version}/{name}" for name in self._files.children(target)] if self.partition_by else [version]
+        rows.write.save(f"{self.path}/{version}", self.file_format, partitionBy=self.partition_by)
+        written = self._partition_folders(version) if self.partition_by else [version]
+        loads = latest.loads if load is None else [*latest.loads, load]
         Commit(
             number=latest.number + 1,
             version=version,
             folders=kept(latest.folders, written) + written,
-            loads=latest.loads if load is None else [*latest.loads, load],
+            loads=loads[-self.loads_kept :] if self.loads_kept else loads,
             schema=rows.schema.jsonValue(),
+            file_format=self.file_format,
         ).save(self._files, self.path)
 
 
+def _commit_file(path: str, number: int) -> str:
+    return f"{path}/_commits/{number:08d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -17,6 +17,8 @@ from bucketlens.sources.filesystem import FileSystem, batched_listing
 from bucketlens.sources.scratch import scratch_scope
 from bucketlens.sources.stored_table import StoredTable
 
+RESULT = "result"
+
 
 def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> DataStreamWriter:
     """A checkpointed writer that runs at intervals such as ``"10 minutes"``, or catches up once if None."""
@@ -41,9 +43,16 @@ def start_batches(
         return stream_writer(stream, output_dir, every).outputMode("update").foreachBatch(run).start()
 
 
-def result_table(spark: SparkSession, output_dir: str, partition_by: str | None = None) -> StoredTable:
-    """The table that the job with this output folder keeps current."""
-    return StoredTable(spark, f"{output_dir}/result", partition_by)
+def stream_table(
+    spark: SparkSession, output_dir: str, columns: str, partition_by: str | None = None, name: str = RESULT
+) -> StoredTable:
+    """One of a job's tables. Only the last batch can be repeated, so only its name is recorded."""
+    return StoredTable(spark, f"{output_dir}/{name}", partition_by, loads_kept=1).create_if_missing(columns)
+
+
+def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current rows of the table that the job with this output folder maintains."""
+    return StoredTable(spark, f"{output_dir}/{RESULT}").read()
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[str]:

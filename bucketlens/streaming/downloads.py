@@ -11,8 +11,7 @@ from bucketlens.plans.parsing import parse_downloads
 from bucketlens.plans.requests import filled, is_server_error, timed_downloads
 from bucketlens.plans.throughput import slot_speeds, slot_totals
 from bucketlens.sources.scratch import materialize, scratch_path
-from bucketlens.sources.stored_table import StoredTable
-from bucketlens.streaming.batches import distinct_days, replay_log, result_table, start_batches
+from bucketlens.streaming.batches import distinct_days, read_result, replay_log, start_batches, stream_table
 
 _TOTAL_COLUMNS = "datetime STRING, speed FLOAT, count BIGINT, mean_speed FLOAT"
 _WINDOW_COLUMNS = "uid STRING, window_start BIGINT, requests BIGINT, server_errors BIGINT, day DATE"
@@ -26,7 +25,7 @@ def start_download_throughput(
     The batch job's own aggregation runs on the stream, with one row of state per slot. Each batch emits
     the new totals of the slots it changed, and writing those over the stored ones can safely be repeated.
     """
-    table = result_table(download_log.sparkSession, output_dir).create_if_missing(_TOTAL_COLUMNS)
+    table = stream_table(download_log.sparkSession, output_dir, _TOTAL_COLUMNS)
 
     def upsert(changed: DataFrame, load: str) -> None:
         # A slot's count only ever grows, so the row with the higher one is the newer.
@@ -52,8 +51,8 @@ def start_error_alerts(
     dilute its errors.
     """
     spark = download_log.sparkSession
-    counts = StoredTable(spark, f"{output_dir}/counts", "day").create_if_missing(_WINDOW_COLUMNS)
-    alerts = result_table(spark, output_dir, "day").create_if_missing(_WINDOW_COLUMNS)
+    counts = stream_table(spark, output_dir, _WINDOW_COLUMNS, "day", name="counts")
+    alerts = stream_table(spark, output_dir, _WINDOW_COLUMNS, "day")
     errors = F.col("server_errors")
     is_alert = (errors >= min_errors) & (errors * 100 >= F.col("requests") * min_percent)
 
@@ -93,10 +92,10 @@ def _window_counts(rows: DataFrame) -> DataFrame:
 def query_stream_download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "live-throughput")
     start_download_throughput(replay_log(spark, data_dir, "download_log"), output_dir).awaitTermination()
-    return result_table(spark, output_dir).read()
+    return read_result(spark, output_dir)
 
 
 def query_stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "alerts")
     start_error_alerts(replay_log(spark, data_dir, "download_log"), output_dir).awaitTermination()
-    return result_table(spark, output_dir).read().drop("day")
+    return read_result(spark, output_dir).drop("day")

@@ -13,8 +13,7 @@ from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.requests import domain, filled, is_served, object_writes, timed_downloads
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.scratch import materialize, scratch_path
-from bucketlens.sources.stored_table import StoredTable
-from bucketlens.streaming.batches import days_between, replay_log, result_table, start_batches
+from bucketlens.streaming.batches import days_between, read_result, replay_log, start_batches, stream_table
 
 _TIMELINE_COLUMNS = "bucket STRING, key STRING, time BIGINT, reads BIGINT, written BOOLEAN, day DATE"
 _RESULT_COLUMNS = "bucket STRING, key STRING, upload_time BIGINT, downloads BIGINT, first_read BIGINT, day DATE"
@@ -35,8 +34,8 @@ def start_fresh_reads(
     A batch then recomputes the days of the uploads that it can affect. ``domains`` is a static table.
     """
     spark = download_log.sparkSession
-    timeline = StoredTable(spark, f"{output_dir}/timeline", "day").create_if_missing(_TIMELINE_COLUMNS)
-    result = result_table(spark, output_dir, "day").create_if_missing(_RESULT_COLUMNS)
+    timeline = stream_table(spark, output_dir, _TIMELINE_COLUMNS, "day", name="timeline")
+    result = stream_table(spark, output_dir, _RESULT_COLUMNS, "day")
     time = F.col("time")
 
     def apply(requests: DataFrame, load: str) -> None:
@@ -80,4 +79,4 @@ def query_stream_fresh_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "bucket_domains"),
         output_dir,
     ).awaitTermination()
-    return result_table(spark, output_dir).read().drop("day")
+    return read_result(spark, output_dir).drop("day")

@@ -13,13 +13,16 @@ from bucketlens.operators.sessions import merge_sessions
 from bucketlens.plans.parsing import parse_uploads
 from bucketlens.plans.requests import filled, is_failure, timed_uploads
 from bucketlens.schemas import FOLDER, RECORD, UPLOAD
+from bucketlens.sources.filesystem import batched_listing
 from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.streaming.batches import (
+    RESULT,
     days_between,
     distinct_days,
+    read_result,
     replay_log,
-    result_table,
     start_batches,
+    stream_table,
     stream_writer,
 )
 
@@ -36,13 +39,14 @@ def start_parsing(upload_log: DataFrame, output_dir: str, *, every: str | None =
     Spark's file sink records which files belong to which batch, so every row appears exactly once.
     """
     writer = stream_writer(parse_uploads(upload_log, keep=FOLDER.names), output_dir, every)
-    return writer.format("parquet").partitionBy("date").start(f"{output_dir}/result")
+    with batched_listing(upload_log.sparkSession):
+        return writer.format("parquet").partitionBy("date").start(f"{output_dir}/{RESULT}")
 
 
 def parsed_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``start_parsing`` has written so far."""
     schema = StructType(UPLOAD.fields + FOLDER.fields)
-    return spark.read.schema(schema).parquet(f"{output_dir}/result").select(schema.names)
+    return spark.read.schema(schema).parquet(f"{output_dir}/{RESULT}").select(schema.names)
 
 
 def start_deduplication(upload_log: DataFrame, output_dir: str, *, every: str | None = None) -> StreamingQuery:
@@ -52,7 +56,7 @@ def start_deduplication(upload_log: DataFrame, output_dir: str, *, every: str |
     against the digests of just its own days, however long the history is.
     """
     columns = f"{RECORD.toDDL()}, digest BINARY, day DATE"
-    table = result_table(upload_log.sparkSession, output_dir, "day").create_if_missing(columns)
+    table = stream_table(upload_log.sparkSession, output_dir, columns, "day")
 
     def append_new(records: DataFrame, load: str) -> None:
         if load in table.loads():
@@ -73,7 +77,7 @@ def start_sessions(
     A batch's sessions are merged with the stored ones near them, so a late row can join two into one. A
     session's folder is named after its first and last day, which tells without reading whether it is near.
     """
-    table = result_table(upload_log.sparkSession, output_dir, "days").create_if_missing(_SESSION_COLUMNS)
+    table = stream_table(upload_log.sparkSession, output_dir, _SESSION_COLUMNS, "days")
     start, end = F.col("start_time"), F.col("end_time")
 
     def sessions_of(spans: DataFrame) -> DataFrame:
@@ -119,10 +123,10 @@ def query_stream_parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "live-records")
     start_deduplication(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
-    return result_table(spark, output_dir).read().select(RECORD.names)
+    return read_result(spark, output_dir).select(RECORD.names)
 
 
 def query_stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "live-sessions")
     start_sessions(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
-    return result_table(spark, output_dir).read().drop("days")
+    return read_result(spark, output_dir).drop("days")

@@ -4,7 +4,7 @@ import pytest
 
 from bucketlens import cli
 from bucketlens.sources.archive import append_to_archive
-from bucketlens.streaming.batches import result_table
+from bucketlens.streaming.batches import read_result
 from tests.logs import HOUR, bag, domains_of, download, rows_of, table
 
 DAY_OPTIONS = "--date-from 2024-02-26 --hour-to 23"
@@ -41,7 +41,7 @@ def test_a_job_with_two_results_saves_both(spark, root, tmp_path):
 
 def test_a_stream_catches_up_and_stops(spark, root, tmp_path):
     run(spark, f"start-download-throughput --download-root {root} --output-dir {tmp_path}")
-    assert result_table(spark, str(tmp_path)).read().count() == 1
+    assert read_result(spark, str(tmp_path)).count() == 1
 
 
 def test_a_reversed_range_ends_with_a_message(spark, root):

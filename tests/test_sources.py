@@ -8,12 +8,13 @@ from urllib.parse import urlparse
 import pytest
 
 from bucketlens.schemas import DUMP_LINE, RAW_LOG
-from bucketlens.sources.archive import append_to_archive, read_archive
+from bucketlens.sources.archive import append_to_archive, read_archive, whole_range
 from bucketlens.sources.dump import read_dump, write_dump
 from bucketlens.sources.extract import as_archive
+from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.hours import HourRange
 from bucketlens.sources.scratch import materialize, scratch_scope, shared_folder
-from bucketlens.sources.stored_table import StoredTable
+from bucketlens.sources.stored_table import Commit, StoredTable
 from tests.awkward import write_extract
 from tests.logs import HOUR, bag, download, failing, rows_of, table
 
@@ -76,6 +77,9 @@ class TestArchive:
         assert sorted(row.resptime for row in rows.collect()) == [22, 22, 23, 24, 30, 47, 48, 49]
         assert len({path.parent for path in local_files(rows)}) == 7
 
+    def test_the_whole_range_comes_from_the_folders(self, spark, root):
+        assert whole_range(spark, root) == HourRange.parse("2024-02-26", 5, "2024-02-28", 2)
+
     def test_adjacent_ranges_add_up(self, spark, root):
         early = read_archive(spark, root, HourRange.parse("2024-02-01", 0, "2024-02-27", 5))
         late = read_archive(spark, root, HourRange.parse("2024-02-27", 6, "2024-03-31", 0))
@@ -147,6 +151,7 @@ class TestStoredTable:
         assert rows_of(stored.read()) == bag(("a", 10), ("c", 3), ("c", 30), ("d", 4))
         assert rows_of(stored.read(["d", "b"])) == bag(("d", 4))
         assert stored.partitions() == {"a", "c", "d"}
+        assert [Path(folder).name for folder in stored.superseded()] == ["part=a", "part=b"]
         assert StoredTable(spark, stored.path).loads() == ["first", "second"]
 
     def test_a_reader_keeps_its_version_and_nothing_is_deleted(self, spark, stored):
@@ -162,6 +167,14 @@ class TestStoredTable:
         assert stored.read().count() == 3
         assert stored.loads() == ["first"]
 
+    def test_the_latest_of_many_commits_is_found_and_cannot_be_taken_again(self, spark, tmp_path):
+        files = FileSystem(spark, str(tmp_path))
+        for number in range(1, 20):
+            Commit(number).save(files, str(tmp_path))
+            assert Commit.latest(files, str(tmp_path)).number == number
+        with pytest.raises(FileExistsError):
+            Commit(19).save(files, str(tmp_path))
+
     def test_an_unwritten_table_is_missing_until_created(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             StoredTable(spark, str(tmp_path)).read()

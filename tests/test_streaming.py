@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from bucketlens.sources.archive import append_to_archive, stream_archive
-from bucketlens.streaming.batches import replay_log, result_table, start_batches
+from bucketlens.streaming.batches import read_result, replay_log, start_batches
 from bucketlens.streaming.downloads import start_download_throughput, start_error_alerts
 from bucketlens.streaming.fresh_reads import start_fresh_reads
 from bucketlens.streaming.uploads import parsed_uploads, start_deduplication, start_parsing, start_sessions
@@ -36,7 +36,7 @@ class Site:
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
     def result(self, *columns):
-        return rows_of(result_table(self.spark, self.output_dir).read(), *columns)
+        return rows_of(read_result(self.spark, self.output_dir), *columns)
 
 
 @pytest.fixture
