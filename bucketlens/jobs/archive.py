@@ -101,15 +101,18 @@ def query_load_hour_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download speed per ten minutes over the whole archive."""
     root = as_archive(spark, data_dir, "download_log")
     return download_throughput(spark, root, whole_range(spark, root))
 
 
 def query_upload_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed upload table of the whole archive."""
     root = as_archive(spark, data_dir, "upload_log")
     return upload_table(spark, root, whole_range(spark, root))
 
 
 def query_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads, uploads and speed side by side per ten minutes, as SQL over the published views."""
     roots = as_archive(spark, data_dir, "download_log"), as_archive(spark, data_dir, "upload_log")
     return sql_over_views(spark, SLOT_OVERVIEW_SQL, *roots, whole_range(spark, *roots))

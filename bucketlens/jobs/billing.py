@@ -85,10 +85,12 @@ def _distinct_downloads(download_log: DataFrame, *columns: Column) -> DataFrame:
 
 
 def query_account_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the daily usage table of both logs and returns it."""
     download_log = read_table(spark, data_dir, "download_log")
     upload_log = read_table(spark, data_dir, "upload_log")
     return write_daily_usage(download_log, upload_log, scratch_path(spark, "usage"))
 
 
 def query_account_peak_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and 95th-percentile five-minute traffic per account."""
     return account_peak_bandwidth(read_table(spark, data_dir, "download_log"))

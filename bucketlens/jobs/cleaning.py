@@ -75,10 +75,12 @@ def _is_enclosed(header: Column) -> Column:
 
 
 def query_archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the download archive without redelivered records and returns it."""
     return deduplicate_archive(read_table(spark, data_dir, "download_log"), scratch_path(spark, "distinct"))
 
 
 def query_download_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the raw downloads and returns the quarantined ones with their reasons."""
     # The file's own schema is used, because an imposed one would fill a missing column with nulls.
     download_log = spark.read.parquet(table_path(data_dir, "download_log"))
     return quarantine_downloads(download_log, scratch_path(spark, "validated")).quarantined

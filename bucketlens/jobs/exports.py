@@ -46,8 +46,10 @@ def export_row_text(downloads: DataFrame, output_dir: str) -> DataFrame:
 
 
 def query_export_parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves all parsed downloads as Parquet and returns the manifest."""
     return export_parsed_log(read_downloads(spark, data_dir), scratch_path(spark, "parsed"))
 
 
 def query_export_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves all parsed downloads as printed rows and returns the lines."""
     return export_row_text(read_downloads(spark, data_dir), scratch_path(spark, "printed"))

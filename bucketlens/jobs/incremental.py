@@ -103,5 +103,6 @@ def query_throughput_incremental_merge(spark: SparkSession, data_dir: str) -> Da
 
 
 def query_object_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object catalog after every date of the upload archive has been applied."""
     root = as_archive(spark, data_dir, "upload_log")
     return upsert_object_catalog(spark, root, archive_dates(spark, root), scratch_path(spark, "catalog"))

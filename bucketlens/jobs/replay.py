@@ -71,10 +71,12 @@ def query_scan_text_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_restore_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download table rebuilt from all dump files, with the rejected lines saved beside it."""
     return restore_dump(spark, as_dump(spark, data_dir), rejects_dir=scratch_path(spark, "rejects")).downloads
 
 
 def query_replay_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download speed per ten minutes from all dump files."""
     return replay_throughput(spark, as_dump(spark, data_dir))
 
 

@@ -66,9 +66,11 @@ def sample_requests_per_account(downloads: DataFrame, *, size: int = 100, seed:
 
 
 def query_approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's daily and weekly audience, estimated from stored sketches."""
     sketches = store_audience_sketches(read_downloads(spark, data_dir), scratch_path(spark, "audiences"))
     return daily_and_weekly_audience(sketches)
 
 
 def query_sample_requests_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weighted sample of up to a hundred downloads per account."""
     return sample_requests_per_account(read_downloads(spark, data_dir))

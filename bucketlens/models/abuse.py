@@ -122,4 +122,5 @@ def _excess_share(suspicious: Column, cases: Column, usual: float) -> Column:
 
 
 def query_abusive_client_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abuse scores for every client address in both logs."""
     return abusive_client_detection(read_downloads(spark, data_dir), read_table(spark, data_dir, "upload_log"))

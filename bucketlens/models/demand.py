@@ -102,8 +102,10 @@ def _service_rhythm(hourly: DataFrame) -> list[float]:
 
 
 def query_object_reread_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each known object is read on the last archive date."""
     return object_reread_model(read_downloads(spark, data_dir))
 
 
 def query_account_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's hourly requests on the last archive date, forecast and actual."""
     return account_traffic_forecast(read_downloads(spark, data_dir))

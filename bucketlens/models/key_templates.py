@@ -117,4 +117,5 @@ def _template() -> Column:
 
 
 def query_key_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and speed per naming pattern of each account."""
     return key_template_mining(read_downloads(spark, data_dir))

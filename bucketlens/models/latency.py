@@ -90,8 +90,10 @@ def _with_first_guess(downloads: DataFrame) -> DataFrame:
 
 
 def query_speed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed factor of every account and every client."""
     return speed_effects(read_downloads(spark, data_dir))
 
 
 def query_response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected response times for the last archive date."""
     return response_time_model(read_downloads(spark, data_dir))

@@ -146,4 +146,5 @@ def _is_in_segment() -> Column:
 
 
 def query_slowdown_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of traffic that explain each slow period."""
     return slowdown_root_causes(read_downloads(spark, data_dir), read_table(spark, data_dir, "ip_networks"))

@@ -56,4 +56,5 @@ def _standardised(rows: DataFrame, names: list[str]) -> list[Column]:
 
 
 def query_account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in five segments by how they use the service."""
     return account_segments(read_downloads(spark, data_dir))

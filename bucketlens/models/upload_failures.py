@@ -40,4 +40,5 @@ def upload_failure_model(upload_log: DataFrame) -> DataFrame:
 
 
 def query_upload_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of failure of each upload of the last archive date."""
     return upload_failure_model(read_table(spark, data_dir, "upload_log"))

@@ -12,7 +12,7 @@ saves the long tail of steps on an ever smaller remainder.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ from bucketlens.sources.scratch import materialize
 
 _ENDS = ("node", "peer")
 
+# A task rewires at most this many Arrow batches at once, which by default is two million edges.
+_BATCHES_IN_MEMORY = 200
+
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the connected nodes, the same one for all of them.
@@ -55,10 +58,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Link every node to the one with the lowest hash that it can reach within its partition."""
 
-    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def stars_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         node, peer, node_hash, peer_hash = pa.Table.from_batches(batches).columns
         names = pa.concat_arrays(node.chunks + peer.chunks).dictionary_encode()
         ends = names.indices.to_numpy()
@@ -67,6 +67,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         by_hash = np.argsort(hashes)
         ends = np.argsort(by_hash)[ends].reshape(2, -1)
 
+        # Nodes are now numbered by hash. Hook each root under a lower one, then shorten the paths.
         root = np.arange(len(by_hash))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
@@ -74,7 +75,11 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(root)))
         columns = [names.dictionary.take(by_hash[side]) for side in (leaves, root[leaves])]
-        yield pa.record_batch(columns, names=list(_ENDS))
+        return pa.record_batch(columns, names=list(_ENDS))
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield stars_of(some)
 
     hashed = edges.select(*_ENDS, *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in _ENDS])
     return hashed.mapInArrow(rewire, edges.schema)

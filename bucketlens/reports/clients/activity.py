@@ -123,16 +123,20 @@ def _byte_ranges(download_log: DataFrame) -> DataFrame:
 
 
 def query_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits, split at pauses of more than half an hour."""
     return client_sessions(read_downloads(spark, data_dir))
 
 
 def query_client_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that made twenty or more requests within a minute."""
     return client_request_bursts(read_downloads(spark, data_dir))
 
 
 def query_approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients that make at least one in five hundred requests."""
     return heavy_clients(read_downloads(spark, data_dir))
 
 
 def query_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each object a client's range requests cover."""
     return range_coverage(read_table(spark, data_dir, "download_log"))

@@ -93,8 +93,10 @@ def _audience_sketches(
 
 
 def query_codownloaded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of an account's objects that three or more clients both download."""
     return codownloaded_objects(read_downloads(spark, data_dir))
 
 
 def query_approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of domains with largely the same clients."""
     return audience_overlap(read_downloads(spark, data_dir))

@@ -58,8 +58,10 @@ def forwarding_relays(downloads: DataFrame) -> DataFrame:
 
 
 def query_user_agent_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and failure rate by client software in both logs."""
     return user_agent_breakdown(read_downloads(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def query_forwarding_relays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load, audience and errors of every relay."""
     return forwarding_relays(read_downloads(spark, data_dir))

@@ -90,12 +90,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def query_upload_to_first_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each uploaded object was first and last read."""
     return upload_to_first_download(*_inputs(spark, data_dir))
 
 
 def query_download_object_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each bucket's objects are when they are read."""
     return download_object_age(*_inputs(spark, data_dir))
 
 
 def query_read_after_write_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 404s answered within five minutes of the object being stored."""
     return read_after_write_misses(*_inputs(spark, data_dir))

@@ -28,5 +28,6 @@ def object_version_history(downloads: DataFrame, domains: DataFrame) -> DataFram
 
 
 def query_object_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object's sizes and storage classes over time."""
     domains = read_table(spark, data_dir, "bucket_domains")
     return object_version_history(read_downloads(spark, data_dir), domains)

@@ -98,17 +98,21 @@ def upload_uid_audit(upload_log: DataFrame) -> DataFrame:
 
 
 def query_header_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header names that both logs carry, and since when."""
     download_log = read_table(spark, data_dir, "download_log")
     return header_key_census(download_log, read_table(spark, data_dir, "upload_log"))
 
 
 def query_parsed_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, defaults and distinct values per parsed column and date."""
     return parsed_field_completeness(read_downloads(spark, data_dir))
 
 
 def query_throughput_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that each test of the speed report removes, per date."""
     return throughput_filter_funnel(read_downloads(spark, data_dir))
 
 
 def query_upload_uid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an upload's two tokens are missing or disagree."""
     return upload_uid_audit(read_table(spark, data_dir, "upload_log"))

@@ -83,14 +83,17 @@ def dump_file_audit(dump_lines: DataFrame) -> DataFrame:
 
 
 def query_archive_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per archive hour in both logs, missing hours included."""
     download_log = read_table(spark, data_dir, "download_log")
     return archive_hour_coverage(download_log, read_table(spark, data_dir, "upload_log"))
 
 
 def query_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours late the rows of both logs were filed."""
     download_log = read_table(spark, data_dir, "download_log")
     return late_arrival_profile(download_log, read_table(spark, data_dir, "upload_log"))
 
 
 def query_dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good, damaged and repeated lines per dump file."""
     return dump_file_audit(read_table(spark, data_dir, "download_dump"))

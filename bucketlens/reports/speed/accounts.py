@@ -61,12 +61,15 @@ def _account_means(downloads: DataFrame, period: str) -> DataFrame:
 
 
 def query_account_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed per account and ten minutes, beside that of the whole service."""
     return account_throughput(read_downloads(spark, data_dir))
 
 
 def query_slowest_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's ten slowest measured downloads."""
     return slowest_downloads(read_downloads(spark, data_dir))
 
 
 def query_speed_vs_saved_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved account's speed in the dump and in the archive."""
     return speed_vs_saved_dump(read_downloads(spark, data_dir), read_table(spark, data_dir, "download_dump"))

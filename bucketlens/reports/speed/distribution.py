@@ -49,12 +49,15 @@ def speed_size_histogram(downloads: DataFrame) -> DataFrame:
 
 
 def query_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 5th, 50th and 95th percentile of speed in each hour."""
     return speed_percentiles(read_downloads(spark, data_dir))
 
 
 def query_approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated 5th, 50th and 95th percentile of each account's speed."""
     return approx_speed_quantiles(read_downloads(spark, data_dir))
 
 
 def query_speed_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of speed within each order of object size."""
     return speed_size_histogram(read_downloads(spark, data_dir))

@@ -73,12 +73,15 @@ def range_request_speed(download_log: DataFrame) -> DataFrame:
 
 
 def query_speed_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed by scheme, CDN and storage class, with subtotals."""
     return speed_by_route(read_downloads(spark, data_dir))
 
 
 def query_speed_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed by the client's carrier and area."""
     return speed_by_network(read_downloads(spark, data_dir), read_table(spark, data_dir, "ip_networks"))
 
 
 def query_range_request_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the speed of range requests is overstated."""
     return range_request_speed(read_table(spark, data_dir, "download_log"))

@@ -104,12 +104,15 @@ def slow_slots(speeds: DataFrame, below: float) -> DataFrame:
 
 
 def query_throughput_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download speed at every grain from day to second."""
     return throughput_by_grain(read_downloads(spark, data_dir))
 
 
 def query_speed_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A speed series without gaps, with its trailing hour and the day before."""
     return speed_moving_average(read_downloads(spark, data_dir))
 
 
 def query_slow_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which the median speed fell below half its usual level."""
     return slow_periods(read_downloads(spark, data_dir))

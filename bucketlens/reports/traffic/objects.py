@@ -94,16 +94,20 @@ def content_type_mix(downloads: DataFrame) -> DataFrame:
 
 
 def query_top_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most downloaded objects of each day."""
     return top_objects(read_downloads(spark, data_dir))
 
 
 def query_object_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All objects by popularity, with running totals of bytes and requests."""
     return object_traffic_concentration(read_downloads(spark, data_dir))
 
 
 def query_key_prefix_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's downloads rolled up through its folders."""
     return key_prefix_traffic(read_downloads(spark, data_dir))
 
 
 def query_content_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads by media type and storage class."""
     return content_type_mix(read_downloads(spark, data_dir))

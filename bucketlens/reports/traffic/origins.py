@@ -61,9 +61,11 @@ def cdn_repeat_fetches(downloads: DataFrame, *, within: int = HOUR) -> DataFrame
 
 
 def query_referer_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside sites that link to each account's objects."""
     download_log = read_table(spark, data_dir, "download_log")
     return referer_traffic(download_log, read_table(spark, data_dir, "bucket_domains"))
 
 
 def query_cdn_repeat_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that CDNs fetch again within an hour."""
     return cdn_repeat_fetches(read_downloads(spark, data_dir))

@@ -73,8 +73,10 @@ def peak_concurrency(downloads: DataFrame) -> DataFrame:
 
 
 def query_bucket_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily availability and errors per bucket."""
     return bucket_availability(read_downloads(spark, data_dir), read_table(spark, data_dir, "bucket_domains"))
 
 
 def query_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most downloads in flight at once in every hour."""
     return peak_concurrency(read_downloads(spark, data_dir))

@@ -91,12 +91,15 @@ def multipart_upload_outcomes(uploads: DataFrame, *, abandoned_after: int = DAY)
 
 
 def query_upload_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly outcomes and tail latency per upload endpoint."""
     return upload_health(read_uploads(spark, data_dir))
 
 
 def query_upload_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more failed requests by one uploader."""
     return upload_failure_streaks(read_uploads(spark, data_dir))
 
 
 def query_multipart_upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each upload in pieces ended."""
     return multipart_upload_outcomes(read_uploads(spark, data_dir))

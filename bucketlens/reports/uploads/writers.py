@@ -60,8 +60,10 @@ def linked_accounts(uploads: DataFrame) -> DataFrame:
 
 
 def query_bucket_daily_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's writes and growth per day."""
     return bucket_daily_writes(read_uploads(spark, data_dir))
 
 
 def query_linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts that shared upload addresses link."""
     return linked_accounts(read_uploads(spark, data_dir))

@@ -1,8 +1,9 @@
-"""A session for programs that do not bring their own. The library needs no particular settings."""
+"""Sessions and their settings. The library runs in any session and leaves its settings as they were."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,23 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def limited(spark: SparkSession, setting: str, at_most: int) -> Iterator[None]:
+    """Lower a numeric setting for the readers opened and the streams started in this block."""
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List paths with one task per core. Spark's task per path can take longer than reading the files."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return limited(spark, setting, spark.sparkContext.defaultParallelism)
+
+
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(cores),

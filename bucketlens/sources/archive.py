@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bucketlens.schemas import RAW_LOG
+from bucketlens.session import batched_listing
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.hours import HourRange
 from bucketlens.sources.stored_table import Commit, current_folder, empty_table
@@ -21,16 +22,19 @@ def read_archive(
 ) -> DataFrame:
     """The rows filed under ``hours``, or the whole archive, with their ``date`` and ``hour``.
 
-    The folder decides, never a row's own time, and a missing hour is no error. Folders outside the range
-    are not even listed, so the cost does not grow with the age of the archive. ``schema=None`` takes the
-    columns from the files instead of assuming those of the raw log.
+    The folder decides, never a row's own time, and a missing hour is no error. Hours outside the range are
+    pruned and days outside it are not even listed, so the cost does not grow with the age of the archive.
+    ``schema=None`` takes the columns from the files instead of assuming those of the raw log.
     """
     files = FileSystem(spark, root)
     base = _data_folder(files, root)
-    folders = [base] if hours is None else _folders_in_range(files, base, hours)
-    if not folders:
+    days = [day for day in _folder_values(files, base, "date") if hours is None or hours.touches(day)]
+    if not days:
         return empty_table(spark, schema or RAW_LOG)
-    rows = spark.read.load(folders, "parquet", schema, basePath=base)
+    with batched_listing(spark):
+        rows = spark.read.load([f"{base}/date={day}" for day in days], "parquet", schema, basePath=base)
+    if hours is not None:
+        rows = rows.where(hours.holds_folder())
     return rows if schema is None else rows.select(schema.names)
 
 
@@ -96,19 +100,3 @@ def _data_folder(files: FileSystem, root: str) -> str:
 def _folder_values(files: FileSystem, parent: str, column: str) -> list[str]:
     prefix = f"{column}="
     return [name.removeprefix(prefix) for name in files.children(parent) if name.startswith(prefix)]
-
-
-def _folders_in_range(files: FileSystem, base: str, hours: HourRange) -> list[str]:
-    """Day folders for the days that lie wholly in the range, and hour folders for its ragged ends."""
-    existing_days = set(files.children(base))
-    folders = []
-    for day in hours.dates():
-        if f"date={day}" not in existing_days:
-            continue
-        folder = f"{base}/date={day}"
-        wanted = {f"hour={hour:02d}" for hour in range(24) if datetime.combine(day, time(hour)) in hours}
-        if len(wanted) == 24:
-            folders.append(folder)
-        else:
-            folders += [f"{folder}/{name}" for name in files.children(folder) if name in wanted]
-    return folders

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.schemas import DUMP_LINE
-from bucketlens.sources.filesystem import FileSystem, batched_listing
+from bucketlens.session import batched_listing
+from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.stored_table import current_folder, empty_table
 
 logger = logging.getLogger(__name__)

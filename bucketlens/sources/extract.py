@@ -8,6 +8,7 @@ the table has changed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ TABLES = {
 }
 
 _layouts: dict[tuple, str] = {}
+_layouts_lock = Lock()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,9 +53,10 @@ def as_dump(spark: SparkSession, data_dir: str) -> str:
 def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
     source = table_path(data_dir, name)
     key = (shared_folder(spark), source, FileSystem(spark, source).fingerprint(source))
-    root = _layouts.get(key)
-    if root is None or not FileSystem(spark, root).exists(root):
-        root = scratch_path(spark, name)
-        write(read_table(spark, data_dir, name), root)
-        _layouts[key] = root
+    with _layouts_lock:
+        root = _layouts.get(key)
+        if root is None or not FileSystem(spark, root).exists(root):
+            root = scratch_path(spark, name)
+            write(read_table(spark, data_dir, name), root)
+            _layouts[key] = root
     return root

@@ -8,23 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Let readers opened in this block list their paths with one task per core.
-
-    Spark's default is a task per path, and starting thousands of those takes longer than reading the
-    files. The session's own setting is restored afterwards.
-    """
-    configured = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, configured)
-
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from calendar import timegm
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.functions.times import HOUR, folder_time
@@ -50,8 +51,13 @@ class HourRange:
         days = (self.last.date() - self.first.date()).days + 1
         return [self.first.date() + timedelta(days=offset) for offset in range(days)]
 
-    def __contains__(self, hour: datetime) -> bool:
-        return self.first <= hour <= self.last
+    def touches(self, day: str) -> bool:
+        """Whether any hour of the date written ``YYYY-MM-DD`` is in the range."""
+        return str(self.first.date()) <= day <= str(self.last.date())
+
+    def holds_folder(self) -> Column:
+        """Whether the columns ``date`` and ``hour`` name a folder in the range."""
+        return folder_time().between(timegm(self.first.timetuple()), timegm(self.last.timetuple()))
 
 
 def archive_span(log: DataFrame, *more_logs: DataFrame, step: int = HOUR) -> range:

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bucketlens.sources.filesystem import FileSystem, batched_listing
+from bucketlens.session import batched_listing
+from bucketlens.sources.filesystem import FileSystem
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

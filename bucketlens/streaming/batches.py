@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bucketlens.functions.times import DAY, floor_to, utc_date
+from bucketlens.session import batched_listing
 from bucketlens.sources.archive import archive_files, stream_archive
 from bucketlens.sources.extract import as_archive
-from bucketlens.sources.filesystem import FileSystem, batched_listing
+from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.scratch import scratch_scope
 from bucketlens.sources.stored_table import StoredTable
 

@@ -10,9 +10,13 @@ from bucketlens.functions.times import utc_date
 from bucketlens.plans.parsing import parse_downloads
 from bucketlens.plans.requests import filled, is_server_error, timed_downloads
 from bucketlens.plans.throughput import slot_speeds, slot_totals
+from bucketlens.session import limited
 from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.streaming.batches import distinct_days, read_result, replay_log, start_batches, stream_table
 
+# Every state partition writes files in every batch, and 144 rows a day do not need a cluster's thousands.
+_STATE_PARTITIONS = 4
+
 _TOTAL_COLUMNS = "datetime STRING, speed FLOAT, count BIGINT, mean_speed FLOAT"
 _WINDOW_COLUMNS = "uid STRING, window_start BIGINT, requests BIGINT, server_errors BIGINT, day DATE"
 
@@ -34,7 +38,8 @@ def start_download_throughput(
         table.replace(slots.select("datetime", "totals.*"), load)
 
     totals = slot_totals(slot_speeds(parse_downloads(download_log)))
-    return start_batches(totals, upsert, output_dir, every)
+    with limited(download_log.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start_batches(totals, upsert, output_dir, every)
 
 
 def start_error_alerts(
@@ -90,12 +95,14 @@ def _window_counts(rows: DataFrame) -> DataFrame:
 
 
 def query_stream_download_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed table once the download log has streamed through."""
     output_dir = scratch_path(spark, "live-throughput")
     start_download_throughput(replay_log(spark, data_dir, "download_log"), output_dir).awaitTermination()
     return read_result(spark, output_dir)
 
 
 def query_stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that stand once the download log has streamed through."""
     output_dir = scratch_path(spark, "alerts")
     start_error_alerts(replay_log(spark, data_dir, "download_log"), output_dir).awaitTermination()
     return read_result(spark, output_dir).drop("day")

@@ -72,6 +72,7 @@ def _matches(timeline: DataFrame, within: int) -> DataFrame:
 
 
 def query_stream_fresh_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads read within ten minutes, once both logs have streamed through."""
     output_dir = scratch_path(spark, "fresh-reads")
     start_fresh_reads(
         replay_log(spark, data_dir, "download_log"),

@@ -13,7 +13,7 @@ from bucketlens.operators.sessions import merge_sessions
 from bucketlens.plans.parsing import parse_uploads
 from bucketlens.plans.requests import filled, is_failure, timed_uploads
 from bucketlens.schemas import FOLDER, RECORD, UPLOAD
-from bucketlens.sources.filesystem import batched_listing
+from bucketlens.session import batched_listing
 from bucketlens.sources.scratch import materialize, scratch_path
 from bucketlens.streaming.batches import (
     RESULT,
@@ -115,18 +115,21 @@ def _spans_any(partition: str, days: list[str]) -> bool:
 
 
 def query_stream_parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed upload table once the upload log has streamed through."""
     output_dir = scratch_path(spark, "live-uploads")
     start_parsing(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
     return parsed_uploads(spark, output_dir)
 
 
 def query_stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct records once the upload log has streamed through."""
     output_dir = scratch_path(spark, "live-records")
     start_deduplication(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
     return read_result(spark, output_dir).select(RECORD.names)
 
 
 def query_stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table once the upload log has streamed through."""
     output_dir = scratch_path(spark, "live-sessions")
     start_sessions(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
     return read_result(spark, output_dir).drop("days")

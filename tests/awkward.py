@@ -12,7 +12,9 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from bucketlens.operators import hot_keys, overlap
 from bucketlens.schemas import DOWNLOAD, RECORD
 from bucketlens.sources.extract import TABLES, table_path
 from tests.logs import DAY, HOUR, arrow_table, download, upload
@@ -36,6 +38,19 @@ NETWORKS = [
     ("10.0.1.255/32", "house", "south"),
 ]
 
+#: Under these, Spark plans for a small input as it would for a huge one.
+HUGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+def split_small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the operators treat a handful of rows as a hot group."""
+    monkeypatch.setattr(hot_keys, "MIN_SHARD_ROWS", 4)
+    monkeypatch.setattr(overlap, "TILE_SIDE", 3)
+
 
 def write_extract(folder: Path, **tables: list) -> str:
     """Write an extract with the given rows; tables that are not given are empty."""

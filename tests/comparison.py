@@ -47,11 +47,11 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(actual: pa.Table, name: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement ``name``, in any order, and not just no rows."""
     expected = run_duckdb(statement(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(actual, expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

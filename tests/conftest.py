@@ -6,8 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from bucketlens.operators import hot_keys, overlap
-from tests.awkward import write_awkward_extract
+from tests.awkward import HUGE_INPUT_SETTINGS, split_small_groups, write_awkward_extract
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -61,8 +61,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Sends small inputs down the paths for huge ones: no broadcasts, split keys and several partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "3")
-    monkeypatch.setattr(hot_keys, "MIN_SHARD_ROWS", 4)
-    monkeypatch.setattr(overlap, "TILE_SIDE", 3)
+    for name, value in HUGE_INPUT_SETTINGS.items():
+        configure(name, value)
+    split_small_groups(monkeypatch)

@@ -1,29 +1,59 @@
 """Every query that SQL can restate gives the rows that DuckDB computes independently."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.awkward import write_extract
+from tests.awkward import HUGE_INPUT_SETTINGS, split_small_groups, write_extract
 from tests.comparison import assert_matches_statement, library_queries, restated_queries
 
 QUERIES = library_queries()
 
 
+def run_selected(request, spark, folder, settings=()):
+    """The outcome, as a future, of each query that a selected test wants from the calling fixture.
+
+    On small inputs planning takes longer than running, so queries go side by side in sessions of their own.
+    """
+
+    def run(name):
+        session = spark.newSession()
+        for setting in settings:
+            session.conf.set(setting, settings[setting])
+        return QUERIES[name](session, folder).toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_realistic(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        split_small_groups(monkeypatch)
+        return run_selected(request, spark, awkward_dir, HUGE_INPUT_SETTINGS)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_extract(tmp_path_factory.mktemp("empty"))
+def on_empty(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_extract(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", restated_queries())
-def test_realistic_extract(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+def test_realistic_extract(on_realistic, data_dir, name):
+    assert_matches_statement(on_realistic[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize("name", restated_queries())
-@pytest.mark.usefixtures("as_if_huge")
-def test_awkward_extract_without_broadcasts(spark, awkward_dir, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_awkward_extract_as_if_it_were_huge(on_awkward, awkward_dir, name):
+    assert_matches_statement(on_awkward[name].result(), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_extract_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_extract_gives_no_rows(on_empty, name):
+    assert on_empty[name].result().num_rows == 0

@@ -17,6 +17,7 @@ def test_throughput_is_one_pruned_scan_and_one_shuffle(spark, data_dir, configur
     plan = executed_plan(query_download_throughput(spark, data_dir))
     (scan,) = re.findall(r"FileScan.*", plan)
     assert "reqheader" not in scan
+    assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*hour", scan)
     assert "EqualTo(method,GET)" in scan and "In(respcode, [200,206])" in scan
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
     assert not re.search(r"Filter .*regexp_extract", plan)

@@ -75,7 +75,12 @@ class TestArchive:
         rows = read_archive(spark, root, HourRange.parse("2024-02-26", 22, "2024-02-28", 1))
         assert rows.schema == RAW_LOG
         assert sorted(row.resptime for row in rows.collect()) == [22, 22, 23, 24, 30, 47, 48, 49]
-        assert len({path.parent for path in local_files(rows)}) == 7
+
+    def test_files_outside_the_range_are_not_opened(self, spark, tmp_path):
+        append_to_archive(table(spark, [download(hour * HOUR) for hour in (1, 2, 25)]), str(tmp_path))
+        for path in tmp_path.glob("*/*/hour=01/*.parquet"):
+            path.write_text("made-up damage that would fail any reader")
+        assert len(read_archive(spark, str(tmp_path), HourRange.parse("2024-02-26", 2)).collect()) == 1
 
     def test_the_whole_range_comes_from_the_folders(self, spark, root):
         assert whole_range(spark, root) == HourRange.parse("2024-02-26", 5, "2024-02-28", 2)
