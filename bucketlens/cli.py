@@ -70,6 +70,7 @@ BATCH_COMMANDS = (
     origins.referer_traffic,
     origins.cdn_repeat_fetches,
     service.bucket_availability,
+    service.download_retry_outcomes,
     service.peak_concurrency,
     activity.client_sessions,
     activity.client_request_bursts,
@@ -95,6 +96,7 @@ BATCH_COMMANDS = (
     contents.parsed_field_completeness,
     contents.throughput_filter_funnel,
     contents.upload_uid_audit,
+    contents.domain_list_audit,
     latency.speed_effects,
     latency.response_time_model,
     upload_failures.upload_failure_model,
@@ -125,7 +127,7 @@ _SHARED_OPTIONS = {
     "hour_from": {"default": "00", "help": "first hour of the first date (default: 00)"},
     "date_to": {"help": "last archive date (default: the first)"},
     "hour_to": {"help": "last hour of the last date, included (default: the first hour)"},
-    "larger_than": {"type": int, "default": STANDARD_FILTER.larger_than, "help": "least size measured"},
+    "larger_than": {"type": int, "default": STANDARD_FILTER.larger_than, "help": "measure objects above this size"},
 }
 _RANGE = ("date_from", "hour_from", "date_to", "hour_to")
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from bucketlens.functions.headers import member_names
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.projection import select_once
 from bucketlens.plans.parsing import is_form_upload, read_downloads, token_uid, upload_uid
-from bucketlens.plans.requests import both_logs
+from bucketlens.plans.requests import both_logs, domain, filled
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter
 from bucketlens.schemas import DOWNLOAD
 from bucketlens.sources.extract import read_table
@@ -32,6 +33,7 @@ def header_key_census(download_log: DataFrame, upload_log: DataFrame) -> DataFra
     return (
         headers.groupBy("log_name", "side", "date", names.alias("names"))
         .count()
+        # A plain explode infers a filter, which would move below the count and parse every header again.
         .withColumn("name", F.explode_outer("names"))
         .where(F.col("name").isNotNull())
         .groupBy("log_name", "side", "name")
@@ -97,6 +99,33 @@ def upload_uid_audit(upload_log: DataFrame) -> DataFrame:
     )
 
 
+def domain_list_audit(downloads: DataFrame, domains: DataFrame) -> DataFrame:
+    """The domains on which the download log and the service's domain list disagree.
+
+    A null ``owner_uid`` means that the domain is not listed, so reports per bucket cannot place its
+    requests. ``foreign_requests`` carry the token of an account other than the listed owner, as happens
+    when a domain has changed hands, and are then placed in the wrong bucket.
+    """
+    by_account = (
+        select_once(downloads, domain(), "uid", "date")
+        .where(filled("domain"))
+        .groupBy("domain", "uid")
+        .agg(F.count("*").alias("count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+    is_foreign = filled("uid") & (F.col("uid") != F.col("owner_uid"))
+    return (
+        lookup_join(by_account, domains.select("domain", F.col("uid").alias("owner_uid")), ["domain"], "left")
+        .groupBy("domain", "owner_uid")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.sum(F.when(is_foreign, F.col("count")).otherwise(0)).alias("foreign_requests"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+        .where(F.col("owner_uid").isNull() | (F.col("foreign_requests") > 0))
+    )
+
+
 def query_header_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header names that both logs carry, and since when."""
     download_log = read_table(spark, data_dir, "download_log")
@@ -116,3 +145,8 @@ def query_throughput_filter_funnel(spark: SparkSession, data_dir: str) -> DataFr
 def query_upload_uid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an upload's two tokens are missing or disagree."""
     return upload_uid_audit(read_table(spark, data_dir, "upload_log"))
+
+
+def query_domain_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domains with downloads that are unlisted, or listed under another account."""
+    return domain_list_audit(read_downloads(spark, data_dir), read_table(spark, data_dir, "bucket_domains"))

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.functions.numbers import quotient
-from bucketlens.functions.times import HOUR, floor_to, utc_date
+from bucketlens.functions.times import HOUR, MINUTE, floor_to, utc_date
 from bucketlens.operators.running import running_totals
+from bucketlens.operators.sliding import look_ahead
 from bucketlens.plans.parsing import read_downloads
-from bucketlens.plans.requests import domain, is_client_error, is_server_error, timed_downloads
+from bucketlens.plans.requests import (
+    client,
+    domain,
+    has_client,
+    is_client_error,
+    is_served,
+    is_server_error,
+    timed_downloads,
+)
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.hours import archive_span
 
@@ -37,6 +46,35 @@ def bucket_availability(downloads: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
+def download_retry_outcomes(downloads: DataFrame, *, within: int = 5 * MINUTE) -> DataFrame:
+    """Per hour: server errors, and how many the client tried again and got through ``within`` seconds.
+
+    An error that a retry hides costs the user a moment, while the rest are lost downloads; availability
+    alone cannot tell them apart. A retry is a GET for the same domain and path, whatever its query, in a
+    later second. It gets through if it is served.
+    """
+    target = ["client", "domain", "path"]
+    path = F.substring_index("path", "?", 1).alias("path")
+    gets = downloads.where((F.col("method") == "GET") & F.col("path").isNotNull())
+    per_second = (
+        timed_downloads(gets, client(), domain(), path, "respcode", is_served().alias("is_served"))
+        .where(has_client())
+        .groupBy(*target, "time")
+        .agg(F.count_if(is_server_error()).alias("errors"), F.bool_or("is_served").alias("served"))
+    )
+    time, errors = F.col("time"), F.col("errors")
+    latest = {"retried": F.max(time), "recovered": F.max(F.when(F.col("served"), time))}
+    return (
+        look_ahead(per_second, target, within, **latest)
+        .where(errors > 0)
+        .groupBy(floor_to(time, HOUR).alias("hour_start"))
+        .agg(
+            F.sum(errors).alias("server_errors"),
+            *[F.sum(F.when(F.col(name) > time, errors).otherwise(0)).alias(name) for name in latest],
+        )
+    )
+
+
 def peak_concurrency(downloads: DataFrame) -> DataFrame:
     """For every hour of the archive: the most downloads in flight in one second, and when that first was.
 
@@ -77,6 +115,11 @@ def query_bucket_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_availability(read_downloads(spark, data_dir), read_table(spark, data_dir, "bucket_domains"))
 
 
+def query_download_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly server errors, and how many of them a retry made good within five minutes."""
+    return download_retry_outcomes(read_downloads(spark, data_dir))
+
+
 def query_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most downloads in flight at once in every hour."""
     return peak_concurrency(read_downloads(spark, data_dir))

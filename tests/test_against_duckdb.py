@@ -1,5 +1,6 @@
 """Every query that SQL can restate gives the rows that DuckDB computes independently."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -54,6 +55,13 @@ def test_awkward_extract_as_if_it_were_huge(on_awkward, awkward_dir, name):
     assert_matches_statement(on_awkward[name].result(), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - restated_queries().keys()))
+def test_models_and_estimates_stay_finite_on_the_awkward_extract(on_awkward, name):
+    rows = on_awkward[name].result().to_pylist()
+    assert rows
+    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_extract_gives_no_rows(on_empty, name):
     assert on_empty[name].result().num_rows == 0

@@ -81,6 +81,13 @@ def test_requests_stay_in_flight_across_hours(spark):
     )
 
 
+def test_only_a_later_request_for_the_same_path_is_a_retry(spark):
+    rows = [download(HOUR - 1, respcode=503, path=path) for path in ("/won", "/lost", "/late", "/same second")]
+    rows += [download(HOUR + 299, path="/won?again"), download(HOUR, path="/lost", respcode=404)]
+    rows += [download(HOUR + 300, path="/late"), download(HOUR - 1, path="/same second")]
+    assert rows_of(service.download_retry_outcomes(downloads_of(spark, rows))) == bag((START, 4, 2, 1))
+
+
 def test_a_return_to_an_earlier_size_is_a_new_version(spark):
     rows = [download(0, fsize=5), download(DAY, fsize=5), download(DAY, fsize=9), download(DAY + 1, fsize=5)]
     history = versions.object_version_history(downloads_of(spark, rows), domains_of(spark))
