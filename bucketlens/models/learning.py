@@ -50,10 +50,12 @@ def with_probability(
     if not 0 < positives < total:
         return rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
 
-    hashing = [FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_FEATURES)]
-    stages = [
-        *(hashing if categories else []),
-        VectorAssembler(inputCols=[*numbers, *(["hashed"] if categories else [])], outputCol="features"),
+    stages, features = [], list(numbers)
+    if categories:
+        stages.append(FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_FEATURES))
+        features.append("hashed")
+    stages += [
+        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=penalty / total, standardization=False, maxIter=25),
     ]
     scored = Pipeline(stages=stages).fit(weighted).transform(rows)

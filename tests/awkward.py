@@ -29,7 +29,10 @@ CLIENTS = [
 ]
 AGENTS = ["Viewer/1.0", " viewer/1.0 (x)", "Viewer\\/2/beta", "bare", "", None]
 SIZES = [100_000, 100_001, 200_000, 200_000, 999_999, 10**6, 10**15 - 1, " +300000 ", -1, 0, 1.5, "n/a", 10**20, None]
-TIMES = ["", "-", "2024-02-30T00:00:00Z", "2024-02-27T24:00:00Z", "2024-02-27 03:04:05", "1969-12-31T23:59:59Z"]
+TIMES = [
+    *("", "-", "2024-02-30T00:00:00Z", "2024-02-27T24:00:00Z", "2024-02-27 03:04:05"),
+    *("1969-12-31T23:59:59Z", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"),
+]
 DOMAINS = [("media.example", "media", "1"), ("cdn.example", "media", "1"), ("other.example", "other", "2")]
 NETWORKS = [
     ("10.0.0.0/10", "wide", None),
