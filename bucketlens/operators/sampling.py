@@ -15,13 +15,15 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
 
     A group's weights add up to its row count. Every row gets a random ticket and the lowest tickets win.
     Tickets come from the row's content, so neither row order nor partitioning nor a retried task changes
-    the sample. Keys must not be null.
+    the sample.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     population = F.sum("_copies")
-    weights = distinct.groupBy(*keys).agg((population / F.least(population, F.lit(size))).alias("weight"))
+    # Joining on a struct of the keys lets a null key find its weight too.
+    group = F.struct(*keys).alias("_group")
+    weights = distinct.groupBy(group).agg((population / F.least(population, F.lit(size))).alias("weight"))
     # The hash function skips nulls, so it is also told where they are.
     content = F.xxhash64(F.lit(seed), *rows.columns, *[F.isnull(name) for name in rows.columns])
     entrants = distinct.withColumn("_content", content).withColumn(
@@ -32,7 +34,8 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
         entrants.withColumn("_ticket", _nth_lowest_ticket(F.col("_content"), F.col("_copy"), F.col("_copies")))
         .withColumn("_place", F.row_number().over(lowest_first))
         .where(F.col("_place") <= size)
-        .join(weights, list(keys))
+        .select(*rows.columns, group)
+        .join(weights, "_group")
         .select(*rows.columns, "weight")
     )
 

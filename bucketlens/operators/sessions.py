@@ -28,7 +28,8 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequen
 def label_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Add a number for each span's ``session``, for figures that cannot be added up, like distinct counts.
 
-    A session is numbered after its first cell, so only the cells that continue one need looking up.
+    A session is numbered after its first cell, so only the cells that continue one need looking up. Keys
+    must not be null.
     """
     spans = materialize(spans.withColumn("_cell", floor_to(F.col("start_time"), gap)))
     continuing = _cells(spans, keys, gap).where(F.col("session") != F.col("_cell"))

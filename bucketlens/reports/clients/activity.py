@@ -23,7 +23,7 @@ def client_sessions(downloads: DataFrame, *, idle: int = 30 * MINUTE) -> DataFra
     """Visits of each client and user agent, separated by more than ``idle`` seconds."""
     visitor = ["client", "user_agent"]
     touches = (
-        timed_downloads(downloads, client(), "user_agent", "uid", "key", "respcode")
+        timed_downloads(downloads.fillna("", "user_agent"), client(), "user_agent", "uid", "key", "respcode")
         .where(has_client())
         .groupBy(*visitor, "uid", "key", floor_to(F.col("time"), idle).alias("period"))
         .agg(

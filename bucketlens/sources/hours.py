@@ -63,15 +63,20 @@ class HourRange:
 def archive_span(log: DataFrame, *more_logs: DataFrame, step: int = HOUR) -> range:
     """Epoch seconds from the start of the logs' first archive hour to the end of their last, by ``step``.
 
-    Only the folder columns are read. Logs without rows give an empty range.
+    Only the folder columns are read. An exported table, which has ``date`` but no ``hour``, spans whole
+    days. Logs without rows give an empty range.
     """
-    folders = log.select("date", "hour")
+    folders = _folders(log)
     for other in more_logs:
-        folders = folders.union(other.select("date", "hour"))
+        folders = folders.union(_folders(other))
     first, last = folders.agg(F.min(folder_time()), F.max(folder_time())).first()
     return range(0, 0, step) if first is None else range(first, last + HOUR, step)
 
 
+def _folders(log: DataFrame) -> DataFrame:
+    return log.select("date", "hour" if "hour" in log.columns else F.explode(F.lit([0, 23])).alias("hour"))
+
+
 def _hour(day: date | str, hour: int | str) -> datetime:
     if not re.fullmatch(r"[01]?[0-9]|2[0-3]", str(hour)):
         raise ValueError(f"an hour must be a whole number from 0 to 23, not {hour!r}")

@@ -12,8 +12,11 @@ from bucketlens.jobs.cleaning import deduplicate_archive, quarantine_downloads
 from bucketlens.jobs.exports import export_parsed_log, export_row_text
 from bucketlens.jobs.incremental import merge_throughput, upsert_object_catalog
 from bucketlens.jobs.replay import replay_throughput, restore_dump
+from bucketlens.plans.parsing import restore_downloads
 from bucketlens.plans.throughput import SpeedFilter
-from bucketlens.schemas import DOWNLOAD, RAW_LOG
+from bucketlens.reports.clients.activity import client_sessions
+from bucketlens.reports.traffic.service import peak_concurrency
+from bucketlens.schemas import DOWNLOAD, DUMP_LINE, RAW_LOG
 from bucketlens.sources.archive import append_to_archive, read_archive
 from bucketlens.sources.hours import HourRange
 from bucketlens.sources.stored_table import StoredTable
@@ -103,6 +106,16 @@ class TestSavingAndReplaying:
             (MONDAY, "1", 11, 1_800_001), (TUESDAY, "", 1, 0)
         )
 
+    def test_reports_run_on_an_export(self, spark, output_dir):
+        downloads = downloads_of(spark, [*DOWNLOADS, download(DAY + 23 * HOUR)])
+        export_parsed_log(downloads, output_dir)
+        assert rows_of(peak_concurrency(StoredTable(spark, output_dir).read())) == rows_of(peak_concurrency(downloads))
+
+    def test_sessions_of_restored_rows_without_a_user_agent(self, spark):
+        lines = [("a/b", printed_row(user_agent="None", timestamp=str(time))) for time in (1_799, 1_800)]
+        sessions = client_sessions(restore_downloads(table(spark, lines, DUMP_LINE)))
+        assert rows_of(sessions, "user_agent", "requests") == bag(("", 2))
+
     def test_replaying_a_text_export_gives_the_same_totals(self, spark, output_dir):
         for _ in range(2):
             assert export_row_text(downloads_of(spark, DOWNLOADS), output_dir).count() == len(DOWNLOADS)

@@ -189,7 +189,7 @@ def test_effects_match_a_direct_solution(spark, request, draw, huge):
 
 class TestSampling:
     def test_sizes_weights_and_repeats(self, spark, draw):
-        rows = [(draw.choice(KEYS), draw.choice([None, *range(30)])) for _ in range(200)] + [("few", 1)] * 3
+        rows = [(draw.choice(KEYS), draw.choice([None, *range(30)])) for _ in range(200)] + [(None, 1)] * 3
         sample = sample_per_group(table(spark, rows, "k STRING, v INT"), ["k"], 20, seed=1)
         sizes = Counter(key for key, _ in rows)
         assert rows_of(sample, "k", "v") <= Counter(rows)
