@@ -35,7 +35,7 @@ def deduplicate_archive(log: DataFrame, output_root: str) -> DataFrame:
     kept = records.select(
         *RECORD.names, utc_date(filed).alias("date"), utc_hour(filed).alias("hour"), "copies"
     )
-    replace_archive(kept, output_root)
+    replace_archive(kept, output_root, source=log)
     return read_archive(log.sparkSession, output_root, schema=kept.schema)
 
 

@@ -27,10 +27,14 @@ class HotKeys:
     shards: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count all keys of ``rows``, which should be a stored table since the caller reads it again."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], *, one_in: int = MAX_HOT_KEYS, min_rows: int = 0) -> HotKeys:
+        """Count all keys of ``rows``, which should be a stored table since the caller reads it again.
+
+        A lower ``one_in`` or a higher ``min_rows`` than the defaults makes fewer keys hot and their shards larger.
+        """
         counts = rows.groupBy(F.xxhash64(*keys)).count()
-        shard_rows = F.greatest(rows.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SHARD_ROWS))
+        fair_share = rows.agg(F.count("*")).scalar() / min(one_in, MAX_HOT_KEYS)
+        shard_rows = F.greatest(fair_share, F.lit(max(min_rows, MIN_SHARD_ROWS)))
         hot = counts.withColumn("count", F.col("count") / shard_rows).where(F.col("count") > 1)
         return cls(keys, {key_hash: math.ceil(shards) for key_hash, shards in hot.collect()})
 
@@ -42,6 +46,8 @@ class HotKeys:
 
     def with_shard_count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the shards of each row's key, which is 1 unless the key is hot."""
+        if not self.shards:
+            return rows.withColumn(name, F.lit(1))
         pairs = F.arrays_zip(F.lit(list(self.shards)).cast("array<long>"), F.lit(list(self.shards.values())))
         table = rows.sparkSession.range(1).select(F.inline(pairs)).toDF("_key_hash", name)
         joined = rows.withColumn("_key_hash", F.xxhash64(*self.keys)).join(F.broadcast(table), "_key_hash", "left")

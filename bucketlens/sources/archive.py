@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bucketlens.schemas import RAW_LOG
+from bucketlens.operators.hot_keys import HotKeys
+from bucketlens.schemas import FOLDER, RAW_LOG
 from bucketlens.session import batched_listing
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.hours import HourRange
@@ -16,6 +17,12 @@ from bucketlens.sources.stored_table import Commit, current_folder, empty_table
 
 DATA_FOLDER = "export-parquet"
 
+#: An hour with no more rows than this is never split over several files.
+MIN_FILE_ROWS = 25_000
+
+# Shards reach tasks by hash, so several smaller ones per task even out better than one large one.
+_SHARDS_PER_TASK = 8
+
 
 def read_archive(
     spark: SparkSession, root: str, hours: HourRange | None = None, *, schema: StructType | None = RAW_LOG
@@ -47,24 +54,33 @@ def stream_archive(spark: SparkSession, root: str, *, files_per_batch: int | Non
     return reader.parquet(_data_folder(FileSystem(spark, root), root))
 
 
-def append_to_archive(log: DataFrame, root: str) -> None:
+def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = None) -> None:
     """File the rows of ``log`` under their ``date`` and ``hour``, beside whatever the archive holds.
 
-    Rebalancing gives a quiet hour one file and splits a busy one over many tasks.
+    A quiet hour gets one file, and a busy one is split over several tasks. If ``log`` is costly to
+    compute, pass the ``source`` that it comes from, and busy hours are counted there instead.
     """
-    filed = log.withColumn("hour", F.lpad(F.col("hour").cast("string"), 2, "0"))
-    writer = filed.hint("rebalance", "date", "hour").write.partitionBy("date", "hour")
-    writer.mode("append").parquet(f"{root}/{DATA_FOLDER}")
-
-
-def replace_archive(log: DataFrame, root: str) -> None:
+    shards = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARDS_PER_TASK
+    busy_hours = HotKeys.of(log if source is None else source, FOLDER.names, one_in=shards, min_rows=MIN_FILE_ROWS)
+    # The input partition tells copies of one record apart, and is the same when a task is retried.
+    shard = F.pmod(F.xxhash64("timestamp", F.spark_partition_id()), F.col("_shards"))
+    filed = (
+        busy_hours.with_shard_count(log, "_shards")
+        .withColumns({"_shard": shard, "hour": F.lpad(F.col("hour").cast("string"), 2, "0")})
+        .hint("rebalance", *FOLDER.names, "_shard")
+        .select(log.columns)
+    )
+    filed.write.partitionBy(FOLDER.names).mode("append").parquet(f"{root}/{DATA_FOLDER}")
+
+
+def replace_archive(log: DataFrame, root: str, *, source: DataFrame | None = None) -> None:
     """Write ``log`` as a new version of the archive at ``root``; readers switch once it is complete."""
     files = FileSystem(log.sparkSession, root)
     if files.exists(f"{root}/{DATA_FOLDER}"):
         raise ValueError(f"{root} holds a delivered archive; choose another folder for the output")
     latest = Commit.latest(files, root)
     version = latest.next_version()
-    append_to_archive(log, f"{root}/{version}")
+    append_to_archive(log, f"{root}/{version}", source=source)
     Commit(latest.number + 1, version, [version]).save(files, root)
 
 

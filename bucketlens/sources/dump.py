@@ -48,7 +48,7 @@ def read_dump(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame
     return lines.select(file_name.alias("file_name"), "value")
 
 
-def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 250_000) -> None:
+def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 50_000) -> None:
     """Write each ``value`` as a line of the file ``file_name`` under the new folder ``root``.
 
     Spark's writers cannot name files, so the executors write these through Arrow's file systems: local or

@@ -16,6 +16,7 @@ import pytest
 
 from bucketlens.operators import hot_keys, overlap
 from bucketlens.schemas import DOWNLOAD, RECORD
+from bucketlens.sources import archive
 from bucketlens.sources.extract import TABLES, table_path
 from tests.logs import DAY, HOUR, arrow_table, download, upload
 
@@ -52,6 +53,7 @@ HUGE_INPUT_SETTINGS = {
 def split_small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make the operators treat a handful of rows as a hot group."""
     monkeypatch.setattr(hot_keys, "MIN_SHARD_ROWS", 4)
+    monkeypatch.setattr(archive, "MIN_FILE_ROWS", 4)
     monkeypatch.setattr(overlap, "TILE_SIDE", 3)
 
 

@@ -95,6 +95,12 @@ class TestArchive:
         with pytest.raises(FileNotFoundError):
             read_archive(spark, f"{root}/elsewhere")
 
+    def test_a_flooded_hour_is_written_by_several_tasks(self, spark, tmp_path, as_if_huge):
+        log = table(spark, [download()] * 400 + [download(HOUR), download(HOUR + 1)]).repartition(8)
+        append_to_archive(log, str(tmp_path))
+        assert [len(list(tmp_path.glob(f"*/*/hour={hour}/*.parquet"))) for hour in ("00", "01")] == [3, 1]
+        assert rows_of(read_archive(spark, str(tmp_path))) == rows_of(log)
+
     def test_extra_columns_are_read_with_the_files_own_schema(self, spark, tmp_path):
         append_to_archive(table(spark, [download()]).selectExpr("*", "'east' AS region"), str(tmp_path))
         assert read_archive(spark, str(tmp_path), schema=None).first().region == "east"
