@@ -16,6 +16,18 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A private copy of ``spark`` with ``settings`` on top, so that no other user of the session sees them."""
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        private.conf.set(name, value)
+    return private
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def limited(spark: SparkSession, setting: str, at_most: int) -> Iterator[None]:
     """Lower a numeric setting for the readers opened and the streams started in this block."""

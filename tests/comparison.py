@@ -12,19 +12,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import bucketlens
 from bucketlens.duckdb_sql import has_statement, statement
 from bucketlens.sources.extract import TABLES, table_path
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+LOG_PACKAGES = [f"bucketlens.{name}" for name in ("jobs", "models", "plans", "reports", "streaming")]
+
 
 def library_queries() -> dict[str, Query]:
-    """Every ``query_NAME`` function of the library, by name."""
+    """Every ``query_NAME`` function on request logs, by name."""
     found = {}
-    for module in pkgutil.walk_packages(bucketlens.__path__, "bucketlens."):
-        members = vars(importlib.import_module(module.name))
-        found |= {name.removeprefix("query_"): members[name] for name in members if name.startswith("query_")}
+    for package in map(importlib.import_module, LOG_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name))
+            found |= {name.removeprefix("query_"): members[name] for name in members if name.startswith("query_")}
     return found
 
 
