@@ -30,6 +30,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def application_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage that outlasts any ``scratch_scope``."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made within the block at its end, for sessions that live long.
