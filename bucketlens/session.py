@@ -7,6 +7,14 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Settings for streams whose state grows with the data: it lives in RocksDB, and a batch uploads only its changes.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that ``spark-submit`` describes, or with ``local_cores`` one sized for this machine."""

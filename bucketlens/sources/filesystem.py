@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a ``FileSystem.qualified`` one, since Python tasks cannot reach Hadoop's.
+
+    It covers HDFS, S3, GCS and Azure. A ``file:`` path must be a mount that all executors share.
+    """
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
 
@@ -77,6 +89,13 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    @contextmanager
+    def new_folder(self, path: str) -> Iterator[str]:
+        """A hidden path for the block to write to, which becomes ``path`` only if the block succeeds."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        yield draft
+        self.rename(draft, path)
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` its final name, which must still be free."""
         destination = self._path(target)
