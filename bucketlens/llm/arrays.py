@@ -92,3 +92,13 @@ def slices_by_weight(weights: np.ndarray, budget: int) -> Iterator[slice]:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + budget, "right")) - 1)
         yield slice(begin, end)
         begin = end
+
+
+def connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given those so far in ``roots`` and further edges."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
