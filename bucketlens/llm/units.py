@@ -89,6 +89,14 @@ class Words(Units):
         np.add.at(hashes, word, scramble(scramble(chunks) + skipped.astype(np.uint64)))
         return hashes
 
+    def prefixes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word and a space, cut or padded to ``width`` bytes as a row of integers, and whether all of it fit."""
+        sizes = np.diff(self._offsets)
+        masks = np.tril(np.full((width + 1, width), 0xFF, np.uint8), -1).view("<u8")
+        windows = np.ndarray(len(self._buffer), f"V{width}", self._buffer + bytes(width), strides=1)
+        loaded = windows[self._offsets[:-1]].view("<u8").reshape(-1, width // 8)
+        return loaded & masks.take(sizes, axis=0, mode="clip"), sizes <= width
+
     def codes(self) -> np.ndarray:
         """A number for each word, the same within this batch exactly where the words are the same."""
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._buffer)]
