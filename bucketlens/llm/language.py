@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 #: The largest matrix that may be collected and broadcast. Training refuses to make a larger one.
 MAX_MODEL_BYTES = 256 << 20
 
+_LETTER = r"\p{L}"
 _CHARACTERS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -115,7 +116,7 @@ def train_language_model(
     model would exceed ``MAX_MODEL_BYTES``.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")).select(
+    labelled = docs.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(_LETTER)).select(
         F.col(label_column).cast("string").alias("label"), utf8(text_column).alias("text")
     )
     most = MAX_MODEL_BYTES // (4 * ngrams.unused)
@@ -160,9 +161,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, *, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose language ``identify_language`` names with a score of ``min_score`` or more."""
-    if min_score <= 0:
-        raise ValueError("min_score must be positive")
+    """The rows, unchanged, whose language ``identify_language`` names with a score of ``min_score`` or more.
+
+    A model that knows no language is no reason to reject a text, so then only texts without a letter go.
+    """
+    if min_score <= 0 or not model.languages:
+        return docs.where(F.col(text_column).rlike(_LETTER))
     return docs.where(_prediction(docs, model, text_column)["score"] >= min_score)
 
 

@@ -8,17 +8,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketlens.llm.exact_copies import find_exact_copies
 from bucketlens.llm.language import identify_language, train_language_model
 from bucketlens.llm.mixing import mix_sources, source_rates
+from bucketlens.llm.near_copies import similarity_classes
+from bucketlens.llm.neighbours import build_index, nearest_neighbours, usable_vectors
+from bucketlens.llm.packing import pack_pieces
 from bucketlens.llm.repeated_bytes import remove_repeated_strings
 from bucketlens.llm.repeated_words import remove_repeated_passages
+from bucketlens.llm.tokens import cut_into_pieces, tokenizer_path
+from bucketlens.llm.warc import describe_payloads, read_records, write_archive
 from bucketlens.sources.extract import table_path
+from bucketlens.sources.scratch import scratch_path
+
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_LENGTH = 2_048
+
+#: ``query_exact_copies`` restated for DuckDB.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id,
+       first(doc_id) OVER equal_texts AS keep_id,
+       count(*) OVER (PARTITION BY normalised) AS group_size,
+       row_number() OVER equal_texts = 1 AS kept,
+       sha256(normalised) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS normalised FROM documents)
+WINDOW equal_texts AS (PARTITION BY normalised ORDER BY length(coalesce(text, '')) DESC, doc_id)
+"""
+
+#: ``query_archived_pages`` restated for DuckDB.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id,
+           strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           if(strlen(html) >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages
+)
+"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its token ids."""
+    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def query_similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that are similar to it."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def query_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts and the one that stays, once all have streamed through."""
+    groups = find_exact_copies(spark, table_path(data_dir, "documents"))
+    text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
+    return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", text_sha256)
+
+
 def query_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share of the text follows the square root of its size."""
     docs = read_documents(spark, data_dir)
@@ -31,6 +82,12 @@ def query_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def query_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for every fiftieth as a query."""
+    vectors = usable_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("id") % 50 == 0), k=5)
+
+
 def query_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of them is held out of training, to measure accuracy on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -39,8 +96,20 @@ def query_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def query_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing_manifest(read_documents(spark, data_dir))
+
+
 def query_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice."""
     cleaned = remove_repeated_strings(read_documents(spark, data_dir), min_bytes=200)
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def query_archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as a web archive, and describes the records as they are read back from it."""
+    archive = scratch_path(spark, "warc")
+    index = write_archive(spark.read.parquet(table_path(data_dir, "pages")), archive)
+    return describe_payloads(read_records(index, archive))
