@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.llm.arrays import offsets_of
-from bucketlens.llm.tasks import by_size, ship_library, utf8
+from bucketlens.llm.tasks import by_size, utf8
+from bucketlens.sources.shipping import ship_library
 
 #: The label of a text whose language cannot be told.
 UNDETERMINED = "und"

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from bucketlens.llm.arrays import connect, offsets_of, ranges, run_bounds, slices_by_weight
 from bucketlens.llm.minhash import SIGNATURE_VALUES, Similarity, jaccard
 from bucketlens.llm.rows import nulls_last, split_by_keys, unwrap, wrap
-from bucketlens.llm.tasks import WORKING_BYTES, by_size, ship_library, utf8, whole_groups
+from bucketlens.llm.tasks import WORKING_BYTES, by_size, utf8, whole_groups
 from bucketlens.operators.components import label_components
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.sources.scratch import materialize
+from bucketlens.sources.shipping import ship_library
 
 #: Texts in a block, or fewer if they are long. Results do not depend on it.
 BLOCK_TEXTS = 512

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from bucketlens.llm.arrays import offsets_of, scramble
 from bucketlens.llm.dimension_scan import Space, Vectors, rescaled, scan
-from bucketlens.llm.tasks import ship_library
 from bucketlens.sources.scratch import materialize
+from bucketlens.sources.shipping import ship_library
 
 _QUERIES_PER_BLOCK = 1_024
 _SAMPLE_ROWS_PER_LIST = 16

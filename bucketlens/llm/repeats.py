@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bucketlens.llm.arrays import find, merge_spans, offsets_of, owners, run_bounds, scramble, slices_by_weight
-from bucketlens.llm.tasks import WORKING_BYTES, by_size, ship_library, utf8
+from bucketlens.llm.tasks import WORKING_BYTES, by_size, utf8
 from bucketlens.llm.units import Units
 from bucketlens.session import shuffle_partitions
+from bucketlens.sources.shipping import ship_library
 
 #: Mean bytes of text in a shard. A task needs about twenty times as much memory.
 SHARD_BYTES = 4 << 20

@@ -1,47 +1,19 @@
-"""Running this package's code in tasks, on Arrow batches of a bounded size."""
+"""Handing texts to tasks, in Arrow batches of a bounded size."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from pathlib import Path
-from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bucketlens.llm.arrays import run_bounds, slices_by_weight
-from bucketlens.sources.filesystem import FileSystem
-from bucketlens.sources.scratch import application_path
 
 #: Bytes of text to work on at once. The arrays derived from so many still fit the processor's caches.
 WORKING_BYTES = 1 << 19
 
-_shipped_to: set[str] = set()
-_shipping = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application.
-
-    A library that was imported from an archive came by ``--py-files`` and is there already.
-    """
-    package, context = Path(__file__).parents[1], spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = application_path(spark, "code") + ".zip"
-        FileSystem(spark, path).create_bytes(path, content.getvalue())
-        context.addPyFile(path)
-        _shipped_to.add(context.applicationId)
-
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column, with null as empty."""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bucketlens.llm.arrays import GOLDEN, offsets_of, owners, ranges, scramble
-from bucketlens.llm.tasks import by_size, ship_library, utf8
+from bucketlens.llm.tasks import by_size, utf8
 from bucketlens.llm.units import WHITE_SPACE, Words
+from bucketlens.sources.shipping import ship_library
 
 #: How token ids are stored in a binary column.
 TOKEN_ID = np.dtype("<u4")

@@ -29,11 +29,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bucketlens.functions.digests import row_digest
 from bucketlens.llm.rows import nulls_last, split_by_keys
 from bucketlens.llm.seekable import SeekableReader, SeekableWriter
-from bucketlens.llm.tasks import ship_library, utf8
+from bucketlens.llm.tasks import utf8
 from bucketlens.llm.warc_records import capture_record, parse_record, record_uri
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.sources.filesystem import FileSystem, open_in_task
 from bucketlens.sources.scratch import materialize
+from bucketlens.sources.shipping import ship_library
 
 _IDENTITY = {"record_id": pa.string(), "record_type": pa.string(), "page_id": pa.int64()}
 _INDEX = pa.schema(_IDENTITY | {"frame": pa.int32(), "offset": pa.int64(), "length": pa.int64(), "bundle": pa.string()})
