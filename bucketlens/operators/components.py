@@ -5,14 +5,14 @@ removes a constant share of the nodes, whatever the graph's shape, so even a lon
 logarithmic number of steps, each on a smaller graph. A hub costs a partial aggregation and a lookup join;
 its neighbours are never gathered in one place.
 
-Before a step, each task rewires the edges of its own partition into stars, which then merge at once. This
-saves the long tail of steps on an ever smaller remainder.
+Before a step, each task rewires the edges of its own partition into stars, which then merge at once. When the
+remainder has shrunk to what one task may hold, its stars are final, which saves a long tail of steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from bucketlens.sources.scratch import materialize
 
 _ENDS = ("node", "peer")
 
-# A task rewires at most this many Arrow batches at once, which by default is two million edges.
-_BATCHES_IN_MEMORY = 200
+#: The edges that a task rewires at once. Results do not depend on it.
+EDGES_IN_MEMORY = 1_000_000
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -35,15 +35,16 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for step in count():
-        edges = materialize(_local_stars(_simple_edges(edges), seed=step))
-        if edges.isEmpty():
-            break
+        edges = materialize(_simple_edges(edges))
+        if edges.count() <= EDGES_IN_MEMORY:
+            stars = materialize(_local_stars(edges.coalesce(1), seed=step).toDF("_from", "_into"))
+            return _follow(labelled, "component", stars, fits_broadcast(stars))
+        edges = materialize(_local_stars(edges, seed=step))
         merges = materialize(_lowest_neighbours(edges, seed=step))
         broadcast = fits_broadcast(merges)
         labelled = _follow(labelled, "component", merges, broadcast)
         for end in _ENDS:
             edges = _follow(edges, end, merges, broadcast)
-    return labelled
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -78,8 +79,14 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         return pa.record_batch(columns, names=list(_ENDS))
 
     def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_IN_MEMORY)):
-            yield stars_of(some)
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= EDGES_IN_MEMORY:
+                yield stars_of(held)
+                held = []
+        if held:
+            yield stars_of(held)
 
     hashed = edges.select(*_ENDS, *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in _ENDS])
     return hashed.mapInArrow(rewire, edges.schema)
