@@ -13,8 +13,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Levels of inner objects that ``header_object`` follows. Deeper nesting ends the object early.
-MAX_NESTING = 8
+# Levels of inner objects that the pattern follows by itself. The end of a deeper object is found by counting.
+_PATTERN_LEVELS = 4
 
 # An atomic group means the same as a possessive quantifier, but Java runs its character loop faster.
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
@@ -22,6 +22,7 @@ _BARE_VALUE = r"(?:[-+]?\d[\d.eE+-]*+|true|false|null)"
 _SCALAR = rf'"?+((?<="){_STRING_BODY}(?=")|(?<!"){_BARE_VALUE}(?=\s*+[,}}]))'
 _STRING_OR_ITS_START = rf'"{_STRING_BODY}(?:"|\\?\z)'
 
+_WHOLE_TEXT = 2**31 - 1
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,7 +37,9 @@ def header_field(header: Column, name: str) -> Column:
 
 def header_object(header: Column, name: str) -> Column:
     """The text of the first object under ``name``, up to the header's end if it is cut off, or ``''``."""
-    return _first_member(header, name, f"({_object_pattern(MAX_NESTING)})")
+    text = _first_member(header, name, f"({_object_pattern(_PATTERN_LEVELS)})")
+    inner_braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{"))) - 1
+    return F.when(inner_braces <= _PATTERN_LEVELS, text).otherwise(_up_to_closing_brace(text))
 
 
 def nested_field(header: Column, object_name: str, name: str) -> Column:
@@ -46,9 +49,12 @@ def nested_field(header: Column, object_name: str, name: str) -> Column:
 
 def member_names(header: Column) -> Column:
     """The distinct, decoded top-level names of a header that is one valid JSON object, else null."""
-    # The parser stops at the closing brace, so trailing text only shows if something has to follow.
-    pair = F.from_json(F.concat(F.lit("["), header, F.lit(",{}]")), "array<map<string,string>>", _STRICT_JSON)
-    stands_alone = (F.size(pair) == 2) & F.get(pair, 1).isNotNull()
+    # The parser stops at a closing bracket, so trailing text only shows if something has to follow. What
+    # follows holds the header's own digest, which the header cannot forge.
+    seal = F.xxhash64(header).cast("string")
+    sealed = F.concat(F.lit("["), header, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
+    stands_alone = F.get(pair, 1)["seal"] == seal
     return F.when(stands_alone, F.array_distinct(F.map_keys(F.get(pair, 0))))
 
 
@@ -58,6 +64,25 @@ def _first_member(header: Column, name: str, value_pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(header, pattern, 1), F.lit(""))
 
 
+def _up_to_closing_brace(text: Column) -> Column:
+    """The object that ``text`` starts with, however deep, or all of ``text`` if that object is cut off."""
+    up_to_a_brace = rf'(?s)\G(?:[^{{}}"]+|"{_STRING_BODY}")*+[{{}}]'
+
+    def state(depth: Column, length: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"))
+
+    def step(so_far: Column, stretch: Column) -> Column:
+        depth = so_far["depth"] + F.when(stretch.endswith("{"), 1).otherwise(-1)
+        return F.when(so_far["depth"] == 0, so_far).otherwise(state(depth, so_far["length"] + F.length(stretch)))
+
+    def finish(end: Column) -> Column:
+        return F.when(end["depth"] == 0, end["length"]).otherwise(_WHOLE_TEXT)
+
+    stretches = F.regexp_extract_all(F.substring(text, 2, _WHOLE_TEXT), F.lit(up_to_a_brace), 0)
+    return F.substring(text, 1, F.aggregate(stretches, state(F.lit(1), F.lit(1)), step, finish))
+
+
 def _object_pattern(inner_levels: int) -> str:
-    inner = f"|{_object_pattern(inner_levels - 1)}" if inner_levels else ""
+    """Matches an object, or if that nests deeper than ``inner_levels``, everything from its start on."""
+    inner = f"|{_object_pattern(inner_levels - 1)}" if inner_levels else r"|\{.*+"
     return rf'\{{(?:[^{{}}"]+|{_STRING_OR_ITS_START}{inner})*+\}}?+'

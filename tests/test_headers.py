@@ -58,6 +58,9 @@ NESTED_CASES = {
     '{"Token":{"a":{"b":{"c":1}}},"uid":9}': "",
     '{"Token":{"uid":7,"t': "7",
     '{"Token":{"uid":7': "",
+    '{"Token":{' + '"é}":{' * 50 + '"a":"{\\"{"' + "}" * 50 + ',"uid":7}}': "7",
+    '{"Token":{' + '"a":{' * 20_000 + "}" * 20_000 + '},"uid":9}': "",
+    '{"Token":{' + '"a":{' * 50 + '"uid":7,"cut":"}}': "7",
 }
 NAME_CASES = {
     ' {"a":null,"A":{"inner":1},"a":[1]} ': ["a", "A"],
@@ -67,6 +70,8 @@ NAME_CASES = {
     '{"a":1}{"a":1}': None,
     '{"a":1},{"a":1}': None,
     '{"a":1}]': None,
+    '{"a":1},{"b":2}] junk': None,
+    '{"a":1},{"seal":"0"}]': None,
     '{"a":1,}': None,
     "{'a':1}": None,
     '{"a":NaN}': None,
