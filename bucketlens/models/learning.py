@@ -17,6 +17,14 @@ from bucketlens.sources.scratch import materialize
 #: Categories are hashed into this many features, so junk or unseen values cannot grow a model.
 HASHED_FEATURES = 2**14
 
+#: Fits run until they settle. One that takes this many passes never will, and is reported as an error.
+HOPELESS_PASSES = 10_000
+
+
+def require_settled(passes: int, fit: str) -> None:
+    if passes >= HOPELESS_PASSES:
+        raise RuntimeError(f"{fit} did not settle within {HOPELESS_PASSES} passes")
+
 
 def holdout_start(span: range) -> int:
     """Midnight UTC of the last date in an ``archive_span``, in epoch seconds."""
@@ -54,9 +62,11 @@ def with_probability(
     if categories:
         stages.append(FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_FEATURES))
         features.append("hashed")
-    stages += [
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=penalty / total, standardization=False, maxIter=25),
-    ]
-    scored = Pipeline(stages=stages).fit(weighted).transform(rows)
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty / total, standardization=False, maxIter=HOPELESS_PASSES
+    )
+    stages += [VectorAssembler(inputCols=features, outputCol="features"), regression]
+    model = Pipeline(stages=stages).fit(weighted)
+    require_settled(model.stages[-1].summary.totalIterations, "the logistic regression")
+    scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

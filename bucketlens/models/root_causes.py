@@ -1,6 +1,6 @@
 """Explanations of slow periods, as short lists of the segments of traffic that were slow.
 
-A request's shortfall is how far its log speed lies below the usual one. A segment fixes up to three of
+A request's shortfall is how far its log speed lies below the usual one. A segment fixes any number of
 account, CDN, carrier, storage class and size. The best cause is the segment whose common shortfall removes
 the most squared error, less a price for each attribute that it names; so it is as wide as the slowdown
 and no wider. Its requests are then set aside, and the next cause is sought among the rest.
@@ -25,7 +25,6 @@ from bucketlens.sources.extract import read_table
 from bucketlens.sources.scratch import materialize
 
 ATTRIBUTES = ("uid", "x_from_cdn", "carrier", "file_type", "size_from")
-MAX_ATTRIBUTES = 3
 
 #: What naming one more attribute, or one more cause, must gain, in variances of the usual log speed.
 PRICE_OF_DETAIL = 8.0
@@ -133,7 +132,7 @@ def _in_every_segment(cells: DataFrame) -> DataFrame:
     """Each cell once per ``segment`` that holds it: an array of attributes with nulls for the free ones."""
     segments = [
         F.array(*[F.col(name) if name in fixed else F.lit(None).cast("string") for name in ATTRIBUTES])
-        for count in range(MAX_ATTRIBUTES + 1)
+        for count in range(len(ATTRIBUTES) + 1)
         for fixed in combinations(ATTRIBUTES, count)
     ]
     return cells.withColumn("segment", F.explode(F.array(*segments)))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketlens.models.learning import HOPELESS_PASSES, require_settled
 from bucketlens.operators.projection import select_once
 from bucketlens.plans.parsing import read_downloads
 from bucketlens.plans.requests import filled, is_served, share_of
@@ -39,9 +40,10 @@ def account_segments(downloads: DataFrame, *, segments: int = 5, restarts: int =
         return accounts.withColumn("segment", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     clusterings = [
-        KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
+        KMeans(k=segments, seed=seed + attempt, maxIter=HOPELESS_PASSES, tol=1e-2, predictionCol="segment").fit(points)
         for attempt in range(restarts)
     ]
+    require_settled(max(model.summary.numIter for model in clusterings), "k-means")
     return min(clusterings, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

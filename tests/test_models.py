@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, no leak from those rows, and recovery of planted patterns."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bucketlens.duckdb_sql import statement
-from bucketlens.models import abuse, demand, key_templates, latency, root_causes, segments, upload_failures
+from bucketlens.models import abuse, demand, key_templates, latency, learning, root_causes, segments, upload_failures
 from bucketlens.plans.parsing import read_downloads
 from bucketlens.schemas import IP_NETWORK
 from tests.comparison import run_duckdb
@@ -203,6 +204,18 @@ class TestRootCauses:
         )
         assert all(row.usual_speed / row.speed == pytest.approx(12, rel=0.25) for row in causes.collect())
 
+    def test_a_cause_that_needs_four_attributes_is_named(self, spark):
+        def request(at, uid, cdn, network, storage):
+            resptime = 2_000 if (at, uid, cdn, network, storage) == (0, "a", "big", 1, 1) else 100
+            headers = {"request": {"X-From-Cdn": cdn}, "response": {"FileType": storage}}
+            return download(at, uid=uid, client=f"10.{network}.0.1", resptime=resptime, **headers)
+
+        routes = product(range(0, HOUR, 600), "ab", ["big", "small"], [1, 2], [0, 1])
+        rows = [request(*route) for route in routes] + [request(0, "a", "big", 1, 1)] * 20
+        networks = table(spark, [("10.1.0.0/16", "one", None), ("10.2.0.0/16", "two", None)], IP_NETWORK)
+        causes = root_causes.slowdown_root_causes(downloads_of(spark, rows), networks)
+        assert rows_of(causes, *root_causes.ATTRIBUTES) == bag(("a", "big", "one", "1", None))
+
     def test_every_slow_period_of_a_real_log_is_explained(self, spark, data_dir):
         causes = root_causes.query_slowdown_root_causes(spark, data_dir).toPandas()
         periods = run_duckdb(statement("slow_periods"), data_dir).to_pandas()
@@ -232,3 +245,9 @@ class TestKeyTemplates:
         reads = requests_of(awkward_dir).query("served and uid != '' and key != ''").groupby("uid").key
         assert templates.groupby("uid").requests.sum().to_dict() == reads.size().to_dict()
         assert templates.groupby("uid").objects.sum().to_dict() == reads.nunique().to_dict()
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(learning, "HOPELESS_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        upload_failures.query_upload_failure_model(spark, data_dir)
