@@ -1,9 +1,9 @@
-"""An exact join of sets that share enough members, without pairing up all sets that share a busy member.
+"""Exact joins of sets that share enough members, without pairing up all sets that share a busy member.
 
 A set that must share ``n`` members with a partner can hold back any ``n - 1`` of them: some shared member
 is bound to be among the rest. Each set holds back its most widespread members, so a gateway or crawler
-that occurs in a third of all sets proposes no pairs (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE
-2006). Held-back members are then looked up one by one for the pairs that remain, so counts stay exact.
+proposes pairs only for sets that could qualify by such members alone (prefix filtering: Chaudhuri, Ganti and
+Kaushik, ICDE 2006). The pairs that remain are then counted exactly.
 """
 
 from __future__ import annotations
@@ -14,23 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketlens.operators.lookup import lookup_join
+from bucketlens.session import shuffle_partitions
 from bucketlens.sources.scratch import materialize
 
-#: The most members that a set holds back. Holding back fewer than it might only proposes more pairs.
-MAX_HELD_BACK = 12
-
-#: A member that more sets than this have to offer gets its pairs formed in square tiles, by many tasks.
+#: A member that more sets than this have to offer gets its pairs formed in tiles, by many tasks.
 TILE_SIDE = 500
 
+Need = Callable[[Column], Column]
+
 
-def overlapping_sets(
-    memberships: DataFrame, scope: Sequence[str], needed: Callable[[Column], Column]
-) -> DataFrame:
+def overlapping_sets(memberships: DataFrame, scope: Sequence[str], needed: Need) -> DataFrame:
     """The pairs of sets within one ``scope`` that share as many members as both of them need.
 
-    ``memberships`` has distinct, non-null rows of the scope, ``set`` and ``member``. ``needed`` gives, for
-    a set's size, the least overlap (1 or more) that it accepts. The result has the scope, ``set_a`` before
-    ``set_b``, their sizes ``size_a`` and ``size_b``, and ``shared``.
+    ``memberships`` has distinct, non-null rows of the scope, ``set`` and ``member``; a set may be of any size.
+    ``needed`` gives, for a set's size, the least overlap (1 or more) that it accepts. The result has the scope,
+    ``set_a`` before ``set_b``, their sizes ``size_a`` and ``size_b``, and ``shared``.
     """
     memberships = materialize(memberships)
     shareable = materialize(_with_commonness(memberships, scope))
@@ -52,6 +50,33 @@ def overlapping_sets(
     )
 
 
+def rarest_first(memberships: DataFrame) -> DataFrame:
+    """For sets small enough for an array: the ``members`` of each ``set`` that others have too, rarest first."""
+    in_order = F.sort_array(F.collect_list("commonness"))["member"]
+    return _with_commonness(memberships, []).groupBy("set").agg(in_order.alias("members"))
+
+
+def prefix_candidates(sets: DataFrame, needed_as_smaller: Column, needed_as_larger: Column) -> DataFrame:
+    """Distinct pairs of a ``smaller`` and a ``larger`` set that include all which share what both need.
+
+    ``sets`` is a stored table of ``rarest_first`` with each set's ``size``. Under a similarity threshold a set needs
+    far more from a partner at least its own size than from the smallest possible one. So the smaller set of a pair
+    holds back more, and it alone decides whether common members propose the pair.
+    """
+
+    def offers(side: str, needed: Column) -> DataFrame:
+        prefix = F.slice("members", 1, F.greatest(F.size("members") - needed + 1, F.lit(0)).cast("int"))
+        return sets.select(F.struct("size", "set", needed.alias("needed")).alias(side), F.explode(prefix).alias("member"))
+
+    smaller, larger = F.col("smaller"), F.col("larger")
+    return (
+        _join_in_tiles(offers("smaller", needed_as_smaller), offers("larger", needed_as_larger), ["member"])
+        .where((smaller.dropFields("needed") < larger.dropFields("needed")) & (smaller["size"] >= larger["needed"]))
+        .select(smaller["set"].alias("smaller"), larger["set"].alias("larger"))
+        .distinct()
+    )
+
+
 def _with_commonness(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Memberships whose member is in several sets, with its place in one order from rare to common."""
     reach = memberships.groupBy(*scope, "member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
@@ -60,27 +85,26 @@ def _with_commonness(memberships: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _profiles(
-    memberships: DataFrame, shareable: DataFrame, scope: Sequence[str], needed: Callable[[Column], Column]
-) -> DataFrame:
+def _profiles(memberships: DataFrame, shareable: DataFrame, scope: Sequence[str], needed: Need) -> DataFrame:
     """Per set that can have a partner: what it holds back, and the commonest member it offers."""
-    sizes = (
+    sizes = materialize(
         memberships.groupBy(*scope, "set")
         .agg(F.count("*").alias("size"))
         .withColumn("needed", needed(F.col("size")))
         .where(F.col("size") >= F.col("needed"))
     )
+    # As a constant, the greatest need lets each task pass on only that many members of a large set.
+    most_needed = sizes.agg(F.max("needed")).first()[0] or 1
     commonest_first = Window.partitionBy(*scope, "set").orderBy(F.desc("commonness"))
-    held_back = F.least(F.col("needed") - 1, F.lit(MAX_HELD_BACK))
-    place = F.col("place")
+    is_held_back = F.col("place") < F.col("needed")
     return (
         shareable.withColumn("place", F.row_number().over(commonest_first))
-        .where(place <= MAX_HELD_BACK + 1)
+        .where(F.col("place") <= most_needed)
         .join(sizes, [*scope, "set"])
         .groupBy(*scope, "set", "size", "needed")
         .agg(
-            F.array_sort(F.collect_list(F.when(place <= held_back, F.col("member")))).alias("held_back"),
-            F.max(F.when(place > held_back, F.col("commonness"))).alias("frontier"),
+            F.array_sort(F.collect_list(F.when(is_held_back, F.col("member")))).alias("held_back"),
+            F.max(F.when(~is_held_back, F.col("commonness"))).alias("frontier"),
         )
         .where(F.col("frontier").isNotNull())
     )
@@ -92,28 +116,10 @@ def _candidate_pairs(offered: DataFrame, scope: Sequence[str]) -> DataFrame:
     ``one`` is the side with the lower frontier. Whatever it offers and shares, the other side offers too,
     so only the members that ``one`` holds back remain to be checked.
     """
-    crowded = materialize(
-        offered.groupBy(*scope, "member")
-        .agg(F.ceil(F.count("*") / TILE_SIDE).alias("tiles"))
-        .where(F.col("tiles") > 1)
-    )
-    tiles = F.coalesce("tiles", F.lit(1))
-    tiled = lookup_join(offered, crowded, [*scope, "member"], "left").select(
-        *offered.columns,
-        F.pmod(F.xxhash64("set"), tiles).alias("own_tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("any_tile"),
-    )
-    tile = [*scope, "member", "row", "column"]
-    # The join's output dwarfs its input, so adaptive execution must not merge partitions by input size.
-    partitions = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = tiled.withColumnsRenamed({"own_tile": "row", "any_tile": "column"}).repartition(partitions, *tile)
-    right = tiled.withColumnsRenamed({"own_tile": "column", "any_tile": "row"}).drop("held_back")
+    names = {"set": "one", "size": "one_size", "needed": "one_needed", "frontier": "one_frontier"}
     needed = F.greatest("one_needed", "needed")
     return (
-        left.withColumnsRenamed(
-            {"set": "one", "size": "one_size", "needed": "one_needed", "frontier": "one_frontier"}
-        )
-        .join(right.hint("merge"), tile)
+        _join_in_tiles(offered.withColumnsRenamed(names), offered.drop("held_back"), [*scope, "member"])
         .where(
             (F.col("one_frontier") < F.col("frontier"))
             | ((F.col("one_frontier") == F.col("frontier")) & (F.col("one") < F.col("set")))
@@ -125,6 +131,33 @@ def _candidate_pairs(offered: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many join in which no task pairs more than about ``TILE_SIDE`` rows of a key with as many."""
+    is_left = F.col("is_left")
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    rows, columns = (F.ceil(F.count_if(side) / TILE_SIDE) for side in (is_left, ~is_left))
+    crowded = materialize(
+        sides.groupBy(*keys).agg(rows.alias("rows"), columns.alias("columns")).where(F.greatest("rows", "columns") > 1)
+    )
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.coalesce(f"{name}s", F.lit(1)).cast("int") for name in (own, other))
+        return (
+            lookup_join(side, crowded, keys, "left")
+            .where(other_tiles > 0)
+            .select(
+                *side.columns,
+                F.pmod(F.hash(*side.columns), own_tiles).alias(own),
+                F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
+            )
+        )
+
+    tile = [*keys, "row", "column"]
+    # The join's output dwarfs its input, so adaptive execution must not merge partitions by input size.
+    spread = tiled(left, "row", "column").repartition(shuffle_partitions(left.sparkSession), *tile)
+    return spread.join(tiled(right, "column", "row").hint("merge"), tile)
+
+
 def _count_held_back(candidates: DataFrame, shareable: DataFrame, scope: Sequence[str]) -> DataFrame:
     probes = candidates.withColumn("member", F.explode_outer("held_back")).drop("held_back")
     present = shareable.select(*scope, "set", "member", F.lit(True).alias("present"))

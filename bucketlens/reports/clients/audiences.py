@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketlens.operators.lookup import lookup_join
-from bucketlens.operators.overlap import overlapping_sets
+from bucketlens.operators.overlap import overlapping_sets, prefix_candidates, rarest_first
 from bucketlens.operators.projection import select_once
 from bucketlens.plans.parsing import read_downloads
 from bucketlens.plans.requests import client, domain, filled, has_client, is_served
 from bucketlens.sources.scratch import materialize
 
-_HIGHEST_HASH = 2**63 - 1
 _ROUNDING_SLACK = 1e-9
 
 
@@ -49,47 +48,50 @@ def audience_overlap(
     the similarity is exact. Beyond it the standard error is about 0.02, so the default threshold misses
     next to no pair whose true similarity is 0.4.
     """
-    sketches, audiences = _audience_sketches(downloads, min_clients, sketch_size)
-
-    def needed(size: Column) -> Column:
-        with_smallest_partner = (size + min_clients) * min_similarity / (1 + min_similarity)
-        return F.ceil(F.greatest(size * min_similarity, with_smallest_partner) - _ROUNDING_SLACK)
-
-    pairs = overlapping_sets(sketches, [], needed)
-    for side in ("a", "b"):
-        audience = audiences.select(F.col("set").alias(f"set_{side}"), F.struct("limit", "clients").alias(side))
-        pairs = lookup_join(pairs, audience, [f"set_{side}"])
-
-    # The sketch that stops at the lower hash is a uniform sample of its audience, and the other sketch
-    # holds every shared client up to there, so the share found in the sample scales to the audience.
-    sampled = F.least("a", "b")["clients"]
-    scaled_up = F.col("shared") / F.least(sampled, F.lit(sketch_size)) * sampled
-    common = F.least(F.round(scaled_up), "a.clients", "b.clients")
-    similarity = common / (F.col("a.clients") + F.col("b.clients") - common)
+    sketches = audience_sketches(downloads, min_clients, sketch_size)
+    pairs = candidate_domains(sketches, min_similarity, sketch_size)
+    for side in ("smaller", "larger"):
+        pairs = lookup_join(pairs, sketches.toDF(side, f"{side}_members", f"{side}_size"), [side])
+
+    # The larger audience's sketch is a uniform sample of it, and the other sketch reaches at least about as
+    # far among the hashes, so the share found in the sample scales to the audience.
+    smaller, larger = F.col("smaller_size"), F.col("larger_size")
+    shared = F.size(F.array_intersect("smaller_members", "larger_members"))
+    common = F.least(F.round(shared / F.least(larger, F.lit(sketch_size)) * larger), smaller)
     return pairs.select(
-        F.col("set_a").alias("domain_a"), F.col("set_b").alias("domain_b"), similarity.alias("similarity")
+        F.least("smaller", "larger").alias("domain_a"),
+        F.greatest("smaller", "larger").alias("domain_b"),
+        (common / (smaller + larger - common)).alias("similarity"),
     ).where(F.col("similarity") >= min_similarity)
 
 
-def _audience_sketches(
-    downloads: DataFrame, min_clients: int, sketch_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each domain's lowest client hashes, and per domain its ``clients`` and the sketch's hash ``limit``."""
+def audience_sketches(downloads: DataFrame, min_clients: int, sketch_size: int) -> DataFrame:
+    """Each domain as a ``set``: the ``members`` of its sketch that others share, and its audience's ``size``."""
     visitors = materialize(
         select_once(downloads, domain(), client())
         .where(filled("domain") & has_client())
         .select(F.col("domain").alias("set"), F.xxhash64("client").alias("member"))
         .distinct()
     )
-    sizes = visitors.groupBy("set").agg(F.count("*").alias("clients")).where(F.col("clients") >= min_clients)
-    sketches = materialize(
+    sizes = visitors.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_clients)
+    lowest = materialize(
         visitors.withColumn("place", F.row_number().over(Window.partitionBy("set").orderBy("member")))
         .where(F.col("place") <= sketch_size)
         .join(sizes, "set")
-        .drop("place")
     )
-    limit = F.when(F.col("clients") > sketch_size, F.max("member")).otherwise(_HIGHEST_HASH)
-    return sketches, sketches.groupBy("set", "clients").agg(limit.alias("limit"))
+    return materialize(rarest_first(lowest).join(lowest.where(F.col("place") == 1).select("set", "size"), "set"))
+
+
+def candidate_domains(sketches: DataFrame, min_similarity: float, sketch_size: int) -> DataFrame:
+    """The pairs of ``audience_sketches`` that are worth comparing.
+
+    At similarity ``t`` an audience shares ``2t / (1 + t)`` of its clients with any partner that is no smaller. Only
+    a partner that is sampled can make do with fewer members of a sketch, namely ``t`` of a full one.
+    """
+    members = F.least("size", F.lit(sketch_size))
+    as_smaller = F.least(members * 2 * min_similarity / (1 + min_similarity), F.lit(sketch_size * min_similarity))
+    as_larger = members * min_similarity
+    return prefix_candidates(sketches, F.ceil(as_smaller - _ROUNDING_SLACK), F.ceil(as_larger - _ROUNDING_SLACK))
 
 
 def query_codownloaded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
