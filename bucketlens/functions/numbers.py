@@ -28,6 +28,21 @@ def content_length(header: Column) -> Column:
     return F.greatest(to_long(header_field(header, "Content-Length")), F.lit(0))
 
 
+def widened(amount: Column) -> Column:
+    """A 64-bit integer in a type that no sum of them overflows. Logged sizes can be absurd."""
+    return amount.cast("decimal(38, 0)")
+
+
+def narrowed(total: Column) -> Column:
+    """A ``widened`` figure as a 64-bit integer again, or null if it does not fit."""
+    return total.try_cast("long")
+
+
+def byte_sum(amount: Column) -> Column:
+    """An exact aggregate sum that is null if it exceeds 64 bits, and never fails a job."""
+    return narrowed(F.sum(widened(amount)))
+
+
 def transfer_speed(size: Column, milliseconds: Column) -> Column:
     """Bytes per millisecond, which is about kB/s; null for a duration of zero."""
     return F.try_divide(size, milliseconds)

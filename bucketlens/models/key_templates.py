@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketlens.functions.numbers import transfer_speed
+from bucketlens.functions.numbers import byte_sum, transfer_speed, widened
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.projection import select_once
 from bucketlens.plans.parsing import read_downloads
@@ -50,7 +50,7 @@ def key_template_mining(downloads: DataFrame, *, min_support: int = 3, min_share
         .agg(
             F.sum("objects").alias("objects"),
             F.sum("requests").alias("requests"),
-            F.try_sum("object_bytes").alias("object_bytes"),
+            byte_sum(F.col("object_bytes")).alias("object_bytes"),
             F.sum("measured").alias("measured_requests"),
             F.try_divide(F.sum("speed_sum"), F.sum("measured")).alias("mean_speed"),
             F.min("example_key").alias("example_key"),
@@ -71,7 +71,7 @@ def _key_forms(downloads: DataFrame) -> DataFrame:
         .groupBy("uid", "key")
         .agg(
             F.count("*").alias("requests"),
-            F.max(F.greatest("fsize", F.lit(0))).alias("object_bytes"),
+            widened(F.max(F.greatest("fsize", F.lit(0)))).alias("object_bytes"),
             F.count("speed").alias("measured"),
             F.sum("speed").alias("speed_sum"),
         )
@@ -80,7 +80,7 @@ def _key_forms(downloads: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("objects"),
             F.min("key").alias("example_key"),
-            *[F.try_sum(name).alias(name) for name in ("requests", "object_bytes", "measured", "speed_sum")],
+            *[F.sum(name).alias(name) for name in ("requests", "object_bytes", "measured", "speed_sum")],
         )
         .withColumns({"words": F.regexp_extract_all("stem", F.lit(_WORD), 0), "gaps": F.split("stem", _WORD)})
         .withColumn("shape", F.xxhash64("gaps", "extension"))

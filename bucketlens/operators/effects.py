@@ -2,18 +2,20 @@
 
 Given the left effects, each right effect has a closed form, so the right side is eliminated. What remains
 is solved by preconditioned conjugate gradients in the form that needs one reduction per step (Chronopoulos
-and Gear, 1989). Vectors are tables, and a matrix product is two lookup joins with aggregations. Simply
-alternating between the sides would stall where a heavy left level and a heavy right level mostly meet each
-other.
+and Gear, 1989). Vectors are tables, and a matrix product is two lookup joins with aggregations. The cells
+are arranged once for each of those, so a step moves only vectors. Simply alternating between the sides would
+stall where a heavy left level and a heavy right level mostly meet each other.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.operators.lookup import fits_broadcast, prepare_join
-from bucketlens.sources.scratch import materialize
+from bucketlens.sources.scratch import discard, materialize
 
 MAX_STEPS = 500
 
@@ -27,15 +29,16 @@ def crossed_effects(cells: DataFrame, penalty: float, tolerance: float) -> tuple
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("the penalty and the tolerance must be positive")
-    system = _ReducedSystem(materialize(cells), penalty)
-    left = _conjugate_gradients(system, tolerance)
-    return left, system.right_effects(left)
+    with ExitStack() as iteration:
+        system = _ReducedSystem(materialize(cells), penalty, iteration)
+        left = _conjugate_gradients(system, tolerance)
+        return left, materialize(system.right_effects(left))
 
 
 class _ReducedSystem:
     """The normal equations for the left effects, with the right ones eliminated."""
 
-    def __init__(self, cells: DataFrame, penalty: float) -> None:
+    def __init__(self, cells: DataFrame, penalty: float, iteration: ExitStack) -> None:
         self._penalty = penalty
         self._right_sums = materialize(
             cells.groupBy("right").agg(
@@ -43,8 +46,8 @@ class _ReducedSystem:
             )
         )
         left_sums = cells.groupBy("left").agg(F.sum("total").alias("left_total"))
-        self._by_left = prepare_join(cells, ["left"], broadcast=fits_broadcast(left_sums))
-        self._by_right = prepare_join(cells, ["right"], broadcast=fits_broadcast(self._right_sums))
+        self._by_left = prepare_join(cells, ["left"], broadcast=fits_broadcast(left_sums), reused=iteration)
+        self._by_right = prepare_join(cells, ["right"], broadcast=fits_broadcast(self._right_sums), reused=iteration)
 
     def equations(self) -> DataFrame:
         """Per left level: the matrix's ``diagonal`` and ``row_sum``, and the ``residual`` at zero."""
@@ -83,13 +86,16 @@ class _ReducedSystem:
 def _conjugate_gradients(system: _ReducedSystem, tolerance: float) -> DataFrame:
     residual, scaled, direction = F.col("residual"), F.col("scaled"), F.col("direction")
     zeros = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
-    state = materialize(system.equations()).withColumns(zeros)
+    stored = materialize(system.equations())
+    state = stored.withColumns(zeros)
     last_norm, length = float("inf"), 1.0
     for _ in range(MAX_STEPS):
         if _error_bound(state) <= tolerance:
             return state.select("left", "weight", "effect")
         state = state.withColumn("scaled", residual / F.col("diagonal"))
         state = materialize(system.with_product(state, "scaled", "scaled_image"))
+        discard(stored)
+        stored = state
         norm, curvature = state.agg(F.sum(scaled * residual), F.sum(scaled * F.col("scaled_image"))).first()
         momentum = norm / last_norm
         last_norm, length = norm, norm / (curvature - momentum * norm / length)

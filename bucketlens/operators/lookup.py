@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.operators.hot_keys import HotKeys
+from bucketlens.session import shuffle_partitions
 from bucketlens.sources.scratch import materialize
 
 _BYTES_PER_VALUE = 16
@@ -43,10 +45,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def prepare_join(facts: DataFrame, keys: Sequence[str], how: str = "inner", *, broadcast: bool) -> Joiner:
+def prepare_join(
+    facts: DataFrame, keys: Sequence[str], how: str = "inner", *, broadcast: bool, reused: ExitStack | None = None
+) -> Joiner:
     """A function that joins ``facts`` with a lookup, for iterations that bring a new lookup each time.
 
-    ``broadcast`` is the answer of ``fits_broadcast`` for lookups of that size.
+    ``broadcast`` is the answer of ``fits_broadcast`` for lookups of that size. With ``reused``, the facts are
+    shuffled and sorted only once, and stay cached that way until it closes.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -56,13 +61,15 @@ def prepare_join(facts: DataFrame, keys: Sequence[str], how: str = "inner", *, b
     facts = materialize(facts)
     hot_keys = HotKeys.of(facts, keys)
     if not hot_keys:
-        return lambda lookup: facts.join(lookup.hint("merge"), list(keys), how)
+        arranged = _arranged(facts, keys, reused)
+        return lambda lookup: arranged.join(lookup.hint("merge"), list(keys), how)
 
     # A row's place in its file tells copies apart and, unlike a random number, is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dealt = hot_keys.with_shard_count(facts.withColumn("_place", place), "_shards").select(
         *facts.columns, F.pmod("_place", "_shards").cast("int").alias("_shard")
     )
+    dealt = _arranged(dealt, [*keys, "_shard"], reused)
 
     def join(lookup: DataFrame) -> DataFrame:
         hashing_alike = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
@@ -71,3 +78,12 @@ def prepare_join(facts: DataFrame, keys: Sequence[str], how: str = "inner", *, b
         return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
     return join
+
+
+def _arranged(facts: DataFrame, keys: Sequence[str], reused: ExitStack | None) -> DataFrame:
+    """Facts as a merge join needs them. A lost executor's share is rebuilt from their stored table."""
+    if reused is None:
+        return facts
+    cached = facts.repartition(shuffle_partitions(facts.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    reused.callback(cached.unpersist)
+    return cached

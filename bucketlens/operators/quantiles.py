@@ -1,7 +1,7 @@
 """Exact percentiles of groups too large for one task.
 
 Spark's exact percentile holds all of a group's values in one task's memory. Here a logarithmic histogram
-first finds the narrow bin that holds the wanted rank, and only that bin's values are sorted.
+first finds the narrow bin that holds the wanted rank, and only that bin's values are tallied and sorted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.numbers import nearest_rank
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.sources.scratch import materialize
 
 #: Bins per factor of e. A bin spans 0.025% of its value, and all 64-bit integers fit in 360,000 bins.
@@ -34,15 +35,15 @@ def exact_percentiles(
     if not all(0 < percent <= 100 for percent in percents.values()):
         raise ValueError("percents must be above 0 and at most 100")
     number = F.col(value)
-    tally = materialize(
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(weight or F.lit(1)).alias("_copies"))
-        .withColumn("_bin", F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * BINS_PER_E))
-    )
+    own_bin = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * BINS_PER_E).alias("_bin")
+    copies = (F.col(weight) if weight else F.lit(1)).alias("_copies")
+    binned = materialize(rows.where(number.isNotNull()).select(*keys, value, copies, own_bin))
     in_bin = Window.partitionBy(*keys, "_bin", "_name").orderBy(value)
     return (
-        tally.join(_wanted_bins(tally, keys, percents), [*keys, "_bin"])
+        lookup_join(binned, materialize(_wanted_bins(binned, keys, percents)), [*keys, "_bin"])
+        .select(*binned.columns, "count", F.inline("_wanted"))
+        .groupBy(*keys, "_bin", "count", "_name", "_rank_in_bin", value)
+        .agg(F.sum("_copies").alias("_copies"))
         .withColumn("_reached", F.sum("_copies").over(in_bin))
         .where(F.col("_reached") >= F.col("_rank_in_bin"))
         .groupBy(*keys, "count")
@@ -50,8 +51,8 @@ def exact_percentiles(
     )
 
 
-def _wanted_bins(tally: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """For each group and percentile, the bin that holds it and its rank within that bin."""
+def _wanted_bins(binned: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """The bins that hold a percentile, with the name and the rank within the bin of each one ``_wanted`` there."""
     ascending = Window.partitionBy(*keys).orderBy("_bin")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = [
@@ -62,7 +63,7 @@ def _wanted_bins(tally: DataFrame, keys: Sequence[str], percents: Mapping[str, i
         for name, percent in percents.items()
     ]
     return (
-        tally.groupBy(*keys, "_bin")
+        binned.groupBy(*keys, "_bin")
         .agg(F.sum("_copies").alias("_size"))
         .withColumns(
             {
@@ -70,6 +71,7 @@ def _wanted_bins(tally: DataFrame, keys: Sequence[str], percents: Mapping[str, i
                 "count": F.sum("_size").over(whole_group),
             }
         )
-        .select(*keys, "_bin", "_size", "count", F.inline(F.array(*ranks)))
-        .where(F.col("_rank_in_bin").between(1, F.col("_size")))
+        .withColumn("_wanted", F.filter(F.array(*ranks), lambda rank: rank["_rank_in_bin"].between(1, F.col("_size"))))
+        .where(F.size("_wanted") > 0)
+        .select(*keys, "_bin", "count", "_wanted")
     )

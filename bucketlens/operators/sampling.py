@@ -7,47 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DRAW_BITS = 52
 
-
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int, identity: Column | None = None
+) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all of a smaller one, and add ``weight``.
 
-    A group's weights add up to its row count. Every row gets a random ticket and the lowest tickets win.
-    Tickets come from the row's content, so neither row order nor partitioning nor a retried task changes
-    the sample.
+    A group's weights add up to its row count. Every row gets a ticket from the seed, its content and its
+    ``identity``, which tells copies apart. Each task passes on only its lowest tickets of a group, and groups are
+    counted by a second, narrow pass. The default identity is a row's place in its partition; one that is stored
+    with the row makes the sample independent of the partitioning too.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    population = F.sum("_copies")
     # Joining on a struct of the keys lets a null key find its weight too.
-    group = F.struct(*keys).alias("_group")
-    weights = distinct.groupBy(group).agg((population / F.least(population, F.lit(size))).alias("weight"))
-    # The hash function skips nulls, so it is also told where they are.
-    content = F.xxhash64(F.lit(seed), *rows.columns, *[F.isnull(name) for name in rows.columns])
-    entrants = distinct.withColumn("_content", content).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
-    )
-    lowest_first = Window.partitionBy(*keys).orderBy("_ticket", "_content")
+    group, population = F.struct(*keys).alias("_group"), F.count("*")
+    weights = rows.groupBy(group).agg((population / F.least(population, F.lit(size))).alias("weight"))
+    ticket = F.xxhash64(F.lit(seed), F.monotonically_increasing_id() if identity is None else identity, *rows.columns)
     return (
-        entrants.withColumn("_ticket", _nth_lowest_ticket(F.col("_content"), F.col("_copy"), F.col("_copies")))
-        .withColumn("_place", F.row_number().over(lowest_first))
+        rows.withColumn("_ticket", ticket)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_ticket")))
         .where(F.col("_place") <= size)
         .select(*rows.columns, group)
         .join(weights, "_group")
         .select(*rows.columns, "weight")
     )
-
-
-def _nth_lowest_ticket(content: Column, nth: Column, copies: Column) -> Column:
-    """The ``nth`` lowest of ``copies`` exponential draws, built from the gaps between them.
-
-    A row with a billion copies thus enters only as many as could win, with the odds of all of them.
-    """
-
-    def add_gap(ticket: Column, index: Column) -> Column:
-        uniform = (F.pmod(F.xxhash64(content, index), F.lit(2**_DRAW_BITS)) + 1) / 2**_DRAW_BITS
-        return ticket - F.ln(uniform) / (copies - index + 1)
-
-    return F.aggregate(F.sequence(F.lit(1), nth), F.lit(0.0), add_gap)

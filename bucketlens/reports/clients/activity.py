@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.functions.headers import header_field
-from bucketlens.functions.numbers import quotient
+from bucketlens.functions.numbers import byte_sum, quotient, widened
 from bucketlens.functions.times import MINUTE, floor_to
 from bucketlens.operators.projection import select_once
 from bucketlens.operators.running import preceding_maxima
@@ -93,7 +93,7 @@ def range_coverage(download_log: DataFrame) -> DataFrame:
     ranges = (
         _byte_ranges(download_log)
         .groupBy(*download, "first")
-        .agg(F.max(last).alias("last"), F.count("*").alias("count"), F.sum(last - first + 1).alias("bytes"))
+        .agg(F.max(last).alias("last"), F.count("*").alias("count"), F.sum(widened(last - first + 1)).alias("bytes"))
     )
     new_bytes = F.greatest(last - F.greatest("furthest", first - 1), F.lit(0))
     return (
@@ -101,7 +101,7 @@ def range_coverage(download_log: DataFrame) -> DataFrame:
         .groupBy(download)
         .agg(
             F.sum("count").alias("requests"),
-            F.sum("bytes").alias("requested_bytes"),
+            byte_sum(F.col("bytes")).alias("requested_bytes"),
             F.sum(new_bytes).alias("covered_bytes"),
         )
         .withColumn("complete", F.col("covered_bytes") == F.col("total_bytes"))

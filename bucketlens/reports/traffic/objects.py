@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.addresses import known_client
+from bucketlens.functions.numbers import byte_sum, narrowed, widened
 from bucketlens.functions.times import utc_date
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.projection import select_once
 from bucketlens.operators.running import rank_rows
 from bucketlens.plans.parsing import read_downloads
@@ -17,20 +19,33 @@ STORAGE_CLASSES = {"standard": "0", "infrequent": "1"}
 
 
 def top_objects(downloads: DataFrame, *, limit: int = 100) -> DataFrame:
-    """Each day's most downloaded objects, with their audience and their position, however low, a day ago."""
-    daily = (
+    """Each day's most downloaded objects, with their audience and their position, however low, a day ago.
+
+    No day is sorted whole. Tasks pass on only their leaders, and for those the objects that stood ahead of them
+    the day before are counted.
+    """
+    standing = F.struct((-F.col("requests")).alias("rarity"), "uid", "key")
+    daily = materialize(
         timed_downloads(downloads.where(is_served()), "uid", "key", client())
         .where(filled("uid", "key"))
         .groupBy(utc_date(F.col("time")).alias("day"), "uid", "key")
         .agg(F.count("*").alias("requests"), F.count_distinct(known_client(F.col("client"))).alias("clients"))
     )
-    day_before = Window.partitionBy("uid", "key").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
-    return (
-        rank_rows(daily, ["day"], [F.desc("requests"), "uid", "key"])
-        .withColumn("previous_position", F.max("position").over(day_before))
-        .where(F.col("position") <= limit)
-        .withColumn("position", F.col("position").cast("int"))
-        .select("day", "position", "uid", "key", "requests", "clients", "previous_position")
+    position = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("requests"), "uid", "key"))
+    leaders = materialize(daily.withColumn("position", position).where(F.col("position") <= limit))
+
+    identity = ["day", "uid", "key"]
+    a_day_earlier = leaders.select(F.date_sub("day", 1).alias("day"), "uid", "key")
+    contenders = materialize(lookup_join(daily, a_day_earlier, identity, "semi").select("day", standing.alias("was")))
+    previous = (
+        lookup_join(daily, contenders.groupBy("day").agg(F.collect_list("was").alias("was")), ["day"])
+        .withColumn("was", F.explode("was"))
+        .where(standing <= F.col("was"))
+        .groupBy(F.date_add("day", 1).alias("day"), "was.uid", "was.key")
+        .agg(F.count("*").alias("previous_position"))
+    )
+    return leaders.join(previous, identity, "left").select(
+        "day", "position", "uid", "key", "requests", "clients", "previous_position"
     )
 
 
@@ -43,9 +58,10 @@ def object_traffic_concentration(downloads: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.max("fsize").alias("fsize"))
     )
     order = [F.desc("requests"), "fsize", "uid", "key"]
-    ranked = rank_rows(objects, [], order, cumulative_bytes=F.col("fsize"), served=F.col("requests"))
+    ranked = rank_rows(objects, [], order, cumulative_bytes=widened(F.col("fsize")), served=F.col("requests"))
     share = F.col("served") / objects.agg(F.sum("requests")).scalar()
-    return ranked.withColumn("cumulative_share", share).drop("served")
+    totals = {"cumulative_bytes": narrowed(F.col("cumulative_bytes")), "cumulative_share": share}
+    return ranked.withColumns(totals).drop("served")
 
 
 def key_prefix_traffic(downloads: DataFrame) -> DataFrame:
@@ -68,7 +84,7 @@ def key_prefix_traffic(downloads: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("requests"),
             F.count("*").alias("objects"),
-            F.try_sum("bytes").alias("object_bytes"),
+            byte_sum(F.col("bytes")).alias("object_bytes"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.functions.headers import header_field
+from bucketlens.functions.numbers import byte_sum, widened
 from bucketlens.functions.times import HOUR
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.projection import select_once
@@ -47,15 +48,15 @@ def cdn_repeat_fetches(downloads: DataFrame, *, within: int = HOUR) -> DataFrame
         .distinct()
         .withColumns({"start_time": F.col("time"), "end_time": F.col("time"), "count": F.lit(1)})
     )
-    count, size = F.col("count"), F.col("fsize")
+    count, size = F.col("count"), widened(F.col("fsize"))
     return (
         merge_sessions(fetches, series, within, sums=["count"])
         .groupBy("x_from_cdn", "host")
         .agg(
             F.sum(count).alias("fetches"),
-            F.sum(count * size).alias("fetched_bytes"),
+            byte_sum(count * size).alias("fetched_bytes"),
             F.sum(count - 1).alias("repeat_fetches"),
-            F.sum((count - 1) * size).alias("repeat_bytes"),
+            byte_sum((count - 1) * size).alias("repeat_bytes"),
         )
     )
 

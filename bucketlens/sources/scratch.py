@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -72,10 +72,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(table)
+    _materialized[table] = path
     return table
 
 
+def discard(table: DataFrame) -> None:
+    """Free a table that ``materialize`` made, once an iteration has no more use for it."""
+    path = _materialized.pop(table)
+    FileSystem(table.sparkSession, path).remove_own_folder(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_folders:
