@@ -1,6 +1,12 @@
 """Analytics for the request logs of an object store, as PySpark DataFrame jobs."""
 
-from bucketlens.jobs.archive import download_throughput, load_hour_range, sql_over_views, upload_table
+from bucketlens.jobs.archive import (
+    download_throughput,
+    load_evolving_archive,
+    load_hour_range,
+    sql_over_views,
+    upload_table,
+)
 from bucketlens.jobs.exports import export_parsed_log, export_row_text
 from bucketlens.jobs.replay import replay_throughput, restore_dump
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
@@ -10,16 +16,15 @@ from bucketlens.sources.archive import read_archive, stream_archive
 from bucketlens.sources.dump import read_dump
 from bucketlens.sources.hours import HourRange
 from bucketlens.sources.scratch import scratch_scope
-from bucketlens.sources.stored_table import StoredTable
 
 __all__ = [
     "HourRange",
     "SpeedFilter",
-    "StoredTable",
     "build_session",
     "download_throughput",
     "export_parsed_log",
     "export_row_text",
+    "load_evolving_archive",
     "load_hour_range",
     "parse_downloads",
     "parse_uploads",

@@ -6,14 +6,16 @@ All of them are lazy: publishing a view reads no rows.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bucketlens.jobs.replay import restore_dump
 from bucketlens.plans import views
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, publish_throughput
 from bucketlens.sources.archive import read_archive, whole_range
-from bucketlens.sources.extract import as_archive
+from bucketlens.sources.extract import as_archive, as_dump, as_evolving_archive
 from bucketlens.sources.hours import HourRange
 
 #: All downloads, uploads, measured downloads and mean speed per ten minutes, from the published views.
@@ -33,6 +35,13 @@ WHERE datetime IS NOT NULL
 GROUP BY datetime
 """
 
+#: Requests per account and status, from whichever parsed view is filled in.
+STATUS_OVERVIEW_SQL = """
+SELECT '{view}' AS view_name, uid, respcode, count(*) AS requests, avg(resptime) AS mean_resptime
+FROM {view}
+GROUP BY uid, respcode
+"""
+
 
 def load_hour_range(
     spark: SparkSession,
@@ -51,6 +60,14 @@ def load_log(spark: SparkSession, root: str, hours: HourRange) -> DataFrame:
     return views.publish(read_archive(spark, root, hours), views.RAW_LOG)
 
 
+def load_evolving_archive(spark: SparkSession, root: str, hours: HourRange) -> DataFrame:
+    """Publish and return the raw rows of ``hours`` with every column that any of their files holds.
+
+    Services add and give up columns over time; where a file lacks one, it is null.
+    """
+    return views.publish(read_archive(spark, root, hours, schema=None), views.RAW_LOG)
+
+
 def download_throughput(
     spark: SparkSession,
     root: str,
@@ -75,11 +92,35 @@ def upload_table(spark: SparkSession, root: str, hours: HourRange) -> DataFrame:
 
 
 def sql_over_views(
-    spark: SparkSession, sql: str, download_root: str, upload_root: str, hours: HourRange
+    spark: SparkSession,
+    sql: str,
+    download_root: str | None = None,
+    upload_root: str | None = None,
+    hours: HourRange | None = None,
+    *,
+    dump_root: str | None = None,
+    pattern: str = "*/*",
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Publish the stages of both archives and answer ``sql``. The view ``log`` holds the downloads."""
-    upload_table(spark, upload_root, hours)
-    download_throughput(spark, download_root, hours)
+    """Publish the stages of any one or more of the two archives and a dump, and answer ``sql``.
+
+    Only the given sources are read, and views of the others are withdrawn. Where sources share a view, the
+    download archive has it: ``log`` before the uploads, and the result views before the dump. Without ``hours``
+    archives are read whole. With ``all_columns``, ``log`` has every column that its files hold.
+    """
+    roots = [root for root in (download_root, upload_root) if root]
+    if not roots and not dump_root:
+        raise ValueError("name a download archive, an upload archive or a dump")
+    hours = hours or whole_range(spark, *roots)
+    views.withdraw_all(spark)
+    if dump_root:
+        publish_throughput(restore_dump(spark, dump_root, pattern).downloads)
+    if upload_root:
+        upload_table(spark, upload_root, hours)
+    if download_root:
+        download_throughput(spark, download_root, hours)
+    if roots and all_columns:
+        load_evolving_archive(spark, roots[0], hours)
     return spark.sql(sql)
 
 
@@ -116,3 +157,20 @@ def query_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads, uploads and speed side by side per ten minutes, as SQL over the published views."""
     roots = as_archive(spark, data_dir, "download_log"), as_archive(spark, data_dir, "upload_log")
     return sql_over_views(spark, SLOT_OVERVIEW_SQL, *roots, whole_range(spark, *roots))
+
+
+def query_sql_over_one_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per account and status, asked of each archive and of the dump in a run of its own."""
+    sources = {
+        views.DOWNLOADS: {"download_root": as_archive(spark, data_dir, "download_log")},
+        views.UPLOADS: {"upload_root": as_archive(spark, data_dir, "upload_log")},
+        views.RESTORED_DOWNLOADS: {"dump_root": as_dump(spark, data_dir)},
+    }
+    answers = [sql_over_views(spark, STATUS_OVERVIEW_SQL.format(view=view), **sources[view]) for view in sources]
+    return reduce(DataFrame.union, answers)
+
+
+def query_load_evolving_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second region's download archive, whose columns changed over time."""
+    root = as_evolving_archive(spark, data_dir, "regional_log")
+    return load_evolving_archive(spark, root, whole_range(spark, root))

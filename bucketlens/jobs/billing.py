@@ -1,4 +1,7 @@
-"""Figures that accounts are billed by. A record that was delivered to the archive twice counts once."""
+"""Figures that accounts are billed by.
+
+A record that was delivered to the archive twice counts once. A byte figure beyond 64 bits is null.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.digests import row_digest
-from bucketlens.functions.numbers import content_length, nearest_rank
+from bucketlens.functions.numbers import byte_sum, content_length, narrowed, nearest_rank, widened
 from bucketlens.functions.times import MINUTE, floor_to, utc_date
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.requests import filled, is_served, timed_downloads, timed_uploads
 from bucketlens.schemas import RECORD
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.hours import archive_span
+from bucketlens.sources.outputs import replace_table
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
 
 BILLING_SLOT = 5 * MINUTE
 
@@ -32,8 +35,8 @@ def daily_usage(download_log: DataFrame, upload_log: DataFrame) -> DataFrame:
     return requests.groupBy("uid", utc_date(F.col("time")).alias("day")).agg(
         F.count_if(~F.col("is_upload")).alias("download_requests"),
         F.count_if(served).alias("served_requests"),
-        F.try_sum(F.when(served & ~cdn, sent).otherwise(0)).alias("direct_bytes"),
-        F.try_sum(F.when(served & cdn, sent).otherwise(0)).alias("cdn_bytes"),
+        byte_sum(F.when(served & ~cdn, sent).otherwise(0)).alias("direct_bytes"),
+        byte_sum(F.when(served & cdn, sent).otherwise(0)).alias("cdn_bytes"),
         F.count_if("is_upload").alias("upload_requests"),
         F.count_if("stored").alias("stored_uploads"),
     )
@@ -41,9 +44,7 @@ def daily_usage(download_log: DataFrame, upload_log: DataFrame) -> DataFrame:
 
 def write_daily_usage(download_log: DataFrame, upload_log: DataFrame, output_dir: str) -> DataFrame:
     """Store ``daily_usage`` with a folder per day and return it. A rerun replaces the whole table."""
-    table = StoredTable(download_log.sparkSession, output_dir, partition_by="day")
-    table.replace(daily_usage(download_log, upload_log))
-    return table.read()
+    return replace_table(daily_usage(download_log, upload_log), output_dir, "day")
 
 
 def account_peak_bandwidth(download_log: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def account_peak_bandwidth(download_log: DataFrame) -> DataFrame:
         _distinct_downloads(download_log.where(is_served()))
         .where(F.col("time").between(slots.start, slots.stop - 1))
         .groupBy("uid", floor_to(F.col("time"), BILLING_SLOT).alias("slot"))
-        .agg(F.try_sum("sent_bytes").alias("bytes"))
+        .agg(F.sum(widened(F.col("sent_bytes"))).alias("bytes"))
     )
     busiest_first = Window.partitionBy("uid").orderBy(F.desc("bytes"), "slot")
     place, sent = F.col("place"), F.col("bytes")
@@ -66,10 +67,10 @@ def account_peak_bandwidth(download_log: DataFrame) -> DataFrame:
         traffic.withColumn("place", F.row_number().over(busiest_first))
         .groupBy("uid")
         .agg(
-            F.try_sum(sent).alias("total_bytes"),
-            F.max(sent).alias("peak_bytes"),
+            narrowed(F.sum(sent)).alias("total_bytes"),
+            narrowed(F.max(sent)).alias("peak_bytes"),
             F.when(F.max(sent) > 0, F.min_by("slot", place)).otherwise(slots.start).alias("peak_start"),
-            F.max(F.when(place == p95_place, sent).otherwise(0)).alias("p95_bytes"),
+            narrowed(F.max(F.when(place == p95_place, sent).otherwise(0))).alias("p95_bytes"),
         )
     )
 

@@ -12,8 +12,8 @@ from bucketlens.functions.times import event_time, folder_time, utc_date, utc_ho
 from bucketlens.schemas import RAW_LOG, RECORD
 from bucketlens.sources.archive import read_archive, replace_archive
 from bucketlens.sources.extract import read_table, table_path
+from bucketlens.sources.outputs import replace_table
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,8 @@ def quarantine_downloads(download_log: DataFrame, output_dir: str) -> ValidatedL
     judged = download_log.select(*RAW_LOG.names, reasons.alias("reasons")).withColumn(
         "verdict", F.when(F.col("reasons") == "", "clean").otherwise("quarantined")
     )
-    table = StoredTable(download_log.sparkSession, output_dir, partition_by="verdict")
-    table.replace(judged)
-    return ValidatedLog(
-        clean=table.read(["clean"]).select(RAW_LOG.names),
-        quarantined=table.read(["quarantined"]).drop("verdict"),
-    )
+    table, is_clean = replace_table(judged, output_dir, "verdict"), F.col("verdict") == "clean"
+    return ValidatedLog(table.where(is_clean).select(RAW_LOG.names), table.where(~is_clean).drop("verdict"))
 
 
 def _defects() -> dict[str, Column]:

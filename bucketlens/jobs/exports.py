@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketlens.functions.numbers import byte_sum
 from bucketlens.functions.row_text import print_row
 from bucketlens.plans.parsing import read_downloads
 from bucketlens.schemas import DOWNLOAD
+from bucketlens.sources.outputs import replace_partitions, replace_table
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
 
 
 def export_parsed_log(downloads: DataFrame, output_dir: str) -> DataFrame:
@@ -21,14 +22,12 @@ def export_parsed_log(downloads: DataFrame, output_dir: str) -> DataFrame:
     Saving a date again replaces that date only. The manifest has a row per date and account, and is
     computed from the files, so it describes what a reader will find.
     """
-    table = StoredTable(downloads.sparkSession, output_dir, partition_by="date")
-    table.replace_partitions(downloads.select(*DOWNLOAD.names, "date"))
     return (
-        table.read()
+        replace_partitions(downloads.select(*DOWNLOAD.names, "date"), output_dir, "date")
         .groupBy("date", "uid")
         .agg(
             F.count("*").alias("row_count"),
-            F.try_sum(F.coalesce("fsize", F.lit(0))).alias("fsize_sum"),
+            byte_sum(F.zeroifnull("fsize")).alias("fsize_sum"),
             F.min("datetime").alias("first_datetime"),
             F.max("datetime").alias("last_datetime"),
         )
@@ -40,9 +39,7 @@ def export_row_text(downloads: DataFrame, output_dir: str) -> DataFrame:
 
     The replay job takes ``output_dir`` as the root of a dump. A rerun replaces all earlier lines.
     """
-    table = StoredTable(downloads.sparkSession, output_dir, partition_by="date", file_format="text")
-    table.replace(downloads.select("date", print_row(DOWNLOAD).alias("value")))
-    return table.read()
+    return replace_table(downloads.select("date", print_row(DOWNLOAD).alias("value")), output_dir, "date", "text")
 
 
 def query_export_parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:

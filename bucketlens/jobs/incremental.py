@@ -1,7 +1,12 @@
-"""Stored tables that are brought up to date one archive date at a time.
+"""Stored tables that are brought up to date as archive dates arrive.
 
-A load reads only its own date's folders. Its rows and its date are committed together, so a job may be
-stopped anywhere and run again.
+::
+
+    OUTPUT/loads/date=YYYY-MM-DD    what that archive date contributes, already reduced
+    OUTPUT/table                    all loads merged, as a plain Parquet table
+
+A load reads only its own date's folders and appears whole or not at all. The table is merged from the loads once
+per run, however many dates that brings, so a job may be stopped anywhere and run again.
 """
 
 from __future__ import annotations
@@ -15,35 +20,37 @@ from pyspark.sql import functions as F
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.requests import object_writes
 from bucketlens.plans.throughput import slot_speeds
-from bucketlens.sources.archive import archive_dates, read_archive
+from bucketlens.sources.archive import archive_dates, read_archive_dates
 from bucketlens.sources.extract import as_archive
-from bucketlens.sources.hours import HourRange
+from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.outputs import replace_partitions, replace_table
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
-
-_SPEED_COLUMNS = (
-    "datetime STRING, requests BIGINT, speed_sum DOUBLE, mean_speed DOUBLE, first_date DATE, last_date DATE"
-)
-_CATALOG_COLUMNS = (
-    "bucket STRING, key STRING, first_time BIGINT, "
-    "last_time BIGINT, last_time_text STRING, uid STRING, x_real_ip STRING"
-)
 
 
 def merge_throughput(spark: SparkSession, root: str, dates: Iterable[date], output_dir: str) -> DataFrame:
     """Add the downloads filed under ``dates`` to a stored table of speed per slot, and return it.
 
     Late rows update the slots that earlier dates stored. A date that is already loaded is skipped, so load
-    a date only once it is complete. A date with no files yet is not recorded and can be offered again.
+    a date only once it is complete. A date that brings nothing yet is not recorded and can be offered again.
     """
-    table = StoredTable(spark, output_dir).create_if_missing(_SPEED_COLUMNS)
-    for day in dates:
-        if str(day) in table.loads():
-            continue
-        log = read_archive(spark, root, HourRange.of_day(day))
-        if log.inputFiles():
-            table.replace(_with_downloads(table.read(), log), load=str(day))
-    return table.read()
+    log = read_archive_dates(spark, root, set(dates) - set(loaded_dates(spark, output_dir)))
+    arrivals = (
+        slot_speeds(parse_downloads(log, keep=["date"]), "date")
+        .groupBy("date", "datetime")
+        .agg(F.count("*").alias("count"), F.sum("speed").alias("speed"))
+    )
+    slots = (
+        replace_partitions(arrivals, f"{output_dir}/loads", "date")
+        .groupBy("datetime")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.sum("speed").alias("speed_sum"),
+            (F.sum("speed") / F.sum("count")).alias("mean_speed"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    return replace_table(slots, f"{output_dir}/table")
 
 
 def upsert_object_catalog(spark: SparkSession, root: str, dates: Iterable[date], output_dir: str) -> DataFrame:
@@ -52,54 +59,35 @@ def upsert_object_catalog(spark: SparkSession, root: str, dates: Iterable[date],
     An entry has an object's first and last write time and its latest writer. Both are extremes, so dates
     may come in any order, and a date that has grown may simply be applied again.
     """
-    table = StoredTable(spark, output_dir).create_if_missing(_CATALOG_COLUMNS)
-    for day in dates:
-        log = read_archive(spark, root, HourRange.of_day(day))
-        table.replace(_with_uploads(table.read(), log), load=str(day))
-    return table.read().drop("last_time_text")
-
-
-def _with_downloads(slots: DataFrame, download_log: DataFrame) -> DataFrame:
-    arrivals = slot_speeds(parse_downloads(download_log, keep=["date"]), "date").select(
-        "datetime",
-        F.lit(1).alias("requests"),
-        F.col("speed").alias("speed_sum"),
-        F.col("date").alias("first_date"),
-        F.col("date").alias("last_date"),
-    )
-    return (
-        arrivals.unionByName(slots.drop("mean_speed"))
-        .groupBy("datetime")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("speed_sum").alias("speed_sum"),
-            (F.sum("speed_sum") / F.sum("requests")).alias("mean_speed"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
-
-
-def _with_uploads(catalog: DataFrame, upload_log: DataFrame) -> DataFrame:
+    uploads = parse_uploads(read_archive_dates(spark, root, dates), keep=["date"])
+    writer = ["timestamp", "uid", "x_real_ip"]
     arrivals = (
-        object_writes(parse_uploads(upload_log), "timestamp", "uid", "x_real_ip")
-        .withColumn("first_time", F.col("time"))
-        .withColumnsRenamed({"time": "last_time", "timestamp": "last_time_text"})
+        object_writes(uploads, "date", *writer)
+        .groupBy("date", "bucket", "key")
+        .agg(F.min("time").alias("first_time"), F.max(F.struct("time", *writer)).alias("last"))
     )
-    latest = F.max(F.struct("last_time", "last_time_text", "uid", "x_real_ip"))
-    return (
-        arrivals.unionByName(catalog)
+    catalog = (
+        replace_partitions(arrivals, f"{output_dir}/loads", "date")
         .groupBy("bucket", "key")
-        .agg(F.min("first_time").alias("first_time"), latest.alias("latest"))
-        .select("bucket", "key", "first_time", "latest.*")
+        .agg(F.min("first_time").alias("first_time"), F.max("last").alias("last"))
+        .select("bucket", "key", "first_time", F.col("last.time").alias("last_time"), "last.uid", "last.x_real_ip")
     )
+    return replace_table(catalog, f"{output_dir}/table")
+
+
+def loaded_dates(spark: SparkSession, output_dir: str) -> list[date]:
+    """The archive dates that have contributed to the table in ``output_dir``, oldest first."""
+    folders = FileSystem(spark, output_dir).children(f"{output_dir}/loads")
+    return [date.fromisoformat(name.removeprefix("date=")) for name in folders]
 
 
 def query_throughput_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads every date, oldest first, and then offers the last one again, as a rerun would."""
-    root = as_archive(spark, data_dir, "download_log")
+    """Loads all dates but the last, then the last, and then offers that again, as a rerun would."""
+    root, output_dir = as_archive(spark, data_dir, "download_log"), scratch_path(spark, "throughput")
     dates = archive_dates(spark, root)
-    return merge_throughput(spark, root, dates + dates[-1:], scratch_path(spark, "throughput"))
+    merge_throughput(spark, root, dates[:-1], output_dir)
+    merge_throughput(spark, root, dates[-1:], output_dir)
+    return merge_throughput(spark, root, dates[-1:], output_dir)
 
 
 def query_object_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from bucketlens.plans.parsing import rejected_lines, restore_downloads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, measured_downloads, publish_throughput
 from bucketlens.sources.dump import read_dump
 from bucketlens.sources.extract import as_dump
+from bucketlens.sources.outputs import replace_table
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,7 @@ def restore_dump(
         downloads.unpersist().persist()
     rejects = rejected_lines(lines)
     if rejects_dir is not None:
-        saved = StoredTable(spark, rejects_dir)
-        saved.replace(rejects)
-        rejects = saved.read()
+        rejects = replace_table(rejects, rejects_dir)
     return RestoredDump(downloads, views.publish(rejects, views.REJECTED_LINES))
 
 

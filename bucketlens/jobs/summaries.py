@@ -9,27 +9,30 @@ from pyspark.sql import functions as F
 
 from bucketlens.functions.times import utc_date
 from bucketlens.operators.sampling import sample_per_group
-from bucketlens.plans.parsing import read_downloads
+from bucketlens.plans.parsing import parse_downloads, read_downloads
 from bucketlens.plans.requests import client, filled, has_client, timed_downloads
 from bucketlens.schemas import DOWNLOAD
+from bucketlens.sources.extract import read_table
+from bucketlens.sources.outputs import replace_partitions
 from bucketlens.sources.scratch import scratch_path
-from bucketlens.sources.stored_table import StoredTable
 
 #: A sketch has 2**14 registers: a standard error of 0.8% in at most 16 kB, and far less for small audiences.
 SKETCH_BITS = 14
 
 
 def store_audience_sketches(downloads: DataFrame, output_dir: str) -> DataFrame:
-    """Store and return, per account and UTC day, its ``requests`` and a HyperLogLog ``sketch`` of clients."""
+    """Store each account's ``requests`` and a HyperLogLog ``sketch`` of its clients per UTC day; return all stored.
+
+    There is a folder per archive date, and a run replaces only the dates that it is given. Rows that arrive a day
+    late thus add a sketch to their own day instead of displacing the one that it has.
+    """
     sketches = (
-        timed_downloads(downloads, "uid", client())
+        timed_downloads(downloads, "uid", client(), "date")
         .where(filled("uid") & has_client())
-        .groupBy("uid", utc_date(F.col("time")).alias("day"))
+        .groupBy("date", "uid", utc_date(F.col("time")).alias("day"))
         .agg(F.count("*").alias("requests"), F.hll_sketch_agg("client", SKETCH_BITS).alias("sketch"))
     )
-    table = StoredTable(downloads.sparkSession, output_dir, partition_by="day")
-    table.replace(sketches)
-    return table.read()
+    return replace_partitions(sketches, output_dir, "date")
 
 
 def audience_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -47,13 +50,12 @@ def audience_between(sketches: DataFrame, first_day: date, last_day: date) -> Da
 def daily_and_weekly_audience(sketches: DataFrame) -> DataFrame:
     """For each active day of an account: its estimated clients that day and in the week that ends with it."""
     is_own_day = F.col("days_later") == 0
-    own_clients = F.when(is_own_day, F.hll_sketch_estimate("sketch"))
     return (
         sketches.withColumn("days_later", F.explode(F.lit(list(range(7)))))
         .groupBy("uid", F.date_add("day", "days_later").alias("day"))
         .agg(
-            F.max(F.when(is_own_day, F.col("requests"))).alias("requests"),
-            F.max(own_clients).alias("daily_clients"),
+            F.sum(F.when(is_own_day, F.col("requests"))).alias("requests"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.when(is_own_day, F.col("sketch")))).alias("daily_clients"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_clients"),
         )
         .where(F.col("requests").isNotNull())
@@ -61,8 +63,14 @@ def daily_and_weekly_audience(sketches: DataFrame) -> DataFrame:
 
 
 def sample_requests_per_account(downloads: DataFrame, *, size: int = 100, seed: int = 0) -> DataFrame:
-    """Up to ``size`` downloads of every account, drawn uniformly. Sums of ``weight`` estimate counts."""
-    return sample_per_group(downloads.select(DOWNLOAD.names), ["uid"], size, seed)
+    """Up to ``size`` downloads of every account, drawn uniformly. Sums of ``weight`` estimate counts.
+
+    If ``downloads`` has a column ``row_id``, a seed gives the same sample however the rows are partitioned.
+    """
+    if "row_id" not in downloads.columns:
+        return sample_per_group(downloads.select(DOWNLOAD.names), ["uid"], size, seed)
+    identified = downloads.select(*DOWNLOAD.names, "row_id")
+    return sample_per_group(identified, ["uid"], size, seed, F.col("row_id")).drop("row_id")
 
 
 def query_approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +81,5 @@ def query_approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFra
 
 def query_sample_requests_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of up to a hundred downloads per account."""
-    return sample_requests_per_account(read_downloads(spark, data_dir))
+    row_id = F.xxhash64("_metadata.file_name", "_metadata.row_index", "date", "hour").alias("row_id")
+    return sample_requests_per_account(parse_downloads(read_table(spark, data_dir, "download_log"), keep=[row_id]))

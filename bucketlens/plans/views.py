@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 RAW_LOG = "log"
 DOWNLOADS = "parsed_req_io_log"
@@ -13,8 +13,16 @@ REQUEST_SPEEDS = "result_timespeed"
 SPEED_SUMS = "result_speedsum"
 REQUEST_COUNTS = "result_timecount"
 
+_ALL = (RAW_LOG, DOWNLOADS, UPLOADS, RESTORED_DOWNLOADS, REJECTED_LINES, REQUEST_SPEEDS, SPEED_SUMS, REQUEST_COUNTS)
+
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` the session's view ``name``, replacing an earlier one, and pass them on."""
     rows.createOrReplaceTempView(name)
     return rows
+
+
+def withdraw_all(spark: SparkSession) -> None:
+    """Drop the views of all stages, so that SQL cannot read what an earlier load left behind."""
+    for name in _ALL:
+        spark.catalog.dropTempView(name)

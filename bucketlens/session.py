@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +25,9 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A private copy of ``spark`` with ``settings`` on top, so that no other user of the session sees them."""
-    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in settings.items():
+    private = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - private.conf.getAll.items())
+    for name, value in (inherited | dict(settings)).items():
         private.conf.set(name, value)
     return private
 
@@ -36,26 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def limited(spark: SparkSession, setting: str, at_most: int) -> Iterator[None]:
-    """Lower a numeric setting for the readers opened and the streams started in this block."""
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), at_most))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List paths with one task per core. Spark's task per path can take longer than reading the files."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return limited(spark, setting, spark.sparkContext.defaultParallelism)
-
-
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(cores),
+        # Spark's default of one listing task per path can take longer than reading the files.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

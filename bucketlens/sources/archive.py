@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bucketlens.operators.hot_keys import HotKeys
-from bucketlens.schemas import FOLDER, RAW_LOG
-from bucketlens.session import batched_listing
+from bucketlens.schemas import FOLDER, RAW_LOG, RECORD
+from bucketlens.session import DISK_BACKED_STATE, session_with, shuffle_partitions
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.hours import HourRange
-from bucketlens.sources.stored_table import Commit, current_folder, empty_table
+from bucketlens.sources.outputs import empty_table, replacing
 
 DATA_FOLDER = "export-parquet"
 
+# A file that marks an archive as the output of a job, which a rerun may replace.
+_DERIVED_MARKER = "_derived"
+
 #: An hour with no more rows than this is never split over several files.
 MIN_FILE_ROWS = 25_000
 
@@ -31,24 +35,36 @@ def read_archive(
 
     The folder decides, never a row's own time, and a missing hour is no error. Hours outside the range are
     pruned and days outside it are not even listed, so the cost does not grow with the age of the archive.
-    ``schema=None`` takes the columns from the files instead of assuming those of the raw log.
+    ``schema=None`` takes the columns from the files instead, at the price of reading every footer in the range.
+    Further columns then follow the raw ones by name, and are null in the rows of files that lack them.
     """
     files = FileSystem(spark, root)
     base = _data_folder(files, root)
     days = [day for day in _folder_values(files, base, "date") if hours is None or hours.touches(day)]
-    if not days:
-        return empty_table(spark, schema or RAW_LOG)
-    with batched_listing(spark):
-        rows = spark.read.load([f"{base}/date={day}" for day in days], "parquet", schema, basePath=base)
-    if hours is not None:
-        rows = rows.where(hours.holds_folder())
-    return rows if schema is None else rows.select(schema.names)
+    if schema is None:
+        return _read_all_columns(spark, base, [path for day in days for path in _hour_folders(files, base, day, hours)])
+    rows = _read_days(spark, base, days, schema)
+    return rows if hours is None else rows.where(hours.holds_folder())
+
 
+def read_archive_dates(spark: SparkSession, root: str, dates: Iterable[date]) -> DataFrame:
+    """The rows filed under any of ``dates``, which need not be consecutive or present."""
+    present = sorted(set(dates) & set(archive_dates(spark, root)))
+    return _read_days(spark, _data_folder(FileSystem(spark, root), root), list(map(str, present)), RAW_LOG)
+
+
+def stream_archive(
+    spark: SparkSession, root: str, *, files_per_batch: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """The archive as a stream that picks files up in the order in which they arrived.
 
-def stream_archive(spark: SparkSession, root: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The archive as a stream that picks files up in the order in which they arrived."""
+    The stream gets a private copy of the session, in which its state lives on disk. Every state partition writes
+    files in every batch, so a job with few keys does well with fewer ``state_partitions`` than the session's.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+    session = session_with(spark, DISK_BACKED_STATE | partitions)
     # By default Spark silently skips a file that is a week older than the newest one, such as a backfill.
-    reader = spark.readStream.schema(RAW_LOG).option("maxFileAge", "36500d")
+    reader = session.readStream.schema(RAW_LOG).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(_data_folder(FileSystem(spark, root), root))
@@ -60,7 +76,7 @@ def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = N
     A quiet hour gets one file, and a busy one is split over several tasks. If ``log`` is costly to
     compute, pass the ``source`` that it comes from, and busy hours are counted there instead.
     """
-    shards = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARDS_PER_TASK
+    shards = shuffle_partitions(log.sparkSession) * _SHARDS_PER_TASK
     busy_hours = HotKeys.of(log if source is None else source, FOLDER.names, one_in=shards, min_rows=MIN_FILE_ROWS)
     # The input partition tells copies of one record apart, and is the same when a task is retried.
     shard = F.pmod(F.xxhash64("timestamp", F.spark_partition_id()), F.col("_shards"))
@@ -74,14 +90,13 @@ def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = N
 
 
 def replace_archive(log: DataFrame, root: str, *, source: DataFrame | None = None) -> None:
-    """Write ``log`` as a new version of the archive at ``root``; readers switch once it is complete."""
-    files = FileSystem(log.sparkSession, root)
-    if files.exists(f"{root}/{DATA_FOLDER}"):
+    """Make ``log`` the archive at ``root``, in place of an earlier run's but never of delivered logs."""
+    files, marker = FileSystem(log.sparkSession, root), f"{DATA_FOLDER}/{_DERIVED_MARKER}"
+    if files.exists(f"{root}/{DATA_FOLDER}") and not files.exists(f"{root}/{marker}"):
         raise ValueError(f"{root} holds a delivered archive; choose another folder for the output")
-    latest = Commit.latest(files, root)
-    version = latest.next_version()
-    append_to_archive(log, f"{root}/{version}", source=source)
-    Commit(latest.number + 1, version, [version]).save(files, root)
+    with replacing(log.sparkSession, root) as draft:
+        append_to_archive(log, draft, source=source)
+        files.create_bytes(f"{draft}/{marker}", b"")
 
 
 def archive_dates(spark: SparkSession, root: str) -> list[date]:
@@ -101,13 +116,28 @@ def whole_range(spark: SparkSession, *roots: str) -> HourRange:
     return HourRange(min(hours), max(hours)) if hours else HourRange.parse()
 
 
-def archive_files(spark: SparkSession, root: str) -> list[str]:
-    """The paths of all data files, oldest folder first."""
-    return sorted(read_archive(spark, root).inputFiles())
+def _read_days(spark: SparkSession, base: str, days: list[str], schema: StructType) -> DataFrame:
+    if not days:
+        return empty_table(spark, schema)
+    return spark.read.load([f"{base}/date={day}" for day in days], "parquet", schema, basePath=base).select(schema.names)
+
+
+def _read_all_columns(spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
+    if not any(map(FileSystem(spark, base).children, folders)):
+        return empty_table(spark, RAW_LOG)
+    rows = spark.read.load(folders, "parquet", basePath=base, mergeSchema=True)
+    further = [f"`{name.replace('`', '``')}`" for name in sorted(set(rows.columns) - set(RAW_LOG.names))]
+    folder = [F.col(field.name).cast(field.dataType) for field in FOLDER]
+    return rows.select(*[name for name in RECORD.names if name in rows.columns], *further, *folder)
+
+
+def _hour_folders(files: FileSystem, base: str, day: str, hours: HourRange | None) -> list[str]:
+    filed = _folder_values(files, f"{base}/date={day}", "hour")
+    return [f"{base}/date={day}/hour={hour}" for hour in filed if hours is None or hours.holds(day, hour)]
 
 
 def _data_folder(files: FileSystem, root: str) -> str:
-    folder = f"{current_folder(files, root)}/{DATA_FOLDER}"
+    folder = f"{root.rstrip('/')}/{DATA_FOLDER}"
     if not files.exists(folder):
         raise FileNotFoundError(f"no log archive at {folder}")
     return folder

@@ -2,102 +2,110 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
-import re
-from collections.abc import Callable, Iterator
+import shutil
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.schemas import DUMP_LINE
-from bucketlens.session import batched_listing
-from bucketlens.sources.filesystem import FileSystem
-from bucketlens.sources.stored_table import current_folder, empty_table
+from bucketlens.sources.filesystem import FileSystem, open_in_task
+from bucketlens.sources.outputs import empty_table
+from bucketlens.sources.shipping import ship_library
 
 logger = logging.getLogger(__name__)
 
-_PIECE_SUFFIX = ".dump-piece"
 _UNSAFE_NAME = r"(?:\A|/)\.{0,2}(?:/|\z)"
+_BUFFER_BYTES = 1 << 20
 
 
 def read_dump(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
-    """The lines of the files that match the glob ``pattern`` under ``root``, as ``file_name, value``.
+    """The lines of the files whose path under ``root`` matches the glob ``pattern``, as ``file_name, value``.
 
-    ``file_name`` is relative to ``root``. A matching folder brings all its files; other files are not
-    opened. A missing root is an error, but a pattern that matches nothing gives no rows and a warning.
-    If ``root`` is the output of a text export, the pattern applies to its current ``date=...`` folders.
+    A star never crosses a slash, so a matching folder brings nothing. Other files, and hidden ones, are not
+    opened. A missing root is an error, but a pattern that matches nothing gives no rows.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"no text dump at {root}")
-    root = current_folder(files, root)
     try:
-        with batched_listing(spark):
-            lines = spark.read.text(f"{root}/{pattern}", recursiveFileLookup=True)
+        lines = spark.read.text(f"{root}/{pattern}", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        logger.warning("no file under %s matches %s", root, pattern)
+        logger.warning("nothing under %s matches %s", root, pattern)
         return empty_table(spark, DUMP_LINE)
-    file_name = _relative_name(F.col("_metadata.file_path"), files.depth(root))
-    return lines.select(file_name.alias("file_name"), "value")
+    # Spark also lists what lies in a matching folder. A filter on the path drops such files before the scan.
+    relative = _relative_uri(F.col("_metadata.file_path"), files.depth(root))
+    as_deep_as_pattern = relative.rlike(rf"\A[^/_.][^/]*+(?:/[^/_.][^/]*+){{{pattern.count('/')}}}\z")
+    # In a path, unlike in a form, a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return lines.where(as_deep_as_pattern).select(file_name.alias("file_name"), "value")
 
 
-def write_dump(lines: DataFrame, root: str, *, lines_per_task: int = 50_000) -> None:
-    """Write each ``value`` as a line of the file ``file_name`` under the new folder ``root``.
+def write_dump(lines: DataFrame, root: str) -> None:
+    """Write each ``value`` as a line of the plain file ``file_name`` under the new folder ``root``.
 
-    Spark's writers cannot name files, so the executors write these through Arrow's file systems: local or
-    mounted folders, HDFS, S3, GCS and Azure. A file of more than ``lines_per_task`` lines becomes a
-    folder under its name, with a piece per input partition, which ``read_dump`` presents as that one file.
+    Spark's writers cannot name files, so tasks write hidden pieces themselves. Adaptive execution spreads a very
+    large file over several tasks, and a second step joins the bytes of its pieces; a single piece is just renamed.
     """
     spark = lines.sparkSession
     if not lines.where(F.col("file_name").rlike(_UNSAFE_NAME)).isEmpty():
         raise ValueError("every file name must be a plain relative path")
+    ship_library(spark)
     files = FileSystem(spark, root)
     files.create_folder(root)
-
-    sizes = lines.groupBy("file_name").count()
-    outsized = [row.file_name for row in sizes.where(F.col("count") > lines_per_task).collect()]
-    piece = F.concat(F.spark_partition_id().cast("string"), F.lit(_PIECE_SUFFIX))
-    path = F.concat_ws("/", "file_name", F.when(F.col("file_name").isin(outsized), piece))
-    (
-        lines.select(path.alias("path"), "value")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
-        .sortWithinPartitions("path")
-        .mapInArrow(_file_writer(files.qualified(root)), "unused INT")
-        .count()
-    )
-
-
-def _file_writer(root_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that writes lines sorted by path. A file gets its name only once complete, so it can be retried."""
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root_uri.startswith("file:"):
-            files, root = arrow_fs.LocalFileSystem(), root_uri.removeprefix("file:")
-        else:
-            files, root = arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root_uri))
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, lines in itertools.groupby(rows, key=lambda row: row[0]):
-            folder = f"{root}/{path}".rpartition("/")[0]
-            draft = f"{folder}/_draft-{uuid4().hex}"
-            files.create_dir(folder)
-            with files.open_output_stream(draft, buffer_size=2**16) as stream:
-                stream.writelines(f"{value}\n".encode() for _, value in lines)
-            files.move(draft, f"{root}/{path}")
-        return iter(())
-
-    return write_files
-
-
-def _relative_name(uri: Column, root_depth: int) -> Column:
-    root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]++){{{root_depth}}}/"
-    piece = rf"/\d+{re.escape(_PIECE_SUFFIX)}\z"
-    encoded = F.regexp_replace(uri, f"{root}|{piece}", "")
-    # In a path, unlike in a form, a plus sign stands for itself.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    with files.temporary_folder(root) as drafts:
+        by_file = lines.select(DUMP_LINE.names).hint("rebalance", "file_name").sortWithinPartitions("file_name")
+        written = by_file.mapInArrow(partial(_write_pieces, files.qualified(drafts)), "file_name STRING, piece STRING")
+        written.groupBy("file_name").agg(F.collect_list("piece").alias("pieces")).write.parquet(f"{drafts}/list")
+        join = partial(_join_pieces, files.qualified(drafts), files.qualified(root))
+        spark.read.parquet(f"{drafts}/list").mapInArrow(join, "file_name STRING").count()
+
+
+def _write_pieces(drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, drafts = open_in_task(drafts_uri)
+    for file_name, chunks in groupby(_chunks(batches), itemgetter(0)):
+        piece = uuid4().hex
+        with files.open_output_stream(f"{drafts}/{piece}", buffer_size=_BUFFER_BYTES) as stream:
+            for _, content in chunks:
+                stream.writelines([content, b"\n"])
+        yield pa.record_batch({"file_name": [file_name], "piece": [piece]})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The lines that each batch has of each file, as one buffer."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        texts = pc.binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["value"]), "\n")
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
+def _join_pieces(drafts_uri: str, root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file gets its name only once complete, so a retried task skips those that exist."""
+    (files, drafts), (_, root) = open_in_task(drafts_uri), open_in_task(root_uri)
+    for batch in batches:
+        for file_name, pieces in zip(*batch.to_pydict().values()):
+            target, whole = f"{root}/{file_name}", pieces[0] if len(pieces) == 1 else uuid4().hex
+            if files.get_file_info(target).is_file:
+                continue
+            if len(pieces) > 1:
+                with files.open_output_stream(f"{drafts}/{whole}") as stream:
+                    for piece in pieces:
+                        with files.open_input_stream(f"{drafts}/{piece}") as source:
+                            shutil.copyfileobj(source, stream, _BUFFER_BYTES)
+            files.create_dir(target.rpartition("/")[0])
+            files.move(f"{drafts}/{whole}", target)
+        yield batch.select(["file_name"])
+
+
+def _relative_uri(uri: Column, root_depth: int) -> Column:
+    return F.regexp_extract(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]++){{{root_depth}}}/(.*)", 1)

@@ -7,12 +7,15 @@ the table has changed.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bucketlens import schemas
+from bucketlens.functions.times import folder_time
 from bucketlens.sources.archive import append_to_archive
 from bucketlens.sources.dump import write_dump
 from bucketlens.sources.filesystem import FileSystem
@@ -36,8 +39,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``TABLES`` from the extract in ``data_dir``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table of the extract in ``data_dir``. One that is not among ``TABLES`` has the columns of its files."""
+    return spark.read.load(table_path(data_dir, name), "parquet", TABLES.get(name))
 
 
 def as_archive(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -45,6 +48,16 @@ def as_archive(spark: SparkSession, data_dir: str, name: str) -> str:
     return _lay_out(spark, data_dir, name, append_to_archive)
 
 
+def as_delivered_archive(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``as_archive``, but written date after date, which is the order in which a stream then finds it."""
+    return _lay_out(spark, data_dir, name, _append_date_by_date)
+
+
+def as_evolving_archive(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Like ``as_archive``, but an hour's files lack the further columns that were not logged at the time."""
+    return _lay_out(spark, data_dir, name, _append_columns_in_use)
+
+
 def as_dump(spark: SparkSession, data_dir: str) -> str:
     """Lay the saved lines out as text files and return their root."""
     return _lay_out(spark, data_dir, "download_dump", write_dump)
@@ -52,7 +65,7 @@ def as_dump(spark: SparkSession, data_dir: str) -> str:
 
 def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
     source = table_path(data_dir, name)
-    key = (shared_folder(spark), source, FileSystem(spark, source).fingerprint(source))
+    key = (shared_folder(spark), write, source, FileSystem(spark, source).fingerprint(source))
     with _layouts_lock:
         root = _layouts.get(key)
         if root is None or not FileSystem(spark, root).exists(root):
@@ -60,3 +73,21 @@ def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[Dat
             write(read_table(spark, data_dir, name), root)
             _layouts[key] = root
     return root
+
+
+def _append_date_by_date(log: DataFrame, root: str) -> None:
+    dates = sorted(row.date for row in log.select("date").distinct().collect())
+    for rows in [log.where(F.col("date") == day) for day in dates] or [log]:
+        append_to_archive(rows, root)
+
+
+def _append_columns_in_use(log: DataFrame, root: str) -> None:
+    """One write per set of columns in use. A column is out of use where only other hours have values in it."""
+    further = [name for name in log.columns if name not in schemas.RAW_LOG.names]
+    hours_using = defaultdict(list)
+    for hour, *counts in log.groupBy(folder_time()).agg(*map(F.count, [*further, "*"])).collect():
+        hours_using[frozenset(name for name, count in zip(further, counts) if count)].append(hour)
+    ever_used = frozenset().union(*hours_using)
+    parts = [log.where(folder_time().isin(hours)).drop(*ever_used - used) for used, hours in hours_using.items()]
+    for rows in parts or [log]:
+        append_to_archive(rows, root)

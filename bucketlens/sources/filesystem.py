@@ -53,15 +53,9 @@ class FileSystem:
         modified = self._fs.getFileStatus(location).getModificationTime()
         return modified, summary.getLength(), summary.getFileCount()
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        self.create_bytes(path, text.encode())
+    def size(self, path: str) -> int:
+        """The bytes of the file or of everything in the folder ``path``."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
@@ -81,13 +75,17 @@ class FileSystem:
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new folder in ``parent`` that is removed at the end of the block."""
-        folder = f"{parent}/temporary-{uuid4().hex}"
+        """A new folder in ``parent``, hidden from its readers, that is removed at the end of the block."""
+        folder = f"{parent}/_scratch-{uuid4().hex}"
         self.create_folder(folder)
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
+
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that the caller named and made itself in this run."""
+        self._fs.delete(self._path(path), True)
 
     @contextmanager
     def new_folder(self, path: str) -> Iterator[str]:
@@ -103,6 +101,3 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path(path), epoch_millis, -1)

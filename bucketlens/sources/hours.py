@@ -55,6 +55,10 @@ class HourRange:
         """Whether any hour of the date written ``YYYY-MM-DD`` is in the range."""
         return str(self.first.date()) <= day <= str(self.last.date())
 
+    def holds(self, day: str, hour: str) -> bool:
+        """Whether the range includes this hour of the date written ``YYYY-MM-DD``."""
+        return self.first <= _hour(day, hour) <= self.last
+
     def holds_folder(self) -> Column:
         """Whether the columns ``date`` and ``hour`` name a folder in the range."""
         return folder_time().between(timegm(self.first.timetuple()), timegm(self.last.timetuple()))

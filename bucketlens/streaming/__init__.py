@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current while log files arrive.
 
-Rows reach the archive days late and must still count, so no job has a watermark. Spark's state store is
-used only where state stays small without one. State that grows with traffic lives in tables with a folder
-per day, of which a batch reads and rewrites only the days that its rows touch.
+Rows reach the archive days late and must still count, so no job has a watermark. Counts live in Spark's keyed
+state, which ``stream_archive`` puts on disk. A batch shuffles and writes only what its own rows change, so a late
+row costs the same on a busy day as on a quiet one.
 
 Every job keeps its checkpoint and its tables under one output folder. Starting it again with the same
 folder resumes it without losing or repeating rows.

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bucketlens.functions.times import DAY, floor_to, utc_date
-from bucketlens.session import batched_listing
-from bucketlens.sources.archive import archive_files, stream_archive
-from bucketlens.sources.extract import as_archive
-from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.archive import read_archive, stream_archive
+from bucketlens.sources.extract import as_delivered_archive
 from bucketlens.sources.scratch import scratch_scope
-from bucketlens.sources.stored_table import StoredTable
+from bucketlens.streaming.changes import ChangeLog
 
 RESULT = "result"
 
+_FEWEST_BATCHES = 3
+
 
 def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> DataStreamWriter:
     """A checkpointed writer that runs at intervals such as ``"10 minutes"``, or catches up once if None."""
@@ -28,51 +25,33 @@ def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> Data
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], output_dir: str, every: str | None
+    stream: DataFrame, apply: Callable[[int, DataFrame], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch's new or changed rows and a load name for its tables to record.
+    """Call ``apply`` with each batch's number, from 1, and its new or changed rows.
 
-    After a failure Spark repeats a batch with the same rows, and it gets the same name. Scratch tables
-    are freed after every batch, since a stream may run for months.
+    After a failure Spark repeats a batch with the same number and rows. Scratch tables are freed after every
+    batch, since a stream may run for months.
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(rows.sparkSession):
-            apply(rows, f"batch-{batch_id}")
+            apply(batch_id + 1, rows)
 
-    with batched_listing(stream.sparkSession):
-        return stream_writer(stream, output_dir, every).outputMode("update").foreachBatch(run).start()
+    return stream_writer(stream, output_dir, every).outputMode("update").foreachBatch(run).start()
 
 
-def stream_table(
-    spark: SparkSession, output_dir: str, columns: str, partition_by: str | None = None, name: str = RESULT
-) -> StoredTable:
-    """One of a job's tables. Only the last batch can be repeated, so only its name is recorded."""
-    return StoredTable(spark, f"{output_dir}/{name}", partition_by, loads_kept=1).create_if_missing(columns)
+def result_table(spark: SparkSession, output_dir: str, columns: str, keys: Sequence[str] = ()) -> ChangeLog:
+    """The table that the job with this output folder maintains."""
+    return ChangeLog(spark, f"{output_dir}/{RESULT}").create_if_missing(columns, keys)
 
 
 def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current rows of the table that the job with this output folder maintains."""
-    return StoredTable(spark, f"{output_dir}/{RESULT}").read()
-
-
-def distinct_days(rows: DataFrame, day: Column) -> list[str]:
-    """The values of ``day`` among ``rows``, as they name a table's partitions."""
-    return [row[0] for row in rows.select(day.cast("string")).distinct().collect()]
-
-
-def days_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
-    """The UTC days from the epoch second ``first`` to the epoch second ``last`` of any of ``rows``."""
-    midnights = F.sequence(floor_to(first, DAY), floor_to(last, DAY), F.lit(DAY))
-    return distinct_days(rows.select(F.explode(midnights).alias("midnight")), utc_date(F.col("midnight")))
+    return ChangeLog(spark, f"{output_dir}/{RESULT}").read()
 
 
-def replay_log(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A log of an extract as a stream that delivers its hourly files in archive order, in ``batches``."""
-    root = as_archive(spark, data_dir, name)
-    paths = archive_files(spark, root)
-    # A file stream goes by modification time, and these files were written all at once.
-    files = FileSystem(spark, root)
-    for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
-        files.set_modified(path, second * 1_000)
-    return stream_archive(spark, root, files_per_batch=max(1, math.ceil(len(paths) / batches)))
+def replay_log(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 72) -> DataFrame:
+    """A log of an extract as a stream that brings its files date by date. A short log gets smaller batches."""
+    root = as_delivered_archive(spark, data_dir, name)
+    share = math.ceil(len(read_archive(spark, root).inputFiles()) / _FEWEST_BATCHES)
+    return stream_archive(spark, root, files_per_batch=min(files_per_batch, share or 1))

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketlens.functions.times import utc_date
 from bucketlens.plans.parsing import parse_downloads
 from bucketlens.plans.requests import filled, is_server_error, timed_downloads
 from bucketlens.plans.throughput import slot_speeds, slot_totals
-from bucketlens.session import limited
-from bucketlens.sources.scratch import materialize, scratch_path
-from bucketlens.streaming.batches import distinct_days, read_result, replay_log, start_batches, stream_table
-
-# Every state partition writes files in every batch, and 144 rows a day do not need a cluster's thousands.
-_STATE_PARTITIONS = 4
+from bucketlens.sources.scratch import scratch_path
+from bucketlens.streaming.batches import read_result, replay_log, result_table, start_batches
+from bucketlens.streaming.changes import WITHDRAWN
 
 _TOTAL_COLUMNS = "datetime STRING, speed FLOAT, count BIGINT, mean_speed FLOAT"
-_WINDOW_COLUMNS = "uid STRING, window_start BIGINT, requests BIGINT, server_errors BIGINT, day DATE"
+_ALERT_COLUMNS = f"uid STRING, window_start BIGINT, requests BIGINT, server_errors BIGINT, {WITHDRAWN} BOOLEAN"
 
 
 def start_download_throughput(
@@ -26,20 +22,11 @@ def start_download_throughput(
 ) -> StreamingQuery:
     """Keep the table of speed per ten minutes current, however late a row arrives.
 
-    The batch job's own aggregation runs on the stream, with one row of state per slot. Each batch emits
-    the new totals of the slots it changed, and writing those over the stored ones can safely be repeated.
+    The batch job's own aggregation runs on the stream, with one row of state per slot. Each batch stores
+    the new totals of the slots that it changed.
     """
-    table = stream_table(download_log.sparkSession, output_dir, _TOTAL_COLUMNS)
-
-    def upsert(changed: DataFrame, load: str) -> None:
-        # A slot's count only ever grows, so the row with the higher one is the newer.
-        newest = F.max_by(F.struct("speed", "count", "mean_speed"), "count").alias("totals")
-        slots = table.read().unionByName(changed).groupBy("datetime").agg(newest)
-        table.replace(slots.select("datetime", "totals.*"), load)
-
-    totals = slot_totals(slot_speeds(parse_downloads(download_log)))
-    with limited(download_log.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return start_batches(totals, upsert, output_dir, every)
+    table = result_table(download_log.sparkSession, output_dir, _TOTAL_COLUMNS, ["datetime"])
+    return start_batches(slot_totals(slot_speeds(parse_downloads(download_log))), table.add, output_dir, every)
 
 
 def start_error_alerts(
@@ -52,45 +39,24 @@ def start_error_alerts(
 ) -> StreamingQuery:
     """Keep a table of the accounts and sliding half hours in which server errors pass both thresholds.
 
-    The counts of all windows are stored beside the alerts, so an alert is also withdrawn when later rows
-    dilute its errors.
+    The counts of all windows live in keyed state, so an alert is also withdrawn when later rows dilute its
+    errors. Errors only grow, so a window with too few of them never had an alert to withdraw.
     """
-    spark = download_log.sparkSession
-    counts = stream_table(spark, output_dir, _WINDOW_COLUMNS, "day", name="counts")
-    alerts = stream_table(spark, output_dir, _WINDOW_COLUMNS, "day")
+    alerts = result_table(download_log.sparkSession, output_dir, _ALERT_COLUMNS, ["uid", "window_start"])
     errors = F.col("server_errors")
-    is_alert = (errors >= min_errors) & (errors * 100 >= F.col("requests") * min_percent)
-
-    def apply(requests: DataFrame, load: str) -> None:
-        arrivals = materialize(_window_counts(requests))
-        days = distinct_days(arrivals, F.col("day"))
-        if load not in counts.loads():
-            counts.replace_partitions(_window_counts(counts.read(days).unionByName(arrivals)), load=load)
-        alerts.replace_partitions(counts.read(days).where(is_alert), days, load)
-
-    return start_batches(_windowed_requests(download_log), apply, output_dir, every)
+    diluted = errors * 100 < F.col("requests") * min_percent
+    changes = _window_counts(download_log).where(errors >= min_errors).withColumn(WITHDRAWN, diluted)
+    return start_batches(changes, alerts.add, output_dir, every)
 
 
-def _windowed_requests(download_log: DataFrame) -> DataFrame:
+def _window_counts(download_log: DataFrame) -> DataFrame:
     answered = parse_downloads(download_log.where(F.col("respcode").isNotNull()))
     return (
-        timed_downloads(answered, "uid", is_server_error().cast("long").alias("server_errors"))
+        timed_downloads(answered, "uid", "respcode")
         .where(filled("uid"))
         .withColumn("window", F.window(F.timestamp_seconds("time"), "30 minutes", "10 minutes"))
-        .select(
-            "uid",
-            F.unix_seconds("window.start").alias("window_start"),
-            F.lit(1).alias("requests"),
-            "server_errors",
-        )
-    )
-
-
-def _window_counts(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("uid", "window_start")
-        .agg(F.sum("requests").alias("requests"), F.sum("server_errors").alias("server_errors"))
-        .withColumn("day", utc_date(F.col("window_start")))
+        .groupBy("uid", F.unix_seconds("window.start").alias("window_start"))
+        .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
     )
 
 
@@ -105,4 +71,4 @@ def query_stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that stand once the download log has streamed through."""
     output_dir = scratch_path(spark, "alerts")
     start_error_alerts(replay_log(spark, data_dir, "download_log"), output_dir).awaitTermination()
-    return read_result(spark, output_dir).drop("day")
+    return read_result(spark, output_dir)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketlens.functions.times import DAY, TEN_MINUTES, floor_to, utc_date
+from bucketlens.functions.times import TEN_MINUTES, floor_to
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.sliding import look_ahead
 from bucketlens.plans.enrichment import object_timeline, with_bucket
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.requests import domain, filled, is_served, object_writes, timed_downloads
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.scratch import materialize, scratch_path
-from bucketlens.streaming.batches import days_between, read_result, replay_log, start_batches, stream_table
+from bucketlens.streaming.batches import read_result, replay_log, result_table, start_batches
+from bucketlens.streaming.changes import ChangeLog
 
-_TIMELINE_COLUMNS = "bucket STRING, key STRING, time BIGINT, reads BIGINT, written BOOLEAN, day DATE"
-_RESULT_COLUMNS = "bucket STRING, key STRING, upload_time BIGINT, downloads BIGINT, first_read BIGINT, day DATE"
+_OBJECT = ["bucket", "key"]
+_TIMELINE_COLUMNS = "bucket STRING, key STRING, time BIGINT, reads BIGINT, written BOOLEAN"
+_RESULT_COLUMNS = "bucket STRING, key STRING, upload_time BIGINT, downloads BIGINT, first_read BIGINT"
 
 
 def start_fresh_reads(
@@ -31,21 +34,17 @@ def start_fresh_reads(
     """Keep a table of the uploads whose object was downloaded at most ``within`` seconds later.
 
     Either side may arrive first and arbitrarily late, so both are stored, as counts per object and second.
-    A batch then recomputes the days of the uploads that it can affect. ``domains`` is a static table.
+    A batch then looks up just its own objects around its own times, and stores the uploads that it can
+    affect. ``domains`` is a static table.
     """
     spark = download_log.sparkSession
-    timeline = stream_table(spark, output_dir, _TIMELINE_COLUMNS, "day", name="timeline")
-    result = stream_table(spark, output_dir, _RESULT_COLUMNS, "day")
-    time = F.col("time")
-
-    def apply(requests: DataFrame, load: str) -> None:
-        requests = materialize(requests)
-        if load not in timeline.loads():
-            timeline.append(_timeline_of(requests, domains), load)
-        affected = days_between(requests, time - within, time)
-        relevant = days_between(requests, time - within, floor_to(time, DAY) + DAY + within)
-        matches = _matches(timeline.read(relevant), within)
-        result.replace_partitions(matches.where(F.col("day").cast("string").isin(affected)), affected, load)
+    timeline = ChangeLog(spark, f"{output_dir}/timeline").create_if_missing(_TIMELINE_COLUMNS)
+    result = result_table(spark, output_dir, _RESULT_COLUMNS, [*_OBJECT, "upload_time"])
+
+    def apply(batch: int, requests: DataFrame) -> None:
+        arrivals = materialize(_timeline_of(materialize(requests), domains))
+        timeline.add(batch, arrivals)
+        result.add(batch, _matches(_surroundings(timeline.read(), arrivals, max(within, 1)), within))
 
     reads = timed_downloads(parse_downloads(download_log.where(is_served())), domain(), "key")
     writes = object_writes(parse_uploads(upload_log))
@@ -56,7 +55,23 @@ def start_fresh_reads(
 def _timeline_of(requests: DataFrame, domains: DataFrame) -> DataFrame:
     is_write = F.col("bucket").isNotNull()
     reads = with_bucket(requests.where(~is_write).drop("bucket"), domains)
-    return object_timeline(reads, requests.where(is_write)).withColumn("day", utc_date(F.col("time")))
+    return object_timeline(reads, requests.where(is_write))
+
+
+def _surroundings(timeline: DataFrame, arrivals: DataFrame, width: int) -> DataFrame:
+    """The ``timeline`` of each arrival's object in its period of ``width`` seconds and the two beside it.
+
+    Uploads in the period after are not ``affected``; that period is there for its reads.
+    """
+    period, shift = floor_to(F.col("time"), width), F.col("shift")
+    periods = materialize(
+        arrivals.withColumn("shift", F.explode(F.lit([-width, 0, width])))
+        .groupBy(*_OBJECT, (period + shift).alias("period"))
+        .agg(F.bool_or(shift <= 0).alias("affected"))
+    )
+    first, last = periods.agg(F.min("period"), F.max("period") + width).first()
+    near = timeline.where(F.col("time").between(first, last)).withColumn("period", period)
+    return lookup_join(near, periods, [*_OBJECT, "period"])
 
 
 def _matches(timeline: DataFrame, within: int) -> DataFrame:
@@ -64,9 +79,9 @@ def _matches(timeline: DataFrame, within: int) -> DataFrame:
     ahead = {"downloads": F.sum(reads), "first_read": F.min(F.when(reads > 0, time))}
     # Several batches may each have stored a row for the same second, and those get the same figures.
     return (
-        look_ahead(timeline, ["bucket", "key"], within, **ahead)
-        .where(F.col("written") & (F.col("downloads") > 0))
-        .select("bucket", "key", time.alias("upload_time"), *ahead, "day")
+        look_ahead(timeline, _OBJECT, within, **ahead)
+        .where(F.col("written") & F.col("affected") & (F.col("downloads") > 0))
+        .select(*_OBJECT, time.alias("upload_time"), *ahead)
         .distinct()
     )
 
@@ -80,4 +95,4 @@ def query_stream_fresh_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "bucket_domains"),
         output_dir,
     ).awaitTermination()
-    return read_result(spark, output_dir).drop("day")
+    return read_result(spark, output_dir)

@@ -8,28 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bucketlens.functions.digests import row_digest
-from bucketlens.functions.times import TEN_MINUTES, event_time, utc_date
+from bucketlens.functions.times import TEN_MINUTES
+from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.sessions import merge_sessions
 from bucketlens.plans.parsing import parse_uploads
 from bucketlens.plans.requests import filled, is_failure, timed_uploads
 from bucketlens.schemas import FOLDER, RECORD, UPLOAD
-from bucketlens.session import batched_listing
 from bucketlens.sources.scratch import materialize, scratch_path
-from bucketlens.streaming.batches import (
-    RESULT,
-    days_between,
-    distinct_days,
-    read_result,
-    replay_log,
-    start_batches,
-    stream_table,
-    stream_writer,
-)
+from bucketlens.streaming.batches import RESULT, read_result, replay_log, result_table, start_batches, stream_writer
+from bucketlens.streaming.changes import WITHDRAWN
 
 _UPLOADER = ["uid", "x_real_ip"]
+_SESSION = [*_UPLOADER, "start_time", "end_time"]
 _SESSION_COLUMNS = (
     "uid STRING, x_real_ip STRING, start_time BIGINT, end_time BIGINT, "
-    "requests BIGINT, failures BIGINT, days STRING"
+    f"requests BIGINT, failures BIGINT, {WITHDRAWN} BOOLEAN"
 )
 
 
@@ -39,8 +32,7 @@ def start_parsing(upload_log: DataFrame, output_dir: str, *, every: str | None =
     Spark's file sink records which files belong to which batch, so every row appears exactly once.
     """
     writer = stream_writer(parse_uploads(upload_log, keep=FOLDER.names), output_dir, every)
-    with batched_listing(upload_log.sparkSession):
-        return writer.format("parquet").partitionBy("date").start(f"{output_dir}/{RESULT}")
+    return writer.format("parquet").partitionBy("date").start(f"{output_dir}/{RESULT}")
 
 
 def parsed_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -52,21 +44,19 @@ def parsed_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_deduplication(upload_log: DataFrame, output_dir: str, *, every: str | None = None) -> StreamingQuery:
     """Append each record to a table in the batch that first brings it, and drop all later copies.
 
-    Copies have the same time text, so the table has a folder per day of that text, and a batch is checked
-    against the digests of just its own days, however long the history is.
+    Keyed state counts the deliveries of each record's digest. A record is new if all of them lie in the
+    current batch. Both counts are partial aggregations, so a record that floods the log is no hot key.
     """
-    columns = f"{RECORD.toDDL()}, digest BINARY, day DATE"
-    table = stream_table(upload_log.sparkSession, output_dir, columns, "day")
+    table = result_table(upload_log.sparkSession, output_dir, RECORD.toDDL())
+    arrivals = upload_log.select(row_digest(*RECORD.names).alias("digest"), F.struct(RECORD.names).alias("record"))
+    deliveries = arrivals.groupBy("digest").agg(F.count("*").alias("ever"))
 
-    def append_new(records: DataFrame, load: str) -> None:
-        if load in table.loads():
-            return
-        day = utc_date(F.zeroifnull(event_time(F.col("timestamp"))))
-        records = materialize(records.distinct().withColumns({"digest": row_digest(*RECORD.names), "day": day}))
-        known = table.read(distinct_days(records, F.col("day"))).select("digest")
-        table.append(records.join(known, "digest", "anti").select(records.columns), load)
+    def append_new(batch: int, rows: DataFrame) -> None:
+        is_new = F.count("record") == F.max("ever")
+        records = rows.groupBy("digest").agg(F.any_value("record", True).alias("record"), is_new.alias("is_new"))
+        table.add(batch, records.where("is_new").select("record.*"))
 
-    return start_batches(upload_log.select(RECORD.names), append_new, output_dir, every)
+    return start_batches(arrivals.unionByName(deliveries, allowMissingColumns=True), append_new, output_dir, every)
 
 
 def start_sessions(
@@ -74,23 +64,23 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of upload sessions per account and address, separated by more than ``idle`` seconds.
 
-    A batch's sessions are merged with the stored ones near them, so a late row can join two into one. A
-    session's folder is named after its first and last day, which tells without reading whether it is near.
+    A batch's sessions are merged with the stored ones of its own uploaders, so a late row can join two into
+    one. Only the sessions that this changes are written, and those that they absorb are withdrawn.
     """
-    table = stream_table(upload_log.sparkSession, output_dir, _SESSION_COLUMNS, "days")
+    table = result_table(upload_log.sparkSession, output_dir, _SESSION_COLUMNS, _SESSION)
     start, end = F.col("start_time"), F.col("end_time")
 
     def sessions_of(spans: DataFrame) -> DataFrame:
-        sessions = merge_sessions(spans, _UPLOADER, idle, sums=["requests", "failures"])
-        return sessions.withColumn("days", F.concat_ws("_", utc_date(start), utc_date(end)))
+        return merge_sessions(spans, _UPLOADER, idle, sums=["requests", "failures"])
 
-    def merge(requests: DataFrame, load: str) -> None:
-        if load in table.loads():
+    def merge(batch: int, requests: DataFrame) -> None:
+        if batch <= table.last_batch():
             return
         arrivals = materialize(sessions_of(requests))
-        days = days_between(arrivals, start - idle, end + idle)
-        near = [partition for partition in table.partitions() if _spans_any(partition, days)]
-        table.replace_partitions(sessions_of(table.read(near).unionByName(arrivals)), near, load)
+        earliest, latest = arrivals.agg(F.min(start) - idle, F.max(end) + idle).first()
+        is_near, uploaders = (end >= earliest) & (start <= latest), arrivals.select(_UPLOADER).distinct()
+        before = materialize(table.read(lambda rows: lookup_join(rows.where(is_near), uploaders, _UPLOADER, "semi")))
+        table.add(batch, _changes(before, sessions_of(before.unionByName(arrivals))))
 
     return start_batches(_single_request_spans(upload_log), merge, output_dir, every)
 
@@ -109,9 +99,10 @@ def _single_request_spans(upload_log: DataFrame) -> DataFrame:
     )
 
 
-def _spans_any(partition: str, days: list[str]) -> bool:
-    first, last = partition.split("_")
-    return any(first <= day <= last for day in days)
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = after.join(before.select(*_SESSION, F.col("requests").alias("earlier")), _SESSION, "full")
+    changed = both.where(~F.col("requests").eqNullSafe(F.col("earlier")))
+    return changed.select(*after.columns, F.isnull("requests").alias(WITHDRAWN))
 
 
 def query_stream_parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +116,11 @@ def query_stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records once the upload log has streamed through."""
     output_dir = scratch_path(spark, "live-records")
     start_deduplication(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
-    return read_result(spark, output_dir).select(RECORD.names)
+    return read_result(spark, output_dir)
 
 
 def query_stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table once the upload log has streamed through."""
     output_dir = scratch_path(spark, "live-sessions")
     start_sessions(replay_log(spark, data_dir, "upload_log"), output_dir).awaitTermination()
-    return read_result(spark, output_dir).drop("days")
+    return read_result(spark, output_dir)
