@@ -11,6 +11,7 @@ import pytest
 from bucketlens.llm.minhash import Similarity
 from bucketlens.llm.near_copies import drop_near_copies, similarity_classes
 from bucketlens.llm.queries import query_similarity_classes, read_documents
+from bucketlens.operators import components
 from tests.llm.corpora import edited, frame, odd_corpus, prose, with_clashing_columns, words_of
 
 
@@ -43,7 +44,8 @@ def documents():
     return [*odd_corpus(), *enumerate(texts, start=1_000)]
 
 
-def test_classes_and_links_across_tiles_match_brute_force(spark, documents, as_if_huge):
+def test_classes_and_links_across_tiles_match_brute_force(spark, documents, as_if_huge, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_IN_MEMORY", 500)
     expected = brute_force(documents)
     assert [links for *_, links in expected[-3:]] == [1, 1, 0]
     result = similarity_classes(with_clashing_columns(frame(spark, documents)), block_texts=4)
