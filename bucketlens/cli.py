@@ -15,15 +15,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketlens.jobs import archive, billing, cleaning, exports, incremental, replay, summaries
+from bucketlens.jobs import archive, billing, cleaning, exports, incremental, replay, storage, summaries
 from bucketlens.models import abuse, demand, key_templates, latency, root_causes, segments, upload_failures
 from bucketlens.plans.parsing import parse_downloads, parse_uploads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter
-from bucketlens.reports.clients import activity, audiences, software
+from bucketlens.reports.clients import activity, audiences, polling, software
 from bucketlens.reports.lifecycle import reads_and_writes, versions
 from bucketlens.reports.quality import contents, delivery
 from bucketlens.reports.speed import accounts, distribution, routes, timeline
-from bucketlens.reports.traffic import objects, origins, service
+from bucketlens.reports.traffic import caching, objects, origins, service
 from bucketlens.reports.uploads import health, writers
 from bucketlens.schemas import FOLDER
 from bucketlens.session import build_session
@@ -38,6 +38,7 @@ BATCH_COMMANDS = (
     archive.download_throughput,
     archive.upload_table,
     archive.load_log,
+    archive.load_evolving_archive,
     archive.sql_over_views,
     replay.restore_dump,
     replay.replay_throughput,
@@ -49,6 +50,7 @@ BATCH_COMMANDS = (
     cleaning.quarantine_downloads,
     billing.write_daily_usage,
     billing.account_peak_bandwidth,
+    storage.bucket_storage_usage,
     summaries.store_audience_sketches,
     summaries.sample_requests_per_account,
     timeline.throughput_by_grain,
@@ -67,6 +69,7 @@ BATCH_COMMANDS = (
     objects.object_traffic_concentration,
     objects.key_prefix_traffic,
     objects.content_type_mix,
+    caching.cache_hit_curve,
     origins.referer_traffic,
     origins.cdn_repeat_fetches,
     service.bucket_availability,
@@ -76,6 +79,7 @@ BATCH_COMMANDS = (
     activity.client_request_bursts,
     activity.heavy_clients,
     activity.range_coverage,
+    polling.scheduled_polling,
     audiences.codownloaded_objects,
     audiences.audience_overlap,
     software.user_agent_breakdown,
@@ -129,6 +133,10 @@ _SHARED_OPTIONS = {
     "hour_to": {"help": "last hour of the last date, included (default: the first hour)"},
     "larger_than": {"type": int, "default": STANDARD_FILTER.larger_than, "help": "measure objects above this size"},
 }
+_STREAM_OPTIONS = {
+    "files_per_batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
+    "state_partitions": {"type": int, "help": "partitions of a new stream's state (default: the session's shuffle)"},
+}
 _RANGE = ("date_from", "hour_from", "date_to", "hour_to")
 
 # The parameters that ``_Inputs`` supplies, each with the options that it needs.
@@ -196,7 +204,7 @@ class _Inputs:
 
     def _log(self, root: str) -> DataFrame:
         if self._options.command in STREAM_COMMANDS:
-            return stream_archive(self.spark, root, files_per_batch=self._options.files_per_batch)
+            return stream_archive(self.spark, root, **{name: getattr(self._options, name) for name in _STREAM_OPTIONS})
         return read_archive(self.spark, root, self.hours)
 
 
@@ -241,11 +249,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for name, parameter in inspect.signature(command).parameters.items():
         if name in _SUPPLIED:
             options |= {option: _SHARED_OPTIONS[option] for option in _SUPPLIED[name]}
+        elif name in _SHARED_OPTIONS:
+            options[name] = _SHARED_OPTIONS[name] | {"required": parameter.default is inspect.Parameter.empty}
         else:
-            options[name] = _SHARED_OPTIONS.get(name) or _option_for(parameter.default)
+            options[name] = _option_for(parameter.default)
     if command in STREAM_COMMANDS:
-        options = {name: option for name, option in options.items() if name not in _RANGE}
-        options["files_per_batch"] = {"type": int, "help": "most files in one batch (default: all new ones)"}
+        options = {name: option for name, option in options.items() if name not in _RANGE} | _STREAM_OPTIONS
     else:
         options["save_to"] = {"help": "write the whole result as Parquet to this new folder"}
         options["show"] = {"type": int, "default": 20, "help": "rows to print otherwise (default: 20)"}

@@ -13,9 +13,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from bucketlens.operators import hot_keys, overlap
-from bucketlens.schemas import DOWNLOAD, RECORD
+from bucketlens.operators import components, hot_keys, overlap
+from bucketlens.schemas import DOWNLOAD, FOLDER, RECORD
 from bucketlens.sources import archive
 from bucketlens.sources.extract import TABLES, table_path
 from tests.logs import DAY, HOUR, arrow_table, download, upload
@@ -42,6 +43,11 @@ NETWORKS = [
     ("10.0.1.255/32", "house", "south"),
 ]
 
+_FURTHER_COLUMNS = StructType().add("node", "string").add("protocol", "string").add("queue_ms", "long")
+
+#: An extract's tables, with a log that has further columns.
+EXTRACT_TABLES = TABLES | {"regional_log": StructType([*RECORD, *_FURTHER_COLUMNS, *FOLDER])}
+
 #: Under these, Spark plans for a small input as it would for a huge one.
 HUGE_INPUT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,11 +61,12 @@ def split_small_groups(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(hot_keys, "MIN_SHARD_ROWS", 4)
     monkeypatch.setattr(archive, "MIN_FILE_ROWS", 4)
     monkeypatch.setattr(overlap, "TILE_SIDE", 3)
+    monkeypatch.setattr(components, "EDGES_IN_MEMORY", 16)
 
 
 def write_extract(folder: Path, **tables: list) -> str:
     """Write an extract with the given rows; tables that are not given are empty."""
-    for name, schema in TABLES.items():
+    for name, schema in EXTRACT_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)
 
@@ -78,6 +85,7 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> str:
         download_dump=_dump(draw),
         bucket_domains=DOMAINS,
         ip_networks=NETWORKS,
+        regional_log=[_with_further_columns(row) for row in downloads],
     )
 
 
@@ -116,6 +124,11 @@ def _download(draw: random.Random, at: int) -> dict:
     )
 
 
+def _with_further_columns(row: dict) -> dict:
+    """One column is never logged, one is given up after the first hours of a day and one is added."""
+    return row | {"node": None, "protocol": "" if row["hour"] < 9 else None, "queue_ms": row["hour"] // 5 or None}
+
+
 def _upload(draw: random.Random, at: int) -> dict:
     upload_id = f"u{at // (3 * HOUR)}"
     parts = [f"/begin/{upload_id}", f"/piece/{upload_id}/1", f"/piece/{upload_id}/01", f"/piece/{upload_id}/x"]

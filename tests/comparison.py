@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bucketlens.duckdb_sql import has_statement, statement
-from bucketlens.sources.extract import TABLES, table_path
+from bucketlens.sources.extract import table_path
+from tests.awkward import EXTRACT_TABLES
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,7 +45,7 @@ def executed_plan(result: DataFrame) -> str:
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in EXTRACT_TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

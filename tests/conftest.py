@@ -15,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")

@@ -63,5 +63,6 @@ def test_models_and_estimates_stay_finite_on_the_awkward_extract(on_awkward, nam
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_extract_gives_no_rows(on_empty, name):
-    assert on_empty[name].result().num_rows == 0
+def test_empty_extract(on_empty, name):
+    expected = [(2**power, 0, None, None) for power in range(20, 51)] if name == "cache_hit_curve" else []
+    assert [tuple(row.values()) for row in on_empty[name].result().to_pylist()] == expected

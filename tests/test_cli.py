@@ -1,11 +1,14 @@
 """The command line."""
 
+import shlex
+
 import pytest
 
 from bucketlens import cli
 from bucketlens.sources.archive import append_to_archive
 from bucketlens.streaming.batches import read_result
-from tests.logs import HOUR, bag, domains_of, download, rows_of, table
+from tests.awkward import printed_row
+from tests.logs import HOUR, bag, domains_of, download, rows_of, table, upload
 
 DAY_OPTIONS = "--date-from 2024-02-26 --hour-to 23"
 
@@ -18,7 +21,7 @@ def root(spark, tmp_path_factory):
 
 
 def run(spark, command_line):
-    cli.run(spark, cli.build_parser().parse_args(command_line.split()))
+    cli.run(spark, cli.build_parser().parse_args(shlex.split(command_line)))
 
 
 def test_a_job_prints_its_result(spark, root, capsys):
@@ -39,6 +42,23 @@ def test_a_job_with_two_results_saves_both(spark, root, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/result/{name}").count() for name in ("clean", "quarantined")] == [2, 1]
 
 
+def test_sql_over_one_archive_reads_its_further_columns(spark, tmp_path, capsys):
+    append_to_archive(table(spark, [upload()]).selectExpr("*", "'io-07' AS node"), str(tmp_path))
+    sql = "SELECT node, bucket FROM log JOIN parsed_up_log USING (timestamp)"
+    run(spark, f"sql-over-views --upload-root {tmp_path} {DAY_OPTIONS} --all-columns --sql '{sql}'")
+    assert "|io-07|media |" in capsys.readouterr().out
+
+
+def test_sql_over_a_dump_sees_nothing_of_earlier_loads(spark, root, tmp_path, capsys):
+    run(spark, f"sql-over-views --download-root {root} {DAY_OPTIONS} --sql 'SELECT count(*) AS n FROM log'")
+    assert "|3  |" in capsys.readouterr().out
+    (tmp_path / "saved.txt").write_text(printed_row())
+    sql = "SELECT fsize, (SELECT sum(count) FROM result_timecount) AS n FROM parsedtslog"
+    run(spark, f"sql-over-views --dump-root {tmp_path} --pattern *.txt --sql '{sql}'")
+    assert "|700000|1  |" in capsys.readouterr().out
+    assert not spark.catalog.tableExists("log")
+
+
 def test_a_stream_catches_up_and_stops(spark, root, tmp_path):
     run(spark, f"start-download-throughput --download-root {root} --output-dir {tmp_path}")
     assert read_result(spark, str(tmp_path)).count() == 1

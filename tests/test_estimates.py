@@ -13,9 +13,8 @@ from bucketlens.jobs import summaries
 from bucketlens.reports.clients import audiences
 from bucketlens.reports.speed import distribution
 from bucketlens.schemas import DOWNLOAD
-from bucketlens.sources.stored_table import StoredTable
 from tests.comparison import run_duckdb
-from tests.logs import DAY, START, rows_of, table
+from tests.logs import DAY, START, bag, download, downloads_of, rows_of, table
 
 
 @pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
@@ -51,6 +50,16 @@ def test_audience_overlap_beyond_the_sketch_size(spark):
     assert_similar_pairs_found(result, jaccard_of_all_pairs(clients))
 
 
+@pytest.mark.parametrize(("gateways", "own"), [(3, 4), (13, 15), (30, 33)])
+def test_gateways_of_every_domain_propose_no_pairs(spark, gateways, own):
+    """Of the five billion pairs of these domains, all fall just short of the threshold but for one of twins."""
+    number, domain = F.col("id") % (gateways + own), F.floor(F.col("id") / (gateways + own))
+    client = F.when(number < gateways, number).otherwise(F.greatest(domain, F.lit(1)) * 100 + number)
+    downloads = spark.range(100_000 * (gateways + own)).select(domain.cast("string"), client.cast("string"))
+    sketches = audiences.audience_sketches(downloads.toDF("host", "x_forward_ip"), 5, 512)
+    assert rows_of(audiences.candidate_domains(sketches, 0.32, 512)) == bag(("0", "1"))
+
+
 def test_daily_and_weekly_clients(spark, extract):
     folder, requests = extract
     days = requests[requests.has_client & (requests.uid != "")].groupby(["uid", "day"]).client.apply(list).to_dict()
@@ -71,14 +80,23 @@ def test_stored_sketches_answer_any_run_of_days(spark, tmp_path):
         (START + F.floor(F.col("id") / 20_000) * DAY).alias("timestamp"),
         (F.col("id") - F.floor(F.col("id") / 20_000) * 10_000).cast("string").alias("x_forward_ip"),
     )
-    summaries.store_audience_sketches(downloads, str(tmp_path))
-    sketches = StoredTable(spark, str(tmp_path)).read()
+    sketches = summaries.store_audience_sketches(downloads.withColumn("date", F.lit(date(2024, 3, 6))), str(tmp_path))
     three_days = summaries.audience_between(sketches, date(2024, 2, 28), date(2024, 3, 1)).first()
     assert three_days == ("1", 60_000, pytest.approx(40_000, rel=0.03))
     last_week = summaries.daily_and_weekly_audience(sketches).orderBy(F.desc("day")).first()
     assert last_week.weekly_clients == pytest.approx(80_000, rel=0.03)
 
 
+def test_storing_tuesday_keeps_monday_and_adds_its_late_rows(spark, tmp_path):
+    monday = [download(client="a"), download(client="b")]
+    tuesday = [download(DAY, client="a"), download(client="b", filed=DAY), download(client="c", filed=DAY)]
+    for rows in (monday, tuesday, tuesday):
+        sketches = summaries.store_audience_sketches(downloads_of(spark, rows), str(tmp_path))
+    assert rows_of(summaries.daily_and_weekly_audience(sketches)) == bag(
+        ("1", date(2024, 2, 26), 4, 3, 3), ("1", date(2024, 2, 27), 1, 1, 3)
+    )
+
+
 def test_speed_quantiles_are_within_a_percent_in_rank(spark, extract):
     folder, _ = extract
     speeds = run_duckdb(statement("measured_requests"), folder).to_pandas().groupby("uid").speed.apply(sorted)

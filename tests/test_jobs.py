@@ -10,8 +10,9 @@ from bucketlens.jobs.archive import download_throughput, load_hour_range, sql_ov
 from bucketlens.jobs.billing import account_peak_bandwidth, write_daily_usage
 from bucketlens.jobs.cleaning import deduplicate_archive, quarantine_downloads
 from bucketlens.jobs.exports import export_parsed_log, export_row_text
-from bucketlens.jobs.incremental import merge_throughput, upsert_object_catalog
+from bucketlens.jobs.incremental import loaded_dates, merge_throughput, upsert_object_catalog
 from bucketlens.jobs.replay import replay_throughput, restore_dump
+from bucketlens.jobs.storage import bucket_storage_usage
 from bucketlens.plans.parsing import restore_downloads
 from bucketlens.plans.throughput import SpeedFilter
 from bucketlens.reports.clients.activity import client_sessions
@@ -19,8 +20,8 @@ from bucketlens.reports.traffic.service import peak_concurrency
 from bucketlens.schemas import DOWNLOAD, DUMP_LINE, RAW_LOG
 from bucketlens.sources.archive import append_to_archive, read_archive
 from bucketlens.sources.hours import HourRange
-from bucketlens.sources.stored_table import StoredTable
 from tests.awkward import printed_row
+from tests.costs import measured
 from tests.logs import DAY, HOUR, START, bag, download, downloads_of, rows_of, table, upload
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 2, day) for day in (26, 27, 28))
@@ -64,6 +65,10 @@ def output_dir(tmp_path):
     return f"{tmp_path}/output"
 
 
+def visible(folder):
+    return sorted(path.name for path in Path(folder).glob("[!_.]*"))
+
+
 class TestArchiveJobs:
     def test_throughput_and_its_views(self, spark, archive):
         totals = download_throughput(spark, archive(DOWNLOADS), WHOLE_WEEK)
@@ -100,16 +105,18 @@ class TestArchiveJobs:
 class TestSavingAndReplaying:
     def test_saving_a_date_again_replaces_only_that_date(self, spark, output_dir):
         export_parsed_log(downloads_of(spark, DOWNLOADS), output_dir)
-        assert rows_of(StoredTable(spark, output_dir).read()) == rows_of(downloads_of(spark, DOWNLOADS).drop("hour"))
+        assert rows_of(spark.read.parquet(output_dir)) == rows_of(downloads_of(spark, DOWNLOADS).drop("hour"))
         manifest = export_parsed_log(downloads_of(spark, [download(DAY, uid=None, fsize="junk")]), output_dir)
         assert rows_of(manifest, "date", "uid", "row_count", "fsize_sum") == bag(
             (MONDAY, "1", 11, 1_800_001), (TUESDAY, "", 1, 0)
         )
+        assert visible(output_dir) == ["date=2024-02-26", "date=2024-02-27"]
+        assert spark.read.parquet(output_dir).count() == 12
 
     def test_reports_run_on_an_export(self, spark, output_dir):
         downloads = downloads_of(spark, [*DOWNLOADS, download(DAY + 23 * HOUR)])
         export_parsed_log(downloads, output_dir)
-        assert rows_of(peak_concurrency(StoredTable(spark, output_dir).read())) == rows_of(peak_concurrency(downloads))
+        assert rows_of(peak_concurrency(spark.read.parquet(output_dir))) == rows_of(peak_concurrency(downloads))
 
     def test_sessions_of_restored_rows_without_a_user_agent(self, spark):
         lines = [("a/b", printed_row(user_agent="None", timestamp=str(time))) for time in (1_799, 1_800)]
@@ -119,6 +126,8 @@ class TestSavingAndReplaying:
     def test_replaying_a_text_export_gives_the_same_totals(self, spark, output_dir):
         for _ in range(2):
             assert export_row_text(downloads_of(spark, DOWNLOADS), output_dir).count() == len(DOWNLOADS)
+        assert visible(output_dir) == ["date=2024-02-26", "date=2024-02-27"]
+        assert spark.read.text(output_dir).count() == spark.read.text(f"{output_dir}/*/part-*").count() == len(DOWNLOADS)
         assert rows_of(replay_throughput(spark, output_dir)) == TOTALS
         assert spark.table("parsedtslog").count() == len(DOWNLOADS)
         assert restore_dump(spark, output_dir, "date=2024-02-27/*").downloads.count() == 2
@@ -133,7 +142,7 @@ class TestSavingAndReplaying:
 
         shutil.rmtree(folder)
         assert spark.table("parsedtslog").count() == spark.table("result_timecount").first()["count"] == 1
-        assert StoredTable(spark, output_dir).read().count() == 1
+        assert spark.read.parquet(output_dir).count() == 1
 
 
 class TestIncrementalTables:
@@ -143,7 +152,7 @@ class TestIncrementalTables:
         merged = merge_throughput(spark, root, [MONDAY, TUESDAY, TUESDAY, WEDNESDAY], output_dir)
         assert rows_of(merged, "datetime", "speed_sum", "requests", "mean_speed") == TOTALS
         assert merged.orderBy("datetime").first()[-2:] == (MONDAY, TUESDAY)
-        assert StoredTable(spark, output_dir).loads() == ["2024-02-26", "2024-02-27"]
+        assert loaded_dates(spark, output_dir) == [MONDAY, TUESDAY]
 
         archive([download(2 * DAY)])
         assert merge_throughput(spark, root, [WEDNESDAY], output_dir).count() == 4
@@ -155,6 +164,12 @@ class TestIncrementalTables:
             catalog = upsert_object_catalog(spark, root, [day], output_dir)
         assert rows_of(catalog) == bag(("media", "a.bin", START + 10, START + 50, "later", "10.0.0.1"))
 
+    def test_a_run_over_many_dates_writes_the_catalog_once(self, spark, archive, output_dir):
+        root = archive([upload(day * DAY, key=f"{day}-{number}") for day in range(7) for number in range(10)])
+        with measured(spark) as cost:
+            upsert_object_catalog(spark, root, WHOLE_WEEK.dates(), output_dir)
+        assert cost.written == 2 * spark.read.parquet(f"{output_dir}/table").count() == 140
+
 
 class TestCleaning:
     def test_copies_stay_in_their_earliest_folder(self, spark, archive, output_dir):
@@ -164,8 +179,11 @@ class TestCleaning:
         assert rows_of(kept, "path", "date", "hour", "copies") == bag(
             ("/a.bin", MONDAY, 9, 2), (None, MONDAY, 0, 1), ("", MONDAY, 0, 1)
         )
+        records = rows_of(kept, *RAW_LOG.names)
         again = deduplicate_archive(read_archive(spark, output_dir, WHOLE_WEEK), output_dir)
-        assert rows_of(again, *RAW_LOG.names) == rows_of(kept, *RAW_LOG.names)
+        assert rows_of(again, *RAW_LOG.names) == records
+        assert visible(output_dir) == ["export-parquet"]
+        assert rows_of(spark.read.parquet(f"{output_dir}/export-parquet"), *RAW_LOG.names) == records
 
         with pytest.raises(ValueError, match="delivered archive"):
             deduplicate_archive(read_archive(spark, root), root)
@@ -195,6 +213,29 @@ class TestBilling:
         write_daily_usage(table(spark, [download(2 * DAY), download()]), table(spark, uploads), output_dir)
         usage = write_daily_usage(table(spark, downloads), table(spark, uploads), output_dir)
         assert rows_of(usage) == bag(("1", MONDAY, 4, 3, 400_000, 7, 0, 0), ("1", TUESDAY, 0, 0, 0, 0, 2, 1))
+        assert rows_of(spark.read.parquet(output_dir), *usage.columns) == rows_of(usage)
+
+    def test_only_figures_beyond_64_bits_are_null(self, spark, output_dir):
+        rows = [download(0), download(1, fsize=2**63 - 1), download(HOUR, fsize=7), download(uid="2", fsize=5)]
+        assert rows_of(account_peak_bandwidth(table(spark, rows))) == bag(
+            ("1", None, None, START, 7), ("2", 5, 5, START, 0)
+        )
+        usage = write_daily_usage(table(spark, rows), table(spark, []), output_dir)
+        assert rows_of(usage, "served_requests", "direct_bytes", "cdn_bytes") == bag((3, None, 0), (1, 5, 0))
+
+    def test_storage_follows_overwrites_through_quiet_days(self, spark):
+        def stored(at, size, key="a", bucket="media", **columns):
+            return upload(at, response={"rs-info": {"bucket": bucket, "key": key, "fsize": size}}, **columns)
+
+        rows = [stored(-5, 900, filed=0), stored(0, 8), stored(0, 4), stored(DAY // 2, 100), stored(DAY * 3 // 4, 20)]
+        rows += [stored(9, "junk"), stored(9, -1), stored(2 * DAY, 0), stored(3 * DAY, 7, filed=0)]
+        rows += [stored(2 * DAY + DAY // 2, 10**18 - 1, key=str(number), bucket="vast") for number in range(10)]
+        assert rows_of(bucket_storage_usage(table(spark, rows))) == bag(
+            ("media", MONDAY, 20, 100, 34.0),
+            ("media", TUESDAY, 20, 20, 20.0),
+            ("media", WEDNESDAY, 0, 0, 0.0),
+            ("vast", WEDNESDAY, None, None, 5e18),
+        )
 
     def test_idle_slots_count_towards_the_percentile(self, spark):
         """Two hours are 24 slots, so the 95th percentile is the second highest."""

@@ -196,10 +196,12 @@ class TestSampling:
         assert rows_of(sample, "k", "weight") == {(key, n / min(n, 20)): min(n, 20) for key, n in sizes.items()}
 
     def test_the_seed_alone_decides(self, spark):
-        rows = spark.range(500).selectExpr("id % 2 AS k", "id % 301 AS v")
-        sample = rows_of(sample_per_group(rows, ["k"], 10, seed=1))
-        assert rows_of(sample_per_group(rows.repartition(5).sortWithinPartitions("v"), ["k"], 10, seed=1)) == sample
-        assert rows_of(sample_per_group(rows, ["k"], 10, seed=2)) != sample
+        def sample(rows, seed, identity=None):
+            return rows_of(sample_per_group(rows, ["k"], 10, seed, identity))
+
+        rows = spark.range(500).selectExpr("id", "id % 2 AS k", "id % 301 AS v")
+        assert sample(rows.drop("id"), 1) == sample(rows.drop("id"), 1) != sample(rows.drop("id"), 2)
+        assert sample(rows.repartition(5).sortWithinPartitions("v"), 1, F.col("id")) == sample(rows, 1, F.col("id"))
 
     def test_a_heavily_copied_row_gets_its_fair_share(self, spark):
         rows = spark.range(300_000).selectExpr("id % 100 AS k", "if(id % 3 = 0, -1, id) AS v")

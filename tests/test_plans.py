@@ -1,15 +1,22 @@
 """The shape of the physical plans, on which the cost at scale depends."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
 from bucketlens.jobs.archive import query_download_throughput
 from bucketlens.jobs.summaries import query_sample_requests_per_account
+from bucketlens.operators.lookup import prepare_join
+from bucketlens.operators.quantiles import exact_percentiles
+from bucketlens.operators.sampling import sample_per_group
 from bucketlens.plans.parsing import query_parse_download_log, query_parse_upload_log
 from bucketlens.reports.clients.activity import query_approx_heavy_clients
 from bucketlens.reports.speed.accounts import query_slowest_downloads
+from bucketlens.reports.traffic.objects import top_objects
 from tests.comparison import executed_plan
+from tests.costs import measured
 
 
 def test_throughput_is_one_pruned_scan_and_one_shuffle(spark, data_dir, configure):
@@ -24,9 +31,9 @@ def test_throughput_is_one_pruned_scan_and_one_shuffle(spark, data_dir, configur
 
 
 @pytest.mark.parametrize("query", [query_parse_download_log, query_parse_upload_log])
-def test_parsing_is_one_generated_stage(spark, data_dir, query):
+def test_parsing_is_one_projection_of_the_scan(spark, data_dir, query):
     plan = executed_plan(query(spark, data_dir))
-    assert plan.startswith("*(1) Project")
+    assert re.findall(r"(?m)^[ +*()\d-]*(\w+)", plan) == ["Project", "ColumnarToRow", "FileScan"]
     assert not re.search("Exchange|Python", plan)
 
 
@@ -35,6 +42,39 @@ def test_limits_per_group_apply_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(query(spark, data_dir)))
 
 
-@pytest.mark.parametrize("query", [query_approx_heavy_clients, query_sample_requests_per_account])
-def test_a_step_with_two_consumers_reads_the_log_once(spark, data_dir, query):
-    assert executed_plan(query(spark, data_dir)).count("FileScan") == 1
+def test_a_step_with_two_consumers_reads_the_log_once(spark, data_dir):
+    assert executed_plan(query_approx_heavy_clients(spark, data_dir)).count("FileScan") == 1
+
+
+def test_a_sample_shuffles_only_each_tasks_leaders(spark):
+    with measured(spark) as cost:
+        sample_per_group(spark.range(0, 100_000, 1, 4).withColumn("k", F.col("id") % 2), ["k"], 10, seed=0).collect()
+    assert cost.shuffled < 200
+
+
+def test_percentiles_shuffle_only_a_histogram_and_the_wanted_bins(spark):
+    values = spark.range(10**6, 11 * 10**5, 1, 4).select(F.lit(1).alias("k"), F.col("id").cast("double"))
+    with measured(spark) as cost:
+        assert exact_percentiles(values, ["k"], "id", {"median": 50}).first().median == 1_049_999
+    assert cost.shuffled < 3_000
+
+
+def test_top_objects_shuffles_nothing_large_after_counting(spark):
+    """Counting requests and distinct clients takes two shuffles of these 20,000 objects."""
+    downloads = spark.range(20_000).selectExpr(
+        *("'GET' AS method", "200 AS respcode", "'1' AS uid", "string(id div 2) AS key", "'any' AS datetime"),
+        *("id % 2 * 86400 AS timestamp", "string(id) AS x_forward_ip"),
+    )
+    with measured(spark) as cost:
+        top_objects(downloads, limit=10).collect()
+    assert cost.shuffled < 41_000
+
+
+def test_an_iteration_shuffles_its_facts_once(spark):
+    facts, vector = spark.range(20_000).withColumn("k", F.col("id") % 100), spark.range(100).toDF("k")
+    with ExitStack() as iteration:
+        join = prepare_join(facts, ["k"], broadcast=False, reused=iteration)
+        join(vector).count()
+        with measured(spark) as cost:
+            assert join(vector).count() == 20_000
+    assert cost.shuffled < 200

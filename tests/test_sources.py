@@ -10,11 +10,10 @@ import pytest
 from bucketlens.schemas import DUMP_LINE, RAW_LOG
 from bucketlens.sources.archive import append_to_archive, read_archive, whole_range
 from bucketlens.sources.dump import read_dump, write_dump
-from bucketlens.sources.extract import as_archive
-from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.extract import as_archive, as_evolving_archive
 from bucketlens.sources.hours import HourRange
+from bucketlens.sources.outputs import replace_partitions, replace_table
 from bucketlens.sources.scratch import materialize, scratch_scope, shared_folder
-from bucketlens.sources.stored_table import Commit, StoredTable
 from tests.awkward import write_extract
 from tests.logs import HOUR, bag, download, failing, rows_of, table
 
@@ -105,6 +104,19 @@ class TestArchive:
         append_to_archive(table(spark, [download()]).selectExpr("*", "'east' AS region"), str(tmp_path))
         assert read_archive(spark, str(tmp_path), schema=None).first().region == "east"
 
+    def test_columns_come_from_the_files_of_the_range_only(self, spark, tmp_path):
+        rows = [download(0, protocol=""), download(HOUR), download(2 * HOUR, queue_ms=3)]
+        root = as_evolving_archive(spark, write_extract(tmp_path, regional_log=rows), "regional_log")
+
+        def further(first, last):
+            hours = HourRange.parse("2024-02-26", first, hour_to=last)
+            return read_archive(spark, root, hours, schema=None).drop(*RAW_LOG.names)
+
+        assert [further(hour, hour).columns for hour in range(4)] == [
+            ["node", "protocol"], ["node"], ["node", "queue_ms"], []
+        ]
+        assert rows_of(further(0, 2)) == bag((None, "", None), (None, None, None), (None, None, 3))
+
     def test_an_extract_is_laid_out_again_once_it_changes(self, spark, tmp_path):
         data_dir = write_extract(tmp_path, download_log=[download()])
         assert as_archive(spark, data_dir, "download_log") == as_archive(spark, data_dir, "download_log")
@@ -133,11 +145,14 @@ class TestDump:
         assert len(first_files.inputFiles()) == 3
         assert read_dump(spark, str(root), "*/nothing*").collect() == []
 
-    def test_an_outsized_file_is_written_in_pieces_and_read_as_one(self, spark, tmp_path):
-        lines = spark.range(0, 40, 1, 4).selectExpr("'a/big' AS file_name", "'copy' AS value")
-        write_dump(lines, f"{tmp_path}/dump", lines_per_task=10)
-        assert len(list((tmp_path / "dump/a/big").iterdir())) == 4
-        assert rows_of(read_dump(spark, f"{tmp_path}/dump")) == rows_of(lines)
+    def test_a_large_file_is_written_by_several_tasks_and_is_one_plain_file(self, spark, tmp_path, configure):
+        configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+        lines = spark.range(0, 50_001, 1, 4).selectExpr("'a/big' AS file_name", "string(id) AS value")
+        write_dump(lines, f"{tmp_path}/dump")
+        assert sorted((tmp_path / "dump").rglob("*")) == [tmp_path / "dump/a", tmp_path / "dump/a/big"]
+        assert sorted(map(int, (tmp_path / "dump/a/big").read_text().splitlines())) == list(range(50_001))
+        counts = [read_dump(spark, f"{tmp_path}/dump", pattern).count() for pattern in ("*", "*/*", "*/*/*")]
+        assert counts == [0, 50_001, 0]
 
     @pytest.mark.parametrize("name", ["../outside", "/absolute", "a/../../b", "a/"])
     def test_names_cannot_leave_the_root(self, spark, tmp_path, name):
@@ -145,51 +160,38 @@ class TestDump:
             write_dump(table(spark, [(name, "x")], DUMP_LINE), f"{tmp_path}/dump")
 
 
-class TestStoredTable:
+class TestOutputs:
     @pytest.fixture
-    def stored(self, spark, tmp_path):
-        stored = StoredTable(spark, str(tmp_path), partition_by="part")
-        stored.replace(self.rows(spark, ("a", 1), ("b", 2), ("c", 3)), load="first")
-        return stored
+    def output_dir(self, spark, tmp_path):
+        replace_table(self.rows(spark, (1, "a"), (2, "b")), str(tmp_path), "part")
+        return str(tmp_path)
 
     @staticmethod
     def rows(spark, *rows):
-        return table(spark, rows, "part STRING, amount INT")
-
-    def test_only_named_and_written_partitions_are_replaced(self, spark, stored):
-        stored.replace_partitions(self.rows(spark, ("a", 10), ("d", 4)), partitions=["b"])
-        stored.append(self.rows(spark, ("c", 30)), load="second")
-        assert rows_of(stored.read()) == bag(("a", 10), ("c", 3), ("c", 30), ("d", 4))
-        assert rows_of(stored.read(["d", "b"])) == bag(("d", 4))
-        assert stored.partitions() == {"a", "c", "d"}
-        assert [Path(folder).name for folder in stored.superseded()] == ["part=a", "part=b"]
-        assert StoredTable(spark, stored.path).loads() == ["first", "second"]
-
-    def test_a_reader_keeps_its_version_and_nothing_is_deleted(self, spark, stored):
-        before, old_folders = stored.read(), stored.folders()
-        stored.replace(self.rows(spark, ("a", 10)))
-        assert before.count() == 3
-        assert rows_of(stored.read()) == bag(("a", 10))
-        assert stored.superseded() == [str(Path(old_folders[0]).parent)]
-
-    def test_a_failed_write_changes_nothing(self, spark, stored):
+        return table(spark, rows, "amount INT, part STRING")
+
+    def test_only_written_partitions_are_replaced(self, spark, output_dir):
+        stored = replace_partitions(self.rows(spark, (10, "a"), (3, "c")), output_dir, "part")
+        assert rows_of(stored) == rows_of(spark.read.parquet(output_dir)) == bag((10, "a"), (2, "b"), (3, "c"))
+
+    def test_a_table_can_replace_its_own_input_and_nothing_is_deleted(self, spark, output_dir):
+        replace_table(spark.read.parquet(output_dir).where("part = 'b'"), output_dir, "part")
+        assert rows_of(spark.read.parquet(output_dir)) == bag((2, "b"))
+        (earlier,) = Path(output_dir, "_replaced").iterdir()
+        assert rows_of(spark.read.parquet(str(earlier))) == bag((1, "a"), (2, "b"))
+
+    def test_files_that_are_no_part_of_the_table_stay(self, spark, output_dir):
+        Path(output_dir, "notes.txt").write_text("mine")
+        replace_table(self.rows(spark, (3, "c")), output_dir, "part")
+        assert Path(output_dir, "notes.txt").read_text() == "mine"
+
+    def test_a_failed_write_changes_nothing(self, spark, output_dir):
         with pytest.raises(Exception, match="made-up failure"):
-            stored.replace(failing(stored.read()), load="second")
-        assert stored.read().count() == 3
-        assert stored.loads() == ["first"]
-
-    def test_the_latest_of_many_commits_is_found_and_cannot_be_taken_again(self, spark, tmp_path):
-        files = FileSystem(spark, str(tmp_path))
-        for number in range(1, 20):
-            Commit(number).save(files, str(tmp_path))
-            assert Commit.latest(files, str(tmp_path)).number == number
-        with pytest.raises(FileExistsError):
-            Commit(19).save(files, str(tmp_path))
-
-    def test_an_unwritten_table_is_missing_until_created(self, spark, tmp_path):
-        with pytest.raises(FileNotFoundError):
-            StoredTable(spark, str(tmp_path)).read()
-        assert StoredTable(spark, str(tmp_path)).create_if_missing("x INT").read().dtypes == [("x", "int")]
+            replace_table(failing(spark.read.parquet(output_dir)), output_dir, "part")
+        assert rows_of(spark.read.parquet(output_dir)) == bag((1, "a"), (2, "b"))
+
+    def test_no_rows_leave_an_empty_table(self, spark, output_dir):
+        assert replace_table(self.rows(spark), output_dir, "part").collect() == []
 
 
 class TestScratch:

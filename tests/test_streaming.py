@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 
 from bucketlens.sources.archive import append_to_archive, stream_archive
+from bucketlens.streaming import changes
 from bucketlens.streaming.batches import read_result, replay_log, start_batches
 from bucketlens.streaming.downloads import start_download_throughput, start_error_alerts
 from bucketlens.streaming.fresh_reads import start_fresh_reads
 from bucketlens.streaming.uploads import parsed_uploads, start_deduplication, start_parsing, start_sessions
 from tests.awkward import write_extract
+from tests.costs import measured
 from tests.logs import DAY, HOUR, START, bag, domains_of, download, rows_of, table, upload
 
 
@@ -46,10 +48,10 @@ def site(spark, tmp_path, configure):
 
 
 def test_a_replayed_log_arrives_in_archive_order_in_several_batches(spark, tmp_path):
-    data_dir = write_extract(tmp_path, upload_log=[upload(n * 7 * HOUR, resptime=n) for n in range(6)])
+    data_dir = write_extract(tmp_path, upload_log=[upload(n * 14 * HOUR, resptime=n) for n in range(6)])
     batches = []
 
-    def note(rows, load):
+    def note(batch, rows):
         batches.append(sorted(row.resptime for row in rows.collect()))
 
     start_batches(replay_log(spark, data_dir, "upload_log"), note, f"{tmp_path}/output", None).awaitTermination()
@@ -146,3 +148,43 @@ def test_fresh_reads_match_whichever_side_comes_first(site, order):
     assert site.result("key", "upload_time", "downloads", "first_read") == bag(
         ("a.bin", START + stored, 3, START + stored + 200)
     )
+
+
+@pytest.mark.parametrize("job", ["alerts", "deduplication", "sessions", "fresh reads"])
+def test_a_late_row_costs_no_more_on_a_busy_day(site, job):
+    def start():
+        if job == "fresh reads":
+            return start_fresh_reads(site.stream(), site.stream("uploads"), domains_of(site.spark), site.output_dir)
+        if job == "alerts":
+            return start_error_alerts(site.stream(), site.output_dir, min_errors=0)
+        return (start_sessions if job == "sessions" else start_deduplication)(site.stream("uploads"), site.output_dir)
+
+    def deliver(moments, **folder):
+        site.deliver(*[download(at, uid=at, key=str(at), **folder) for at in moments])
+        site.deliver(*[upload(at, uid=at, key=str(at), **folder) for at in moments], log="uploads")
+
+    deliver(range(2_000))
+    start().awaitTermination()
+    deliver([1_000], filed=2 * DAY)
+    with measured(site.spark) as cost:
+        start().awaitTermination()
+    assert 0 < cost.shuffled < 50 and cost.written < 20
+
+
+def test_a_stream_leaves_the_shared_session_as_it_was(site):
+    site.deliver(download())
+    before = site.spark.conf.getAll
+    stream = stream_archive(site.spark, f"{site.folder}/log", state_partitions=1)
+    assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert site.spark.conf.getAll == before
+
+
+def test_compaction_keeps_the_current_rows_and_their_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_AFTER", range(2, 2))
+    columns = "name STRING, amount INT, withdrawn BOOLEAN"
+    log = changes.ChangeLog(spark, str(tmp_path)).create_if_missing(columns, ["name"])
+    first, second, third = [(name, 1, False) for name in "abc"], [("a", 2, False), ("b", None, True)], [("c", 3, False)]
+    for batch, rows in [(1, first), (2, second), (1, first), (3, third)]:
+        log.add(batch, table(spark, rows, columns))
+    assert rows_of(log.read()) == bag(("a", 2), ("c", 3))
+    assert all("from-00000002" in path for path in log.read().inputFiles())
