@@ -40,7 +40,7 @@ def test_recall_on_realistic_embeddings(spark, data_root):
 def test_odd_rows_and_a_vector_that_fills_several_shards(spark):
     rng = np.random.default_rng(1)
     vectors = {key: rng.standard_normal(20).tolist() for key in range(-20, 130)}
-    vectors |= {key: vectors[0] for key in range(200, 280)} | {300: [1e200] * 20, 301: [1e-200] * 20}
+    vectors |= {key: vectors[0] for key in range(200, 280)} | {300: [2.0**700] * 20, 301: [2.0**-700] * 20}
     unusable = [None, [], [0.0] * 20, [1.0] * 7, *([1.0] * 19 + [bad] for bad in (None, math.nan, math.inf, -math.inf))]
     rows = [*vectors.items(), (1, vectors[1]), (None, vectors[2]), *enumerate(unusable, start=400)]
     usable = usable_vectors(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)))
