@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from bucketlens.functions.numbers import power_of_ten_below
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.plans.enrichment import with_network
-from bucketlens.plans.parsing import read_downloads
+from bucketlens.plans.parsing import parse_downloads, read_downloads
 from bucketlens.plans.requests import client
 from bucketlens.reports.speed.timeline import slow_slots, ten_minute_speeds
+from bucketlens.schemas import FOLDER
 from bucketlens.sources.extract import read_table
 from bucketlens.sources.scratch import materialize
 
@@ -147,3 +148,9 @@ def _is_in_segment() -> Column:
 def query_slowdown_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of traffic that explain each slow period."""
     return slowdown_root_causes(read_downloads(spark, data_dir), read_table(spark, data_dir, "ip_networks"))
+
+
+def query_regional_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a second region, where most slow periods hit only a part of the traffic."""
+    downloads = parse_downloads(read_table(spark, data_dir, "regional_log"), keep=FOLDER.names)
+    return slowdown_root_causes(downloads, read_table(spark, data_dir, "ip_networks"))
