@@ -75,8 +75,8 @@ def judge_captures(
     entry = F.struct("action", *_TIMELINE, "valid_from")
     applying = lookup_join(lookups, in_force, [*_TIMELINE, "time"])
     deciding = applying.groupBy("visit").agg(F.min_by(entry, precedence).alias("entry")).select("visit", "entry.*")
-    judged = lookup_join(rows, materialize(deciding), ["visit"], "left")
-    return unwrap(judged.withColumn("blocked", F.col("action").eqNullSafe("block")), "blocked", *_TIMELINE, "valid_from")
+    judged, blocked = lookup_join(rows, materialize(deciding), ["visit"], "left"), F.col("action").eqNullSafe("block")
+    return unwrap(judged.withColumn("blocked", blocked), "blocked", *_TIMELINE, "valid_from")
 
 
 def _site(url: Column) -> Column:

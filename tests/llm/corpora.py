@@ -45,7 +45,9 @@ def odd_corpus(seed: int = 1) -> list[Document]:
     texts = [prose(rng, rng.randrange(1, 200)) for _ in range(40)]
     texts += [f"{prose(rng, rng.randrange(60))} {passage}\n{prose(rng, rng.randrange(60))}" for _ in range(25)]
     texts += [original, original, original.replace(" ", " \t"), *(edited(rng, original, n) for n in (1, 2, 5, 9, 40))]
-    texts += ["la " * 400, "a" * 3_000, "ab\x00" * 90, "größer als 日本語 😀 " * 30, "x" * 199, "y" * 200, "z" * 201]
+    texts += ["la " * 400, "a" * 3_000, "ab\x00" * 90, "größer als 日本語 😀 " * 30]
+    texts += ["x" * 199, "y" * 200, "z" * 201]
     texts += [None, None, "", " \n\t\v\f\r ", prose(rng, 60_000) + " " + passage, "one", "one", "one two"]
     twice = prose(rng, 80)
-    return [*enumerate(texts), (900, twice), (900, twice), (901, prose(rng, 50)), (901, prose(rng, 50)), (None, original)]
+    odd_ids = [(900, twice), (900, twice), (901, prose(rng, 50)), (901, prose(rng, 50)), (None, original)]
+    return [*enumerate(texts), *odd_ids]

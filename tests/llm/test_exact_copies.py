@@ -13,7 +13,7 @@ from tests.comparison import assert_same_table
 from tests.llm.corpora import frame, odd_corpus, with_clashing_columns, words_of
 
 MONDAY = [(5, "a b"), (4, "ab\t"), (6, "A b"), (7, None), (8, "a\u00a0b"), (9, "x" * 10**6 + "1")]
-TUESDAY = [(1, "ab"), (10, " a\r\n\v\fb"), (11, ""), (None, "A b"), (2, "x" * 10**6 + "2"), (3, "é😀"), (3, "é😀")]
+TUESDAY = [(1, "ab"), (10, " a\r\n\v\fb"), (11, ""), (None, "A b"), (2, "x" * 10**6 + "2"), *[(3, "é😀")] * 2]
 
 
 def brute_force(documents):

@@ -26,7 +26,8 @@ def ids_after_each_stage(spark, rows):
 def test_planted_cases_go_and_clean_documents_stay(spark):
     rng = random.Random(5)
     clean = {number: prose(rng, 200) for number in range(40)} | {None: prose(rng, 30_000)}
-    planted = {50: None, 51: "", 52: "12 34 !", 60: clean[0], 61: clean[1].replace(" ", ""), 70: edited(rng, clean[2], 1)}
+    planted = {50: None, 51: "", 52: "12 34 !"}
+    planted |= {60: clean[0], 61: clean[1].replace(" ", ""), 70: edited(rng, clean[2], 1)}
     rows = [
         (doc_id, text, rng.choice(["en", None]), rng.choice(["web", "web", "books", None]), None)
         for doc_id, text in (clean | planted).items()

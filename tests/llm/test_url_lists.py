@@ -70,7 +70,7 @@ def test_busy_rules_match_a_replay_of_the_lists(spark, as_if_huge):
     rng = random.Random(4)
     hosts, paths = ["a.example", "x.a.example", "y.x.a.example", "b.example"], ["", "/p", "/p/q", "/r"]
     sites = [host + path for host in hosts for path in paths]
-    entries = [(rng.choice("AB"), rng.choice(sites), rng.choice(ACTIONS), 30 * rng.randrange(-40, 40)) for _ in range(400)]
+    entries = [(*map(rng.choice, ["AB", sites, ACTIONS]), 30 * rng.randrange(-40, 40)) for _ in range(400)]
     captures = [(rng.choice(sites), 15 * rng.randrange(-90, 90)) for _ in range(600)]
 
     def verdict(url, second):

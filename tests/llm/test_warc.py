@@ -4,6 +4,7 @@ import io
 import struct
 from collections import Counter
 from hashlib import sha256
+from operator import attrgetter
 
 import duckdb
 import pyarrow as pa
@@ -78,9 +79,9 @@ def test_bundles_follow_the_seekable_format(spark, archive):
         sizes = [size for size, _, _ in struct.iter_unpack("<III", data[-9 - 12 * count : -9])]
         frames = [zstandard.decompress(source.read(size)) for size in sizes]
         assert struct.unpack("<II", source.read(8)) == (0x184D2A5E, 12 * count + 9)
-        own = sorted((entry.frame, entry.offset, entry.length, entry.record_id) for entry in entries if entry.bundle == name)
-        records = [frames[frame][offset : offset + length] for frame, offset, length, _ in own]
-        assert all(f"WARC-Record-ID: <{entry[3]}>".encode() in record for entry, record in zip(own, records))
+        own = sorted((entry for entry in entries if entry.bundle == name), key=attrgetter("frame", "offset"))
+        records = [frames[entry.frame][entry.offset :][: entry.length] for entry in own]
+        assert all(f"WARC-Record-ID: <{entry.record_id}>".encode() in record for entry, record in zip(own, records))
         assert zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read() == b"".join(records)
 
 
