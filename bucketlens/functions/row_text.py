@@ -36,7 +36,7 @@ def is_printed_row(line: Column, schema: StructType) -> Column:
 
 
 def split_row(line: Column, schema: StructType) -> Column:
-    """The printed values of a well-formed line as an array, found with a single match for all fields."""
+    """The printed values of a line as an array, found with a single match; a malformed line stays in one piece."""
     # A line holds no line feed, so that character can stand between the values.
     values = "\n".join(f"${number}" for number in range(1, len(schema) + 1))
     return F.split(F.regexp_replace(line, _line_pattern(schema), values), "\n")

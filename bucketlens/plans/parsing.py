@@ -93,7 +93,7 @@ def is_restorable() -> Column:
 def restore_downloads(dump_lines: DataFrame) -> DataFrame:
     """The 16 download columns of every well-formed line of a text dump."""
     values = split_row(F.col("value"), DOWNLOAD).alias("values")
-    printed = select_once(dump_lines.where(is_restorable()), values)
+    printed = select_once(dump_lines, values).where(F.size("values") == len(DOWNLOAD))
     return printed.select(restore_columns(F.col("values"), DOWNLOAD))
 
 

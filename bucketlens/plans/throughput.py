@@ -120,7 +120,8 @@ def query_filter_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_filter_min_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed downloads that pass the size test."""
-    return parse_downloads(read_table(spark, data_dir, "download_log")).where(STANDARD_FILTER.is_large())
+    downloads = select_once(parse_downloads(read_table(spark, data_dir, "download_log")), "*")
+    return downloads.where(STANDARD_FILTER.is_large())
 
 
 def query_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
