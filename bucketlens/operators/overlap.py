@@ -66,7 +66,7 @@ def prefix_candidates(sets: DataFrame, needed_as_smaller: Column, needed_as_larg
 
     def offers(side: str, needed: Column) -> DataFrame:
         prefix = F.slice("members", 1, F.greatest(F.size("members") - needed + 1, F.lit(0)).cast("int"))
-        return sets.select(F.struct("size", "set", needed.alias("needed")).alias(side), F.explode(prefix).alias("member"))
+        return sets.select(F.struct("size", "set", needed.alias("needed")), F.explode(prefix)).toDF(side, "member")
 
     smaller, larger = F.col("smaller"), F.col("larger")
     return (

@@ -119,7 +119,8 @@ def whole_range(spark: SparkSession, *roots: str) -> HourRange:
 def _read_days(spark: SparkSession, base: str, days: list[str], schema: StructType) -> DataFrame:
     if not days:
         return empty_table(spark, schema)
-    return spark.read.load([f"{base}/date={day}" for day in days], "parquet", schema, basePath=base).select(schema.names)
+    folders = [f"{base}/date={day}" for day in days]
+    return spark.read.load(folders, "parquet", schema, basePath=base).select(schema.names)
 
 
 def _read_all_columns(spark: SparkSession, base: str, folders: list[str]) -> DataFrame:

@@ -78,9 +78,11 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> str:
     downloads += [download(2 * DAY - 30 + 3 * step, client="10.0.9.9") for step in range(25)]
     downloads += [download(DAY, filed=moments[0], resptime=21 * HOUR * 1_000)]
     uploads = [_upload(draw, at) for at in moments for _ in range(draw.choice([0, 1, 4]))]
+    polls = [download(2 * DAY + 300 * step + step % 3 * 8, client="10.0.9.8") for step in range(-9, 9) if step != 4]
+    polls += [download(2 * DAY + 600 * step + step % 2, client="10.0.9.7") for step in range(-9, 9)]
     return write_extract(
         folder,
-        download_log=_damaged(draw, downloads),
+        download_log=_damaged(draw, downloads) + polls,
         upload_log=_damaged(draw, uploads),
         download_dump=_dump(draw),
         bucket_domains=DOMAINS,
@@ -141,6 +143,7 @@ def _upload(draw: random.Random, at: int) -> dict:
         address=address or draw.choice([None, "10.0.0.2", " 10.0.0.2"]),
         bucket=draw.choice(["media"] * 4 + ["other", None]),
         key=draw.choice(["a.bin"] * 4 + KEYS),
+        fsize=SIZES[(at + link) % len(SIZES)],
         request={"User-Agent": draw.choice(AGENTS), **draw.choice([{}] * 6 + [{"Token": "t"}, {"Token": {"uid": 9}}])},
         path=draw.choice(["/"] * 6 + ["/?x=1", f"/complete/{upload_id}", *parts]),
         respcode=draw.choice([200, 200, 200, 200, 204, 400, 401, 503, 630]),

@@ -47,6 +47,7 @@ def upload(
     uid: object = "1",
     bucket: str | None = "media",
     key: str | None = "a.bin",
+    fsize: object = None,
     address: str | None = "10.0.0.1",
     request: dict | None = None,
     response: dict | None = None,
@@ -54,7 +55,7 @@ def upload(
 ) -> dict:
     """A raw form upload at second ``at``, with the same token in both headers."""
     sent = {"Host": "up.example", "Token": _token(uid), "User-Agent": "Sender/1.0", "X-Real-Ip": address}
-    answered = {"Token": _token(uid), "rs-info": _present({"bucket": bucket, "key": key})}
+    answered = {"Token": _token(uid), "rs-info": _present({"bucket": bucket, "key": key, "fsize": fsize})}
     return _raw(at, filed, "POST", "/", sent | (request or {}), answered | (response or {})) | columns
 
 

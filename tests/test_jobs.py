@@ -127,7 +127,7 @@ class TestSavingAndReplaying:
         for _ in range(2):
             assert export_row_text(downloads_of(spark, DOWNLOADS), output_dir).count() == len(DOWNLOADS)
         assert visible(output_dir) == ["date=2024-02-26", "date=2024-02-27"]
-        assert spark.read.text(output_dir).count() == spark.read.text(f"{output_dir}/*/part-*").count() == len(DOWNLOADS)
+        assert {spark.read.text(output_dir + glob).count() for glob in ("", "/*/part-*")} == {len(DOWNLOADS)}
         assert rows_of(replay_throughput(spark, output_dir)) == TOTALS
         assert spark.table("parsedtslog").count() == len(DOWNLOADS)
         assert restore_dump(spark, output_dir, "date=2024-02-27/*").downloads.count() == 2
@@ -224,8 +224,8 @@ class TestBilling:
         assert rows_of(usage, "served_requests", "direct_bytes", "cdn_bytes") == bag((3, None, 0), (1, 5, 0))
 
     def test_storage_follows_overwrites_through_quiet_days(self, spark):
-        def stored(at, size, key="a", bucket="media", **columns):
-            return upload(at, response={"rs-info": {"bucket": bucket, "key": key, "fsize": size}}, **columns)
+        def stored(at, size, **details):
+            return upload(at, fsize=size, **details)
 
         rows = [stored(-5, 900, filed=0), stored(0, 8), stored(0, 4), stored(DAY // 2, 100), stored(DAY * 3 // 4, 20)]
         rows += [stored(9, "junk"), stored(9, -1), stored(2 * DAY, 0), stored(3 * DAY, 7, filed=0)]

@@ -50,7 +50,7 @@ class TestSpeed:
         assert rows_of(result) == bag(("2024-02-26T00", 20, 1.0, 10.0, 19.0), ("2024-02-26T01", 21, 2.0, 11.0, 20.0))
 
     def test_a_size_or_speed_on_a_boundary_goes_up(self, spark):
-        rows = [download(fsize=999_999, resptime=1_000), download(fsize=10**6, resptime=1_000), download(resptime=2_001)]
+        rows = [download(fsize=size, resptime=1_000) for size in (999_999, 10**6)] + [download(resptime=2_001)]
         assert rows_of(distribution.speed_size_histogram(downloads_of(spark, [*rows, download(resptime=-1)]))) == bag(
             (10**5, 500, 1, 0.5), (10**5, 0, 1, 0.5), (10**6, 1_000, 1, 1.0)
         )
@@ -90,7 +90,9 @@ class TestTraffic:
         rows = [download(key="often", fsize=size) for size in (5, 9)] + [download(key="empty", fsize=0)]
         rows += [download(key="absurd", fsize=LARGEST), download(key="small", fsize=1)]
         assert rows_of(objects.object_traffic_concentration(downloads_of(spark, rows))) == bag(
-            ("1", "often", 2, 9, 1, 9, 0.5), ("1", "small", 1, 1, 2, 10, 0.75), ("1", "absurd", 1, LARGEST, 3, None, 1.0)
+            ("1", "often", 2, 9, 1, 9, 0.5),
+            ("1", "small", 1, 1, 2, 10, 0.75),
+            ("1", "absurd", 1, LARGEST, 3, None, 1.0),
         )
 
     def test_repeat_fetches_are_null_only_where_bytes_overflow(self, spark):
@@ -143,10 +145,10 @@ class TestClients:
         total = 10**18 - 1
         rows = [download(respcode=206, response={"Content-Range": f"bytes 0-{total - 1}/{total}"})] * 10
         result = activity.range_coverage(table(spark, rows))
-        assert rows_of(result, "requests", "requested_bytes", "covered_bytes", "complete") == bag((10, None, total, True))
+        assert rows_of(result) == bag(("10.0.0.1", "1", "a.bin", total, 10, None, total, True))
 
     def test_user_agents(self, spark):
-        agents = [(" viewer/1.0 (x)", 400, "2"), ("Viewer/1.0", 399, None), ("Viewer/1.0", None, "1"), (None, None, "1")]
+        agents = [(" viewer/1.0 (x)", 400, "2"), ("Viewer/1.0", 399, None), ("Viewer/1.0", None, 1), (None, None, 1)]
         rows = [download(request={"User-Agent": agent}, respcode=code, uid=uid) for agent, code, uid in agents]
         assert rows_of(software.user_agent_breakdown(downloads_of(spark, rows), uploads_of(spark, [upload()]))) == bag(
             ("download", "viewer", "1.0", 3, 2, 0.5),
@@ -192,8 +194,8 @@ class TestUploads:
 class TestQuality:
     def test_census_counts_only_whole_objects(self, spark):
         headers = ['{"a":null,"a":{"inner":1}}', '{"a":1},{"b":2}] junk', None, '{"\\u0061":1}']
-        log = table(spark, [download(day * DAY // 3, reqheader=text, respheader="{}") for day, text in enumerate(headers)])
-        assert rows_of(contents.header_key_census(log, table(spark, []))) == bag(
+        rows = [download(8 * HOUR * number, reqheader=text, respheader="{}") for number, text in enumerate(headers)]
+        assert rows_of(contents.header_key_census(table(spark, rows), table(spark, []))) == bag(
             ("download", "request", "a", 2, 0.5, MONDAY, TUESDAY),
             ("download", "request", "(unreadable)", 2, 0.5, MONDAY, MONDAY),
         )
