@@ -24,8 +24,9 @@ TOKEN_ID = np.dtype("<u4")
 # A cached word fills one 64-byte line: its bytes and the space after it, the number of its ids, and those.
 _KEY_BYTES, _MOST_IDS = 24, 9
 _ENTRY = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", TOKEN_ID), ("ids", TOKEN_ID, _MOST_IDS)])
-_CACHE_BITS = 21
-_TEXTS_PER_CALL = 512
+_CACHE_BITS = 20
+_WORDS_PER_TEXT = 128
+_SEPARATOR = b"`"
 
 
 def tokenizer_path(name: str) -> str:
@@ -105,7 +106,7 @@ class Encoder:
         missed = np.flatnonzero(((differs[:, 0] | differs[:, 1] | differs[:, 2]) != 0) | ~whole)
 
         unknown = pa.array(words.cut(missed, missed + 1), pa.large_binary()).dictionary_encode()
-        new_ids, new_counts = self._tokenize(unknown.dictionary.to_pylist())
+        new_ids, new_counts = self._tokenize_words(unknown.dictionary.to_pylist())
         pool = np.concatenate([entries.view(TOKEN_ID), new_ids, np.zeros(_MOST_IDS, TOKEN_ID)])
         stride = _ENTRY.itemsize // TOKEN_ID.itemsize
         starts, counts = np.arange(len(slots)) * stride + stride - _MOST_IDS, entries["count"].astype(np.int64)
@@ -120,17 +121,30 @@ class Encoder:
         return pool.take(ranges(starts, counts)), np.diff(offsets_of(counts)[offsets_of(words.lengths)])
 
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for begin in range(0, len(texts), _TEXTS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[begin : begin + _TEXTS_PER_CALL]]
-            ids += [each.ids for each in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        decoded = [text.decode(errors="replace") for text in texts]
+        ids = [each.ids for each in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), np.int64, len(ids))
 
+    def _tokenize_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words as one text cost less than as many texts. A rare word between them shows where each ends.
+
+        Where its id also turns up inside a word, the words of that text are tokenized one by one after all.
+        """
+        parts, (mark, _) = [self._tokenize([])], self._tokenize([_SEPARATOR])
+        for begin in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[begin : begin + _WORDS_PER_TEXT]
+            ids, _ = self._tokenize([(b" %b " % _SEPARATOR).join([*some, b""])])
+            if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark)) == len(some):
+                parts.append((ids[ids != mark], np.diff(ends, prepend=-1) - 1))
+            else:
+                parts.append(self._tokenize(some))
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def _ignores_white_space(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         if self._tokenizer.pre_tokenizer is None or any(set(token) & set(WHITE_SPACE) for token in added):
             return False
-        words = ["It", "'", "s", "1", "2,", ".", "new", "́é", "語"]
+        words = ["It", "'", "s", "1", "2,", ".", "new", "\u0301é", "語"]
         apart, _ = self._tokenize([word.encode() for word in words])
         spaced = [blank.join(["", *words, "", ""]).encode() for blank in WHITE_SPACE]
         return all(np.array_equal(self._tokenize([text])[0], apart) for text in spaced)
