@@ -10,20 +10,19 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketlens.functions.numbers import quotient
 from bucketlens.llm.bin_plan import Pattern, best_fit_decreasing, fix_dominant_sets
 from bucketlens.llm.rows import unwrap, wrap
-from bucketlens.operators.running import running_totals
+from bucketlens.session import shuffle_partitions
 from bucketlens.sources.scratch import materialize
 
 # Pieces ``first_rank`` to ``last_rank`` of a length go, ``times`` to a sequence, into consecutive sequences.
 _SLOTS = pa.schema(
     dict.fromkeys(["slot_length", "first_rank", "last_rank", "times", "first_sequence", "first_offset"], pa.int64())
 )
-_BLOCK_BITS = 16
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2_048, *, length_column: str = "length") -> DataFrame:
@@ -39,10 +38,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2_048, *, length_column: str
     fixed, remainder = fix_dominant_sets(histogram, capacity)
     slots = pieces.sparkSession.createDataFrame(_slots(fixed + best_fit_decreasing(remainder, capacity)))
 
-    ranked = running_totals(stored, ["size"], F.shiftright("place", _BLOCK_BITS), ["place"], rank=F.lit(1))
     in_slot = (size == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     earlier = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(F.broadcast(slots), in_slot, "left").withColumns(
+    placed = _ranked(stored).join(F.broadcast(slots), in_slot, "left").withColumns(
         {
             "sequence_id": F.col("first_sequence") + quotient(earlier, F.col("times")),
             "offset": F.col("first_offset") + earlier % F.col("times") * size,
@@ -58,6 +56,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
 
 
+def _ranked(stored: DataFrame) -> DataFrame:
+    """Add each piece's ``rank`` from 1 among those of its size.
+
+    Some sizes are always common, a full sequence above all. So every size is dealt into lanes that are numbered
+    side by side, each after as many pieces as the lanes before it hold.
+    """
+    lane = ["size", "lane"]
+    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("place"), F.lit(shuffle_partitions(stored.sparkSession))))
+    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
+    starts = dealt.groupBy(lane).count().select(*lane, before.alias("before"))
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("place"))
+    # A shuffled join leaves the rows partitioned as the window needs them, so both share one shuffle.
+    return dealt.join(starts.hint("shuffle_hash"), lane).withColumn("rank", F.col("before") + in_lane)
+
+
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """A row per length in a pattern. Each length adds a few patterns at most, so the capacity bounds the rows."""
     rows, taken, sequence = [], Counter(), 0

@@ -83,7 +83,7 @@ def test_stacks_fill_like_best_fit_item_by_item(items):
     assert sorted(sum(planned, [])) == sorted(items)
 
 
-FRAGMENTS = [" ", "\n", "\u00a0", "\u0085", "\x00" * 12, "'s", "<|endoftext|>", "a" * 11, *"İΣJ7\u030c"]
+FRAGMENTS = [" ", "\n", "\u00a0", "\u0085", "\x00" * 12, "'s", "<|endoftext|>", "a" * 11, *"İΣJ7`\u030c"]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
