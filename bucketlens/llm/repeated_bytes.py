@@ -53,7 +53,7 @@ class _SuffixIntervals(RepeatFinder):
     window: int
     units = Bytes
 
-    def survey(self, texts: Bytes) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, texts: Bytes) -> tuple[np.ndarray, np.ndarray]:
         minimizers = self._all_excerpts(texts).anchors
         return minimizers, minimizers
 

@@ -57,7 +57,7 @@ class _BlockAnchors(RepeatFinder):
         """The longest block of which every window holds a whole one, wherever it starts."""
         return (self.window + 1) // 2
 
-    def survey(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
         hashes = rolling_hashes(texts.hashes(), self.block)
         counts = texts.lengths // self.block
         blocks = np.repeat(texts.firsts, counts) + self.block * ranges(0, counts)

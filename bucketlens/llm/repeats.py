@@ -2,7 +2,7 @@
 
 The corpus is shuffled once, into shards of a few megabytes, and that shuffle is read three times:
 
-1. **Survey.** Shards send 32-bit fingerprints of short *anchors* to buckets, which answer with the anchors
+1. **Probe.** Shards send 32-bit fingerprints of short *anchors* to buckets, which answer with the anchors
    that occur more than once. Equal windows pick equal anchors, so all other windows are unique.
 2. **Compare.** Shards cut out the *excerpts* around those anchors. Identical excerpts collapse into one, and
    the different excerpts of an anchor meet in a task, where a ``RepeatFinder`` finds the windows they share.
@@ -75,7 +75,7 @@ class RepeatFinder(ABC):
     units: type[Units]
 
     @abstractmethod
-    def survey(self, texts: Units) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, texts: Units) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all occurrences that probe the index, and of those among them that also enter it."""
 
     @abstractmethod
@@ -105,8 +105,10 @@ def remove_repeats(
     shards = texts.withColumn("shard", shard).repartition("shard").groupBy("shard")
     tallies, excerpts = from_arrow_schema(_TALLIES), from_arrow_schema(_EXCERPTS)
 
-    probes = shards.applyInArrow(lambda key, rows: steps.survey(key[0], rows), tallies)
-    hits = probes.groupBy("bucket").applyInArrow(_answer_probes, tallies).groupBy("shard")
+    probes = shards.applyInArrow(lambda key, rows: steps.probe(key[0], rows), tallies)
+    # Buckets are few and of equal size, so they are dealt out in turn; by hash, some tasks would get several.
+    buckets = probes.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
+    hits = buckets.applyInArrow(_answer_probes, tallies).groupBy("shard")
     cut = shards.cogroup(hits).applyInArrow(lambda key, rows, found: steps.cut(key[0], rows, found), excerpts)
     compared = _collapse_identical(cut).mapInArrow(steps.compare, excerpts)
     spans = _collapse_identical(compared).where("repeated").select("shard", "start", "stop")
@@ -150,9 +152,9 @@ class _Steps:
     buckets: int
     common_anchor: int
 
-    def survey(self, number: pa.Scalar, shard: pa.Table) -> pa.Table:
+    def probe(self, number: pa.Scalar, shard: pa.Table) -> pa.Table:
         """Per bucket, the distinct fingerprints with a tally: twice the count, plus one if indexed."""
-        probing, indexed = self.finder.survey(self.finder.units(_ordered(shard)["text"]))
+        probing, indexed = self.finder.probes(self.finder.units(_ordered(shard)["text"]))
         keys, counts = np.unique(self._keys(probing), return_counts=True)
         tallies = counts.astype(np.uint32) << 1
         tallies[np.searchsorted(keys, np.sort(self._keys(indexed)))] |= 1
@@ -169,15 +171,13 @@ class _Steps:
         excerpts, batches = self.finder.excerpts(texts, occurrences), []
         for begin in range(0, len(excerpts.starts), _EXCERPTS_AT_ONCE):
             starts, stops, anchors, anchor_starts = (field[begin : begin + _EXCERPTS_AT_ONCE] for field in excerpts)
-            coded = pa.array(texts.cut(starts, stops), pa.binary()).dictionary_encode()
-            _, first, copies = np.unique(coded.indices, return_index=True, return_counts=True)
+            distinct, first, twice = _distinct(texts.cut(starts, stops))
             common = occurrences(anchors[first]) > self.common_anchor
             anchor = pa.array(anchors[first].view(np.int64), mask=common)
             leads = anchor_starts[first] - starts[first]
-            columns = [starts[first], stops[first], copies > 1, coded.dictionary, anchor, leads]
+            columns = [starts[first], stops[first], twice[first], distinct, anchor, leads]
             batches.append(pa.record_batch([pa.repeat(number, len(first)), *columns], schema=_EXCERPTS))
 
-            twice = copies[coded.indices] > 1
             starts, stops = merge_spans(starts[twice], stops[twice], texts.text_of(starts[twice]))
             batches.append(_settled(pa.repeat(number, len(starts)), starts, stops))
         return pa.Table.from_batches(batches, _EXCERPTS)
@@ -260,13 +260,23 @@ class _Steps:
             yield _settled(block["shard"].take(row), starts + shift, stops + shift)
 
     def _single_windows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """A row per window. Many excerpts of a common anchor share windows, and only one of each keeps its text."""
         excerpts, window = self.finder.units(rows["text"]), self.finder.window
         starts = excerpts.window_starts(window)
         row = excerpts.text_of(starts)
         in_shard = starts + rows["start"].to_numpy()[row] - excerpts.firsts[row]
-        spans = [rows["shard"].take(row), in_shard, in_shard + window, rows["repeated"].take(row)]
-        texts = pa.array(excerpts.cut(starts, starts + window), pa.binary())
-        return pa.record_batch([*spans, texts, pa.nulls(len(row)), pa.nulls(len(row))], schema=_EXCERPTS)
+        distinct, first, twice = _distinct(excerpts.cut(starts, starts + window))
+        settled = _settled(rows["shard"].take(row[twice]), in_shard[twice], in_shard[twice] + window)
+        spans = [rows["shard"].take(row[first]), in_shard[first], in_shard[first] + window, twice[first]]
+        blank = pa.nulls(len(first))
+        return pa.concat_batches([settled, pa.record_batch([*spans, distinct, blank, blank], schema=_EXCERPTS)])
+
+
+def _distinct(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts, the place of each one's first occurrence, and which of all texts have a twin."""
+    coded = pa.array(texts, pa.binary()).dictionary_encode()
+    _, first, copies = np.unique(coded.indices, return_index=True, return_counts=True)
+    return coded.dictionary, first, copies[coded.indices] > 1
 
 
 def _ordered(shard: pa.Table) -> pa.Table:
