@@ -81,7 +81,11 @@ class CharacterNgrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per language and a column per feature."""
+    """``log_probabilities`` has a column per feature, a row per language, and a last row for any other language.
+
+    That one has seen no text, so it finds all features equally likely. It is never predicted, but takes the
+    posterior away from the others where a text resembles none of them.
+    """
 
     ngrams: CharacterNgrams
     languages: tuple[str, ...]
@@ -98,8 +102,9 @@ class LanguageModel:
                 seen[rows] = True
                 for total, weights in zip(evidence, self.log_probabilities):
                     total[rows] += np.add.reduceat(weights.take(columns), offsets, dtype=np.float64)
-            labels[seen] = np.array(self.languages, object)[evidence.argmax(axis=0)[seen]]
-            scores[seen] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)[seen]
+            labels[seen] = np.array(self.languages, object)[evidence[:-1].argmax(axis=0)[seen]]
+            odds = np.exp(evidence - evidence.max(axis=0))
+            scores[seen] = (odds[:-1].max(axis=0) / odds.sum(axis=0))[seen]
         return labels, scores
 
 
@@ -120,7 +125,7 @@ def train_language_model(
     labelled = docs.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(_LETTER)).select(
         F.col(label_column).cast("string").alias("label"), utf8(text_column).alias("text")
     )
-    most = MAX_MODEL_BYTES // (4 * ngrams.unused)
+    most = MAX_MODEL_BYTES // (4 * ngrams.unused) - 1
     documents = dict(labelled.groupBy("label").count().orderBy("label").take(most + 1))
     if len(documents) > most:
         raise ValueError(f"{label_column} has more than {most} values; use fewer feature bits")
@@ -142,10 +147,10 @@ def train_language_model(
 
     partial = labelled.mapInArrow(count_ngrams, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.full((len(languages), ngrams.unused), smoothing, np.float32)
+    counts = np.full((len(languages) + 1, ngrams.unused), smoothing, np.float32)
     counts.ravel()[totals["cell"].to_numpy()] += totals["count"].to_numpy()
     log_probabilities = np.pad(np.log(counts / counts.sum(axis=1, keepdims=True)), [(0, 0), (0, 1)])
-    return LanguageModel(ngrams, languages, np.log(list(documents.values())), log_probabilities)
+    return LanguageModel(ngrams, languages, np.log([*documents.values(), 1]), log_probabilities)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:

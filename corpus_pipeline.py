@@ -19,7 +19,7 @@ from bucketlens.sources.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts without letters or of uncertain language.
+    """Learn the languages of the labelled documents, and drop texts that are not clearly in one of them.
 
     Documents without a label are judged like all others. If none has one, only texts without letters go.
     """

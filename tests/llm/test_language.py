@@ -44,6 +44,7 @@ def test_posteriors_match_a_plain_naive_bayes(model, text):
         total = counts.total() + 0.1 * 2**18
         evidence[name] = math.log(len(own)) + sum(math.log((counts[ngram] + 0.1) / total) for ngram in ngrams_of(text))
     best = max(evidence, key=evidence.get)
+    evidence["any other"] = len(ngrams_of(text)) * math.log(2**-18)
     labels, scores = model.predict([b"other text", text.encode(), b"", b"more"])
     assert labels[1] == best
     assert scores[1] == pytest.approx(1 / sum(math.exp(value - evidence[best]) for value in evidence.values()), 1e-4)
@@ -64,7 +65,7 @@ def test_odd_rows(spark, model):
 def test_a_tie_goes_to_the_first_name_and_is_not_confident(spark):
     model = train_language_model(spark.createDataFrame([("same", "b"), ("same", "a")], "text string, lang string"))
     docs = frame(spark, [(1, "same")])
-    assert identify_language(docs, model).select("lang_pred", "score").collect() == [("a", 0.5)]
+    assert identify_language(docs, model).select("lang_pred", "score").collect() == [("a", pytest.approx(0.5))]
     assert keep_identified(docs, model).count() == 0
 
 
@@ -75,7 +76,7 @@ def test_empty_tables(spark, model):
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 2 * 4 * CharacterNgrams().unused)
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 3 * 4 * CharacterNgrams().unused)
     with pytest.raises(ValueError, match="more than 2 values"):
         train_language_model(spark.createDataFrame(LABELLED, "text string, lang string"))
 
@@ -84,3 +85,11 @@ def test_held_out_accuracy(spark, data_dir):
     rows = query_languages(spark, data_dir).join(read_documents(spark, data_dir), "doc_id").where("held_out").collect()
     assert 150 < len(rows) < 250
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.95
+
+
+def test_texts_in_no_learned_language_are_rejected_and_all_others_kept(spark, data_dir):
+    docs = read_documents(spark, data_dir)
+    # Made up for the test: another script, and random keys.
+    foreign = frame(spark, [(-1, "собака и кошка гуляют во дворе"), (-2, "zqxjkv wpfgqz xkcdqj vvzjqx kqzxwj")])
+    kept = keep_identified(docs.select("doc_id", "text").union(foreign), train_language_model(docs))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(docs.count()))
