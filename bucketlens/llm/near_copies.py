@@ -1,13 +1,15 @@
 """A self-join of texts on the Jaccard similarity of their word shingles, with Bayesian candidate pruning.
 
 1. Texts with the same shingles collapse into one *node*, so exact copies cost a partial aggregation.
-2. Nodes that share a MinHash bucket are candidates. Their signatures are compared step by step, and a pair is
-   dropped once it is too unlikely to be similar. The pairs that survive connect nodes into *neighbourhoods*.
-3. Only the texts of neighbourhoods are shuffled. Their pairs that survive pruning are verified exactly.
-
-Pairs exist only inside tasks, which return link counts and a spanning forest. A large bucket or neighbourhood
-is cut into blocks, and each pair of blocks is a *tile* of its own. So no task and no table grows with the square
-of a group, although counting the links among texts that are all different and all similar is quadratic work.
+2. In a crowd of near copies, the nodes close to its centre form a *core*, whose pairs are known to be similar.
+3. Other nodes that share a MinHash bucket are candidates. Their signatures are compared step by step, and a pair
+   is dropped once it is too unlikely to be similar. The pairs that survive connect nodes into *neighbourhoods*.
+4. Only the texts of neighbourhoods are shuffled. Their pairs that survive pruning are verified exactly. A long
+   chain of texts makes a large neighbourhood with few candidates, which is verified bucket by bucket instead.
+
+Pairs exist only inside tasks, which get ``tiles`` of a bounded size and return link counts and a spanning forest.
+Copies, cores and chains cost linear work. What is left quadratic is a crowd's texts that are too far from its centre
+for the core: each of them is compared with the whole crowd.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketlens.llm.arrays import connect, offsets_of, ranges, run_bounds, slices_by_weight
+from bucketlens.llm.arrays import connect, offsets_of, slices_by_weight
+from bucketlens.llm.cores import find_cores
 from bucketlens.llm.minhash import SIGNATURE_VALUES, Similarity, jaccard
 from bucketlens.llm.rows import nulls_last, split_by_keys, unwrap, wrap
 from bucketlens.llm.tasks import WORKING_BYTES, by_size, utf8, whole_groups
+from bucketlens.llm.tiles import TILE, deal_tiles, plan_blocks, tile_bounds, tile_pairs, with_plan
 from bucketlens.operators.components import label_components
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.sources.scratch import materialize
@@ -36,8 +40,9 @@ BLOCK_TEXTS = 512
 
 _SIGNATURES_PER_TEXT = 4
 _SHINGLES_PER_TEXT = 1_000
-_PAIRS_AT_ONCE = 1 << 15
-_TILE = ["group", "low_block", "high_block"]
+
+# Up to so many blocks, shuffling a text once for each is about as cheap as once for each bucket that it shares.
+_FEW_BLOCKS = 8
 
 
 def similarity_classes(
@@ -102,13 +107,19 @@ def _classify(
     distinct = sketches.groupBy("digest").agg(F.count("*").alias("copies"), _least_key("key"), *shared)
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    neighbourhoods = _neighbourhoods(nodes, similarity, block_texts)
-    members = materialize(nodes.drop("buckets").join(neighbourhoods, "node"))
+    def with_texts(some: DataFrame) -> DataFrame:
+        needed, _ = split_by_keys(texts, some, "key")
+        return some.join(needed.dropDuplicates(["key"]), "key")
+
+    cores = find_cores(nodes.select("node", "key", "copies", "buckets"), with_texts, similarity, block_texts)
+    cored = lookup_join(nodes, cores.drop("links"), ["node"], "left")
     weight = F.greatest(F.col("shingles") / _SHINGLES_PER_TEXT, F.lit(1))
-    needed, _ = split_by_keys(texts, members, "key")
-    with_texts = _with_block_count(members, weight, block_texts).join(needed.dropDuplicates(["key"]), "key")
-    tiles = _tiles(with_texts, "copies", "signature", "text")
-    links = materialize(tiles.mapInArrow(partial(_verify, similarity), "node long, peer long, links long"))
+    neighbourhoods = _neighbourhoods(cored, cores, similarity, block_texts)
+    members = materialize(cored.drop("digest").withColumn("weight", weight).join(neighbourhoods, "node"))
+    planned = materialize(_verification_groups(members, block_texts))
+    tiles = deal_tiles(with_texts(planned), "copies", "signature", "buckets", "band", "text")
+    verified = materialize(tiles.mapInArrow(partial(_verify, similarity), "node long, peer long, links long"))
+    links = verified.unionByName(cores.withColumnRenamed("core", "peer"))
 
     linked = label_components(links.groupBy("node").agg(F.sum("links").alias("links")), links.select("node", "peer"))
     sociable = materialize(
@@ -123,32 +134,36 @@ def _classify(
     return sketches, materialize(figures.select("digest", "keeper", "class_size", n_links))
 
 
-def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """The ``group`` of each ``node`` that has a plausible partner."""
-    buckets = nodes.select("node", F.explode("buckets").alias("group"))
-    candidates = _with_block_count(buckets, F.lit(1), block_texts * _SIGNATURES_PER_TEXT)
-    tiles = _tiles(candidates.join(nodes.select("node", "signature"), "node"), "signature")
-    edges = materialize(tiles.mapInArrow(partial(_propose, similarity), "node long, peer long").distinct())
+def _neighbourhoods(nodes: DataFrame, cores: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """The ``neighbourhood`` of each ``node`` that has a plausible partner."""
+    buckets = nodes.select("node", "core", F.lit(1).alias("weight"), F.explode("buckets").alias("group"))
+    candidates = with_plan(buckets, plan_blocks(buckets, block_texts * _SIGNATURES_PER_TEXT))
+    tiles = deal_tiles(candidates.join(nodes.select("node", "signature"), "node"), "signature")
+    proposed = tiles.mapInArrow(partial(_propose, similarity), "node long, peer long")
+    edges = materialize(proposed.distinct()).union(cores.select("node", "core"))
     ends = edges.select(F.explode(F.array("node", "peer")).alias("node")).distinct()
-    return label_components(ends, edges).withColumnRenamed("component", "group")
-
+    return label_components(ends, edges).withColumnRenamed("component", "neighbourhood")
 
-def _with_block_count(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
-    """The members of every ``group`` that has several, with the number of ``blocks`` that it needs."""
-    blocks = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*")).alias("blocks")
-    sizes = members.groupBy("group").agg(blocks, F.count("*").alias("members"))
-    groups = materialize(sizes.where(F.col("members") > 1).drop("members"))
-    likely, _ = split_by_keys(members, groups, "group")
-    return lookup_join(likely, groups, ["group"])
 
+def _verification_groups(members: DataFrame, block_texts: int) -> DataFrame:
+    """The members ``with_plan``, grouped by neighbourhood or, where that costs less, by bucket in each ``band``."""
+    whole = members.withColumns({"group": F.col("neighbourhood"), "band": F.lit(0)})
+    whole_plans = plan_blocks(whole, block_texts, "neighbourhood")
+    large = whole_plans.where(F.col("blocks") > _FEW_BLOCKS).select("neighbourhood", F.col("cost").alias("whole_cost"))
+    if large.isEmpty():
+        return with_plan(whole, whole_plans)
 
-def _tiles(members: DataFrame, *columns: str) -> DataFrame:
-    """Each member once for every tile of its block, sorted so that a tile's rows are adjacent."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    order = [*_TILE, "block", "node"]
-    return tiled.select(*order, *columns).repartition(*_TILE).sortWithinPartitions(*order)
+    banded = (
+        lookup_join(members, large, ["neighbourhood"], "semi")
+        .select("*", F.posexplode("buckets").alias("band", "group"))
+        .withColumn("group", F.xxhash64("neighbourhood", "group"))
+    )
+    banded_plans = plan_blocks(banded, block_texts, "neighbourhood")
+    costs = banded_plans.groupBy("neighbourhood").agg(F.sum("cost").alias("cost")).join(large, "neighbourhood")
+    chains = materialize(costs.where(F.col("cost") < F.col("whole_cost")).select("neighbourhood"))
+    plans = whole_plans.join(chains, "neighbourhood", "anti")
+    plans = plans.unionByName(lookup_join(banded_plans, chains, ["neighbourhood"], "semi"))
+    return with_plan(whole.unionByName(banded), materialize(plans))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +183,9 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _propose(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the plausible pairs. Pairs that are connected already need no look."""
-    for tiles in whole_groups(batches, _TILE):
+    for tiles in whole_groups(batches, TILE):
         signatures, roots = _signatures(tiles), np.arange(tiles.num_rows)
-        for left, right in _pairs(tiles):
+        for left, right in tile_pairs(tiles):
             apart = roots[left] != roots[right]
             roots = connect(roots, *similarity.prune(signatures, left[apart], right[apart]))
         leaves = np.flatnonzero(roots != np.arange(len(roots)))
@@ -179,8 +194,8 @@ def _propose(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node with links in a tile: the rows that it links to there, and a ``peer`` connected with it."""
-    for batch in whole_groups(batches, _TILE):
-        bounds = _tile_bounds(batch)
+    for batch in whole_groups(batches, TILE):
+        bounds = tile_bounds(batch)
         tile_bytes = np.diff(offsets_of(pc.binary_length(batch["text"]).to_numpy())[bounds])
         for some in slices_by_weight(tile_bytes, WORKING_BYTES):
             tiles = batch[bounds[some.start] : bounds[some.stop]]
@@ -192,28 +207,22 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _similar_pairs(similarity: Similarity, tiles: pa.RecordBatch) -> np.ndarray:
-    signatures, sets, bounds = _signatures(tiles), similarity.shingles(tiles["text"]), _tile_bounds(tiles)
-    plausible = np.hstack([similarity.prune(signatures, *pairs) for pairs in _pairs(tiles)])
+    sets, bounds = similarity.shingles(tiles["text"]), tile_bounds(tiles)
+    plausible = np.hstack(list(_plausible_pairs(similarity, tiles)))
     by_tile = np.split(plausible, np.searchsorted(plausible[0], bounds[1:-1]), axis=1)
     exact = [jaccard(sets[begin:end], *(pairs - begin)) for begin, end, pairs in zip(bounds, bounds[1:], by_tile)]
     return plausible[:, np.concatenate(exact) >= similarity.threshold]
 
 
-def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs that the tiles stand for: within a single block, or across two."""
-    sizes = np.diff(_tile_bounds(tiles))
-    tile_end = np.repeat(np.cumsum(sizes), sizes)
-    block, low, high = (tiles[name].to_numpy() for name in ("block", "low_block", "high_block"))
-    block_bounds = run_bounds(tile_end, block)
-    rows = np.arange(tiles.num_rows)
-    first_partner = np.where(low == high, rows + 1, np.repeat(block_bounds[1:], np.diff(block_bounds)))
-    partners = tile_end - first_partner
-    for some in slices_by_weight(partners, _PAIRS_AT_ONCE):
-        yield np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some])
-
-
-def _tile_bounds(tiles: pa.RecordBatch) -> np.ndarray:
-    return run_bounds(*[tiles[name].to_numpy() for name in _TILE])
+def _plausible_pairs(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The pairs that survive pruning. One that meets in the buckets of several bands belongs to the first."""
+    signatures, band = _signatures(tiles), tiles["band"].to_numpy()
+    buckets = tiles["buckets"].flatten().to_numpy().reshape(tiles.num_rows, -1)[:, : band.max()]
+    earlier = np.arange(band.max()) < band[:, None]
+    for pairs in tile_pairs(tiles):
+        left, right = similarity.prune(signatures, *pairs)
+        met_before = ((buckets[left] == buckets[right]) & earlier[left]).any(axis=1)
+        yield np.stack([left, right])[:, ~met_before]
 
 
 def _signatures(tiles: pa.RecordBatch) -> np.ndarray:

@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from bucketlens.llm import near_copies
 from bucketlens.llm.minhash import Similarity
 from bucketlens.llm.near_copies import drop_near_copies, similarity_classes
 from bucketlens.llm.queries import query_similarity_classes, read_documents
+from bucketlens.llm.tiles import deal_tiles
 from bucketlens.operators import components
 from tests.llm.corpora import edited, frame, odd_corpus, prose, with_clashing_columns, words_of
 
@@ -52,6 +54,40 @@ def test_classes_and_links_across_tiles_match_brute_force(spark, documents, as_i
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+@pytest.fixture
+def dealt_texts(monkeypatch):
+    """The number of texts that each join sends to tiles."""
+    counts = []
+
+    def counting(planned, *columns):
+        tiles = deal_tiles(planned, *columns)
+        if "text" in columns:
+            counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_copies, "deal_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_compared_only_with_its_outsiders(spark, dealt_texts):
+    rng = random.Random(5)
+    template = prose(rng, 120)
+    texts = [edited(rng, template, 1) for _ in range(400)]
+    documents = list(enumerate([*texts, *texts[:5], *(edited(rng, template, 2) for _ in range(6))]))
+    expected = brute_force(documents)
+    assert len({links for *_, links in expected}) > 3
+    assert sorted(similarity_classes(frame(spark, documents), block_texts=8).collect()) == expected
+    assert dealt_texts[0] < 2 * len(documents)
+
+
+def test_a_long_chain_is_verified_bucket_by_bucket(spark, dealt_texts):
+    words = [f"c{number}" for number in range(6_000)]
+    documents = [(start, " ".join(words[start : start + 104])) for start in range(0, 5_000, 10)]
+    assert sorted(similarity_classes(frame(spark, documents), block_texts=4).collect()) == brute_force(documents)
+    bands, _ = Similarity().banding
+    assert dealt_texts[0] < bands * len(documents)
+
+
 def test_one_row_of_each_class_stays(spark, documents):
     docs = with_clashing_columns(frame(spark, documents))
     kept = drop_near_copies(docs)
