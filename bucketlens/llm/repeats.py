@@ -10,6 +10,7 @@ The corpus is shuffled once, into shards of a few megabytes, and that shuffle is
 
 Fingerprints only decide what meets; every removal rests on comparing the text itself. An anchor that is too
 common for one task is not gathered: its distinct excerpts are dealt out window by window instead.
+Rows equal in id and text belong to one shard, so if they would overfill it, two of them stand in for the *heap*.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bucketlens.llm.arrays import find, merge_spans, offsets_of, owners, run_bounds, scramble, slices_by_weight
+from bucketlens.llm.rows import repeat_rows, split_by_keys
 from bucketlens.llm.tasks import WORKING_BYTES, by_size, utf8
 from bucketlens.llm.units import Units
 from bucketlens.session import shuffle_partitions
+from bucketlens.sources.scratch import materialize
 from bucketlens.sources.shipping import ship_library
 
 #: Mean bytes of text in a shard. A task needs about twenty times as much memory.
@@ -39,6 +42,8 @@ SHARD_BYTES = 4 << 20
 #: Anchors with more occurrences are spread over many tasks. Results do not depend on it.
 COMMON_ANCHOR = 4_096
 
+_BYTES_PER_ROW = 32
+_STAND_INS = 2
 _SHARDS_PER_BUCKET = 4
 _EXCERPTS_AT_ONCE = 1 << 16
 
@@ -97,10 +102,29 @@ def remove_repeats(
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    shard_count = max(math.ceil(size / shard_bytes), shuffle_partitions(spark))
+    hashed = texts.withColumn("hash", F.xxhash64("id", "text"))
+    alike = hashed.groupBy("hash", (F.octet_length("text") + _BYTES_PER_ROW).alias("bytes")).count()
+    is_heap = (F.col("count") > _STAND_INS) & (F.col("count") * F.col("bytes") > shard_bytes)
+    sharded_bytes = F.when(is_heap, _STAND_INS).otherwise(F.col("count")) * F.col("bytes")
+    size, heaps = alike.agg(F.sum(sharded_bytes), F.count_if(is_heap)).first()
+    shard_count = max(math.ceil((size or 0) / shard_bytes), shuffle_partitions(spark))
     steps = _Steps(finder, max(shard_count // _SHARDS_PER_BUCKET, shuffle_partitions(spark)), common_anchor)
 
+    id_type = texts.schema["id"].dataType.simpleString()
+    result = f"id {id_type}, units long, removed long, spans array<struct<start: long, stop: long>>, kept binary"
+    if not heaps:
+        return _through_shards(texts, steps, shard_count, result)
+
+    suspect, clear = split_by_keys(hashed, materialize(alike.where(is_heap)), "hash")
+    counted = materialize(suspect.groupBy("id", "text").count())
+    stand_ins = repeat_rows(counted.withColumn("count", F.least("count", F.lit(_STAND_INS))), "count")
+    surplus = counted.withColumn("count", F.col("count") - _STAND_INS).where(F.col("count") > 0)
+    emptied = repeat_rows(surplus.mapInArrow(steps.remove_whole, f"{result}, count long"), "count")
+    return _through_shards(clear.drop("hash").unionByName(stand_ins), steps, shard_count, result).unionByName(emptied)
+
+
+def _through_shards(texts: DataFrame, steps: _Steps, shard_count: int, result: str) -> DataFrame:
+    spark = texts.sparkSession
     shard = F.pmod(F.xxhash64("id", "text"), F.lit(shard_count)).cast("int")
     shards = texts.withColumn("shard", shard).repartition("shard").groupBy("shard")
     tallies, excerpts = from_arrow_schema(_TALLIES), from_arrow_schema(_EXCERPTS)
@@ -112,9 +136,6 @@ def remove_repeats(
     cut = shards.cogroup(hits).applyInArrow(lambda key, rows, found: steps.cut(key[0], rows, found), excerpts)
     compared = _collapse_identical(cut).mapInArrow(steps.compare, excerpts)
     spans = _collapse_identical(compared).where("repeated").select("shard", "start", "stop")
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    result = f"id {id_type}, units long, removed long, spans array<struct<start: long, stop: long>>, kept binary"
     return shards.cogroup(spans.groupBy("shard")).applyInArrow(lambda rows, found: steps.remove(rows, found), result)
 
 
@@ -224,6 +245,15 @@ class _Steps:
             }
         )
 
+    def remove_whole(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What ``remove`` leaves of texts whose every window is known to repeat, each with its ``count``."""
+        for batch in by_size(batches, "text"):
+            rows = _ordered(pa.Table.from_batches([batch]))
+            texts = self.finder.units(rows["text"])
+            spans = pa.table({"start": texts.firsts, "stop": texts.firsts + texts.lengths})
+            left = self.remove(rows, spans.filter(texts.lengths >= self.finder.window))
+            yield from left.append_column("count", rows["count"]).to_batches()
+
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's bucket in the upper half and its fingerprint in the lower. More buckets add more bits."""
         hashes = scramble(hashes)

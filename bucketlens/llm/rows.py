@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bucketlens.session import shuffle_partitions
+
 #: The struct column in which ``wrap`` keeps the caller's columns.
 ROW = "row"
 
 #: The bitmap of ``split_by_keys`` has at most this many rows of 64 bits, whatever the data.
 BITMAP_WORDS = 1 << 20
 
+_COPIES_AT_ONCE = 1 << 12
+
 
 def wrap(table: DataFrame, **columns: Column) -> DataFrame:
     """All of ``table``'s columns inside the struct ``ROW``, where no name can clash, and ``columns`` beside it."""
@@ -39,6 +43,15 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFra
     return rows.join(bitmap, marked, "semi"), rows.join(bitmap, marked, "anti")
 
 
+def repeat_rows(rows: DataFrame, count_column: str) -> DataFrame:
+    """Each row as often as its positive count says, without that count. Many tasks share a large one."""
+    count, first = F.col(count_column), F.col("_first")
+    portions = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_AT_ONCE))))
+    dealt = portions.repartition(shuffle_partitions(rows.sparkSession), *portions.columns)
+    copies = F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE, count) - 1))
+    return dealt.withColumn("_copy", copies).drop(count_column, "_first", "_copy")
+
+
 def nulls_last(value: Column | str) -> Column:
     """A struct that sorts as ``value`` does, but with null as the greatest; its field ``value`` gives it back."""
     return F.named_struct(F.lit("missing"), F.isnull(value), F.lit("value"), value)

@@ -16,6 +16,7 @@ from bucketlens.llm.queries import query_repeated_passages, query_repeated_strin
 from bucketlens.llm.repeated_bytes import remove_repeated_strings
 from bucketlens.llm.repeated_words import remove_repeated_passages
 from tests.comparison import executed_plan
+from tests.costs import measured
 from tests.llm.corpora import frame, odd_corpus, prose, with_clashing_columns, words_of
 
 
@@ -71,6 +72,18 @@ def test_short_windows_over_two_words_match_brute_force(spark, operator, expecte
     assert rows_of(result) == Counter(expected(documents, short))
 
 
+@OPERATORS
+def test_heaps_of_identical_rows_match_brute_force_without_being_shuffled(spark, operator, expected, window):
+    rng = random.Random(4)
+    heaped = prose(rng, 60)
+    documents = [(1, f"{prose(rng, 20)} {heaped}"), (2, prose(rng, 50)), (3, "too short")]
+    documents += [(None, heaped)] * 9_000 + [(3, "too short")] * 4_098 + [(4, None)] * 2_000
+    with measured(spark) as cost:
+        rows = rows_of(operator(frame(spark, documents), window, shard_bytes=20_000))
+    assert rows == Counter(expected(documents, window))
+    assert cost.shuffled < 500
+
+
 def test_a_passage_one_word_too_short_stays_at_every_alignment(spark):
     documents = []
     for shift in range(36):
