@@ -78,7 +78,9 @@ def mix_sources(
     counted = rated.withColumn("copies", poisson_quantile(F.col("rate"), uniform))
     each_copy = F.posexplode(F.array_repeat("copies", F.col("copies"))).alias("copy", "copies")
     copies = counted.select(ROW, "rate", "ticket", each_copy)
-    shuffled = copies.withColumn("shuffle_key", F.xxhash64("ticket", "copy")).orderBy("shuffle_key")
+    # Repeated rows share their keys. The partition that they came from lets the sort split even a huge tie.
+    keyed = copies.withColumns({"shuffle_key": F.xxhash64("ticket", "copy"), "origin": F.spark_partition_id()})
+    shuffled = keyed.orderBy("shuffle_key", "origin")
     return unwrap(shuffled, *(["copy", "copies", "rate", "shuffle_key"] if annotate else []))
 
 

@@ -65,6 +65,15 @@ def test_odd_rows(spark):
     assert mix_sources(docs, rates, annotate=False).columns == docs.columns
 
 
+def test_a_row_that_is_repeated_very_often_is_sorted_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 16_000, 1, 16).selectExpr("id div 16000 AS doc_id", "'text' AS text", "'web' AS source")
+    mixed = mix_sources(docs, source_rates(docs, epochs=2))
+    sizes = Counter(row[0] for row in mixed.select(F.spark_partition_id()).collect())
+    assert sizes.total() in (16_000, 32_000, 48_000)
+    assert max(sizes.values()) <= sizes.total() / 4
+
+
 def test_empty_table_and_bad_weights(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert mix_sources(nothing, source_rates(nothing)).count() == 0
