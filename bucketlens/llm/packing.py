@@ -50,10 +50,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2_048, *, length_column: str
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` joined, and the ``offsets`` at which each piece begins."""
+    """One row per ``sequence_id``: its pieces' ``ids`` joined, and the ``offsets`` at which each piece begins.
+
+    Pieces that fit nowhere belong to no sequence, so the capacity bounds what one group gathers.
+    """
+    placed = packed.where(F.col("sequence_id").isNotNull())
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
+    return placed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["offset"].alias("offsets"))
 
 
 def _ranked(stored: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_if_huge):
 def test_pieces_that_fit_nowhere_and_empty_tables(spark):
     packed = pack_pieces(spark.createDataFrame([(None,), (0,), (9,), (8,)], "length long"), 8)
     assert set(packed.collect()) == {(None, None, None), (0, None, None), (9, None, None), (8, 0, 0)}
+    assert assemble_sequences(packed.selectExpr("*", "X'07' AS ids")).collect() == [(0, b"\x07", [0])]
     assert packing_manifest(frame(spark, [])).count() == 0
 
 
