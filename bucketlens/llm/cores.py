@@ -57,6 +57,13 @@ def find_cores(
     return materialize(lookup_join(close, cores, ["crowd"]).select("node", "core", links).where(F.col("links") > 0))
 
 
+def is_close(threshold: float, shingles: np.ndarray, centre: np.ndarray) -> bool:
+    """Whether a set of ``shingles`` uses at most half of what the ``threshold`` allows around ``centre``."""
+    shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+    used = len(centre) - shared + threshold * (len(shingles) - shared)
+    return 2 * used + _ROUNDING_MARGIN <= (1 - threshold) * len(centre)
+
+
 def _crowded_buckets(nodes: DataFrame, crowd_size: int) -> DataFrame | None:
     """Each crowded ``bucket`` with its sampled ``size`` and its ``crowd``, or None if there is none.
 
@@ -80,12 +87,7 @@ def _centre(similarity: Similarity, voters: pa.Table) -> pa.Table:
 
 
 def _keep_close(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def is_close(shingles: np.ndarray, centre: np.ndarray) -> bool:
-        shared = len(np.intersect1d(shingles, centre, assume_unique=True))
-        used = len(centre) - shared + similarity.threshold * (len(shingles) - shared)
-        return 2 * used + _ROUNDING_MARGIN <= (1 - similarity.threshold) * len(centre)
-
     for batch in by_size(batches, "text"):
         centres = (np.frombuffer(centre.as_buffer(), np.uint64) for centre in batch["centre"])
-        close = list(map(is_close, similarity.shingles(batch["text"]), centres))
+        close = list(map(partial(is_close, similarity.threshold), similarity.shingles(batch["text"]), centres))
         yield batch.select(["crowd", "node", "copies"]).filter(pa.array(close))

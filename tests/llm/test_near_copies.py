@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from bucketlens.llm import near_copies
+from bucketlens.llm.cores import is_close
 from bucketlens.llm.minhash import Similarity
 from bucketlens.llm.near_copies import drop_near_copies, similarity_classes
 from bucketlens.llm.queries import query_similarity_classes, read_documents
@@ -80,6 +81,16 @@ def test_a_crowd_of_near_copies_is_compared_only_with_its_outsiders(spark, dealt
     assert dealt_texts[0] < 2 * len(documents)
 
 
+@pytest.mark.parametrize("threshold, size", list(product([0.5, 0.8, 1.0], [0, 1, 40, 97])))
+def test_sets_close_to_a_centre_are_similar_even_if_they_stray_in_opposite_ways(threshold, size):
+    centre, ways = np.arange(size), list(product(range(min(size, 30) + 1), range(0, 60, 3)))
+    upwards = [np.arange(lacking, size + extra) for lacking, extra in ways]
+    close = [shingles for shingles in upwards if is_close(threshold, shingles, centre)]
+    assert bool(close) == (threshold < 1 and size > 0)
+    for one, other in product([set(own.tolist()) for own in close], [set((size - 1 - own).tolist()) for own in close]):
+        assert len(one & other) >= threshold * len(one | other)
+
+
 def test_a_long_chain_is_verified_bucket_by_bucket(spark, dealt_texts):
     words = [f"c{number}" for number in range(6_000)]
     documents = [(start, " ".join(words[start : start + 104])) for start in range(0, 5_000, 10)]
