@@ -103,8 +103,10 @@ def publish_throughput(
     speeds = slot_speeds(downloads, grain=grain, speed_filter=speed_filter)
     totals = slot_totals(speeds)
     views.publish(request_speeds(speeds), views.REQUEST_SPEEDS)
-    views.publish(totals.select("datetime", "speed"), views.SPEED_SUMS)
-    views.publish(totals.select("datetime", "count"), views.REQUEST_COUNTS)
+    # Computed as one, the figures cannot be pruned apart, so SQL over both views shares one scan and shuffle.
+    both = select_once(totals, "datetime", "speed", "count")
+    views.publish(both.drop("count"), views.SPEED_SUMS)
+    views.publish(both.drop("speed"), views.REQUEST_COUNTS)
     return totals
 
 

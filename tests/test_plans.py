@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from bucketlens.jobs.archive import query_download_throughput
+from bucketlens.jobs.archive import query_download_throughput, query_sql_over_views
 from bucketlens.jobs.summaries import query_sample_requests_per_account
 from bucketlens.operators.lookup import prepare_join
 from bucketlens.operators.quantiles import exact_percentiles
@@ -30,6 +30,11 @@ def test_throughput_is_one_pruned_scan_and_one_shuffle(spark, data_dir, configur
     assert not re.search(r"Filter .*regexp_extract", plan)
 
 
+def test_sql_over_both_result_views_parses_the_log_once(spark, data_dir):
+    scans = re.findall(r"FileScan parquet \[[^\]]*", executed_plan(query_sql_over_views(spark, data_dir)))
+    assert sum("respheader" in scan for scan in scans) == 1
+
+
 @pytest.mark.parametrize("query", [query_parse_download_log, query_parse_upload_log])
 def test_parsing_is_one_projection_of_the_scan(spark, data_dir, query):
     plan = executed_plan(query(spark, data_dir))
