@@ -1,8 +1,8 @@
 """Dealing out the pairs within groups of any size to tasks of a bounded size.
 
 A group is cut into blocks, and each pair of blocks is a *tile*. Pairs exist only inside the task that holds their
-tile. Members of the same ``core`` need no comparing, so the largest core of a group gets blocks of its own,
-numbered below zero, between which there are no tiles.
+tile. Members of the same ``core`` need no comparing, so where it saves work, the largest core of a group gets
+blocks of its own, numbered below zero, between which there are no tiles.
 
 Members have a ``node``, a ``group``, a ``weight`` of 1 or more and a ``core``, which is null for most.
 """
@@ -33,27 +33,14 @@ def plan_blocks(members: DataFrame, block_weight: int, *carried: str) -> DataFra
 
     Its ``main_core`` fills ``core_blocks`` and the rest ``blocks``; ``cost`` is the weight of all its tiles.
     """
-
-    def blocks_for(weight: Column, count: Column) -> Column:
-        return F.least(F.ceil(weight / block_weight), count)
-
     totals = [F.sum("weight").alias("weight"), F.count("*").alias("count")]
     cores = members.where(F.col("core").isNotNull()).groupBy("group", "core").agg(*totals)
     largest = cores.groupBy("group").agg(F.max(F.struct("weight", "count", "core")).alias("main"))
     groups = members.groupBy("group", *carried).agg(*totals).where(F.col("count") > 1).join(largest, "group", "left")
-
-    core_weight, core_count = F.zeroifnull("main.weight"), F.zeroifnull("main.count")
-    other_weight = F.col("weight") - core_weight
-    blocks, core_blocks = blocks_for(other_weight, F.col("count") - core_count), blocks_for(core_weight, core_count)
-    plans = groups.where(blocks > 0).select(
-        "group",
-        *carried,
-        blocks.alias("blocks"),
-        core_blocks.alias("core_blocks"),
-        F.col("main.core").alias("main_core"),
-        (F.col("weight") * blocks + other_weight * core_blocks).alias("cost"),
-    )
-    return materialize(plans)
+    no_core = F.lit(None).cast(groups.schema["main"].dataType)
+    cheaper = F.least(_layout(F.col("main"), block_weight), _layout(no_core, block_weight))
+    plans = groups.withColumn("layout", cheaper).select("group", *carried, "layout.*")
+    return materialize(plans.where(F.col("blocks") > 0))
 
 
 def with_plan(members: DataFrame, plans: DataFrame) -> DataFrame:
@@ -91,3 +78,20 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
         left, right = np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some])
         apart = core[left] != core[right]
         yield left[apart], right[apart]
+
+
+def _layout(core: Column, block_weight: int) -> Column:
+    """The cost and the blocks of a group if ``core``, a struct of some of its members' totals or null, is set apart."""
+
+    def blocks_for(weight: Column, count: Column) -> Column:
+        return F.least(F.ceil(weight / block_weight), count)
+
+    core_weight, core_count = F.zeroifnull(core["weight"]), F.zeroifnull(core["count"])
+    other_weight = F.col("weight") - core_weight
+    blocks, core_blocks = blocks_for(other_weight, F.col("count") - core_count), blocks_for(core_weight, core_count)
+    return F.struct(
+        (F.col("weight") * blocks + other_weight * core_blocks).alias("cost"),
+        blocks.alias("blocks"),
+        core_blocks.alias("core_blocks"),
+        core["core"].alias("main_core"),
+    )
