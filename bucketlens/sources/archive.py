@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from bucketlens.operators.hot_keys import HotKeys
 from bucketlens.schemas import FOLDER, RAW_LOG, RECORD
 from bucketlens.session import DISK_BACKED_STATE, session_with, shuffle_partitions
 from bucketlens.sources.filesystem import FileSystem
+from bucketlens.sources.grouping import lies_grouped
 from bucketlens.sources.hours import HourRange
 from bucketlens.sources.outputs import empty_table, replacing
 
@@ -73,19 +74,14 @@ def stream_archive(
 def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = None) -> None:
     """File the rows of ``log`` under their ``date`` and ``hour``, beside whatever the archive holds.
 
-    A quiet hour gets one file, and a busy one is split over several tasks. If ``log`` is costly to
-    compute, pass the ``source`` that it comes from, and busy hours are counted there instead.
+    A large log whose hours lie together is written without a shuffle. Of any other, a quiet hour gets one file,
+    and a busy one is split over several tasks. If ``log`` is costly to compute, pass the ``source`` that it comes
+    from: busy hours are then counted there, and ``log`` is always shuffled.
     """
-    shards = shuffle_partitions(log.sparkSession) * _SHARDS_PER_TASK
-    busy_hours = HotKeys.of(log if source is None else source, FOLDER.names, one_in=shards, min_rows=MIN_FILE_ROWS)
-    # The input partition tells copies of one record apart, and is the same when a task is retried.
-    shard = F.pmod(F.xxhash64("timestamp", F.spark_partition_id()), F.col("_shards"))
-    filed = (
-        busy_hours.with_shard_count(log, "_shards")
-        .withColumns({"_shard": shard, "hour": F.lpad(F.col("hour").cast("string"), 2, "0")})
-        .hint("rebalance", *FOLDER.names, "_shard")
-        .select(log.columns)
-    )
+    if source is None and lies_grouped(log, FOLDER.names):
+        filed = log.withColumn("hour", _hour_name())
+    else:
+        filed = _gathered_by_hour(log, log if source is None else source)
     filed.write.partitionBy(FOLDER.names).mode("append").parquet(f"{root}/{DATA_FOLDER}")
 
 
@@ -116,6 +112,23 @@ def whole_range(spark: SparkSession, *roots: str) -> HourRange:
     return HourRange(min(hours), max(hours)) if hours else HourRange.parse()
 
 
+def _gathered_by_hour(log: DataFrame, source: DataFrame) -> DataFrame:
+    shards = shuffle_partitions(log.sparkSession) * _SHARDS_PER_TASK
+    busy_hours = HotKeys.of(source, FOLDER.names, one_in=shards, min_rows=MIN_FILE_ROWS)
+    # The input partition tells copies of one record apart, and is the same when a task is retried.
+    shard = F.pmod(F.xxhash64("timestamp", F.spark_partition_id()), F.col("_shards"))
+    return (
+        busy_hours.with_shard_count(log, "_shards")
+        .withColumns({"_shard": shard, "hour": _hour_name()})
+        .hint("rebalance", *FOLDER.names, "_shard")
+        .select(log.columns)
+    )
+
+
+def _hour_name() -> Column:
+    return F.lpad(F.col("hour").cast("string"), 2, "0")
+
+
 def _read_days(spark: SparkSession, base: str, days: list[str], schema: StructType) -> DataFrame:
     if not days:
         return empty_table(spark, schema)

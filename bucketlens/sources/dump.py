@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bucketlens.schemas import DUMP_LINE
 from bucketlens.sources.filesystem import FileSystem, open_in_task
+from bucketlens.sources.grouping import lies_grouped
 from bucketlens.sources.outputs import empty_table
 from bucketlens.sources.shipping import ship_library
 
@@ -56,6 +57,7 @@ def write_dump(lines: DataFrame, root: str) -> None:
 
     Spark's writers cannot name files, so tasks write hidden pieces themselves. Adaptive execution spreads a very
     large file over several tasks, and a second step joins the bytes of its pieces; a single piece is just renamed.
+    A large table in which the lines of a file lie together is not shuffled.
     """
     spark = lines.sparkSession
     if not lines.where(F.col("file_name").rlike(_UNSAFE_NAME)).isEmpty():
@@ -64,7 +66,9 @@ def write_dump(lines: DataFrame, root: str) -> None:
     files = FileSystem(spark, root)
     files.create_folder(root)
     with files.temporary_folder(root) as drafts:
-        by_file = lines.select(DUMP_LINE.names).hint("rebalance", "file_name").sortWithinPartitions("file_name")
+        lines = lines.select(DUMP_LINE.names)
+        gathered = lines if lies_grouped(lines, ["file_name"]) else lines.hint("rebalance", "file_name")
+        by_file = gathered.sortWithinPartitions("file_name")
         written = by_file.mapInArrow(partial(_write_pieces, files.qualified(drafts)), "file_name STRING, piece STRING")
         written.groupBy("file_name").agg(F.collect_list("piece").alias("pieces")).write.parquet(f"{drafts}/list")
         join = partial(_join_pieces, files.qualified(drafts), files.qualified(root))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bucketlens import schemas
 from bucketlens.functions.times import folder_time
+from bucketlens.session import session_with
 from bucketlens.sources.archive import append_to_archive
 from bucketlens.sources.dump import write_dump
 from bucketlens.sources.filesystem import FileSystem
@@ -29,6 +30,15 @@ TABLES = {
     "ip_networks": schemas.IP_NETWORK,
 }
 
+# Logs are some ten times larger in memory than stored, so a task that sorts a share of the usual size spills it.
+# Copying tasks get small shares, and those that meet few hours keep a file open for each and sort nothing.
+_COPYING = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 _layouts: dict[tuple, str] = {}
 _layouts_lock = Lock()
 
@@ -70,7 +80,7 @@ def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[Dat
         root = _layouts.get(key)
         if root is None or not FileSystem(spark, root).exists(root):
             root = scratch_path(spark, name)
-            write(read_table(spark, data_dir, name), root)
+            write(read_table(session_with(spark, _COPYING), data_dir, name), root)
             _layouts[key] = root
     return root
 
