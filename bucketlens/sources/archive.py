@@ -101,6 +101,14 @@ def archive_dates(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(text) for text in _folder_values(files, _data_folder(files, root), "date")]
 
 
+def archive_files(spark: SparkSession, root: str) -> list[str]:
+    """The paths of the archive's files, oldest hour first."""
+    files = FileSystem(spark, root)
+    base = _data_folder(files, root)
+    folders = [path for day in _folder_values(files, base, "date") for path in _hour_folders(files, base, day, None)]
+    return [f"{folder}/{name}" for folder in folders for name in files.children(folder)]
+
+
 def whole_range(spark: SparkSession, *roots: str) -> HourRange:
     """From the first to the last hour folder of the archives; the default range if they have none."""
     hours = []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bucketlens import schemas
 from bucketlens.functions.times import folder_time
 from bucketlens.session import session_with
-from bucketlens.sources.archive import append_to_archive
+from bucketlens.sources.archive import append_to_archive, archive_files
 from bucketlens.sources.dump import write_dump
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.scratch import scratch_path, shared_folder
@@ -59,8 +59,8 @@ def as_archive(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def as_delivered_archive(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Like ``as_archive``, but written date after date, which is the order in which a stream then finds it."""
-    return _lay_out(spark, data_dir, name, _append_date_by_date)
+    """Like ``as_archive``, but a stream finds the files hour after hour, on any file system whose times can be set."""
+    return _lay_out(spark, data_dir, name, _append_as_delivered)
 
 
 def as_evolving_archive(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -85,10 +85,10 @@ def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[Dat
     return root
 
 
-def _append_date_by_date(log: DataFrame, root: str) -> None:
-    dates = sorted(row.date for row in log.select("date").distinct().collect())
-    for rows in [log.where(F.col("date") == day) for day in dates] or [log]:
-        append_to_archive(rows, root)
+def _append_as_delivered(log: DataFrame, root: str) -> None:
+    """A stream takes files in the order of their times, so one write will do for any number of dates."""
+    append_to_archive(log, root)
+    FileSystem(log.sparkSession, root).stamp_in_order(archive_files(log.sparkSession, root))
 
 
 def _append_columns_in_use(log: DataFrame, root: str) -> None:

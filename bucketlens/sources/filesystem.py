@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -57,6 +58,11 @@ class FileSystem:
         """The bytes of the file or of everything in the folder ``path``."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def stamp_in_order(self, paths: Sequence[str]) -> None:
+        """Give files modification times a second apart, ending now. Object stores keep the time of writing."""
+        for second, path in enumerate(paths, int(time.time()) - len(paths) + 1):
+            self._fs.setTimes(self._path(path), second * 1_000, -1)
+
     def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)

@@ -5,9 +5,11 @@ import pytest
 from bucketlens.jobs.archive import query_sql_over_one_source
 from bucketlens.sources.archive import append_to_archive, read_archive
 from bucketlens.sources.extract import read_table
+from bucketlens.streaming.batches import replay_log, start_batches
+from bucketlens.streaming.downloads import query_stream_error_alerts
 from tests.awkward import printed_row, write_extract
 from tests.costs import measured
-from tests.logs import DAY, HOUR, bag, download, rows_of, upload
+from tests.logs import DAY, HOUR, START, bag, download, rows_of, upload
 
 MOMENTS = [0, 5 * HOUR, DAY]
 REPEATS = 36_000
@@ -48,3 +50,21 @@ def test_a_scattered_log_is_still_gathered_into_few_files(spark, ordered_dir, tm
     archived = read_archive(spark, f"{tmp_path}/archive")
     assert len(archived.inputFiles()) <= 2 * len(MOMENTS)
     assert rows_of(archived.groupBy("hour").count()) == bag((0, 2 * REPEATS), (5, REPEATS))
+
+
+def test_replayed_alerts_shuffle_no_raw_rows(spark, ordered_dir):
+    with measured(spark) as cost:
+        alerts = rows_of(query_stream_error_alerts(spark, ordered_dir))
+    assert alerts == bag(*[("1", START - earlier, REPEATS, REPEATS) for earlier in (0, 600, 1_200)])
+    assert cost.shuffled < ROWS / 100
+
+
+def test_the_hours_of_a_replayed_day_arrive_in_order_however_they_were_stored(spark, tmp_path):
+    data_dir = write_extract(tmp_path, upload_log=[upload(hour * HOUR) for hour in reversed(range(12))])
+    batches = []
+
+    def note(batch, rows):
+        batches.append(sorted(row.hour for row in rows.collect()))
+
+    start_batches(replay_log(spark, data_dir, "upload_log"), note, f"{tmp_path}/output", None).awaitTermination()
+    assert batches == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
