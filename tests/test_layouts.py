@@ -2,7 +2,7 @@
 
 import pytest
 
-from bucketlens.jobs.archive import query_sql_over_one_source
+from bucketlens.jobs.archive import query_sql_over_one_source, query_sql_over_views
 from bucketlens.sources.archive import append_to_archive, read_archive
 from bucketlens.sources.extract import read_table
 from bucketlens.streaming.batches import replay_log, start_batches
@@ -68,3 +68,14 @@ def test_the_hours_of_a_replayed_day_arrive_in_order_however_they_were_stored(sp
 
     start_batches(replay_log(spark, data_dir, "upload_log"), note, f"{tmp_path}/output", None).awaitTermination()
     assert batches == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
+
+
+def test_sql_over_both_archives_writes_each_row_once_and_shuffles_only_totals(spark, ordered_dir):
+    with measured(spark) as cost:
+        answer = rows_of(query_sql_over_views(spark, ordered_dir))
+    assert answer == bag(
+        ("2024-02-26T00:0", REPEATS, REPEATS, 0, None),
+        ("2024-02-26T05:0", REPEATS, REPEATS, REPEATS, 2_000.0),
+        ("2024-02-27T00:0", REPEATS, REPEATS, REPEATS, 2_000.0),
+    )
+    assert cost.shuffled < ROWS / 100 and cost.written == 2 * ROWS
