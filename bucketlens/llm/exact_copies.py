@@ -25,6 +25,9 @@ from bucketlens.session import DISK_BACKED_STATE, session_with
 from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.scratch import materialize, scratch_path, scratch_scope
 
+# Without this, the stores of a stream that has ended keep their memory well into the jobs that follow it.
+_CLOSING_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def normalised(text: Column | str) -> Column:
     """``text`` without any of ``WHITE_SPACE``; null counts as empty."""
@@ -50,7 +53,7 @@ def start_deduplication(
     The stream runs at intervals such as ``"10 minutes"``, or catches up and stops if ``every`` is None. Starting
     it again with the same ``output_dir`` resumes it with its state, and neither loses nor repeats a row.
     """
-    session = session_with(spark, DISK_BACKED_STATE)
+    session = session_with(spark, DISK_BACKED_STATE | (_CLOSING_STATE if every is None else {}))
     columns = session.read.parquet(source).select(id_column, text_column).schema
     reader = session.readStream.schema(columns).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # A stream takes a plain path for a folder. As a pattern, the same path may also name a single file.

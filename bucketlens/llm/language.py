@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketlens.llm.arrays import offsets_of
-from bucketlens.llm.tasks import by_size, utf8
+from bucketlens.llm.tasks import by_size, small_batches, utf8
 from bucketlens.sources.shipping import ship_library
 
 #: The label of a text whose language cannot be told.
@@ -30,6 +30,7 @@ MAX_MODEL_BYTES = 256 << 20
 
 _LETTER = r"\p{L}"
 _CHARACTERS_AT_ONCE = 1 << 16
+_LABELS_AT_ONCE = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -131,22 +132,28 @@ def train_language_model(
         raise ValueError(f"{label_column} has more than {most} values; use fewer feature bits")
     languages = tuple(documents)
 
+    def as_cells(label: str, counts: np.ndarray) -> pa.RecordBatch:
+        seen = np.flatnonzero(counts[:-1])
+        return pa.record_batch({"cell": languages.index(label) * ngrams.unused + seen, "count": counts[seen]})
+
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(lambda: np.zeros(ngrams.unused + 1, np.int64))
         for batch in batches:
             rows_of = defaultdict(list)
             for row, label in enumerate(batch["label"].to_pylist()):
                 rows_of[label].append(row)
             for label, rows in rows_of.items():
-                counts = np.zeros(ngrams.unused + 1, np.int64)
+                if label not in held and len(held) == _LABELS_AT_ONCE:
+                    yield as_cells(*held.popitem())
                 for some in by_size([batch.take(rows)], "text"):
                     for _, _, columns in ngrams.features(some["text"].to_pylist()):
-                        np.add.at(counts, columns, 1)
-                seen = np.flatnonzero(counts[:-1])
-                cells = languages.index(label) * ngrams.unused + seen
-                yield pa.record_batch({"cell": cells, "count": counts[seen]})
+                        np.add.at(held[label], columns, 1)
+        while held:
+            yield as_cells(*held.popitem())
 
     partial = labelled.mapInArrow(count_ngrams, "cell long, count long")
-    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    with small_batches(docs.sparkSession):
+        totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(languages) + 1, ngrams.unused), smoothing, np.float32)
     counts.ravel()[totals["cell"].to_numpy()] += totals["count"].to_numpy()
     log_probabilities = np.pad(np.log(counts / counts.sum(axis=1, keepdims=True)), [(0, 0), (0, 1)])

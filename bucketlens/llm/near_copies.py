@@ -28,7 +28,7 @@ from bucketlens.llm.arrays import connect, offsets_of, slices_by_weight
 from bucketlens.llm.cores import find_cores
 from bucketlens.llm.minhash import SIGNATURE_VALUES, Similarity, jaccard
 from bucketlens.llm.rows import nulls_last, split_by_keys, unwrap, wrap
-from bucketlens.llm.tasks import WORKING_BYTES, by_size, utf8, whole_groups
+from bucketlens.llm.tasks import WORKING_BYTES, by_size, small_batches, utf8, whole_groups
 from bucketlens.llm.tiles import TILE, deal_tiles, plan_blocks, tile_bounds, tile_pairs, with_plan
 from bucketlens.operators.components import label_components
 from bucketlens.operators.lookup import lookup_join
@@ -62,7 +62,8 @@ def similarity_classes(
     texts form one class. Long texts are read whole. A similarity exactly at the threshold is a link. Ids may be
     null or repeated: every row counts, and null is the greatest id. An empty table gives no rows.
     """
-    sketches, classes = _classify(docs, similarity, id_column, text_column, block_texts)
+    with small_batches(docs.sparkSession):
+        sketches, classes = _classify(docs, similarity, id_column, text_column, block_texts)
     labelled = lookup_join(sketches.select("key.id", "digest"), classes, ["digest"], "left")
     alone = F.col("class_size").isNull()
     return labelled.select(
@@ -77,7 +78,8 @@ def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row, unchanged, of each class of ``similarity_classes``: one that has the class's smallest id."""
-    sketches, classes = _classify(docs, similarity, id_column, text_column, BLOCK_TEXTS)
+    with small_batches(docs.sparkSession):
+        sketches, classes = _classify(docs, similarity, id_column, text_column, BLOCK_TEXTS)
     members = lookup_join(sketches.select("key", "digest"), classes, ["digest"])
     verdicts = materialize(members.select("key", (F.col("key") == F.col("keeper")).alias("stays")).distinct())
     affected, untouched = split_by_keys(wrap(docs, key=_row_key(id_column, text_column)), verdicts, "key")

@@ -16,7 +16,8 @@ from bucketlens.llm.neighbours import build_index, nearest_neighbours, usable_ve
 from bucketlens.llm.packing import pack_pieces
 from bucketlens.llm.repeated_bytes import remove_repeated_strings
 from bucketlens.llm.repeated_words import remove_repeated_passages
-from bucketlens.llm.tokens import cut_into_pieces, tokenizer_path
+from bucketlens.llm.tasks import small_batches
+from bucketlens.llm.tokens import CACHE_BITS, cut_into_pieces, tokenizer_path
 from bucketlens.llm.warc import describe_payloads, read_records, write_archive
 from bucketlens.sources.extract import table_path
 from bucketlens.sources.scratch import scratch_path
@@ -52,10 +53,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packing_manifest(docs: DataFrame, *, cache_bits: int = CACHE_BITS) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum of its token ids."""
-    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    pieces = cut_into_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_LENGTH, cache_bits=cache_bits)
+    with small_batches(docs.sparkSession):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def query_similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bucketlens.llm.arrays import run_bounds, slices_by_weight
@@ -14,6 +15,28 @@ from bucketlens.llm.arrays import run_bounds, slices_by_weight
 #: Bytes of text to work on at once. The arrays derived from so many still fit the processor's caches.
 WORKING_BYTES = 1 << 19
 
+#: Bytes that Spark hands to a Python task at once within ``small_batches``. A longer row still comes whole.
+BATCH_BYTES = 1 << 21
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Run the block's jobs with Arrow batches of ``BATCH_BYTES``, unless the session has chosen a size.
+
+    By default a batch of texts has tens of megabytes. The JVM and the Python worker each hold it several times,
+    outside the heap, and their allocators keep that memory for as long as the executor lives.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column, with null as empty."""

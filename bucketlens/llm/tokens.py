@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -21,10 +22,12 @@ from bucketlens.sources.shipping import ship_library
 #: How token ids are stored in a binary column.
 TOKEN_ID = np.dtype("<u4")
 
+#: Each Python worker caches the ids of ``2**CACHE_BITS`` words, unless told otherwise. Results do not depend on it.
+CACHE_BITS = 20
+
 # A cached word fills one 64-byte line: its bytes and the space after it, the number of its ids, and those.
 _KEY_BYTES, _MOST_IDS = 24, 9
 _ENTRY = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", TOKEN_ID), ("ids", TOKEN_ID, _MOST_IDS)])
-_CACHE_BITS = 20
 _WORDS_PER_TEXT = 128
 _SEPARATOR = b"`"
 
@@ -42,6 +45,7 @@ def cut_into_pieces(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    cache_bits: int = CACHE_BITS,
 ) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut only what is longer than ``max_length``.
 
@@ -55,11 +59,11 @@ def cut_into_pieces(
         raise ValueError("max_length must be positive")
     ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(_SharedTokenizer(file.read(), cache_bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            ids, counts = _encoder(definition.value).encode(batch["text"])
+            ids, counts = shared.value.encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             piece_counts = -(-counts // max_length)
             document, piece = owners(piece_counts), ranges(0, piece_counts)
@@ -86,7 +90,7 @@ class Encoder:
     looked up in a direct-mapped cache of fixed size, and only the few that miss are handed to the tokenizer.
     """
 
-    def __init__(self, definition: str, cache_bits: int = _CACHE_BITS) -> None:
+    def __init__(self, definition: str, cache_bits: int = CACHE_BITS) -> None:
         # A task has one core, so the tokenizer's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -150,7 +154,16 @@ class Encoder:
         return all(np.array_equal(self._tokenize([text])[0], apart) for text in spaced)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its cache serves all the tasks that run there."""
-    return Encoder(definition)
+@dataclass
+class _SharedTokenizer:
+    """The broadcast value that owns a Python worker's encoder.
+
+    Its cache thus serves all of a job's tasks there, and is freed with the broadcast once the worker gets other work.
+    """
+
+    definition: str
+    cache_bits: int
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition, self.cache_bits)

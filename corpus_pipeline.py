@@ -15,15 +15,20 @@ from bucketlens.llm.language import keep_identified, train_language_model
 from bucketlens.llm.mixing import mix_sources, source_rates
 from bucketlens.llm.near_copies import drop_near_copies
 from bucketlens.llm.queries import packing_manifest, read_documents
+from bucketlens.llm.tasks import small_batches
 from bucketlens.sources.scratch import materialize
 
+# Packing runs in executors that four stages have filled, so its word cache gets 16 MB per worker.
+_WORD_CACHE_BITS = 18
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that are not clearly in one of them.
 
     Documents without a label are judged like all others. If none has one, only texts without letters go.
     """
-    return keep_identified(docs, train_language_model(docs))
+    with small_batches(spark):
+        return materialize(keep_identified(docs, train_language_model(docs)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, each repetition anew, in sequences of 2,048; a null text is empty."""
-    return packing_manifest(docs)
+    return packing_manifest(docs, cache_bits=_WORD_CACHE_BITS)
 
 
 STAGES = [

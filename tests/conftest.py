@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
+        # ``measured`` looks up every stage of a block, and beyond this many Spark forgets even new skipped ones.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
