@@ -71,14 +71,15 @@ def stream_archive(
     return reader.parquet(_data_folder(FileSystem(spark, root), root))
 
 
-def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = None) -> None:
+def append_to_archive(log: DataFrame, root: str, *, source: DataFrame | None = None, temporary: bool = False) -> None:
     """File the rows of ``log`` under their ``date`` and ``hour``, beside whatever the archive holds.
 
     A large log whose hours lie together is written without a shuffle. Of any other, a quiet hour gets one file,
     and a busy one is split over several tasks. If ``log`` is costly to compute, pass the ``source`` that it comes
-    from: busy hours are then counted there, and ``log`` is always shuffled.
+    from: busy hours are then counted there, and ``log`` is always shuffled. A ``temporary`` archive accepts more
+    files per hour, so that a large log needs no shuffle even if its hours are mixed.
     """
-    if source is None and lies_grouped(log, FOLDER.names):
+    if source is None and lies_grouped(log, FOLDER.names, temporary=temporary):
         filed = log.withColumn("hour", _hour_name())
     else:
         filed = _gathered_by_hour(log, log if source is None else source)

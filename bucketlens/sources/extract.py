@@ -8,7 +8,7 @@ the table has changed.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,9 @@ _COPYING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# A task writes a file for every hour that it meets, so fuller shares make fewer and larger files.
+_ARCHIVING = _COPYING | {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
+
 _layouts: dict[tuple, str] = {}
 _layouts_lock = Lock()
 
@@ -55,7 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def as_archive(spark: SparkSession, data_dir: str, name: str) -> str:
     """Lay the raw log ``name`` out as an hourly archive and return its root."""
-    return _lay_out(spark, data_dir, name, append_to_archive)
+    return _lay_out(spark, data_dir, name, _append_copy)
 
 
 def as_delivered_archive(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -70,24 +73,34 @@ def as_evolving_archive(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def as_dump(spark: SparkSession, data_dir: str) -> str:
     """Lay the saved lines out as text files and return their root."""
-    return _lay_out(spark, data_dir, "download_dump", write_dump)
+    return _lay_out(spark, data_dir, "download_dump", write_dump, _COPYING)
 
 
-def _lay_out(spark: SparkSession, data_dir: str, name: str, write: Callable[[DataFrame, str], None]) -> str:
+def _lay_out(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    write: Callable[[DataFrame, str], None],
+    settings: Mapping[str, str] = _ARCHIVING,
+) -> str:
     source = table_path(data_dir, name)
     key = (shared_folder(spark), write, source, FileSystem(spark, source).fingerprint(source))
     with _layouts_lock:
         root = _layouts.get(key)
         if root is None or not FileSystem(spark, root).exists(root):
             root = scratch_path(spark, name)
-            write(read_table(session_with(spark, _COPYING), data_dir, name), root)
+            write(read_table(session_with(spark, settings), data_dir, name), root)
             _layouts[key] = root
     return root
 
 
+def _append_copy(log: DataFrame, root: str) -> None:
+    append_to_archive(log, root, temporary=True)
+
+
 def _append_as_delivered(log: DataFrame, root: str) -> None:
     """A stream takes files in the order of their times, so one write will do for any number of dates."""
-    append_to_archive(log, root)
+    _append_copy(log, root)
     FileSystem(log.sparkSession, root).stamp_in_order(archive_files(log.sparkSession, root))
 
 
@@ -100,4 +113,4 @@ def _append_columns_in_use(log: DataFrame, root: str) -> None:
     ever_used = frozenset().union(*hours_using)
     parts = [log.where(folder_time().isin(hours)).drop(*ever_used - used) for used, hours in hours_using.items()]
     for rows in parts or [log]:
-        append_to_archive(rows, root)
+        _append_copy(rows, root)

@@ -13,13 +13,18 @@ _FEW_ROWS = 100_000
 # Writing in place may make so many files for each key, and one more for so many rows.
 _FILES_PER_KEY, _ROWS_PER_FILE = 2, 10_000
 
+# A temporary copy is read only a few times, and accepts smaller files to spare a shuffle of some four times its size.
+_ROWS_PER_TEMPORARY_FILE = 1_000
 
-def lies_grouped(rows: DataFrame, keys: Sequence[str]) -> bool:
+
+def lies_grouped(rows: DataFrame, keys: Sequence[str], *, temporary: bool = False) -> bool:
     """Whether a table is large, and a file per partition and key would not cut it into many small ones.
 
-    That holds for a log that was stored in order. Only ``keys`` are read, and results never depend on the answer.
+    That holds for a log that was stored in order. For a ``temporary`` copy it holds in any order, unless a partition
+    has only a few rows of each key. Only ``keys`` are read, and results never depend on the answer.
     """
     files = rows.select(*keys, F.spark_partition_id().alias("_partition")).groupBy(*keys, "_partition").count()
     per_key = files.groupBy(*keys).agg(F.count("*").alias("_files"), F.sum("count").alias("_rows"))
     key_count, file_count, row_count = per_key.agg(F.count("*"), F.sum("_files"), F.sum("_rows")).first()
-    return (row_count or 0) > _FEW_ROWS and file_count <= key_count * _FILES_PER_KEY + row_count / _ROWS_PER_FILE
+    rows_per_file = _ROWS_PER_TEMPORARY_FILE if temporary else _ROWS_PER_FILE
+    return (row_count or 0) > _FEW_ROWS and file_count <= key_count * _FILES_PER_KEY + row_count / rows_per_file

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bucketlens.sources.archive import read_archive, stream_archive
 from bucketlens.sources.extract import as_delivered_archive
+from bucketlens.sources.filesystem import FileSystem
 from bucketlens.sources.scratch import scratch_scope
 from bucketlens.streaming.changes import ChangeLog
 
 RESULT = "result"
 
 _FEWEST_BATCHES = 3
+_BYTES_PER_BATCH = 512 << 20
 
 
 def stream_writer(stream: DataFrame, output_dir: str, every: str | None) -> DataStreamWriter:
@@ -50,8 +52,13 @@ def read_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return ChangeLog(spark, f"{output_dir}/{RESULT}").read()
 
 
-def replay_log(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 72) -> DataFrame:
-    """A log of an extract as a stream that brings its files date by date. A short log gets smaller batches."""
+def replay_log(spark: SparkSession, data_dir: str, name: str, hours_per_batch: int = 72) -> DataFrame:
+    """A log of an extract as a stream that brings its files date by date, however many files an hour has.
+
+    A short log gets batches of fewer hours, and so does a very busy one.
+    """
     root = as_delivered_archive(spark, data_dir, name)
-    share = math.ceil(len(read_archive(spark, root).inputFiles()) / _FEWEST_BATCHES)
-    return stream_archive(spark, root, files_per_batch=min(files_per_batch, share or 1))
+    files = read_archive(spark, root).inputFiles()
+    hours = len({path.rpartition("/")[0] for path in files})
+    batches = max(_FEWEST_BATCHES, hours / hours_per_batch, FileSystem(spark, root).size(root) / _BYTES_PER_BATCH)
+    return stream_archive(spark, root, files_per_batch=math.ceil(len(files) / batches) or 1)

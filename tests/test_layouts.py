@@ -1,10 +1,11 @@
 """What it costs to lay the tables of an extract out as archives and dumps. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bucketlens.jobs.archive import query_sql_over_one_source, query_sql_over_views
 from bucketlens.sources.archive import append_to_archive, read_archive
-from bucketlens.sources.extract import read_table
+from bucketlens.sources.extract import as_evolving_archive, read_table, table_path
 from bucketlens.streaming.batches import replay_log, start_batches
 from bucketlens.streaming.downloads import query_stream_error_alerts
 from tests.awkward import printed_row, write_extract
@@ -31,6 +32,15 @@ def ordered_dir(tmp_path):
     )
 
 
+@pytest.fixture(params=[("date", "hour"), ()], ids=["ordered_parts", "no_order"])
+def spread_dir(spark, ordered_dir, tmp_path, request):
+    """The logs of ``ordered_dir`` in many files, each of which has rows of every hour."""
+    for name in ("download_log", "upload_log"):
+        parts = read_table(spark, ordered_dir, name).repartition(32).sortWithinPartitions(*request.param, F.rand(0))
+        parts.write.parquet(table_path(f"{tmp_path}/spread", name))
+    return f"{tmp_path}/spread"
+
+
 def test_sql_over_one_source_shuffles_no_raw_rows(spark, ordered_dir):
     settings = spark.conf.getAll
     with measured(spark) as cost:
@@ -79,3 +89,34 @@ def test_sql_over_both_archives_writes_each_row_once_and_shuffles_only_totals(sp
         ("2024-02-27T00:0", REPEATS, REPEATS, REPEATS, 2_000.0),
     )
     assert cost.shuffled < ROWS / 100 and cost.written == 2 * ROWS
+
+
+def test_sql_over_logs_whose_hours_are_spread_shuffles_only_totals(spark, spread_dir):
+    with measured(spark) as cost:
+        answer = rows_of(query_sql_over_views(spark, spread_dir))
+    assert answer == bag(
+        ("2024-02-26T00:0", REPEATS, REPEATS, 0, None),
+        ("2024-02-26T05:0", REPEATS, REPEATS, REPEATS, 2_000.0),
+        ("2024-02-27T00:0", REPEATS, REPEATS, REPEATS, 2_000.0),
+    )
+    assert cost.shuffled < ROWS / 100 and cost.written == 2 * ROWS
+
+
+def test_spread_hours_are_replayed_without_a_shuffle_or_further_batches(spark, spread_dir, tmp_path):
+    batches = []
+
+    def note(batch, rows):
+        batches.append(rows_of(rows.groupBy("hour").count()))
+
+    with measured(spark) as cost:
+        stream = replay_log(spark, spread_dir, "upload_log", 1)
+    start_batches(stream, note, f"{tmp_path}/output", None).awaitTermination()
+    assert cost.shuffled < ROWS / 100
+    assert batches == [bag((hour, REPEATS)) for hour in (0, 5, 0)]
+
+
+def test_spread_hours_reach_an_evolving_archive_without_a_shuffle(spark, spread_dir):
+    with measured(spark) as cost:
+        root = as_evolving_archive(spark, spread_dir, "download_log")
+    assert rows_of(read_archive(spark, root).groupBy("hour").count()) == bag((0, 2 * REPEATS), (5, REPEATS))
+    assert cost.shuffled < ROWS / 100 and cost.written == ROWS
