Stop stream_fresh_reads from copying and re-reading stored rows

Symptom: stream_fresh_reads read 22.3 million rows for two logs of 1.35 million, and each batch cost more than the one before.
Evidence: The stage profile shows every batch writing its reads, its arrivals and the whole stored timeline to scratch tables again, then looking up three periods per arrival, mostly to find the arrivals themselves.
Fix: Use stored rows where they lie. A batch reads its arrivals back from the timeline and joins only those that reach into earlier batches, on the days they touch; lookup_join can be told that facts are already stored, or too few per key to need counting.
Effect: at 1 GB of input CPU 1277 -> 912 s, shuffle 3.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.83 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 218 -> 118 MB; at 6 GB of input CPU 7254 -> 4978 s, shuffle 29.89 -> 19.37 GB, spill 0.00 -> 0.00 GB, read 39.46 -> 25.29 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 310 MB; with hot keys, at 1 GB of input CPU 1477 -> 1065 s, shuffle 3.53 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.82 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 218 -> 118 MB.

@@ -24,13 +24,23 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 Joiner = Callable[[DataFrame], DataFrame]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    stored: bool = False,
+    bounded: bool = False,
+) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for a ``lookup`` with at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is read twice, once to measure it, so
-    materialize one that is costly to compute.
+    materialize one that is costly to compute. ``stored`` facts are a plain selection from one Parquet table, and
+    are read where they lie instead of from a copy. ``bounded`` facts have by design no more rows per key than one
+    task can take, so their keys are not counted.
     """
-    return prepare_join(facts, keys, how, broadcast=fits_broadcast(lookup))(lookup)
+    return prepare_join(facts, keys, how, broadcast=fits_broadcast(lookup), stored=stored, bounded=bounded)(lookup)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -46,20 +56,27 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def prepare_join(
-    facts: DataFrame, keys: Sequence[str], how: str = "inner", *, broadcast: bool, reused: ExitStack | None = None
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    broadcast: bool,
+    reused: ExitStack | None = None,
+    stored: bool = False,
+    bounded: bool = False,
 ) -> Joiner:
     """A function that joins ``facts`` with a lookup, for iterations that bring a new lookup each time.
 
     ``broadcast`` is the answer of ``fits_broadcast`` for lookups of that size. With ``reused``, the facts are
-    shuffled and sorted only once, and stay cached that way until it closes.
+    shuffled and sorted only once, and stay cached that way until it closes. See ``lookup_join`` for the rest.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     if broadcast:
         return lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
 
-    facts = materialize(facts)
-    hot_keys = HotKeys.of(facts, keys)
+    facts = facts if stored else materialize(facts)
+    hot_keys = None if bounded else HotKeys.of(facts, keys)
     if not hot_keys:
         arranged = _arranged(facts, keys, reused)
         return lambda lookup: arranged.join(lookup.hint("merge"), list(keys), how)

@@ -14,9 +14,12 @@ UNKNOWN_NETWORK = "unknown"
 _CELL_BITS = 16
 
 
-def with_bucket(rows: DataFrame, domains: DataFrame) -> DataFrame:
-    """Replace ``domain`` by the ``bucket`` that it is bound to. Rows of unlisted domains are dropped."""
-    return lookup_join(rows, domains.select("domain", "bucket"), ["domain"]).drop("domain")
+def with_bucket(rows: DataFrame, domains: DataFrame, *, stored: bool = False) -> DataFrame:
+    """Replace ``domain`` by the ``bucket`` that it is bound to. Rows of unlisted domains are dropped.
+
+    See ``lookup_join`` for ``stored`` rows.
+    """
+    return lookup_join(rows, domains.select("domain", "bucket"), ["domain"], stored=stored).drop("domain")
 
 
 def object_reads(downloads: DataFrame, domains: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@
     TABLE/from-00000000/batch=0, batch=1, ...    all rows as of the first batch, then each batch's changes
 
 A row stands until a later batch brings its key again. Now and then the current rows start a new ``from-`` folder,
-after which the older ones are no longer read.
+and later batches no longer read the older ones.
 """
 
 from __future__ import annotations
@@ -61,6 +61,13 @@ class ChangeLog:
         """The current rows. ``narrow`` selects some by their keys before any shuffle."""
         return self._current(narrow).drop(WITHDRAWN)
 
+    def split_at(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that a table without keys had before its latest ``batch``, and those that this batch added."""
+        # If the batch set off a compaction, only the folder before has its rows apart from the others.
+        folders = [f"{self._path}/{name}" for name in self._files.children(self._path)[-2:]]
+        rows = self._spark.read.parquet(folders[0] if batch in self._batches(folders[0]) else folders[-1])
+        return rows.where(F.col("batch") < batch).drop("batch"), rows.where(F.col("batch") == batch).drop("batch")
+
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folder = self._folder()
         schema = self._spark.read.parquet(f"{folder}/batch={min(self._batches(folder))}").schema

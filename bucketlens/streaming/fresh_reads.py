@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketlens.functions.times import TEN_MINUTES, floor_to
+from bucketlens.functions.times import DAY, TEN_MINUTES, floor_to
 from bucketlens.operators.lookup import lookup_join
 from bucketlens.operators.sliding import look_ahead
 from bucketlens.plans.enrichment import object_timeline, with_bucket
@@ -34,17 +34,17 @@ def start_fresh_reads(
     """Keep a table of the uploads whose object was downloaded at most ``within`` seconds later.
 
     Either side may arrive first and arbitrarily late, so both are stored, as counts per object and second.
-    A batch then looks up just its own objects around its own times, and stores the uploads that it can
-    affect. ``domains`` is a static table.
+    A batch then looks up just its own objects around its own times in what earlier batches stored, and
+    stores the uploads that it can affect. ``domains`` is a static table.
     """
     spark = download_log.sparkSession
     timeline = ChangeLog(spark, f"{output_dir}/timeline").create_if_missing(_TIMELINE_COLUMNS)
     result = result_table(spark, output_dir, _RESULT_COLUMNS, [*_OBJECT, "upload_time"])
 
     def apply(batch: int, requests: DataFrame) -> None:
-        arrivals = materialize(_timeline_of(materialize(requests), domains))
-        timeline.add(batch, arrivals)
-        result.add(batch, _matches(_surroundings(timeline.read(), arrivals, max(within, 1)), within))
+        timeline.add(batch, _timeline_of(materialize(requests), domains))
+        earlier, arrivals = timeline.split_at(batch)
+        result.add(batch, _matches(_surroundings(earlier, arrivals, max(within, 1)), within))
 
     reads = timed_downloads(parse_downloads(download_log.where(is_served())), domain(), "key")
     writes = object_writes(parse_uploads(upload_log))
@@ -54,24 +54,32 @@ def start_fresh_reads(
 
 def _timeline_of(requests: DataFrame, domains: DataFrame) -> DataFrame:
     is_write = F.col("bucket").isNotNull()
-    reads = with_bucket(requests.where(~is_write).drop("bucket"), domains)
+    reads = with_bucket(requests.where(~is_write).drop("bucket"), domains, stored=True)
     return object_timeline(reads, requests.where(is_write))
 
 
-def _surroundings(timeline: DataFrame, arrivals: DataFrame, width: int) -> DataFrame:
-    """The ``timeline`` of each arrival's object in its period of ``width`` seconds and the two beside it.
+def _surroundings(earlier: DataFrame, arrivals: DataFrame, width: int) -> DataFrame:
+    """``arrivals``, and ``earlier`` rows of each one's object in its period of ``width`` seconds and the two beside it.
 
     Uploads in the period after are not ``affected``; that period is there for its reads.
     """
-    period, shift = floor_to(F.col("time"), width), F.col("shift")
+    period, shift, day = floor_to(F.col("time"), width), F.col("shift"), floor_to(F.col("period"), DAY)
+    own = arrivals.withColumn("affected", F.lit(True))
+    wanted = arrivals.withColumn("shift", F.explode(F.lit([-width, 0, width]))).withColumn("period", period + shift)
+    # The range lets the reader skip files, but one wrong clock stretches it over years, which the days leave out.
+    first, last, days = wanted.agg(F.min("period"), F.max("period") + width, F.collect_set(day)).first()
+    near = earlier.where(F.col("time").between(first, last)).withColumn("period", period).where(day.isin(days))
+    latest = near.agg(F.max("period")).first()[0]
+    if latest is None:
+        return own
+
+    # Arrivals that are newer than all earlier rows, as most are, have nothing to look up.
     periods = materialize(
-        arrivals.withColumn("shift", F.explode(F.lit([-width, 0, width])))
-        .groupBy(*_OBJECT, (period + shift).alias("period"))
-        .agg(F.bool_or(shift <= 0).alias("affected"))
+        wanted.where(F.col("period") <= latest).groupBy(*_OBJECT, "period").agg(F.bool_or(shift <= 0).alias("affected"))
     )
-    first, last = periods.agg(F.min("period"), F.max("period") + width).first()
-    near = timeline.where(F.col("time").between(first, last)).withColumn("period", period)
-    return lookup_join(near, periods, [*_OBJECT, "period"])
+    # A batch stores one row per object and second, however often the object is read.
+    found = lookup_join(near, periods, [*_OBJECT, "period"], stored=True, bounded=True)
+    return own.unionByName(found.drop("period"))
 
 
 def _matches(timeline: DataFrame, within: int) -> DataFrame:

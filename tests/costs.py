@@ -1,4 +1,4 @@
-"""Measuring how many rows a piece of work shuffles and writes."""
+"""Measuring how many rows a piece of work reads, shuffles and writes."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
+    read: int = 0
     shuffled: int = 0
     written: int = 0
 
@@ -29,5 +30,6 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
     tracker = spark.sparkContext.statusTracker()
     for stage in {stage for job in range(first_job, next_job()) for stage in tracker.getJobInfo(job).stageIds}:
         metrics = context.statusStore().lastStageAttempt(stage)
+        cost.read += metrics.inputRecords()
         cost.shuffled += metrics.shuffleWriteRecords()
         cost.written += metrics.outputRecords()

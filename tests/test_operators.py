@@ -19,6 +19,8 @@ from bucketlens.operators.runs import state_runs
 from bucketlens.operators.sampling import sample_per_group
 from bucketlens.operators.sessions import merge_sessions
 from bucketlens.operators.sliding import look_ahead
+from bucketlens.sources.scratch import materialize
+from tests.costs import measured
 from tests.logs import bag, rows_of, table
 
 KEYS = ["hot"] * 4 + ["", "a", "b", "c"]
@@ -41,6 +43,16 @@ class TestLookupJoin:
         lookup = table(spark, [("hot", 1), ("a", None), ("unused", 3), (None, 4)], "k STRING, w INT")
         assert rows_of(lookup_join(facts, lookup, ["k"], how)) == rows_of(facts.join(lookup, "k", how))
 
+    @pytest.mark.parametrize(("bounded", "scans"), [(False, 3), (True, 1)])
+    def test_stored_facts_are_joined_without_a_copy(self, spark, as_if_huge, draw, bounded, scans):
+        rows = [(draw.choice([*KEYS, None]), draw.randrange(3)) for _ in range(200)]
+        facts = materialize(table(spark, rows, "k STRING, v INT")).where("v > 0").drop("v")
+        lookup = table(spark, [("hot", 1), ("a", None), (None, 4)], "k STRING, w INT")
+        with measured(spark) as cost:
+            joined = rows_of(lookup_join(facts, lookup, ["k"], "left", stored=True, bounded=bounded))
+        assert joined == rows_of(facts.join(lookup, "k", "left"))
+        assert cost.written == 0 and cost.read // len(rows) <= scans
+
     def test_copies_of_one_row_are_spread_over_all_tasks(self, spark, as_if_huge):
         facts = spark.range(3_000).select(F.lit(1).cast("long").alias("k"))
         joined = lookup_join(facts, table(spark, [(1, "narrower key")], "k INT, w STRING"), ["k"])

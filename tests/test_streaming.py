@@ -150,6 +150,52 @@ def test_fresh_reads_match_whichever_side_comes_first(site, order):
     )
 
 
+def match_fresh_reads(site, downloads=(), uploads=()):
+    site.deliver(*downloads)
+    site.deliver(*uploads, log="uploads")
+    start_fresh_reads(site.stream(), site.stream("uploads"), domains_of(site.spark), site.output_dir).awaitTermination()
+
+
+def test_fresh_reads_neither_copy_stored_rows_nor_shuffle_other_days(site, configure):
+    def deliver(day):
+        # The last request comes from a clock that was reset to 1970.
+        moments = [*range(day * DAY, day * DAY + 1_000), -START]
+        match_fresh_reads(site, [download(at, key=str(at), filed=day * DAY) for at in moments], [upload(0, key="0")])
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliver(2)
+    with measured(site.spark) as cost:
+        deliver(4)
+    # Each new row is written to the archive, the parsed batch and the timeline.
+    assert cost.written < 3_100
+    assert cost.shuffled < 4_800
+    assert cost.read < 9_500
+
+
+def test_fresh_reads_pass_over_odd_rows_and_count_repeats(site, as_if_huge):
+    odd = [{"key": None}, {"key": ""}, {"timestamp": None}, {"timestamp": ""}, {"respheader": None}, {"respcode": None}]
+    odd_reads = [download(700, **change) for change in [*odd, {"host": None}, {"host": "unlisted.example"}]]
+    odd_writes = [upload(650, **change) for change in [*odd, {"bucket": None}]]
+    match_fresh_reads(site, odd_reads, odd_writes)
+    assert site.result() == bag()
+    match_fresh_reads(site, [download(700)] * 9 + odd_reads, [upload(599), upload(-START - 1, filed=0), *odd_writes])
+    match_fresh_reads(site, [download(700)] * 9 + [download(-START, filed=0), *odd_reads], [upload(599)] * 2)
+    assert site.result("upload_time", "downloads", "first_read") == bag((START + 599, 18, START + 700), (-1, 1, 0))
+
+
+def test_fresh_reads_match_across_batches_and_compactions(site, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_AFTER", range(2, 2))
+    match_fresh_reads(site, [download(1_199)], [upload(599), upload(1_199)])
+    match_fresh_reads(site, [download(at) for at in (1_200, 1_799, 1_800, 2_400)], [upload(1_800)])
+    site.crash_before_last_commit()
+    match_fresh_reads(site)
+    match_fresh_reads(site, [download(600, filed=DAY)], [upload(1_200, filed=DAY)])
+    expected = [(599, 2, 600), (1_199, 3, 1_199), (1_200, 3, 1_200), (1_800, 2, 1_800)]
+    assert site.result("upload_time", "downloads", "first_read") == bag(
+        *[(START + stored, downloads, START + read) for stored, downloads, read in expected]
+    )
+
+
 @pytest.mark.parametrize("job", ["alerts", "deduplication", "sessions", "fresh reads"])
 def test_a_late_row_costs_no_more_on_a_busy_day(site, job):
     def start():
@@ -188,3 +234,13 @@ def test_compaction_keeps_the_current_rows_and_their_keys(spark, tmp_path, monke
         log.add(batch, table(spark, rows, columns))
     assert rows_of(log.read()) == bag(("a", 2), ("c", 3))
     assert all("from-00000002" in path for path in log.read().inputFiles())
+
+
+def test_a_batch_is_told_from_earlier_ones_even_if_it_was_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_AFTER", range(2, 2))
+    log = changes.ChangeLog(spark, str(tmp_path)).create_if_missing("number INT")
+    for batch in (1, 2, 2, 3):
+        log.add(batch, table(spark, [(batch,)], "number INT"))
+        earlier, added = log.split_at(batch)
+        assert rows_of(earlier) == bag(*[(number,) for number in range(1, batch)])
+        assert rows_of(added) == bag((batch,))
