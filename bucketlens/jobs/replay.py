@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bucketlens.plans import views
 from bucketlens.plans.parsing import rejected_lines, restore_downloads
 from bucketlens.plans.throughput import STANDARD_FILTER, SpeedFilter, measured_downloads, publish_throughput
+from bucketlens.session import session_with, shuffle_partitions
 from bucketlens.sources.dump import read_dump
 from bucketlens.sources.extract import as_dump
-from bucketlens.sources.outputs import replace_table
+from bucketlens.sources.outputs import empty_table, replace_table
 from bucketlens.sources.scratch import scratch_path
 
 
@@ -38,7 +39,9 @@ def restore_dump(
     the rows are kept after parsing, so further queries neither read nor parse the files again. They are
     released by ``downloads.unpersist()`` or when another dump takes over the view.
     """
-    lines = read_dump(spark, root, pattern)
+    scan = read_dump(_small_file_session(spark), root, pattern)
+    # A scan keeps the settings that it was made with. The union returns it to the session that the views belong to.
+    lines = empty_table(spark, scan.schema).union(scan)
     downloads = views.publish(restore_downloads(lines), views.RESTORED_DOWNLOADS)
     if cache:
         # An earlier call may have cached what the same files held then.
@@ -63,6 +66,19 @@ def replay_throughput(
     return publish_throughput(dump.downloads, grain=grain, speed_filter=speed_filter)
 
 
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` whose tasks take many small files each, as a dump has some for every account and day.
+
+    By default Spark lists each matching file in a task of its own, and adds 4 MB to its size when it fills the
+    tasks that read. Starting those costs more than the lines do. The limit on a task's bytes stays the session's.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return session_with(spark, settings)
+
+
 def query_scan_text_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each folder's first file and its retries."""
     return read_dump(spark, as_dump(spark, data_dir), "*/part-00000*")

@@ -1,4 +1,4 @@
-"""Measuring how many rows a piece of work reads, shuffles and writes."""
+"""Measuring how many rows a piece of work reads, shuffles and writes, and in how many tasks."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ class Cost:
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -33,3 +34,4 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
         cost.read += metrics.inputRecords()
         cost.shuffled += metrics.shuffleWriteRecords()
         cost.written += metrics.outputRecords()
+        cost.tasks += metrics.numCompleteTasks()

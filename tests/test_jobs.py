@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from bucketlens.jobs.archive import download_throughput, load_hour_range, sql_over_views, upload_table
 from bucketlens.jobs.billing import account_peak_bandwidth, write_daily_usage
@@ -145,6 +146,38 @@ class TestSavingAndReplaying:
         assert spark.read.parquet(output_dir).count() == 1
 
 
+class TestDumpOfManySmallFiles:
+    FILES = 600
+
+    @pytest.fixture
+    def root(self, tmp_path):
+        # The damaged lines are made up for the test.
+        lines = [printed_row(), printed_row(), printed_row(uid="None"), printed_row(uid="u''"), "", "Row(cut off"]
+        for account in range(self.FILES):
+            folder = tmp_path / f"{account}-0223"
+            folder.mkdir()
+            (folder / "part-00000").write_text("\n".join(lines))
+        (folder / "part-00001").touch()
+        return tmp_path
+
+    def test_tasks_take_many_files_each(self, spark, root, configure):
+        configure("spark.sql.files.maxPartitionBytes", "16m")
+        settings = spark.conf.getAll
+        with measured(spark) as cost:
+            answer = sql_over_views(spark, "SELECT uid, count(*) FROM parsedtslog GROUP BY uid", dump_root=str(root))
+            assert rows_of(answer) == bag(("x", 2 * self.FILES), (None, self.FILES), ("", self.FILES))
+        assert cost.tasks < spark.sparkContext.defaultParallelism + 20
+        assert rows_of(spark.table("rejected_lines"), "value") == {("",): self.FILES, ("Row(cut off",): self.FILES}
+        assert spark.conf.getAll == settings
+
+    def test_a_large_file_among_them_is_still_split(self, spark, root, configure):
+        configure("spark.sql.files.maxPartitionBytes", "1m")
+        line = f"{printed_row()}\n"
+        (root / "0-0223" / "part-00001").write_text(line * (2**22 // len(line)))
+        per_task = rows_of(restore_dump(spark, str(root)).downloads.select(F.spark_partition_id()))
+        assert max(per_task.values()) <= 2**20 / len(line) + 1
+
+
 class TestIncrementalTables:
     def test_late_rows_are_merged_and_a_date_is_loaded_once(self, spark, archive, output_dir):
         root = archive(DOWNLOADS)
