@@ -173,6 +173,7 @@ def test_fresh_reads_neither_copy_stored_rows_nor_shuffle_other_days(site, confi
 
 
 def test_fresh_reads_pass_over_odd_rows_and_count_repeats(site, as_if_huge):
+    # The damaged requests are made up for the test.
     odd = [{"key": None}, {"key": ""}, {"timestamp": None}, {"timestamp": ""}, {"respheader": None}, {"respcode": None}]
     odd_reads = [download(700, **change) for change in [*odd, {"host": None}, {"host": "unlisted.example"}]]
     odd_writes = [upload(650, **change) for change in [*odd, {"bucket": None}]]
